@@ -1,12 +1,14 @@
 """What all learners have in common."""
 
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.probabilities import most_probable
+from cohortloom.operators.balancing import oversample
 from cohortloom.sources.scratch import materialize
 
 
@@ -23,9 +25,20 @@ class Examples:
     class_count: int
     partitions: int
 
-    def with_rows(self, rows: DataFrame, n_rows: int) -> "Examples":
-        """Other rows for the same task, laid out in the same way."""
-        return replace(self, rows=laid_out(rows, self.partitions), n_rows=n_rows)
+    def oversampled(self, seed: int) -> "Examples":
+        """These rows plus draws with replacement until each class equals the largest."""
+        rows, n_rows = oversample(self.rows, "row_id", "label", seed)
+        renumbered = rows.withColumn("row_id", F.xxhash64("row_id", "copy_no")).drop("copy_no")
+        return replace(self, rows=laid_out(renumbered, self.partitions), n_rows=n_rows)
+
+    def sample(self, size: int, seed: int) -> pa.Table:
+        """At most ``size`` random rows, whatever the layout."""
+        return self.rows.orderBy(F.xxhash64(F.lit(seed), "row_id")).limit(size).toArrow()
+
+    def coarser(self, rows_per_task: int) -> "Examples":
+        """The same rows in tasks of at least that size, for learners that make many light passes."""
+        partitions = max(min(self.partitions, self.n_rows // rows_per_task), 1)
+        return replace(self, rows=self.rows.coalesce(partitions), partitions=partitions)
 
 
 def laid_out(rows: DataFrame, partitions: int) -> DataFrame:
@@ -39,7 +52,7 @@ class Predictor(Protocol):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for classes, ``probabilities`` to rows with ``inputs``."""
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, in place of an earlier one."""
 
 
@@ -52,6 +65,18 @@ class Learner(Protocol):
         """Fit on all the examples, across the cluster."""
 
 
+@dataclass(frozen=True)
+class Oversampled:
+    """Another learner, fitted after every class has been drawn up to the size of the largest."""
+
+    learner: Learner
+    randomized: ClassVar[bool] = True
+
+    def fit(self, train: Examples, seed: int) -> Predictor:
+        """Only the given training rows are drawn from."""
+        return self.learner.fit(train.oversampled(seed), seed)
+
+
 def with_probabilities(rows: DataFrame, probabilities: Column) -> DataFrame:
     """Add ``probabilities`` and, as ``prediction``, the most probable class."""
     scored = rows.withColumn("probabilities", probabilities)

@@ -1,10 +1,13 @@
 """Fitted forests and networks as arrays that tasks apply to batches of rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.functions.vectors import to_matrix
 from cohortloom.sources.scratch import collect_at_most
 
 # Every executor holds a copy of a model, so its size is limited.
@@ -43,26 +46,62 @@ class Forest:
         is_leaf = left_no < 0
         child_no = np.where(is_leaf, node_no, [left_no, right_no])
         children = np.searchsorted(tree_start + node_no, tree_start + child_no).T.copy()
-        shares = np.array(table["class_shares"].filter(is_leaf).to_pylist())
+        shares = to_matrix(table["class_shares"].filter(is_leaf))
         values = np.zeros((len(table), shares.shape[1]))
         values[is_leaf] = shares
         return cls(roots, input_no.astype(np.intp), threshold, children, cover, values)
 
+    @classmethod
+    def joined(cls, forests: Sequence["Forest"]) -> "Forest":
+        """One forest with the trees of several."""
+        starts = np.cumsum([0, *(len(forest.cover) for forest in forests)])
+        parts = (
+            (f.roots + start, f.input_no, f.threshold, f.children + start, f.cover, f.values)
+            for f, start in zip(forests, starts)
+        )
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def to_nodes(self, spark: SparkSession) -> DataFrame:
+        """The node table that :meth:`from_nodes` reads."""
+        tree_id, level = np.zeros(len(self.input_no), np.int64), self.roots
+        tree_id[level] = np.arange(len(level))
+        while len(level := level[self.input_no[level] >= 0]):
+            tree_id[self.children[level]] = tree_id[level, None]
+            level = self.children[level].ravel()
+        order = np.argsort(tree_id, kind="stable")
+        node_no = (np.argsort(order) - np.searchsorted(tree_id[order], tree_id)).astype(np.int32)
+        is_leaf = self.input_no < 0
+        left_no, right_no = np.where(is_leaf, -1, node_no[self.children.T])
+        share_ends = np.append(0, is_leaf.cumsum() * self.values.shape[1]).astype(np.int32)
+        return spark.createDataFrame(pa.table({
+            "tree_id": tree_id,
+            "node_no": node_no,
+            "input_no": self.input_no.astype(np.int32),
+            "threshold": self.threshold,
+            "left_no": left_no,
+            "right_no": right_no,
+            "cover": self.cover,
+            "class_shares": pa.ListArray.from_arrays(share_ends, self.values[is_leaf].ravel()),
+        }))
+
     def used_inputs(self) -> set[int]:
         """The inputs that can influence the output."""
         return set(self.input_no[self.input_no >= 0].tolist())
 
+    def descend(self, node: np.ndarray, cells: np.ndarray, row_start: np.ndarray) -> np.ndarray:
+        """The leaves reached from given nodes by rows whose inputs begin at ``cells[row_start]``."""
+        children = self.children.ravel()
+        while (tested := self.input_no[node]).max(initial=-1) >= 0:
+            goes_right = cells[row_start + tested] > self.threshold[node]
+            node = children[2 * node + goes_right]
+        return node
+
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Walk all rows down each tree together, one level at a time."""
-        cells, children = inputs.ravel(), self.children.ravel()
-        row_start = np.arange(len(inputs)) * inputs.shape[1]
+        """The output for each row of a matrix."""
+        cells, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
         total = np.zeros((len(inputs), self.values.shape[1]))
         for root in self.roots:
-            node = np.full(len(inputs), root)
-            while (tested := self.input_no.take(node)).max(initial=-1) >= 0:
-                goes_right = cells.take(row_start + tested) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            total += self.values.take(node, axis=0)
+            total += self.values.take(self.descend(np.full(len(inputs), root), cells, row_start), axis=0)
         return total / len(self.roots)
 
 

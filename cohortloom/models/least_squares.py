@@ -1,41 +1,26 @@
 """Linear and radial-kernel models, fitted from cross-products that Spark sums over the rows.
 
-Only a square matrix with one row per input or landmark leaves the cluster, so the cost is a few
-scans and the memory does not depend on the number of rows.
+The sums form a square matrix with one row per input or landmark, so the cost is a few scans and
+the memory does not depend on the number of rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.vectors import map_vectors, squared_distances, to_cells, to_matrix
+from cohortloom.functions.vectors import map_vectors, squared_distances, to_matrix
 from cohortloom.models.base import Examples, Predictor, with_probabilities
+from cohortloom.operators.array_sums import sum_arrays
 from cohortloom.sources.scratch import local_frame
 from cohortloom.sources.tables import write_table
 
 # Directions with a smaller share of the largest eigenvalue are rounding noise.
 _RANK_CUTOFF = 1e-11
-_KERNEL_RANK_CUTOFF = 1e-9
-
-
-def _summed(train: Examples, statistic: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """Add up a matrix over all batches of inputs and labels: in each task, then by matrix row."""
-
-    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(statistic(to_matrix(b["inputs"]), b["label"].to_numpy()) for b in batches)
-        if np.ndim(total):
-            yield pa.record_batch({"row_no": np.arange(len(total)), "part": to_cells(total)})
-
-    parts = train.rows.select("inputs", "label").mapInArrow(per_task, "row_no bigint, part array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("total")
-    return to_matrix(parts.groupBy("row_no").agg(total).toArrow().sort_by("row_no")["total"])
 
 
 def _cross_products(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -66,19 +51,24 @@ class LinearPredictor:
 
     coefficients: np.ndarray
     kernel: RadialFeatures | None = None
+    classifies: bool = False
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearPredictor":
         """Read what :meth:`save` wrote."""
-        coefficients, landmarks, gamma = spark.read.parquet(path).first()
-        return cls(np.array(coefficients), RadialFeatures(np.array(landmarks), gamma) if gamma else None)
+        coefficients, landmarks, gamma, classifies = spark.read.parquet(path).first()
+        kernel = RadialFeatures(np.array(landmarks), gamma) if gamma else None
+        return cls(np.array(coefficients), kernel, classifies)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table of one row."""
         kernel = (self.kernel.landmarks.tolist(), self.kernel.gamma) if self.kernel else (None, None)
-        schema = "coefficients array<array<double>>, landmarks array<array<double>>, gamma double"
-        row = (self.coefficients.tolist(), *kernel)
-        write_table(local_frame(SparkSession.active(), [row], schema), path)
+        schema = (
+            "coefficients array<array<double>>, landmarks array<array<double>>, "
+            "gamma double, classifies boolean"
+        )
+        row = (self.coefficients.tolist(), *kernel, self.classifies)
+        write_table(local_frame(spark, [row], schema), path)
 
     def _outputs(self, inputs: np.ndarray) -> np.ndarray:
         features = self.kernel(inputs) if self.kernel else inputs
@@ -91,7 +81,7 @@ class LinearPredictor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for classes, ``probabilities``."""
-        if self.coefficients.shape[1] == 1:
+        if not self.classifies:
             return rows.withColumn("prediction", map_vectors(self._outputs, "inputs", "array<double>")[0])
         return with_probabilities(rows, map_vectors(self._probabilities, "inputs", "array<double>"))
 
@@ -107,33 +97,19 @@ class LeastSquares:
 
     def fit(self, train: Examples, seed: int) -> Predictor:
         """One scan."""
-        products = _summed(train, _cross_products)
-        means = products[-2] / products[-2, -2]
-        centred = products - np.outer(products[-2], means)
-        weights = np.linalg.pinv(centred[:-2, :-2], _RANK_CUTOFF, hermitian=True) @ centred[:-2, -1]
-        return LinearPredictor(np.append(weights, means[-1] - means[:-2] @ weights)[:, None])
-
-
-class _PenalisedFit:
-    """Least squares on kernel features, with the kernel's norm of the function as the penalty."""
 
-    def __init__(self, kernel: RadialFeatures, strength: float):
-        similarity = kernel(kernel.landmarks)
-        self.penalty = np.pad(strength * similarity, (0, 2))
-        # In this basis the penalty is diagonal, which keeps the equations well conditioned.
-        sizes, directions = np.linalg.eigh(similarity)
-        kept = sizes > _KERNEL_RANK_CUTOFF * sizes[-1]
-        self.basis = np.pad(directions[:, kept] / np.sqrt(sizes[kept]), (0, 1))
-        self.basis[-1, -1] = 1.0
-        self.ridge = np.diag([strength] * int(kept.sum()) + [1e-9])
+        def statistics(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            yield _cross_products(to_matrix(batch["inputs"]), batch["label"].to_numpy())
 
-    def solve(self, products: np.ndarray) -> np.ndarray:
-        matrix = self.basis.T @ products[:-1, :-1] @ self.basis + self.ridge
-        return self.basis @ np.linalg.solve(matrix, self.basis.T @ products[:-1, -1])
+        def solve(_: int, products: np.ndarray) -> np.ndarray:
+            means = products[-2] / products[-2, -2]
+            centred = products - np.outer(products[-2], means)
+            inverse = np.linalg.pinv(centred[:-2, :-2], _RANK_CUTOFF, hermitian=True)
+            weights = inverse @ centred[:-2, -1]
+            return np.append(weights, means[-1] - means[:-2] @ weights)
 
-    def objective(self, products: np.ndarray, coefficients: np.ndarray) -> float:
-        residual = np.append(coefficients, -1.0)
-        return residual @ (products + self.penalty) @ residual
+        solutions = sum_arrays(train.rows, train.partitions, statistics, solve)
+        return LinearPredictor(np.column_stack(solutions))
 
 
 @dataclass(frozen=True)
@@ -153,39 +129,49 @@ class RadialKernel:
     randomized: ClassVar[bool] = True
 
     def fit(self, train: Examples, seed: int) -> Predictor:
-        """One scan for a continuous target, a handful for classes."""
-        drawn = train.rows.orderBy(F.xxhash64(F.lit(seed), "row_id")).limit(self.landmarks)
-        kernel = RadialFeatures(to_matrix(drawn.toArrow()["inputs"]), self.gamma or _scale_gamma(train))
-        problem = _PenalisedFit(kernel, 1 / (2 * self.cost))
-        if train.class_count:
-            return LinearPredictor(self._fit_margins(train, kernel, problem), kernel)
-        products = _summed(train, lambda inputs, labels: _cross_products(kernel(inputs), labels))
-        return LinearPredictor(problem.solve(products)[:, None], kernel)
-
-    def _fit_margins(self, train: Examples, kernel: RadialFeatures, problem: _PenalisedFit) -> np.ndarray:
-        """Newton's method: each pass is a least-squares fit on the rows inside the margin."""
-        current = accepted = np.zeros((train.class_count, len(kernel.landmarks) + 1))
+        """Newton's method: one pass for a continuous target, a handful for classes."""
+        landmarks = np.unique(to_matrix(train.sample(self.landmarks, seed)["inputs"]), axis=0)
+        kernel = RadialFeatures(landmarks, self.gamma or _scale_gamma(train))
+        current = accepted = np.zeros((train.class_count or 1, len(landmarks) + 1))
         lowest = np.inf
-
-        def inside_margins(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-            features, per_class = kernel(inputs), []
-            for class_no, coefficients in enumerate(current):
-                signs = np.where(labels == class_no, 1.0, -1.0)
-                inside = signs * (features @ coefficients[:-1] + coefficients[-1]) < 1
-                per_class.append(_cross_products(features[inside], signs[inside]))
-            return np.vstack(per_class)
-
         for _ in range(self.max_passes):
-            products = np.split(_summed(train, inside_margins), train.class_count)
-            objective = sum(map(problem.objective, products, current))
+            objective, expected, improved = self._newton_step(train, kernel, current)
             if objective > lowest:
                 current = (current + accepted) / 2
-                continue
-            accepted, lowest = current, objective
-            current = np.array([problem.solve(one_class) for one_class in products])
-            if sum(map(problem.objective, products, current)) >= objective * (1 - self.tolerance):
-                return current.T
-        return accepted.T
+            elif not train.class_count or expected >= objective * (1 - self.tolerance):
+                return LinearPredictor(improved.T, kernel, train.class_count > 0)
+            else:
+                accepted, lowest, current = current, objective, improved
+        return LinearPredictor(accepted.T, kernel, classifies=True)
+
+    def _newton_step(
+        self, train: Examples, kernel: RadialFeatures, current: np.ndarray
+    ) -> tuple[float, float, np.ndarray]:
+        """A penalised least-squares fit on the rows that ``current`` leaves with a loss.
+
+        Returns the objective on those rows before and after, and the new coefficients.
+        """
+        classifies, strength = train.class_count > 0, 1 / (2 * self.cost)
+
+        def statistics(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            features, labels = kernel(to_matrix(batch["inputs"])), batch["label"].to_numpy()
+            if not classifies:
+                yield _cross_products(features, labels)
+                return
+            for class_no, coefficients in enumerate(current):
+                signs = np.where(labels == class_no, 1.0, -1.0)
+                inside_margin = signs * (features @ coefficients[:-1] + coefficients[-1]) < 1
+                yield _cross_products(features[inside_margin], signs[inside_margin])
+
+        def solve(no: int, products: np.ndarray) -> np.ndarray:
+            form = products + np.pad(strength * kernel(kernel.landmarks), (0, 2))
+            jitter = _RANK_CUTOFF * form.diagonal()[:-1].max() * np.eye(len(form) - 1)
+            solution = np.linalg.solve(form[:-1, :-1] + jitter, form[:-1, -1])
+            residuals = np.append(current[no], -1.0), np.append(solution, -1.0)
+            return np.append([residual @ form @ residual for residual in residuals], solution)
+
+        results = np.array(sum_arrays(train.rows, train.partitions, statistics, solve))
+        return results[:, 0].sum(), results[:, 1].sum(), results[:, 2:]
 
 
 def _scale_gamma(train: Examples) -> float:

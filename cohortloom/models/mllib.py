@@ -1,47 +1,37 @@
-"""Forests, boosted trees, logistic regression and networks, fitted by MLlib."""
+"""Boosted trees, logistic regression and networks, fitted by MLlib."""
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import ClassVar
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.models.base import Examples, Learner, Predictor, with_probabilities
-from cohortloom.operators.balancing import balanced_weight, oversample
+from cohortloom.models.base import Examples, Predictor, with_probabilities
+from cohortloom.models.classifiers import Forest
 from cohortloom.session import concurrently
 
-# PySpark evaluates every cached property of a new model while it looks for parameters. For
-# ``trees`` that wraps each tree in Python and takes longer than the fit; a plain property waits.
-for _ensemble in (RandomForestClassificationModel, RandomForestRegressionModel, GBTClassificationModel):
-    if isinstance(_ensemble.trees, cached_property):
-        _ensemble.trees = property(_ensemble.trees.func)
+_ROWS_PER_LIGHT_TASK = 15_000
 
 
-def _training_frame(train: Examples, *extra: Column) -> DataFrame:
+def _training_frame(train: Examples) -> DataFrame:
     """The examples with the metadata that spares MLlib its passes to count classes and inputs."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": train.class_count}}
     return train.rows.select(
         array_to_vector("inputs").alias("features", metadata={"ml_attr": {"num_attrs": train.width}}),
-        F.col("label").cast("double").alias("label", metadata=classes if train.class_count else {}),
-        *extra,
+        F.col("label").cast("double").alias("label", metadata=classes),
     )
 
 
 @dataclass(frozen=True)
 class MLlibPredictor:
-    """One MLlib model, or one binary model per class that tells it from the rest."""
+    """One MLlib classifier, or one binary model per class that tells it from the rest."""
 
     models: tuple[Model, ...]
 
@@ -50,15 +40,13 @@ class MLlibPredictor:
         """Read what :meth:`save` wrote."""
         return cls(tuple(PipelineModel.read().session(spark).load(path).stages))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the models as the stages of an MLlib pipeline."""
         PipelineModel(list(self.models)).write().overwrite().save(path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction`` and, for classes, ``probabilities``."""
+        """Add ``prediction`` and ``probabilities``."""
         scored = rows.withColumn("features", array_to_vector("inputs"))
-        if not self.models[0].hasParam("probabilityCol"):
-            return self.models[0].transform(scored).drop("features")
         shares = [f"_shares{no}" for no in range(len(self.models))]
         for name, model in zip(shares, self.models):
             scored = model.transform(scored).withColumn(name, vector_to_array("probability"))
@@ -70,35 +58,6 @@ class MLlibPredictor:
         return with_probabilities(scored, probabilities).drop("features", *shares)
 
 
-@dataclass(frozen=True)
-class RandomForest:
-    """A random forest for classes or for a continuous target.
-
-    No leaf holds less than ``min_leaf_share`` of the training weight. That bounds the size of the
-    model, and of the statistics that each pass shuffles, however many rows there are.
-    """
-
-    trees: int
-    depth: int = 10
-    min_leaf_share: float = 0.005
-    class_weighted: bool = False
-    randomized: ClassVar[bool] = True
-
-    def fit(self, train: Examples, seed: int) -> Predictor:
-        """Grow all trees together, one level per pass."""
-        forest = (RandomForestClassifier if train.class_count else RandomForestRegressor)(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minWeightFractionPerNode=self.min_leaf_share,
-            seed=seed,
-        )
-        extra = []
-        if self.class_weighted:
-            extra.append(balanced_weight(train.rows, "label").alias("weight"))
-            forest.setWeightCol("weight")
-        return MLlibPredictor((forest.fit(_training_frame(train, *extra)),))
-
-
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees, one sequence per class against the rest, on all rows and inputs."""
@@ -110,6 +69,7 @@ class BoostedTrees:
 
     def fit(self, train: Examples, seed: int) -> Predictor:
         """Boost the classes side by side."""
+        train = train.coarser(_ROWS_PER_LIGHT_TASK)
 
         def against_rest(class_no: int) -> Model:
             rows = train.rows.withColumn("label", F.col("label") == class_no)
@@ -125,11 +85,36 @@ class BoostedTrees:
         return MLlibPredictor(tuple(concurrently(spark, against_rest, classes, len(classes))))
 
 
+def read_boosted_trees(spark: SparkSession, path: str) -> Forest:
+    """Saved :class:`BoostedTrees` as one forest whose output is the margin of each class."""
+    class_no = F.regexp_extract("_metadata.file_path", r".*/stages/(\d+)_", 1).cast("int")
+
+    def part(name: str, *columns: str) -> DataFrame:
+        stored = spark.read.parquet(f"{path}/stages/*/{name}")
+        return stored.select(class_no.alias("class_no"), "treeID", *columns)
+
+    trees = part("treesMetadata", "weights")
+    n_trees, last_class = trees.agg(F.count("*"), F.max("class_no")).first()
+    output = f"if(no = class_no, prediction * weights * {n_trees}, 0)"
+    return Forest.from_nodes(
+        part("data", "nodeData.*").join(trees, ["class_no", "treeID"]).selectExpr(
+            f"class_no * {n_trees} + treeID AS tree_id",
+            "id AS node_no",
+            "split.featureIndex AS input_no",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+            "leftChild AS left_no",
+            "rightChild AS right_no",
+            "rawCount AS cover",
+            f"transform(sequence(0, {last_class}), no -> {output}) AS class_shares",
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Multinomial logistic regression: summed cross-entropy plus half the squared weights."""
 
-    tolerance: float = 1e-5
+    tolerance: float = 1e-4
     randomized: ClassVar[bool] = False
 
     def fit(self, train: Examples, seed: int) -> Predictor:
@@ -141,25 +126,7 @@ class Logistic:
             maxIter=1000,
             tol=self.tolerance,
         )
-        return MLlibPredictor((regression.fit(_training_frame(train)),))
-
-
-def _balanced(train: Examples, seed: int) -> Examples:
-    rows, n_rows = oversample(train.rows, "row_id", "label", seed)
-    renumbered = rows.withColumn("row_id", F.xxhash64("row_id", "copy_no")).drop("copy_no")
-    return train.with_rows(renumbered, n_rows)
-
-
-@dataclass(frozen=True)
-class Oversampled:
-    """Another learner, fitted after every class has been drawn up to the size of the largest."""
-
-    learner: Learner
-    randomized: ClassVar[bool] = True
-
-    def fit(self, train: Examples, seed: int) -> Predictor:
-        """Only the given training rows are drawn from."""
-        return self.learner.fit(_balanced(train, seed), seed)
+        return MLlibPredictor((regression.fit(_training_frame(train.coarser(_ROWS_PER_LIGHT_TASK))),))
 
 
 def _perceptron(
@@ -200,7 +167,7 @@ class BalancedFeedForward:
     def fit(self, train: Examples, seed: int) -> Predictor:
         """MLlib's networks take no row weights, so the classes are balanced by oversampling."""
         validates = F.pmod(F.xxhash64(F.lit(seed), "row_id"), 5) == 0
-        balanced = _training_frame(_balanced(replace(train, rows=train.rows.where(~validates)), seed))
+        balanced = _training_frame(replace(train, rows=train.rows.where(~validates)).oversampled(seed))
         network = _perceptron(train, self.hidden, self.iterations_per_stage, seed)
         best, best_loss = None, float("inf")
         for _ in range(self.max_stages):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.models.base import Predictor
-from cohortloom.models.classifiers import Forest
+from cohortloom.models.forests import ForestPredictor
 from cohortloom.models.least_squares import LinearPredictor
 from cohortloom.models.mllib import MLlibPredictor
 from cohortloom.models.nearest import NeighbourPredictor
@@ -15,7 +15,10 @@ from cohortloom.sources.label_maps import read_label_map, write_label_map
 from cohortloom.sources.scratch import local_frame
 from cohortloom.sources.tables import write_table
 
-_PREDICTORS = {kind.__name__: kind for kind in (MLlibPredictor, LinearPredictor, NeighbourPredictor)}
+_PREDICTORS = {
+    kind.__name__: kind
+    for kind in (ForestPredictor, LinearPredictor, MLlibPredictor, NeighbourPredictor)
+}
 
 
 def write_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
@@ -46,7 +49,7 @@ class TrainedModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model in place of an earlier one, whatever kind that was."""
-        self.predictor.save(f"{path}/predictor")
+        self.predictor.save(spark, f"{path}/predictor")
         write_encoder(spark, self.encoder, f"{path}/features")
         write_label_map(spark, self.class_names, f"{path}/labels")
         row = (type(self.predictor).__name__, list(self.bin_edges))
@@ -63,34 +66,3 @@ class TrainedModel:
             tuple(read_label_map(spark, f"{path}/labels").values()),
             tuple(bin_edges),
         )
-
-
-def read_trees(spark: SparkSession, path: str) -> Forest:
-    """The trees of a stored forest or boosted classifier, for explaining it.
-
-    A forest's output is its class probabilities, that of boosted trees the margin of each class.
-    """
-    stages = f"{path}/predictor/stages/*"
-    stage_no = F.regexp_extract("_metadata.file_path", r".*/stages/(\d+)_", 1).cast("int")
-    nodes = spark.read.parquet(f"{stages}/data").select(stage_no.alias("stage"), "treeID", "nodeData.*")
-    trees = spark.read.parquet(f"{stages}/treesMetadata").select(stage_no.alias("stage"), "treeID", "weights")
-    n_trees, last_stage = trees.agg(F.count("*"), F.max("stage")).first()
-    if last_stage:
-        cover = "impurityStats[0]"
-        output = f"prediction * weights * {n_trees}"
-        values = f"transform(sequence(0, {last_stage}), no -> if(no = stage, {output}, 0))"
-    else:
-        cover = "aggregate(impurityStats, 0D, (total, weight) -> total + weight)"
-        values = f"transform(impurityStats, weight -> weight / {cover})"
-    return Forest.from_nodes(
-        nodes.join(trees, ["stage", "treeID"]).selectExpr(
-            f"stage * {n_trees} + treeID AS tree_id",
-            "id AS node_no",
-            "split.featureIndex AS input_no",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
-            "leftChild AS left_no",
-            "rightChild AS right_no",
-            f"{cover} AS cover",
-            f"{values} AS class_shares",
-        )
-    )

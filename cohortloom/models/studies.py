@@ -25,7 +25,7 @@ from cohortloom.sources.scratch import local_frame, materialize
 log = logging.getLogger(__name__)
 
 # Each task of a fit sends a full set of statistics per pass, so tiny tasks only add overhead.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 750
 MAX_VALUES_PER_TASK = 10_000_000
 MAX_FITS_AT_ONCE = 16
 

@@ -43,10 +43,15 @@ class _Points(NamedTuple):
     vectors: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "_Points":
-        # In random order the first points seen already give a tight bound on the distances.
-        table = table.take(np.random.default_rng(0).permutation(len(table)))
-        return cls(table["row_id"].to_numpy(), table["label"].to_numpy(), to_matrix(table["inputs"]))
+    def of(cls, table: pa.Table, k: int) -> "_Points":
+        """The points that can be among k neighbours: of equal ones, those with the lowest ids."""
+        ids, vectors = table["row_id"].to_numpy(), to_matrix(table["inputs"])
+        _, group = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+        order = np.lexsort((ids, group))
+        kept = order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
+        # In random order, the first points seen already give a tight bound on the distances.
+        kept = np.random.default_rng(0).permutation(kept)
+        return cls(ids[kept], table["label"].to_numpy()[kept], vectors[kept])
 
     def nearest(self, queries: np.ndarray, k: int) -> pa.ListArray:
         """The neighbours of each query among these points.
@@ -135,7 +140,11 @@ class _CellIndex:
     cells: _Cells
 
     @classmethod
-    def build(cls, points: DataFrame, n_points: int, width: int, cell_size: int) -> "_CellIndex":
+    def build(cls, points: DataFrame, k: int, width: int, cell_size: int) -> "_CellIndex":
+        # Of equal points only k can matter; Spark applies this limit before it shuffles them.
+        rank = F.row_number().over(Window.partitionBy("inputs").orderBy("row_id"))
+        points = materialize(points.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank"))
+        n_points = points.count()
         wanted = max(2, min(n_points // cell_size, TILE_VALUES // width))
         one_in = max(n_points // (wanted * _SAMPLE_PER_CENTRE), 1)
         sample = points.where(F.pmod(F.xxhash64("row_id"), one_in) == 0)
@@ -180,7 +189,7 @@ class _CellIndex:
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
             if not len(queries) or not len(points):
                 return pa.table({})
-            found = _Points.of(points).nearest(to_matrix(queries["inputs"]), k)
+            found = _Points.of(points, k).nearest(to_matrix(queries["inputs"]), k)
             asked = queries.select(["row_id", "cell"]).take(found.value_parent_indices())
             return asked.append_column("neighbour", found.flatten())
 
@@ -204,13 +213,10 @@ class _CellIndex:
         return _keep_nearest(first.unionByName(self.search(further, k)), k)
 
 
-def _candidates(points: DataFrame, k: int) -> tuple[DataFrame, int, int]:
-    """The points that can be neighbours, their count and width: of equal ones, the k lowest ids."""
-    rank = F.row_number().over(Window.partitionBy("inputs").orderBy("row_id"))
-    ranked = points.select(F.col("row_id").cast("bigint"), F.col("label").cast("double"), "inputs")
-    kept = materialize(ranked.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank"))
-    n_points, width = kept.agg(F.count("*"), F.max(F.size("inputs"))).first()
-    return kept, n_points, width
+def _measured(points: DataFrame) -> tuple[DataFrame, int, int]:
+    """The points in their standard types, with their count and width."""
+    typed = points.selectExpr("bigint(row_id) AS row_id", "double(label) AS label", "inputs")
+    return typed, *typed.selectExpr("count(*)", "max(size(inputs))").first()
 
 
 def _with_neighbours(queries: DataFrame, nearest: DataFrame) -> DataFrame:
@@ -224,14 +230,14 @@ def _without_neighbours(queries: DataFrame) -> DataFrame:
 
 def exact_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
     """Add each query's k nearest points, or all points if there are fewer."""
-    points, n_points, width = _candidates(points, k)
+    points, n_points, width = _measured(points)
     if not n_points:
         return _without_neighbours(queries)
     if not may_broadcast(8 * n_points * (width + 2)):
-        index = _CellIndex.build(points, n_points, width, max(TILE_VALUES // width, 1))
+        index = _CellIndex.build(points, k, width, max(TILE_VALUES // width, 1))
         return _with_neighbours(queries, index.exact(queries, k))
 
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(_Points.of(points.toArrow())))
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(_Points.of(points.toArrow(), k)))
 
     @F.arrow_udf(f"array<{_NEIGHBOUR}>")
     def search(inputs: pa.Array) -> pa.Array:
@@ -248,10 +254,10 @@ def approximate_neighbours(
     Each query searches only its nearest cells. How far that has to go depends on the data, so it
     is measured first, by an exact search for a few hundred of the queries.
     """
-    points, n_points, width = _candidates(points, k)
+    points, n_points, width = _measured(points)
     if not n_points:
         return _without_neighbours(queries)
-    index = _CellIndex.build(points, n_points, width, 2 * math.isqrt(n_points))
+    index = _CellIndex.build(points, k, width, 2 * math.isqrt(n_points))
     probes = materialize(
         queries.select("row_id", "inputs").orderBy(F.xxhash64("row_id")).limit(CALIBRATION_QUERIES)
     )
