@@ -18,6 +18,12 @@ MEASURES = (
     "htin", "wtlb", "bmi", "tempf", "psa", "ogtt", "a1c", "tsh",
 )
 
+# Columns that identify or weight a visit, or describe how it was sampled.
+DESIGN_COLUMNS = (
+    "visit_id", "file_id", "phycode", "patcode", "survey_year", "settype", "cstratm", "cpsum",
+    "patwt", "physwt",
+)
+
 FEATURES = CATEGORIES + MEASURES
 DIAGNOSIS_COLUMNS = ("diag1", "diag2", "diag3", "diag4", "diag5")
 DEPRESSION_FLAGS = ("deprn", "depress")

@@ -22,6 +22,7 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 NUMERAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 _MICROSECONDS_PER_DAY = 86_400_000_000
@@ -29,7 +30,7 @@ _MICROSECONDS_PER_DAY = 86_400_000_000
 
 def padded(pattern: str) -> str:
     """A regular expression for a whole cell: ``pattern``, as group 1, between white space."""
-    return rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
+    return rf"\A{PADDING}({pattern}){PADDING}\z"
 
 
 def trimmed(text: Column) -> Column:

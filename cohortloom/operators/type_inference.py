@@ -6,8 +6,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.cells import NUMERAL, number, padded
-from cohortloom.functions.literals import quoted
+from cohortloom.functions.cells import WHITE_SPACE, number, padded
+from cohortloom.functions.literals import quoted, text_sql
 
 # From narrowest to widest; a column has the widest kind of its cells.
 KINDS = ("empty", "integer", "decimal", "text")
@@ -52,14 +52,13 @@ def infer_kinds(texts: DataFrame) -> list[ColumnKind]:
 
 
 def _typed_sql(column: ColumnKind) -> str:
-    cell = quoted(column.column_name)
-    if column.kind == "text":
-        return f"if({cell} IN {ABSENT_TEXTS}, NULL, {cell})"
-    data_type = "DOUBLE"
-    if column.kind == "integer" and column.longest_cell <= 38:
-        data_type = "BIGINT" if column.longest_cell <= 18 else "DECIMAL(38, 0)"
-    numeral = f"regexp_extract({cell}, r'{padded(f'{NUMERAL}|{_INFINITY}')}', 1)"
-    return f"CAST(nullif({numeral}, '') AS {data_type})"
+    value = cell = quoted(column.column_name)
+    if column.kind != "text":
+        data_type = "DOUBLE"
+        if column.kind == "integer" and column.longest_cell <= 38:
+            data_type = "BIGINT" if column.longest_cell <= 18 else "DECIMAL(38, 0)"
+        value = f"CAST(btrim({cell}, {text_sql(WHITE_SPACE)}) AS {data_type})"
+    return f"if({cell} IN {ABSENT_TEXTS}, NULL, {value})"
 
 
 def with_kinds(texts: DataFrame, kinds: Sequence[ColumnKind]) -> DataFrame:

@@ -1,8 +1,11 @@
-"""The closed-form result of :mod:`cohortloom.plans.explanations` in DuckDB SQL, for tests."""
+"""The closed-form results of :mod:`cohortloom.plans.explanations` in DuckDB SQL, for tests."""
 
-from cohortloom.plans.sql_terms import model_inputs, network_verdicts
+from cohortloom.domain import FEATURES
+from cohortloom.plans.sql_terms import WEIGHT_COHORT, cells, model_inputs, network_verdicts
 from cohortloom.plans.submissions_sql import VALID_ANSWERS
 
+_VISIT_CELLS = cells(WEIGHT_COHORT, "visit_id", FEATURES)
+
 LINEAR_SHAPLEY_VALUES = f"""
     WITH {model_inputs("symptom_linear", VALID_ANSWERS)},
     centred AS (SELECT *, avg(x) OVER (PARTITION BY input_no) AS mean FROM inputs)
@@ -10,3 +13,18 @@ LINEAR_SHAPLEY_VALUES = f"""
            bias + sum(weights[input_no + 1] * mean) OVER (PARTITION BY id) AS base_score
     FROM centred JOIN {network_verdicts("symptom_linear", VALID_ANSWERS)} USING (id)
     JOIN model_units ON model_name = 'symptom_linear' AND unit_no = predicted_class"""
+
+LINEAR_MODEL_SIGNED_RANKING = f"""
+    WITH {model_inputs("weight_linear", _VISIT_CELLS)},
+    majority AS (
+        SELECT predicted_class AS majority_class FROM {network_verdicts("weight_linear", _VISIT_CELLS)}
+        GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1),
+    means AS (
+        SELECT input_no, feature, majority_class, weights[input_no + 1] > 0 AS raises,
+               avg(abs(weights[input_no + 1] * centred)) AS mean_abs
+        FROM (SELECT *, x - avg(x) OVER (PARTITION BY input_no) AS centred FROM inputs),
+             majority JOIN model_units ON model_name = 'weight_linear' AND unit_no = majority_class
+        GROUP BY ALL)
+    SELECT row_number() OVER (ORDER BY round(mean_abs, 12) DESC, input_no)::int AS rank_no,
+           feature, majority_class, mean_abs, raises
+    FROM means QUALIFY rank_no <= 20"""

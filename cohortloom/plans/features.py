@@ -68,15 +68,18 @@ def questionnaire_preparation(
 ) -> DataFrame:
     """Write standardised training and test sets of the questionnaires, and set unusable ones aside."""
     out = Outputs(spark, output_dir)
-    out.write("unusable", inputs.read_questionnaires(spark, data_dir).where(~inputs.is_usable()))
-    splits = inputs.questionnaire_holdout(spark, data_dir)
+    splits = inputs.questionnaire_holdout(spark, data_dir).stored()
     (scaler,) = fit_scalers(splits, ANSWERS)
     write_encoder(spark, scaler, out.path("scaling"))
     rows = splits.marked()
     prepared = rows.select("row_id", "label", "is_test", scaler.vector(rows))
     prepared = prepared.toDF("respondent_id", "diagnosis", "is_test", "scaled")
-    train = out.write("train", prepared.where("NOT is_test"))
-    return train.union(out.write("test", prepared.where("is_test")))
+    train, test, _ = out.write_all(
+        train=prepared.where("NOT is_test"),
+        test=prepared.where("is_test"),
+        unusable=inputs.read_questionnaires(spark, data_dir).where(~inputs.is_usable()),
+    )
+    return train.union(test)
 
 
 def category_one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,25 +5,57 @@ import logging
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.literals import quoted
 from cohortloom.operators import columns
 from cohortloom.operators.code_book import apply_value_labels
 from cohortloom.operators.filters import FEMALE_CODE, FEMALE_WORDS, is_one_of
-from cohortloom.operators.labels import first_code_match
+from cohortloom.operators.labels import Matching, first_code_match
 from cohortloom.operators.profiles import empty_columns
+from cohortloom.operators.ranking import with_position
 from cohortloom.operators.type_inference import infer_kinds, with_kinds
 from cohortloom.plans.inputs import read_visits
 from cohortloom.session import spread
 from cohortloom.sources.csv_files import read_csv, write_csv
-from cohortloom.sources.files import newest_file
+from cohortloom.sources.files import list_files, newest_file
+from cohortloom.sources.sav_files import read_sav
 from cohortloom.sources.scratch import local_frame
 from cohortloom.sources.tables import Outputs, read_table
 
 log = logging.getLogger(__name__)
 
+SURVEY_SUFFIX = ".sav"
+MAX_CASES_PER_FILE = 10**11
+
+
+def ingest_sav_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn all .sav files below a folder into the tables of visits, files and value labels.
+
+    The output folder can then serve as the input folder of the other survey jobs. Files are
+    numbered by path. Visits keep their own ``visit_id`` if the files have one; otherwise it is
+    made from the file's number and the visit's place in it.
+    """
+    listed = list_files(spark, data_dir).where(F.col("file_path").endswith(SURVEY_SUFFIX))
+    numbered, n_files = with_position(listed, "file_path")
+    if not n_files:
+        raise FileNotFoundError(f"There is no {SURVEY_SUFFIX} file below {data_dir}.")
+    files = numbered.withColumn("file_id", F.col("position") + 1)
+    cases, code_book = read_sav(files)
+    own_id = "bigint(visit_id)" if "visit_id" in cases.columns else "NULL"
+    bookkeeping = ("visit_id", "file_id", "source_file", "source_case")
+    visits = cases.selectExpr(
+        f"coalesce({own_id}, source_file * {MAX_CASES_PER_FILE} + source_case) AS visit_id",
+        "source_file AS file_id",
+        *(quoted(name) for name in cases.columns if name not in bookkeeping),
+    )
+    out = Outputs(spark, output_dir)
+    out.write("survey_files.parquet", files.select("file_id", "file_path", "modified_at"))
+    out.write("value_labels.parquet", code_book)
+    return out.write("survey_visits.parquet", visits)
+
 
 def latest_delivery(spark: SparkSession, data_dir: str) -> Row:
     """The entry of the newest raw survey file."""
-    return newest_file(read_table(spark, data_dir, "survey_files"), ".sav")
+    return newest_file(read_table(spark, data_dir, "survey_files"), SURVEY_SUFFIX)
 
 
 def visits_with_study_code(visits: DataFrame) -> DataFrame:
@@ -79,7 +111,7 @@ def survey_diagnosis_filter(
         F.col("visit_id").cast("bigint"),
         F.col("match.column").alias("matched_column"),
         F.col("match.code").alias("matched_code"),
-        first_code_match(diagnoses, literal=True).isNotNull().alias("literal_match"),
+        first_code_match(diagnoses, matching=Matching.LITERAL).isNotNull().alias("literal_match"),
     )
 
 
@@ -93,13 +125,12 @@ def survey_female_clean(
     decoded = apply_value_labels(visits, read_table(spark, data_dir, "value_labels"))
     women = decoded.where(is_one_of(sex, [*FEMALE_WORDS, str(FEMALE_CODE)]))
     dropped = empty_columns(women)
-    # Without a single visit every column is empty, and a table needs at least one.
-    kept = women if dropped == women.columns else women.drop(*dropped)
-    Outputs(spark, output_dir).write("survey_clean.parquet", kept)
-    shown = {"sex": sex, **{name: name for name in ("age", "paytype", "usetobac", "major")}}
-    return women.select(
+    kept = women.drop(*(name for name in dropped if name != "visit_id"))
+    clean = Outputs(spark, output_dir).write("survey_clean.parquet", kept)
+    shown = ("sex", "age", "paytype", "usetobac", "major")
+    return columns.align_columns(clean.withColumnRenamed(sex, "sex"), ["visit_id", *shown]).select(
         "visit_id",
-        *(F.col(source).cast("string").alias(name) for name, source in shown.items()),
+        *(F.col(name).cast("string") for name in shown),
         F.lit(dropped).cast("array<string>").alias("dropped_columns"),
     )
 

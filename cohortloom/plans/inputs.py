@@ -24,10 +24,14 @@ from cohortloom.sources.tables import read_table
 
 SEED = 42
 RUNS = 30
-RUN_SEEDS = tuple(SEED + run_no for run_no in range(1, RUNS + 1))
 WEIGHT_BINS = 5
 
 
+def run_seeds(runs: int = RUNS, base: int = SEED) -> range:
+    """The seed of each run of a study: the base plus the run's number."""
+    return range(base + 1, base + runs + 1)
+
+
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits of the survey, as delivered."""
     return read_table(spark, data_dir, "survey_visits")

@@ -1,6 +1,6 @@
 """The exact results of :mod:`cohortloom.plans.profiling` in DuckDB SQL, for tests."""
 
-from cohortloom.domain import MEASURES
+from cohortloom.domain import DESIGN_COLUMNS, MEASURES
 from cohortloom.plans.ingest_sql import VISIT_COLUMNS, filled_cells
 from cohortloom.plans.sql_terms import cells, reading
 
@@ -42,3 +42,15 @@ TASK_INFERENCE = f"""
                 ELSE 'regression' END AS task_by_kind,
            NOT is_text AND n_distinct > 20 AS needs_bins
     FROM figures"""
+
+SURVEY_COLUMN_SCREENING = f"""
+    SELECT names.column_name, column_no,
+           CASE WHEN names.column_name IN {DESIGN_COLUMNS} THEN 'design'
+                WHEN regexp_matches(names.column_name, '^(pr)?diag|^depr(n|ess)$') THEN 'leak'
+                WHEN count(cell) = 0 THEN 'empty'
+                WHEN count(DISTINCT cell) = 1
+                     AND count(cell) = (SELECT count(*) FROM survey_visits) THEN 'constant'
+                WHEN column_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role
+    FROM {VISIT_COLUMNS} AS names LEFT JOIN {filled_cells("survey_visits")} AS filled
+      ON names.column_name = filled.column_name AND (column_type != 'DOUBLE' OR cell NOT LIKE '%nan')
+    GROUP BY 1, 2, column_type"""

@@ -16,7 +16,7 @@ from cohortloom.sources.scratch import local_frame, materialize
 from cohortloom.sources.tables import Outputs
 
 SAMPLE_SIZE = 500
-REPEATED_SEEDS = tuple(2024 + run_no for run_no in range(1, inputs.RUNS + 1))
+REPEATED_SEEDS = inputs.run_seeds(base=2024)
 
 
 def _diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortloom.functions import probabilities as decide
 from cohortloom.models.registry import SavedModel, load_model
 from cohortloom.operators.filters import Validated, validate_ranges
 from cohortloom.plans.inputs import read_submissions, valid_submissions
+from cohortloom.session import concurrently
 from cohortloom.sources.scratch import local_frame, materialize
 from cohortloom.sources.submission_log import MONTH, append_new, received_month
 from cohortloom.sources.tables import Outputs
@@ -34,6 +35,17 @@ def score_forms(forms: DataFrame, model: SavedModel) -> DataFrame:
     })
 
 
+def _append(
+    scored: DataFrame, invalid: DataFrame, out: Outputs, months: Sequence[date] | None = None
+) -> Validated:
+    records = {LOG: scored.select(*LOG_COLUMNS), QUARANTINE: invalid}
+
+    def append(name: str) -> DataFrame:
+        return append_new(records[name], out.path(name), months)
+
+    return Validated(*concurrently(out.spark, append, records, len(records)))
+
+
 def load_deliveries(
     deliveries: DataFrame, months: Sequence[date], model: SavedModel, out: Outputs
 ) -> Validated:
@@ -42,10 +54,7 @@ def load_deliveries(
     ``months`` are those in which the batch was received. Returns the log and the quarantine.
     """
     valid, invalid = validate_ranges(deliveries.distinct(), ANSWER_RANGES)
-    return Validated(
-        append_new(score_forms(valid, model).select(*LOG_COLUMNS), out.path(LOG), months),
-        append_new(invalid, out.path(QUARANTINE), months),
-    )
+    return _append(score_forms(valid, model), invalid, out, months)
 
 
 def answer_range_quarantine(
@@ -54,8 +63,8 @@ def answer_range_quarantine(
     """Separate valid submissions from the rest, and list every answer that breaks its range."""
     valid, invalid = validate_ranges(read_submissions(spark, data_dir).distinct(), ANSWER_RANGES)
     out = Outputs(spark, output_dir)
-    out.write("valid_submissions", valid)
-    return out.write("quarantined_submissions", invalid).select("submission_id", F.inline("broken_rules"))
+    _, invalid = out.write_all(valid_submissions=valid, quarantined_submissions=invalid)
+    return invalid.select("submission_id", F.inline("broken_rules"))
 
 
 def submission_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,9 +72,7 @@ def submission_scoring(spark: SparkSession, data_dir: str, output_dir: str | Non
     model = load_model(spark, data_dir, "symptom_forest")
     valid, invalid = validate_ranges(read_submissions(spark, data_dir).distinct(), ANSWER_RANGES)
     scored = materialize(score_forms(valid, model))
-    out = Outputs(spark, output_dir)
-    append_new(invalid, out.path(QUARANTINE))
-    append_new(scored.select(*LOG_COLUMNS), out.path(LOG))
+    _append(scored, invalid, Outputs(spark, output_dir))
     shares = decide.one_column_per_class(F.col("probabilities"), ILLNESSES)
     return scored.select(*_VERDICT, *shares, "low_confidence", "too_close", "unsure")
 

@@ -1,6 +1,7 @@
 """The results of :mod:`cohortloom.plans.visit_scoring` in DuckDB SQL, for tests."""
 
 from cohortloom.domain import FEATURES
+from cohortloom.plans.sampling_sql import VISIT_BY_POSITION
 from cohortloom.plans.sql_terms import (
     ILLNESS_SHARES,
     cells,
@@ -56,3 +57,13 @@ UPLOAD_SCORING = f"""
            {class_name("weight_forest", "class_no")} AS class_name, round_even(share, 3) AS probability,
            row_number() OVER (PARTITION BY id ORDER BY share DESC, class_no)::int AS rank_no
     FROM (SELECT id, unnest(p) AS share, unnest(range(len(p))) AS class_no FROM {UPLOAD_VERDICTS})"""
+
+VISIT_SPOT_PREDICTION = f"""
+    WITH picked AS (
+        FROM (SELECT pick, visit_id FROM ({VISIT_BY_POSITION})) JOIN survey_visits USING (visit_id))
+    SELECT pick, visit_id, class_no::int AS class_no,
+           {class_name("weight_forest", "class_no")} AS class_name, round_even(share, 3) AS probability,
+           row_number() OVER (PARTITION BY pick ORDER BY share DESC, class_no)::int AS rank_no
+    FROM (SELECT id AS pick, unnest(p) AS share, unnest(range(len(p))) AS class_no
+          FROM {forest_verdicts("weight_forest", cells("picked", "pick", FEATURES))})
+    JOIN picked USING (pick)"""

@@ -10,6 +10,16 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
+}
+
+# These change no result. The JVM never compiles a method above 8,000 bytes, so Spark must split the
+# code for wide rows; and stages that differ only in their number can share compiled code.
+CODE_GENERATION_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -23,6 +33,13 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tune_code_generation(spark: SparkSession) -> None:
+    """Apply each of the :data:`CODE_GENERATION_SETTINGS` that the session has not set itself."""
+    for key, value in CODE_GENERATION_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

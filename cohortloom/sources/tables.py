@@ -7,6 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cohortloom.session import concurrently, tune_code_generation
 from cohortloom.sources.scratch import shared_folder
 
 
@@ -29,7 +30,8 @@ def read_if_present(
 
 
 def read_first_existing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The first of several Parquet tables that exists."""
+    """The first of several Parquet tables that exists. Prepares the session for wide rows."""
+    tune_code_generation(spark)
     for path in paths:
         frame = read_if_present(spark, path)
         if frame is not None:
@@ -55,6 +57,7 @@ class Outputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = spark
         self.folder = str(folder or f"{shared_folder(spark)}/outputs-{uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:
@@ -64,3 +67,7 @@ class Outputs:
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write one result in place of its earlier version and return it as stored."""
         return write_table(frame, self.path(name))
+
+    def write_all(self, **frames: DataFrame) -> list[DataFrame]:
+        """Write several independent results side by side and return them as stored."""
+        return concurrently(self.spark, lambda name: self.write(name, frames[name]), frames, len(frames))

@@ -48,7 +48,7 @@ def with_tables(data_dir: str | Path, folder: Path, **replaced: pa.Table) -> str
     for name, table in replaced.items():
         pq.write_table(table, folder / f"{name}.parquet")
     for path in Path(data_dir).glob("*.parquet"):
-        if path.stem not in replaced:
+        if not (folder / path.name).exists():
             (folder / path.name).symlink_to(path)
     return str(folder)
 
