@@ -13,6 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.literals import constant
 from cohortloom.models.base import Examples, Predictor, with_probabilities
 from cohortloom.models.classifiers import Forest
 from cohortloom.session import concurrently
@@ -85,19 +86,21 @@ class BoostedTrees:
         return MLlibPredictor(tuple(concurrently(spark, against_rest, classes, len(classes))))
 
 
-def read_boosted_trees(spark: SparkSession, path: str) -> Forest:
-    """Saved :class:`BoostedTrees` as one forest whose output is the margin of each class."""
-    class_no = F.regexp_extract("_metadata.file_path", r".*/stages/(\d+)_", 1).cast("int")
-
-    def part(name: str, *columns: str) -> DataFrame:
-        stored = spark.read.parquet(f"{path}/stages/*/{name}")
-        return stored.select(class_no.alias("class_no"), "treeID", *columns)
+def read_boosted_trees(spark: SparkSession, boosted: MLlibPredictor, path: str) -> Forest:
+    """Fitted :class:`BoostedTrees` as one forest whose output is the margin of each class.
 
-    trees = part("treesMetadata", "weights")
-    n_trees, last_class = trees.agg(F.count("*"), F.max("class_no")).first()
-    output = f"if(no = class_no, prediction * weights * {n_trees}, 0)"
+    PySpark shows the nodes of a tree only in its saved form, so ``path`` is where it was saved.
+    """
+    weights = [list(model.treeWeights) for model in boosted.models]
+    n_trees = sum(map(len, weights))
+    class_no = F.regexp_extract("_metadata.file_path", r".*/stages/(\d+)_", 1).cast("int")
+    weight = constant(weights, "array<array<double>>")[class_no][F.col("treeID")]
+    nodes = spark.read.parquet(f"{path}/stages/*/data").select(
+        class_no.alias("class_no"), "treeID", weight.alias("weight"), "nodeData.*"
+    )
+    output = f"if(no = class_no, prediction * weight * {n_trees}, 0)"
     return Forest.from_nodes(
-        part("data", "nodeData.*").join(trees, ["class_no", "treeID"]).selectExpr(
+        nodes.selectExpr(
             f"class_no * {n_trees} + treeID AS tree_id",
             "id AS node_no",
             "split.featureIndex AS input_no",
@@ -105,7 +108,7 @@ def read_boosted_trees(spark: SparkSession, path: str) -> Forest:
             "leftChild AS left_no",
             "rightChild AS right_no",
             "rawCount AS cover",
-            f"transform(sequence(0, {last_class}), no -> {output}) AS class_shares",
+            f"transform(sequence(0, {len(weights) - 1}), no -> {output}) AS class_shares",
         )
     )
 

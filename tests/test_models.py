@@ -151,7 +151,7 @@ def test_saved_boosted_trees_read_back_as_their_margins(spark, tmp_path):
     train = examples(spark, INPUTS, RINGS, 3)
     boosted = BoostedTrees(iterations=3, depth=2).fit(train, 0)
     boosted.save(spark, str(tmp_path / "boosted"))
-    margins = read_boosted_trees(spark, str(tmp_path / "boosted")).probabilities(INPUTS)
+    margins = read_boosted_trees(spark, boosted, str(tmp_path / "boosted")).probabilities(INPUTS)
     shares = 1 / (1 + np.exp(-2 * margins))
     expected = shares / shares.sum(axis=1, keepdims=True)
     assert predicted(boosted, train.rows, "probabilities") == pytest.approx(expected)
