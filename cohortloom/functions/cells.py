@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from cohortloom.functions.literals import quoted
+from cohortloom.functions.literals import quoted, text_sql
 
 # Codes that the survey uses for "not applicable", "unknown" and "left blank".
 SENTINELS = (-7, -8, -9, -900, -999)
@@ -66,6 +66,17 @@ def number(frame: DataFrame, name: str) -> Column:
     return F.expr(_checked_sql(frame, name, ()))
 
 
+def has_digit(frame: DataFrame, name: str, digit: int) -> Column:
+    """True if the cell's :func:`number` is that digit; one-character texts are not parsed for it."""
+    cell = quoted(name)
+    if not isinstance(frame.schema[name].dataType, StringType):
+        return F.expr(f"CAST({cell} AS DOUBLE) = {digit}")
+    return F.expr(f"""
+        CASE WHEN octet_length({cell}) = 1 THEN {cell} = '{digit}'
+             WHEN {cell} RLIKE r'{padded(NUMERAL)}'
+             THEN CAST(btrim({cell}, {text_sql(WHITE_SPACE)}) AS DOUBLE) = {digit} END""")
+
+
 def reading_sql(frame: DataFrame, name: str) -> str:
     """:func:`reading` as SQL text."""
     return _checked_sql(frame, name, SENTINELS)

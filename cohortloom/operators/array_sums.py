@@ -10,8 +10,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.session import core_count
+
 # No task receives many more partial sums of one array than this.
 FAN_IN = 64
+PARTITIONS_PER_TASK = 16
 
 _PARTS = "array_no int, sender int, content binary"
 
@@ -53,6 +56,8 @@ def sum_arrays(
     The rows are read by at most ``partitions`` tasks. Each array is shuffled to its own tasks, in
     as many steps as keep their input bounded. Only the finished results leave the cluster.
     """
+    # Every task sends all arrays once, so long tasks shuffle less; their memory stays the same.
+    partitions = min(partitions, max(core_count(rows.sparkSession), partitions // PARTITIONS_PER_TASK))
     rows = rows.coalesce(partitions)
     parts = _add_up(rows, lambda batch: enumerate(statistics(batch)), None if partitions > 1 else finish)
     while partitions > 1:

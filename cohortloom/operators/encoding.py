@@ -74,7 +74,8 @@ class Encoder:
 
     def vector(self, rows: DataFrame) -> Column:
         """The inputs of the rows as an ``array<double>`` without null or NaN."""
-        return F.expr(f"array({', '.join(item.sql(rows) for item in self.inputs)})")
+        values = ", ".join(item.sql(rows) for item in self.inputs)
+        return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
 
 
 def _training_counts(splits: Splits, cells: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.cells import number
+from cohortloom.functions.cells import has_digit
 from cohortloom.functions.literals import quoted, text_sql
 from cohortloom.operators.lookups import attach
 from cohortloom.sources.scratch import materialize
@@ -24,7 +24,7 @@ def is_one_of(name: str, words: Sequence[str]) -> Column:
 
 def has_female_code(visits: DataFrame) -> Column:
     """True if the number in the sex column is the code for female."""
-    return number(visits, "sex") == FEMALE_CODE
+    return has_digit(visits, "sex", FEMALE_CODE)
 
 
 def is_female(visits: DataFrame) -> Column:

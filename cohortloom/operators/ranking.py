@@ -21,7 +21,8 @@ def with_position(rows: DataFrame, *order: Column | str) -> Positioned:
     """Count rows from 0 in a total order.
 
     The rows are sorted into ranges and numbered within each. Only the size of each range is
-    fetched, to shift its numbers behind those of the ranges before it.
+    fetched, to shift its numbers behind those of the ranges before it. Spark evaluates an
+    order expression anew for every comparison, so a costly one should be made a column first.
     """
     ranged = materialize(
         rows.orderBy(*order).withColumns(

@@ -202,18 +202,18 @@ class Folds:
 
 
 def _with_fold(positioned: DataFrame, fold_from_zero: Column) -> DataFrame:
-    return positioned.withColumn("fold_no", (fold_from_zero + 1).cast("int")).drop("position")
+    return positioned.withColumn("fold_no", (fold_from_zero + 1).cast("int")).drop("position", "_draw")
 
 
 def stratified_folds(rows: DataFrame, key: str, label: str, count: int, seed: int) -> Folds:
     """Sort by class and draw order, and deal the rows to the folds in turn."""
-    positioned, n_rows = with_position(rows, label, draw_order(key, seed))
+    positioned, n_rows = with_position(rows.withColumn("_draw", draw_order(key, seed)), label, "_draw")
     return Folds(_with_fold(positioned, F.col("position") % count), n_rows, count, True)
 
 
 def plain_folds(rows: DataFrame, key: str, count: int, seed: int) -> Folds:
     """Cut the draw order into consecutive blocks."""
-    positioned, n_rows = with_position(rows, draw_order(key, seed))
+    positioned, n_rows = with_position(rows.withColumn("_draw", draw_order(key, seed)), "_draw")
     size, larger = divmod(n_rows, count)
     fold = F.expr(f"greatest(position div {size + 1}, (position - {larger}) div {max(size, 1)})")
     return Folds(_with_fold(positioned, fold), n_rows, count, False)

@@ -59,7 +59,9 @@ def report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = N
     )
     path = Outputs(spark, output_dir).path("manifests")
     manifests.write.json(path, mode="overwrite", ignoreNullFields=False)
-    sections = bundles.unpivot(["workspace_id", "best_model"], list(REPORT_SECTIONS), "section_name", "file_names")
+    sections = bundles.unpivot(
+        ["workspace_id", "best_model"], list(REPORT_SECTIONS), "section_name", "file_names"
+    )
     return sections.selectExpr(
         "workspace_id", "section_name", "file_names", "bigint(size(file_names)) AS n_files", "best_model"
     )
@@ -77,7 +79,8 @@ def dataset_comparison(spark: SparkSession, data_dir: str, output_dir: str | Non
         wanted.withColumn("dataset", mapped(F.col("file_path"), paths, "string", "string"))
     )
     key = ["workspace_id", "dataset"]
-    means = result_files.metric_records(located, [*key, "outcome", "lacking"]).groupBy(*key, "outcome", "lacking").agg(
+    per_file = [*key, "outcome", "lacking"]
+    means = result_files.metric_records(located, per_file).groupBy(per_file).agg(
         F.when(F.col("outcome") == "ok", F.count("record_no")).alias("n_records"),
         *(F.avg(metric).alias(f"{metric}_mean") for metric in METRIC_NAMES),
     )

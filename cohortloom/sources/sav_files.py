@@ -128,8 +128,8 @@ def read_sav(files: DataFrame) -> SurveyFiles:
     columns = variables.groupBy("name").agg(F.min("pos").alias("pos"), F.bool_or("is_text").alias("is_text"))
     columns = collect_at_most(columns.select("pos", "name", "is_text"), MAX_COLUMNS, "survey columns")
     labels = variables.select("name", F.inline(F.arrays_zip("codes", "labels")))
-    code_book = labels.select("name", number(labels, "codes"), "labels").toDF("column_name", "code", "value_label")
+    code_book = labels.select("name", number(labels, "codes"), "labels")
     return SurveyFiles(
         _read_cases(heads, {name: is_text for _, name, is_text in sorted(columns)}),
-        code_book.dropna().distinct(),
+        code_book.toDF("column_name", "code", "value_label").dropna().distinct(),
     )
