@@ -61,6 +61,21 @@ class Forest:
         )
         return cls(*map(np.concatenate, zip(*parts)))
 
+    def with_splits(self, leaves: np.ndarray, input_no: np.ndarray, threshold: np.ndarray) -> "Forest":
+        """A copy in which each of the leaves splits into two new ones, as yet without values."""
+        new = len(self.cover) + np.arange(2 * len(leaves))
+        grown = Forest(
+            self.roots,
+            np.pad(self.input_no, (0, len(new)), constant_values=-1),
+            np.pad(self.threshold, (0, len(new))),
+            np.vstack([self.children, np.column_stack([new, new])]),
+            np.pad(self.cover, (0, len(new))),
+            np.pad(self.values, ((0, len(new)), (0, 0))),
+        )
+        grown.input_no[leaves], grown.threshold[leaves] = input_no, threshold
+        grown.children[leaves] = new.reshape(-1, 2)
+        return grown
+
     def to_nodes(self, spark: SparkSession) -> DataFrame:
         """The node table that :meth:`from_nodes` reads."""
         tree_id, level = np.zeros(len(self.input_no), np.int64), self.roots
@@ -88,20 +103,19 @@ class Forest:
         """The inputs that can influence the output."""
         return set(self.input_no[self.input_no >= 0].tolist())
 
-    def descend(self, node: np.ndarray, cells: np.ndarray, row_start: np.ndarray) -> np.ndarray:
-        """The leaves reached from given nodes by rows whose inputs begin at ``cells[row_start]``."""
-        children = self.children.ravel()
+    def descend(self, root: int, inputs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The leaves that some rows of a matrix reach in one tree; all step down a level together."""
+        cells, row_start, children = inputs.ravel(), rows * inputs.shape[1], self.children.ravel()
+        node = np.full(len(rows), root)
         while (tested := self.input_no[node]).max(initial=-1) >= 0:
-            goes_right = cells[row_start + tested] > self.threshold[node]
-            node = children[2 * node + goes_right]
+            node = children[2 * node + (cells[row_start + tested] > self.threshold[node])]
         return node
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The output for each row of a matrix."""
-        cells, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        total = np.zeros((len(inputs), self.values.shape[1]))
+        rows, total = np.arange(len(inputs)), np.zeros((len(inputs), self.values.shape[1]))
         for root in self.roots:
-            total += self.values.take(self.descend(np.full(len(inputs), root), cells, row_start), axis=0)
+            total += self.values.take(self.descend(root, inputs, rows), axis=0)
         return total / len(self.roots)
 
 

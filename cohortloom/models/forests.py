@@ -9,19 +9,17 @@ grow ten thousand trees. Here the bootstrap also depends on row ids alone, not o
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.vectors import map_vectors, to_matrix
+from cohortloom.functions.vectors import chunks, map_vectors, to_matrix
 from cohortloom.models.base import Examples, Predictor, with_probabilities
 from cohortloom.models.classifiers import Forest
+from cohortloom.models.tree_levels import TREES_PER_GROUP, Level
 from cohortloom.operators.array_sums import sum_arrays
 from cohortloom.operators.balancing import balanced_weight
 from cohortloom.session import concurrently
@@ -30,16 +28,8 @@ from cohortloom.sources.tables import write_table
 
 MAX_BINS = 32
 ROWS_FOR_BIN_EDGES = 2_000
-TREES_PER_GROUP = 10
 MIN_ROWS_PER_TASK = 15_000
 
-# How often a bootstrap draws a row, by the top bits of a hash: the quantiles of Poisson(1).
-_DRAW_BITS = 12
-_TIMES_DRAWN = np.searchsorted(
-    np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)]),
-    (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS),
-).astype(np.uint8)
-
 
 @dataclass(frozen=True)
 class ForestPredictor:
@@ -67,130 +57,6 @@ class ForestPredictor:
         return rows.withColumn("prediction", output[0])
 
 
-@dataclass(frozen=True, eq=False)
-class _Level:
-    """The work of one job. While a forest grows, its thresholds are bin numbers.
-
-    A histogram has one column per candidate input, open node and bin. Its first row sums the
-    weights; the others sum the weights per class, or the weighted target.
-    """
-
-    forest: Forest
-    open_nodes: list[np.ndarray]
-    bin_counts: np.ndarray
-    class_count: int
-    min_leaf: float
-    seeds: list[tuple[int, int]]
-    depth: int = 0
-
-    @cached_property
-    def candidates(self) -> list[np.ndarray]:
-        """For each group of trees, the inputs that its open nodes may split on: one column each."""
-        usable = np.flatnonzero(self.bin_counts > 1) if self.bin_counts.max() > 1 else np.arange(1)
-        count = math.ceil(math.sqrt(len(usable)) if self.class_count else len(usable) / 3)
-        draws = (
-            np.random.default_rng([*seed, self.depth + 1]).random((len(nodes), len(usable)))
-            for seed, nodes in zip(self.seeds, self.open_nodes)
-        )
-        return [usable[draw.argsort(axis=1)[:, :count]].T.copy() for draw in draws]
-
-    def histograms(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        """One histogram of the batch per group of trees."""
-        bins = to_matrix(batch["bins"])
-        hashes, labels, weights = (batch[name].to_numpy() for name in ("hash", "label", "weight"))
-        slots = np.full(len(self.forest.input_no), -1)
-        for group, (nodes, candidates) in enumerate(zip(self.open_nodes, self.candidates)):
-            roots = self.forest.roots[group * TREES_PER_GROUP :][:TREES_PER_GROUP]
-            salts = np.random.default_rng(self.seeds[group]).bit_generator.random_raw(len(roots))
-            draws = (salts[:, None] | 1) * hashes.view("u8") >> (64 - _DRAW_BITS)
-            times = _TIMES_DRAWN[draws.view("i8")].ravel()
-            drawn = np.flatnonzero(times > 0)
-            tree, row = np.divmod(drawn, len(bins))
-            slots[nodes] = np.arange(len(nodes))
-            slot = slots[self.forest.descend(roots[tree], bins.ravel(), row * bins.shape[1])]
-            counted = np.flatnonzero(slot >= 0)
-            row = row[counted]
-            weight = times[drawn[counted]] * weights[row]
-            yield self._count(bins, row, slot[counted], labels[row], weight, candidates)
-
-    def _count(
-        self,
-        bins: np.ndarray,
-        row: np.ndarray,
-        slot: np.ndarray,
-        label: np.ndarray,
-        weight: np.ndarray,
-        candidates: np.ndarray,
-    ) -> np.ndarray:
-        cells, row_start = bins.ravel(), row * bins.shape[1]
-        weighted_label, parts = weight * label, []
-        for inputs in candidates:
-            sizes = self.bin_counts[inputs]
-            column = (sizes.cumsum() - sizes)[slot] + cells[row_start + inputs[slot]]
-            width = sizes.sum()
-            if self.class_count:
-                sums = np.bincount(column * self.class_count + label, weight, width * self.class_count)
-                sums = sums.reshape(width, self.class_count).T
-                parts.append(np.vstack([sum(sums), sums]))
-            else:
-                parts.append([np.bincount(column, values, width) for values in (weight, weighted_label)])
-        return np.hstack(parts, dtype=float)
-
-    def best_splits(self, group: int, histogram: np.ndarray) -> np.ndarray:
-        """Per open node: input and bin of its best split (input -1 if none), and both sides' sums.
-
-        The best split has the least Gini impurity or squared error, which are the same formula.
-        """
-        candidates = self.candidates[group]
-        sizes = self.bin_counts[candidates].ravel()
-        ends, segment = sizes.cumsum(), np.arange(len(sizes)).repeat(sizes)
-        running = np.pad(histogram.cumsum(axis=1), ((0, 0), (1, 0)))
-        left = running[:, 1:] - running[:, ends - sizes].repeat(sizes, axis=1)
-        right = running[:, ends].repeat(sizes, axis=1) - running[:, 1:]
-
-        def purity(sums: np.ndarray) -> np.ndarray:
-            return np.square(sums[1:]).sum(axis=0) / np.maximum(sums[0], self.min_leaf)
-
-        gain = purity(left) + purity(right) - purity(left + right) * (1 + 1e-9)
-        gain[np.minimum(left[0], right[0]) < self.min_leaf] = -np.inf
-        node = segment % candidates.shape[1]
-        highest = np.full(candidates.shape[1], -np.inf)
-        np.maximum.at(highest, node, gain)
-        tied = np.flatnonzero(gain == highest[node])
-        best = tied[np.unique(node[tied], return_index=True)[1]]
-        input_no = np.where(highest > 0, candidates.ravel()[segment[best]], -1)
-        return np.vstack([input_no, best - (ends - sizes)[segment[best]], left[:, best], right[:, best]]).T
-
-    def grown(self, splits: np.ndarray) -> "_Level":
-        """The next level, given the best splits of all open nodes in their order."""
-        nodes, sides = np.concatenate(self.open_nodes), splits[:, 2:].reshape(len(splits), 2, -1)
-        divides = splits[:, 0] >= 0
-        parents, old = nodes[divides], self.forest
-        children = len(old.input_no) + np.arange(2 * len(parents))
-        forest = Forest(
-            old.roots,
-            np.pad(old.input_no, (0, len(children)), constant_values=-1),
-            np.pad(old.threshold, (0, len(children))),
-            np.vstack([old.children, np.column_stack([children, children])]),
-            np.pad(old.cover, (0, len(children))),
-            np.pad(old.values, ((0, len(children)), (0, 0))),
-        )
-        forest.input_no[parents], forest.threshold[parents] = splits[divides, :2].T
-        forest.children[parents] = children.reshape(-1, 2)
-        sums = np.vstack([sides.sum(axis=1), sides[divides].reshape(-1, sides.shape[2])])
-        # A root that no row was drawn for keeps the values it was planted with.
-        measured, sums = np.append(nodes, children)[sums[:, 0] > 0], sums[sums[:, 0] > 0]
-        forest.cover[measured], forest.values[measured] = sums[:, 0], sums[:, 1:] / sums[:, :1]
-
-        stays_open = forest.cover[children] >= 2 * self.min_leaf
-        if self.class_count:
-            stays_open &= forest.values[children].max(axis=1) < 1 - 1e-9
-        groups = range(len(self.open_nodes))
-        group = np.repeat(groups, [len(nodes) for nodes in self.open_nodes])[divides].repeat(2)
-        open_nodes = [children[stays_open & (group == no)] for no in groups]
-        return replace(self, forest=forest, open_nodes=open_nodes, depth=self.depth + 1)
-
-
 def _bin_edges(values: np.ndarray, min_share: float) -> np.ndarray:
     """Thresholds halfway between neighbouring values, at about equally spaced ranks if many."""
     values = np.sort(values)
@@ -223,51 +89,37 @@ class RandomForest:
         edges = [_bin_edges(values, self.min_leaf_share) for values in to_matrix(sample["inputs"]).T]
         # A continuous target is measured from its middle, so its sums keep their precision.
         origin = 0 if train.class_count else float(np.median(sample["label"]))
+        binned = self._binned(train, edges, origin).coarser(MIN_ROWS_PER_TASK)
+        bin_counts = np.array([len(own) + 1 for own in edges])
+        min_leaf = math.ceil(max(self.min_leaf_share * train.n_rows, 1)) - 0.5
+
+        def grow(trees: range) -> Forest:
+            level = Level.of_roots(trees, seed, bin_counts, train.class_count, min_leaf)
+            while level.depth < self.depth and any(map(len, level.open_nodes)):
+                splits = sum_arrays(binned.rows, binned.partitions, level.histograms, level.best_splits)
+                level = level.grown(np.vstack(splits))
+            return level.forest
+
+        # With few rows, cores are better used on different trees than on yet smaller partitions.
+        at_once = train.partitions // binned.partitions
+        trees_each = TREES_PER_GROUP * math.ceil(self.trees / TREES_PER_GROUP / at_once)
+        shares = [range(self.trees)[share] for share in chunks(self.trees, trees_each)]
+        grown = Forest.joined(concurrently(train.rows.sparkSession, grow, shares, at_once))
+
+        edge_table = np.array([np.pad(own, (0, MAX_BINS - len(own))) for own in edges])
+        threshold = np.where(grown.input_no < 0, 0, edge_table[grown.input_no, grown.threshold])
+        forest = replace(grown, threshold=threshold, values=grown.values + origin)
+        return ForestPredictor(forest, classifies=train.class_count > 0)
 
+    def _binned(self, train: Examples, edges: list[np.ndarray], origin: float) -> Examples:
         def to_bins(inputs: np.ndarray) -> np.ndarray:
             return np.column_stack(list(map(np.searchsorted, edges, inputs.T))).astype(np.int8)
 
         weight = balanced_weight(train.rows, "label") if self.class_weighted else F.lit(1.0)
-        binned = materialize(train.rows.select(
+        rows = train.rows.select(
             F.xxhash64("row_id").alias("hash"),
             (F.col("label") - origin).alias("label"),
             weight.alias("weight"),
             map_vectors(to_bins, "inputs", "array<tinyint>").alias("bins"),
-        ))
-
-        # Few rows are better shared out by trees: every further partition sends all histograms.
-        coarse = replace(train, rows=binned).coarser(MIN_ROWS_PER_TASK)
-        groups = np.arange(math.ceil(self.trees / TREES_PER_GROUP))
-        shares = np.array_split(groups, min(train.partitions // coarse.partitions, len(groups)))
-        grow = partial(self._grow, coarse, np.array([len(own) + 1 for own in edges]), seed)
-        grown = Forest.joined(concurrently(binned.sparkSession, grow, shares, len(shares)))
-
-        thresholds = np.array([np.pad(own, (0, MAX_BINS - len(own))) for own in edges])
-        threshold = np.where(grown.input_no < 0, 0, thresholds[grown.input_no, grown.threshold])
-        forest = replace(grown, threshold=threshold, values=grown.values + origin)
-        return ForestPredictor(forest, train.class_count > 0)
-
-    def _grow(self, binned: Examples, bin_counts: np.ndarray, seed: int, groups: np.ndarray) -> Forest:
-        """Grow the trees of consecutive groups."""
-        n_trees = min(len(groups) * TREES_PER_GROUP, self.trees - groups[0] * TREES_PER_GROUP)
-        roots, class_count = np.arange(n_trees), binned.class_count
-        planted = Forest(
-            roots,
-            input_no=np.full(n_trees, -1),
-            threshold=np.zeros(n_trees, np.int8),
-            children=np.column_stack([roots, roots]),
-            cover=np.ones(n_trees),
-            values=np.full((n_trees, class_count or 1), 1 / class_count if class_count else 0.0),
-        )
-        level = _Level(
-            planted,
-            np.split(roots, roots[TREES_PER_GROUP::TREES_PER_GROUP]),
-            bin_counts,
-            class_count,
-            min_leaf=math.ceil(max(self.min_leaf_share * binned.n_rows, 1)) - 0.5,
-            seeds=[(seed, group) for group in groups],
         )
-        while level.depth < self.depth and any(map(len, level.open_nodes)):
-            splits = sum_arrays(binned.rows, binned.partitions, level.histograms, level.best_splits)
-            level = level.grown(np.vstack(splits))
-        return level.forest
+        return replace(train, rows=materialize(rows))

@@ -1,132 +1,91 @@
 """Nearest-neighbour joins by Euclidean distance.
 
-Queries have ``row_id`` and ``inputs``; points also have a ``label``. Both joins add
+Queries have a unique ``row_id`` and ``inputs``; points also have a ``label``. Both joins add
 ``neighbours``, nearest first, each with its ``row_id``, ``label`` and ``distance``. Squared
 distances are compared at nine decimals, and ties go to the lower id.
-
-Points that are small enough are broadcast. Otherwise they are divided into cells around k-means
-centres, and a query travels only to cells that can hold a neighbour. Crowded cells are cut into
-tiles on both sides, so no task grows with the data.
 """
 
 import math
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.literals import constant
-from cohortloom.functions.vectors import chunks, map_vectors, squared_distances, to_matrix
+from cohortloom.functions.vectors import to_matrix
+from cohortloom.operators.cell_index import CellIndex
 from cohortloom.operators.lookups import may_broadcast
+from cohortloom.operators.point_tiles import NEIGHBOUR, TIE_WIDTH, PointTile
 from cohortloom.sources.scratch import materialize
 
-DISTANCE_DECIMALS = 9
-
-# Either side of a tile holds about this many numbers, and so do all centres together.
-TILE_VALUES = 2_000_000
 CALIBRATION_QUERIES = 512
 
-_NEIGHBOUR = "struct<rounded: double, row_id: bigint, label: double, distance: double>"
-_SAMPLE_PER_CENTRE = 64
-_QUERIES_PER_STEP = 128
-_POINTS_PER_STEP = 4096
 
+def exact_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    """Add each query's k nearest points, or all points if there are fewer.
 
-class _Points(NamedTuple):
-    ids: np.ndarray
-    labels: np.ndarray
-    vectors: np.ndarray
+    The points are broadcast if they are measured to be small, and joined cell by cell otherwise.
+    """
+    points, n_points, width = _measured(points)
+    if not n_points:
+        return _without_neighbours(queries)
+    if may_broadcast(8 * n_points * (width + 2)):
+        return _by_broadcast(queries, points, k)
+    return _with_neighbours(queries, _by_cells(queries, CellIndex.build(points, k, width), k))
 
-    @classmethod
-    def of(cls, table: pa.Table, k: int) -> "_Points":
-        """The points that can be among k neighbours: of equal ones, those with the lowest ids."""
-        ids, vectors = table["row_id"].to_numpy(), to_matrix(table["inputs"])
-        _, group = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
-        order = np.lexsort((ids, group))
-        kept = order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
-        # In random order, the first points seen already give a tight bound on the distances.
-        kept = np.random.default_rng(0).permutation(kept)
-        return cls(ids[kept], table["label"].to_numpy()[kept], vectors[kept])
 
-    def nearest(self, queries: np.ndarray, k: int) -> pa.ListArray:
-        """The neighbours of each query among these points.
+def approximate_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, recall: float = 0.96
+) -> DataFrame:
+    """Add k points per query, of which about the share ``recall`` are among its true k nearest.
 
-        A matrix product finds the few pairs that can beat a query's k-th neighbour so far. Only
-        those are measured exactly, so rounding in the product never decides a tie.
-        """
-        k = min(k, len(self.ids))
-        lifted = np.column_stack([-2 * self.vectors, np.square(self.vectors).sum(axis=1)])
-        largest_norm = lifted[:, -1].max()
-        best = np.zeros((len(queries), k), np.intp)
-        squared = np.full((len(queries), k), np.inf)
-        for rows in chunks(len(queries), _QUERIES_PER_STEP):
-            block = queries[rows]
-            norms, own = np.square(block).sum(axis=1), np.arange(len(block))
-            slack = 2 * 10.0**-DISTANCE_DECIMALS + 1e-15 * lifted.shape[1] * (norms + largest_norm)
-            with_ones = np.column_stack([block, np.ones(len(block))])
-            for step in chunks(len(lifted), max(_POINTS_PER_STEP, k)):
-                rough = with_ones @ lifted[step].T
-                bound = squared[rows, -1] - norms if step.start else np.partition(rough, k - 1)[:, k - 1]
-                query, point = np.divmod(np.flatnonzero(rough <= (bound + slack)[:, None]), rough.shape[1])
-                exact = np.square(block[query] - self.vectors[step][point]).sum(axis=1)
-                query = np.append(query, own.repeat(k))
-                point, exact = np.append(point + step.start, best[rows]), np.append(exact, squared[rows])
-                order = np.lexsort((self.ids[point], exact.round(DISTANCE_DECIMALS), query))
-                kept = order[np.searchsorted(query[order], own)[:, None] + np.arange(k)]
-                best[rows], squared[rows] = point[kept], exact[kept]
-        best, squared = best.ravel(), squared.ravel()
-        found = pa.StructArray.from_arrays(
-            [squared.round(DISTANCE_DECIMALS), self.ids[best], self.labels[best], np.sqrt(squared)],
-            ["rounded", "row_id", "label", "distance"],
-        )
-        return pa.ListArray.from_arrays(np.arange(len(queries) + 1, dtype=np.int32) * k, found)
+    Each query searches only its nearest cells. How far that has to go depends on the data, so it
+    is measured first.
+    """
+    points, n_points, width = _measured(points)
+    if not n_points:
+        return _without_neighbours(queries)
+    index = CellIndex.build(points, k, width, cell_size=2 * math.isqrt(n_points))
+    route = index.nearest_cells(max(_points_to_search(queries, index, k, recall), k))
+    routed = materialize(queries.select("row_id", "inputs", route.alias("cells")))
+    return _with_neighbours(queries, _keep_nearest(index.search(routed, k), k))
 
 
-class _Cells(NamedTuple):
-    centres: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
+def _measured(points: DataFrame) -> tuple[DataFrame, int, int]:
+    """The points in their standard types, with their count and width."""
+    typed = points.selectExpr("bigint(row_id) AS row_id", "double(label) AS label", "inputs")
+    return typed, *typed.selectExpr("count(*)", "max(size(inputs))").first()
+
 
-    def points_nearer(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, how many points lie in the cells with nearer centres."""
-        order = np.argsort(squared_distances(queries, self.centres), axis=1, kind="stable")
-        nearer = np.empty(order.shape, np.int64)
-        np.put_along_axis(nearer, order, self.sizes[order].cumsum(axis=1) - self.sizes[order], axis=1)
-        return nearer
+def _by_broadcast(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+    shared = queries.sparkSession.sparkContext.broadcast(tuple(PointTile.of(points.toArrow(), k)))
 
-    def gaps(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a distance that no point of the cell falls short of.
+    @F.arrow_udf(f"array<{NEIGHBOUR}>")
+    def search(inputs: pa.Array) -> pa.Array:
+        return PointTile(*shared.value).nearest(to_matrix(inputs), k)
 
-        A point lies within its cell's radius, and beyond the plane halfway between its centre and
-        the centre nearest to the query.
-        """
-        squared = squared_distances(queries, self.centres)
-        slack = 1e-12 * (1 + np.square(queries).sum(axis=1)[:, None] + np.square(self.centres).sum(axis=1))
-        apart = np.sqrt(squared_distances(self.centres[squared.argmin(axis=1)], self.centres) + slack)
-        beyond_plane = (squared - squared.min(axis=1, keepdims=True) - slack) / (2 * apart)
-        return np.maximum(beyond_plane, np.sqrt(np.maximum(squared - slack, 0)) - self.radii)
+    return queries.withColumn("neighbours", search.asNondeterministic()("inputs"))
 
 
-def _cells_below(measure, limit: Column, n_cells: int) -> Column:
-    """The cells for which a query's ``measure`` is below its limit."""
+def _by_cells(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Search the nearest cells, then all others that reach as near as the k-th point found there."""
+    routed = materialize(queries.select("row_id", "inputs", index.nearest_cells(k).alias("cells")))
+    first = materialize(_keep_nearest(index.search(routed, k), k))
+    reaches = first.groupBy("row_id").agg(F.sqrt(F.max("neighbour.rounded") + TIE_WIDTH).alias("reach"))
+    unvisited = F.array_except(index.cells_within(F.col("reach")), "cells")
+    rerouted = materialize(routed.join(reaches.hint("merge"), "row_id").withColumn("cells", unvisited))
+    return _keep_nearest(first.unionByName(index.search(rerouted, k)), k)
 
-    @F.arrow_udf("array<int>")
-    def route(inputs: pa.Array, limits: pa.Array) -> pa.Array:
-        queries, bounds = to_matrix(inputs), limits.to_numpy()[:, None]
-        counts, cells = [[0]], []
-        for rows in chunks(len(queries), max(TILE_VALUES // n_cells, 1)):
-            chosen = measure(queries[rows]) < bounds[rows]
-            counts.append(chosen.sum(axis=1))
-            cells.append(np.nonzero(chosen)[1])
-        offsets = np.concatenate(counts).cumsum(dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
-    return route.asNondeterministic()("inputs", limit)
+def _points_to_search(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
+    """Find the true neighbours of a few queries, and see how many points lie in nearer cells."""
+    probes = materialize(
+        queries.select("row_id", "inputs").orderBy(F.xxhash64("row_id")).limit(CALIBRATION_QUERIES)
+    )
+    truth = _keep_nearest(index.search(probes.withColumn("cells", index.all_cells()), k), k)
+    found = truth.groupBy("row_id").agg(F.collect_list("cell").alias("cells")).join(probes, "row_id")
+    passed = [index.cells.points_nearer(np.array([row.inputs]))[0, row.cells] for row in found.collect()]
+    return int(np.quantile(np.concatenate(passed), recall, method="higher")) + 1 if passed else 0
 
 
 def _keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
@@ -134,137 +93,10 @@ def _keep_nearest(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
-@dataclass(frozen=True)
-class _CellIndex:
-    points: DataFrame
-    cells: _Cells
-
-    @classmethod
-    def build(cls, points: DataFrame, k: int, width: int, cell_size: int) -> "_CellIndex":
-        # Of equal points only k can matter; Spark applies this limit before it shuffles them.
-        rank = F.row_number().over(Window.partitionBy("inputs").orderBy("row_id"))
-        points = materialize(points.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank"))
-        n_points = points.count()
-        wanted = max(2, min(n_points // cell_size, TILE_VALUES // width))
-        one_in = max(n_points // (wanted * _SAMPLE_PER_CENTRE), 1)
-        sample = points.where(F.pmod(F.xxhash64("row_id"), one_in) == 0)
-        k_means = KMeans(k=wanted, initMode="random", maxIter=8, seed=1)
-        fitted = k_means.fit(sample.select(array_to_vector("inputs").alias("features")))
-        centres = np.array(fitted.clusterCenters())
-
-        def locate(vectors: np.ndarray) -> np.ndarray:
-            steps = chunks(len(vectors), max(TILE_VALUES // len(centres), 1))
-            cell = np.concatenate([squared_distances(vectors[s], centres).argmin(axis=1) for s in steps])
-            return np.column_stack([cell, np.linalg.norm(vectors - centres[cell], axis=1)])
-
-        located = materialize(
-            points.withColumn("_at", map_vectors(locate, "inputs", "array<double>"))
-            .selectExpr(*points.columns, "int(_at[0]) AS cell", "_at[1] AS radius")
-        )
-        sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-        for cell, size, radius in located.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
-            sizes[cell], radii[cell] = size, radius
-        return cls(located.drop("radius"), _Cells(centres, sizes, radii))
-
-    def nearest_cells(self, queries: DataFrame, n_points: int) -> DataFrame:
-        """Route each query to its nearest ``cells``, as many as hold ``n_points`` together."""
-        cells = _cells_below(self.cells.points_nearer, F.lit(n_points), len(self.cells.sizes))
-        return materialize(queries.select("row_id", "inputs", cells.alias("cells")))
-
-    def search(self, routed: DataFrame, k: int) -> DataFrame:
-        """Candidates: each query's k nearest points in every tile of its ``cells``."""
-        tile_rows = max(TILE_VALUES // self.cells.centres.shape[1], 1)
-        visits = routed.select("row_id", "inputs", F.explode("cells").alias("cell"))
-        visitors = dict(visits.groupBy("cell").count().collect())
-
-        def parts(sizes) -> Column:
-            counts = [max(math.ceil(size / tile_rows), 1) for size in sizes]
-            return constant(counts, "array<bigint>")[F.col("cell")]
-
-        def tiled(rows: DataFrame, own: str, other: str):
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("row_id"), sides[own]))
-            copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), sides[other] - 1)))
-            return copied.groupBy("cell", *sides)
-
-        def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
-            if not len(queries) or not len(points):
-                return pa.table({})
-            found = _Points.of(points, k).nearest(to_matrix(queries["inputs"]), k)
-            asked = queries.select(["row_id", "cell"]).take(found.value_parent_indices())
-            return asked.append_column("neighbour", found.flatten())
-
-        sides = {
-            "query_part": parts(visitors.get(cell, 0) for cell in range(len(self.cells.sizes))),
-            "point_part": parts(self.cells.sizes),
-        }
-        tiles = tiled(visits, "query_part", "point_part").cogroup(
-            tiled(self.points, "point_part", "query_part")
-        )
-        return tiles.applyInArrow(search_tile, f"row_id bigint, cell int, neighbour {_NEIGHBOUR}")
-
-    def exact(self, queries: DataFrame, k: int) -> DataFrame:
-        """Search the nearest cells, then all others that reach as near as the k-th point found."""
-        routed = self.nearest_cells(queries, k)
-        first = materialize(_keep_nearest(self.search(routed, k), k))
-        reach = F.sqrt(F.max("neighbour.rounded") + 2 * 10.0**-DISTANCE_DECIMALS).alias("reach")
-        within = _cells_below(self.cells.gaps, F.col("reach"), len(self.cells.sizes))
-        further = routed.join(first.groupBy("row_id").agg(reach).hint("merge"), "row_id")
-        further = materialize(further.withColumn("cells", F.array_except(within, "cells")))
-        return _keep_nearest(first.unionByName(self.search(further, k)), k)
-
-
-def _measured(points: DataFrame) -> tuple[DataFrame, int, int]:
-    """The points in their standard types, with their count and width."""
-    typed = points.selectExpr("bigint(row_id) AS row_id", "double(label) AS label", "inputs")
-    return typed, *typed.selectExpr("count(*)", "max(size(inputs))").first()
-
-
 def _with_neighbours(queries: DataFrame, nearest: DataFrame) -> DataFrame:
     lists = nearest.groupBy("row_id").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
     return queries.join(lists.hint("merge"), "row_id")
 
 
 def _without_neighbours(queries: DataFrame) -> DataFrame:
-    return queries.withColumn("neighbours", F.array().cast(f"array<{_NEIGHBOUR}>"))
-
-
-def exact_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Add each query's k nearest points, or all points if there are fewer."""
-    points, n_points, width = _measured(points)
-    if not n_points:
-        return _without_neighbours(queries)
-    if not may_broadcast(8 * n_points * (width + 2)):
-        index = _CellIndex.build(points, k, width, max(TILE_VALUES // width, 1))
-        return _with_neighbours(queries, index.exact(queries, k))
-
-    shared = queries.sparkSession.sparkContext.broadcast(tuple(_Points.of(points.toArrow(), k)))
-
-    @F.arrow_udf(f"array<{_NEIGHBOUR}>")
-    def search(inputs: pa.Array) -> pa.Array:
-        return _Points(*shared.value).nearest(to_matrix(inputs), k)
-
-    return queries.withColumn("neighbours", search.asNondeterministic()("inputs"))
-
-
-def approximate_neighbours(
-    queries: DataFrame, points: DataFrame, k: int, recall: float = 0.96
-) -> DataFrame:
-    """Add k points per query, of which about the share ``recall`` are among its true k nearest.
-
-    Each query searches only its nearest cells. How far that has to go depends on the data, so it
-    is measured first, by an exact search for a few hundred of the queries.
-    """
-    points, n_points, width = _measured(points)
-    if not n_points:
-        return _without_neighbours(queries)
-    index = _CellIndex.build(points, k, width, 2 * math.isqrt(n_points))
-    probes = materialize(
-        queries.select("row_id", "inputs").orderBy(F.xxhash64("row_id")).limit(CALIBRATION_QUERIES)
-    )
-    everywhere = F.sequence(F.lit(0), F.lit(len(index.cells.sizes) - 1))
-    truth = _keep_nearest(index.search(probes.withColumn("cells", everywhere), k), k)
-    found = truth.groupBy("row_id").agg(F.collect_list("cell").alias("cells")).join(probes, "row_id")
-    passed = [index.cells.points_nearer(np.array([row.inputs]))[0, row.cells] for row in found.collect()]
-    budget = int(np.quantile(np.concatenate(passed), recall, method="higher")) + 1 if passed else k
-    routed = index.nearest_cells(queries, max(budget, k))
-    return _with_neighbours(queries, _keep_nearest(index.search(routed, k), k))
+    return queries.withColumn("neighbours", F.array().cast(f"array<{NEIGHBOUR}>"))

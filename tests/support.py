@@ -18,6 +18,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_result(data_dir: str | Path, statement: str) -> pa.Table:
+    """What a statement returns for the tables in the folder."""
+    return connect(data_dir).sql(statement).to_arrow_table()
+
+
 def _order(value):
     if isinstance(value, list | tuple):
         return 1, [_order(item) for item in value]

@@ -34,7 +34,9 @@ def test_the_three_labelling_policies(spark):
     schema = ", ".join(f"{name} string" for name in ("diag1", "diag2", "diag3", "diag4", "diag5", "deprn"))
     visits = local_frame(spark, [(*(codes + [None] * 5)[:5], flag) for codes, flag, *_ in cases], schema)
     found = visits.select(
-        *labels.by_class_priority(visits), labels.by_fragment(visits), labels.by_column_priority(visits).disease
+        *labels.by_class_priority(visits),
+        labels.by_fragment(visits),
+        labels.by_column_priority(visits).disease,
     )
     assert found.collect() == [case[2:] for case in cases]
     with pytest.raises(ValueError, match="diag2"):
@@ -45,7 +47,10 @@ def test_the_three_labelling_policies(spark):
 def test_value_labels(spark, monkeypatch, inline_labels):
     monkeypatch.setattr(code_book, "INLINE_LABELS", inline_labels)
     rows = [(1, " 2.0", 0, 1.0), (2, "Female ", 5, 2.0), (3, None, None, 2.5)]
-    book = [(" SEX", 2.0, "Woman"), ("sex", 2.0, "F"), ("Age", 0.0, "Infant"), ("dose", 1.0, "Low"), ("gone", 1.0, "x")]
+    book = [
+        (" SEX", 2.0, "Woman"), ("sex", 2.0, "F"), ("Age", 0.0, "Infant"),
+        ("dose", 1.0, "Low"), ("gone", 1.0, "x"),
+    ]
     decoded = code_book.apply_value_labels(
         local_frame(spark, rows, "id int, sex string, age int, dose double"),
         local_frame(spark, book, "column_name string, code double, value_label string"),
@@ -79,7 +84,7 @@ def test_every_row_is_valid_or_in_quarantine(spark):
 
 
 def test_rare_classes_go_whole(spark, either_size):
-    rows = local_frame(spark, [(label,) for label in ["", "", "a", "a", "a", "A", None, None]], "label string")
+    rows = local_frame(spark, zip(["", "", "a", "a", "a", "A", None, None]), "label string")
     kept, removed = filters.drop_rare_classes(rows, "label", 2)
     assert sorted(kept.collect()) == [("", 2)] * 2 + [("a", 3)] * 3
     assert removed.collect() == [("A", 1)]

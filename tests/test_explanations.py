@@ -113,7 +113,8 @@ def test_rankings_average_over_all_visits(spark, tiny):
 
     overall = np.abs(values).mean(axis=(0, 1))
     assert [row[:3] for row in sorted(explanations.saved_model_shapley_ranking(spark, tiny).collect())] == [
-        (rank_no, names[no], pytest.approx(overall[no])) for rank_no, no in enumerate(np.argsort(-overall)[:15], 1)
+        (rank_no, names[no], pytest.approx(overall[no]))
+        for rank_no, no in enumerate(np.argsort(-overall)[:15], 1)
     ]
     majority = np.bincount(model.classifier.probabilities(vectors).argmax(axis=1)).argmax()
     size, signed = np.abs(values[:, majority]).mean(axis=0), values[:, majority].mean(axis=0)
@@ -134,7 +135,8 @@ def test_sampled_values_converge_to_the_definition(spark):
     network = Network((random.normal(size=(4, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
     model = SavedModel(Encoder.unscaled("abcd"), network, ())
     rows, background = random.normal(size=(3, 4)), random.normal(size=(5, 4))
-    frames = [local_frame(spark, m.tolist(), "a double, b double, c double, d double") for m in (rows, background)]
+    schema = "a double, b double, c double, d double"
+    frames = [local_frame(spark, matrix.tolist(), schema) for matrix in (rows, background)]
     for row, found in zip(rows, with_sampled_shapley(frames[0], model, frames[1], 1, orders=300).collect()):
 
         def worth(known):
@@ -184,10 +186,12 @@ def expected_drop(model, vectors, labels, column):
 @pytest.mark.parametrize("survey", [False, True])
 def test_importance_is_near_the_expected_drop(spark, tiny, tmp_path, survey):
     if survey:
-        job, name, columns, repeats = explanations.survey_forest_importance, "illness_forest", FEATURES, 5
+        job, name = explanations.survey_forest_importance, "illness_forest"
+        columns, repeats = FEATURES, 5
         rows = inputs.illness_cohort(inputs.read_visits(spark, tiny))
     else:
-        job, name, columns, repeats = explanations.questionnaire_forest_importance, "symptom_forest", ANSWERS, 10
+        job, name = explanations.questionnaire_forest_importance, "symptom_forest"
+        columns, repeats = ANSWERS, 10
         rows = inputs.questionnaire_examples(spark, tiny)
     model = load_model(spark, tiny, name)
     labels, vectors = encoded(rows, model, "label")
@@ -204,7 +208,9 @@ def test_importance_is_near_the_expected_drop(spark, tiny, tmp_path, survey):
 
 def test_a_column_that_the_model_ignores_has_no_importance(spark):
     network = Network((np.array([[-1.0, 1.0], [0.0, 0.0]]),), (np.zeros(2),))
-    rows = spark.range(1000).selectExpr("id AS row_id", "int(id % 2) AS label", "id % 2 * 2 - 1 AS a", "id AS b")
+    rows = spark.range(1000).selectExpr(
+        "id AS row_id", "int(id % 2) AS label", "id % 2 * 2 - 1 AS a", "id AS b"
+    )
     model = SavedModel(Encoder.unscaled("ab"), network, ())
     first, second = permutation_importance(rows, model, "ab", 4, seed=1).orderBy("rank_no").collect()
     assert first[:3] == ("a", 1.0, pytest.approx(0.5, abs=0.04))

@@ -9,7 +9,7 @@ from cohortloom.plans import submissions
 from cohortloom.plans.submissions_sql import SUBMISSION_LOG_LOADS
 from cohortloom.streaming import streams_sql, submission_streams
 from cohortloom.streaming.upload_streams import upload_scoring_stream
-from tests.support import assert_same_rows, connect, with_tables
+from tests.support import assert_same_rows, sql_result, with_tables
 
 
 class Arrivals:
@@ -45,10 +45,10 @@ def test_log_and_counts_across_restarts_and_replays(spark, tiny, tmp_path):
             forget_last_commit(out / "progress/log")
             forget_last_commit(out / "progress/counts")
     logged = submission_streams.submission_scoring_stream(spark, arrivals.data_dir, str(out)).toArrow()
-    database = connect(tiny)
-    assert_same_rows(logged, database.sql(streams_sql.SUBMISSION_SCORING_STREAM).to_arrow_table())
-    assert_same_rows(counts.toArrow(), database.sql(streams_sql.SUBMISSION_COUNTS_STREAM).to_arrow_table())
-    stored = logged["submission_id"].to_pylist() + pq.read_table(out / "quarantine")["submission_id"].to_pylist()
+    assert_same_rows(logged, sql_result(tiny, streams_sql.SUBMISSION_SCORING_STREAM))
+    assert_same_rows(counts.toArrow(), sql_result(tiny, streams_sql.SUBMISSION_COUNTS_STREAM))
+    quarantined = pq.read_table(out / "quarantine")
+    stored = logged["submission_id"].to_pylist() + quarantined["submission_id"].to_pylist()
     assert sorted(stored) == sorted(set(arrivals.table["submission_id"].to_pylist()))
 
 
@@ -61,7 +61,7 @@ def test_a_batch_that_fails_halfway_is_completed_by_the_restart(spark, tiny, tmp
         patched.setattr(submission_streams, "load_deliveries", half_then_stop)
         submission_streams.submission_scoring_stream(spark, tiny, str(tmp_path))
     logged = submission_streams.submission_scoring_stream(spark, tiny, str(tmp_path))
-    assert_same_rows(logged.toArrow(), connect(tiny).sql(streams_sql.SUBMISSION_SCORING_STREAM).to_arrow_table())
+    assert_same_rows(logged.toArrow(), sql_result(tiny, streams_sql.SUBMISSION_SCORING_STREAM))
 
 
 def test_one_outcome_per_upload_across_restarts_and_replays(spark, tiny, tmp_path):
@@ -70,11 +70,11 @@ def test_one_outcome_per_upload_across_restarts_and_replays(spark, tiny, tmp_pat
         outcomes = upload_scoring_stream(spark, arrivals.data_dir, str(out))
         if no == 1:
             forget_last_commit(out / "progress/uploads")
-    assert_same_rows(outcomes.toArrow(), connect(tiny).sql(streams_sql.UPLOAD_SCORING_STREAM).to_arrow_table())
+    assert_same_rows(outcomes.toArrow(), sql_result(tiny, streams_sql.UPLOAD_SCORING_STREAM))
 
 
 def test_repeated_loads_add_only_what_is_missing(spark, tiny, tmp_path):
-    expected = connect(tiny).sql(SUBMISSION_LOG_LOADS).to_arrow_table()
+    expected = sql_result(tiny, SUBMISSION_LOG_LOADS)
     some = with_tables(tiny, tmp_path / "some", submissions=pq.read_table(f"{tiny}/submissions.parquet")[::3])
     out, log = tmp_path / "out", tmp_path / "out" / submissions.LOG
     submissions.submission_scoring(spark, some, str(out))

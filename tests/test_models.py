@@ -1,4 +1,4 @@
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pytest
@@ -59,7 +59,7 @@ def test_learners_generalise_and_survive_being_saved(spark, tmp_path, learner, c
     model = TrainedModel(Encoder.unscaled("abc"), predictor, ("x", "y", "z")[:class_count], (1.5,))
     model.save(spark, str(tmp_path))
     loaded = TrainedModel.load(spark, str(tmp_path))
-    assert (loaded.encoder, loaded.class_names, loaded.bin_edges) == (model.encoder, model.class_names, (1.5,))
+    assert replace(loaded, predictor=None) == replace(model, predictor=None)
 
     rows = [(no, *row) for no, row in enumerate(INPUTS[700:].tolist())]
     unseen = local_frame(spark, rows, "id bigint, a double, b double, c double")
@@ -191,7 +191,8 @@ def test_a_study_never_shows_test_rows_and_survives_a_failed_fit(spark):
 
 def test_a_learner_without_randomness_is_fitted_once_for_all_seeds(spark):
     learners = {"steady": Recording(False, []), "random": Recording(True, [])}
-    trials = Study(learners, class_count=0).on_seeds(line_splits(spark, [1]), Encoder.unscaled("x"), [1, 2, 3])
+    study = Study(learners, class_count=0)
+    trials = study.on_seeds(line_splits(spark, [1]), Encoder.unscaled("x"), [1, 2, 3])
     assert [len(learner.seen) for learner in learners.values()] == [1, 3]
     assert [(t.model_name, t.run_no) for t in trials] == [(name, no) for name in learners for no in (1, 2, 3)]
 
@@ -200,7 +201,8 @@ def test_a_forest_of_synthetic_forms_recognises_the_typical_patients(spark):
     forms = synthetic_questionnaires(spark, 3000, seed=1)
     assert forms.where(is_usable()).count() == 3000
     assert forms.limit(5).collect() == synthetic_questionnaires(spark, 5, seed=1).collect()
-    assert [size for _, size in forms.groupBy("diagnosis").count().collect()] == pytest.approx([1000] * 3, rel=0.1)
+    sizes = [size for _, size in forms.groupBy("diagnosis").count().collect()]
+    assert sizes == pytest.approx([1000] * 3, rel=0.1)
     rows = forms.withColumnsRenamed({"respondent_id": "row_id", "diagnosis": "label"})
     model = train_symptom_model(rows, RandomForest(trees=20))
     checks = check_probes(spark, SavedModel(model.encoder, model.predictor.forest, model.class_names))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from cohortloom.domain import ANSWERS
-from cohortloom.operators import neighbours
+from cohortloom.operators import cell_index, neighbours, point_tiles
 from cohortloom.plans.inputs import usable_questionnaires, valid_submissions
 from cohortloom.plans.similar_cases import knn_neighbours_approx
 from cohortloom.sources.scratch import local_frame
@@ -24,8 +24,8 @@ def assert_exact(spark, queries, points, k):
 
 
 def test_exact_search_with_ties_copies_and_outliers(spark, either_size, monkeypatch):
-    monkeypatch.setattr(neighbours, "TILE_VALUES", 200)
-    monkeypatch.setattr(neighbours, "_POINTS_PER_STEP", 37)
+    monkeypatch.setattr(cell_index, "TILE_VALUES", 200)
+    monkeypatch.setattr(point_tiles, "_POINTS_PER_STEP", 37)
     random = np.random.default_rng(5)
     grid = random.integers(0, 6, (500, 4)) / 10
     points = random.permutation(np.vstack([grid, np.full((250, 4), 0.2), [[900.0, 0, 0, 0]]]))
@@ -33,6 +33,19 @@ def test_exact_search_with_ties_copies_and_outliers(spark, either_size, monkeypa
     assert_exact(spark, queries, points, 5)
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize(("offset", "stray"), [(0, 0), (1e6, 0), (0, 1e30), (0, 1e45)])
+def test_single_precision_screening_never_loses_a_neighbour(monkeypatch, offset, stray):
+    monkeypatch.setattr(point_tiles, "_POINTS_PER_STEP", 100)
+    random = np.random.default_rng(6)
+    points, queries = random.integers(0, 2, (2, 600, 6)) * 50 + random.normal(0, 1e-4, (2, 600, 6)) + offset
+    points[:3, 0] += stray
+    queries[:3, :2] += stray
+    found = point_tiles.PointTile(np.arange(600), np.zeros(600), points).nearest(queries, 5)
+    expected = np.square(queries[:, None] - points).sum(axis=2).round(9).argsort(kind="stable")[:, :5]
+    assert found.flatten().field("row_id").to_pylist() == expected.ravel().tolist()
+
+
 def test_fewer_points_than_neighbours(spark, either_size):
     assert_exact(spark, np.eye(2), np.array([[3.0, 4.0], [3.0, 4.0]]), 7)
 
@@ -56,6 +69,7 @@ def test_approximate_search_finds_most_true_neighbours(spark, small):
     for submission_id, rows in found.groupby("submission_id"):
         distances = np.linalg.norm(points.to_numpy() - queries.loc[submission_id].to_numpy(), axis=1)
         assert list(rows.rank_no) == [1, 2, 3, 4, 5] and rows.respondent_id.is_unique
-        assert list(rows.distance) == pytest.approx(sorted(distances[points.index.get_indexer(rows.respondent_id)]))
+        true_distances = distances[points.index.get_indexer(rows.respondent_id)]
+        assert list(rows.distance) == pytest.approx(sorted(true_distances))
         near_enough += (rows.distance <= np.sort(distances)[4] + 1e-6).sum()
     assert near_enough / len(found) >= 0.93

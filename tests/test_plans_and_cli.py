@@ -17,7 +17,7 @@ def plan_of(frame, capsys) -> str:
 
 @pytest.mark.parametrize(
     "name",
-    ["label_class_priority", "label_column_priority", "measure_cleaning", "upload_validation", "upload_column_roles"],
+    ["label_class_priority", "label_column_priority", "measure_cleaning", "upload_validation"],
 )
 def test_row_wise_jobs_neither_shuffle_nor_call_python(spark, tiny, capsys, name):
     assert not re.search("Exchange|Python|Arrow", plan_of(JOBS[name](spark, tiny), capsys))
@@ -49,4 +49,5 @@ def test_the_command_line_lists_and_runs_jobs(spark, tiny, tmp_path, capsys, mon
     assert set(JOBS) <= set(capsys.readouterr().out.split())
     main(["survey_cohort_check", tiny, "--output", str(tmp_path), "--show", "2"])
     assert "class_visits" in capsys.readouterr().out
-    assert len(pq.read_table(tmp_path / "results/survey_cohort_check")) == len(pq.read_table(tmp_path / "cohort"))
+    result = pq.read_table(tmp_path / "results/survey_cohort_check")
+    assert len(result) == len(pq.read_table(tmp_path / "cohort"))

@@ -61,7 +61,8 @@ def test_quantiles_equal_numpy_across_partitions(spark, many_partitions):
         "pair": [1.0, 2.0],
         "single": [7.0],
     }
-    rows = local_frame(spark, [(g, v) for g, values in groups.items() for v in values], "g string, value double")
+    pairs = [(group, value) for group, values in groups.items() for value in values]
+    rows = local_frame(spark, pairs, "g string, value double")
     counts = rows.groupBy("g", "value").agg(F.count("*").alias("n"))
     shares = [Fraction(no, 10) for no in range(11)]
     found = dict(exact_quantiles(counts, ["g"], shares).collect())

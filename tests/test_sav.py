@@ -12,6 +12,7 @@ from cohortloom.plans.cohorts import label_class_priority
 from cohortloom.plans.ingest import ingest_sav_folder
 from cohortloom.sources import sav_files, sav_format
 
+MISSING = -sys.float_info.max
 NOTE = "é" * 140
 CASES = [(2.0, "F32.1", ""), (None, "  M797 more", NOTE), (1.25, "", "short")]
 
@@ -19,13 +20,13 @@ CASES = [(2.0, "F32.1", ""), (None, "  M797 more", NOTE), (1.25, "", "short")]
 def slots_of(case, order):
     sex, code, note = case
     note = note.encode().ljust(303)
-    data = struct.pack(order + "d", -sys.float_info.max if sex is None else sex)
+    data = struct.pack(order + "d", MISSING if sex is None else sex)
     data += code.encode().ljust(16) + note[:255] + b" " + note[255:]
     return [data[start : start + 8] for start in range(0, len(data), 8)]
 
 
 def byte_coded(slots, order):
-    known = {struct.pack(order + "d", 2): 102, b" " * 8: 254, struct.pack(order + "d", -sys.float_info.max): 255}
+    known = {struct.pack(order + "d", 2): 102, b" " * 8: 254, struct.pack(order + "d", MISSING): 255}
     data = b""
     for start in range(0, len(slots), 8):
         group = slots[start : start + 8]

@@ -68,9 +68,8 @@ def test_metric_headers_and_bad_cells(spark):
         "no metrics": "run,run\n1,9\n2,9\n",
         "surplus": "acc\n1,2\n",
     }
-    files = local_frame(
-        spark, [(1, *item) for item in texts.items()], "workspace_id bigint, file_path string, file_text string"
-    )
+    schema = "workspace_id bigint, file_path string, file_text string"
+    files = local_frame(spark, [(1, *item) for item in texts.items()], schema)
     records = result_files.metric_records(result_files.locate_metrics(files), ["file_path", "outcome"])
     assert records.collect() == [
         ("preferred", "ok", 1, None, None, None, 0.75),

@@ -11,7 +11,7 @@ import pytest
 
 import cohortloom
 from cohortloom.__main__ import jobs
-from tests.support import assert_same_rows, connect, with_tables
+from tests.support import assert_same_rows, sql_result, with_tables
 
 JOBS = jobs()
 STATEMENTS = {
@@ -50,5 +50,5 @@ def odd_tables(tiny, tmp_path_factory):
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_job_equals_its_sql(spark, odd_tables, name):
-    expected = connect(odd_tables).sql(STATEMENTS[name]).to_arrow_table()
+    expected = sql_result(odd_tables, STATEMENTS[name])
     assert_same_rows(JOBS[name](spark, odd_tables).toArrow(), expected)

@@ -73,8 +73,11 @@ def test_forest_evaluation_rows_are_consistent(spark, tiny):
 
 def test_survey_forests_need_a_cohort(spark, tiny, tmp_path):
     nobody = with_tables(tiny, tmp_path, survey_visits=pq.read_table(f"{tiny}/survey_visits.parquet")[:0])
-    jobs = (forest_studies.survey_forest_training, forest_studies.survey_forest_evaluation, study_run.survey_study_run)
-    for job in jobs:
+    for job in (
+        forest_studies.survey_forest_training,
+        forest_studies.survey_forest_evaluation,
+        study_run.survey_study_run,
+    ):
         with pytest.raises(ValueError, match="No visit"):
             job(spark, nobody)
 
