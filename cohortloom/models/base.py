@@ -32,8 +32,10 @@ class Examples:
         return replace(self, rows=laid_out(renumbered, self.partitions), n_rows=n_rows)
 
     def sample(self, size: int, seed: int) -> pa.Table:
-        """At most ``size`` random rows, whatever the layout."""
-        return self.rows.orderBy(F.xxhash64(F.lit(seed), "row_id")).limit(size).toArrow()
+        """At most ``size`` random rows, whatever the layout. Only rows with a chance are sorted."""
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 1)
+        contenders = self.rows.where(draw < 2.0**63 * (2 * size + 64) / max(self.n_rows, 1))
+        return contenders.orderBy(draw).limit(size).toArrow()
 
     def coarser(self, rows_per_task: int) -> "Examples":
         """The same rows in tasks of at least that size, for learners that make many light passes."""

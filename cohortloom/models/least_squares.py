@@ -165,8 +165,9 @@ class RadialKernel:
 
         def solve(no: int, products: np.ndarray) -> np.ndarray:
             form = products + np.pad(strength * kernel(kernel.landmarks), (0, 2))
-            jitter = _RANK_CUTOFF * form.diagonal()[:-1].max() * np.eye(len(form) - 1)
-            solution = np.linalg.solve(form[:-1, :-1] + jitter, form[:-1, -1])
+            # A slight pull towards the current coefficients settles whatever the rows leave open.
+            pull = _RANK_CUTOFF * form.diagonal()[:-1].max() * np.eye(len(form) - 1)
+            solution = np.linalg.solve(form[:-1, :-1] + pull, form[:-1, -1] + pull @ current[no])
             residuals = np.append(current[no], -1.0), np.append(solution, -1.0)
             return np.append([residual @ form @ residual for residual in residuals], solution)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.models.base import Examples, Learner, Predictor, laid_out
 from cohortloom.operators.encoding import Encoder
-from cohortloom.operators.metrics import score_classification, score_regression
+from cohortloom.operators.metrics import CLASSIFICATION_SCORES, score_classification, score_regression
 from cohortloom.operators.splits import Splits
 from cohortloom.session import concurrently, core_count, spread
 from cohortloom.sources.scratch import local_frame, materialize
@@ -147,9 +147,13 @@ class Study:
             "run_no int, model_name string, n_train bigint, n_test bigint, "
             "fit_seconds double, score_seconds double, error_text string",
         )
-        score = score_classification if self.class_count else score_regression
-        by = ["run_no", "model_name"]
-        scores = score(all_predictions(spark, trials), by)
+        by, predictions = ["run_no", "model_name"], all_predictions(spark, trials)
+        if self.class_count:
+            # Rounding removes the traces of summation order, so that equal fits score exactly alike.
+            rounded = {name: F.bround(name, 12) for name in CLASSIFICATION_SCORES}
+            scores = score_classification(predictions, by).withColumns(rounded)
+        else:
+            scores = score_regression(predictions, by)
         return materialize(facts.join(F.broadcast(scores), by, "left").coalesce(1))
 
     @contextmanager

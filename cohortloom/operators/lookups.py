@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.literals import quoted
+from cohortloom.operators.ranking import first_rows
 from cohortloom.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 << 20
@@ -63,7 +64,7 @@ def attach(
         return _join(rows, table, on, how, broadcast=True)
 
     frequencies = rows.groupBy(*map(quoted, on)).agg(F.count("*").alias("_rows"))
-    hot_keys = materialize(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).drop("_rows"))
+    hot_keys = materialize(first_rows(frequencies, HOT_KEYS, F.desc("_rows")).drop("_rows"))
     hot_entries = _join(table, hot_keys, on, "left_semi", broadcast=True)
     hot_rows = _join(rows, hot_keys, on, "left_semi", broadcast=True)
     other_rows = _join(rows, hot_keys, on, "left_anti", broadcast=True)

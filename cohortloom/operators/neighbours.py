@@ -16,6 +16,7 @@ from cohortloom.functions.vectors import to_matrix
 from cohortloom.operators.cell_index import CellIndex
 from cohortloom.operators.lookups import may_broadcast
 from cohortloom.operators.point_tiles import NEIGHBOUR, TIE_WIDTH, PointTile
+from cohortloom.operators.ranking import first_rows
 from cohortloom.sources.scratch import materialize
 
 CALIBRATION_QUERIES = 512
@@ -46,7 +47,8 @@ def approximate_neighbours(
     if not n_points:
         return _without_neighbours(queries)
     index = CellIndex.build(points, k, width, cell_size=2 * math.isqrt(n_points))
-    route = index.nearest_cells(max(_points_to_search(queries, index, k, recall), k))
+    budget = _points_to_search(queries.select("row_id", "inputs"), index, k, recall)
+    route = index.nearest_cells(max(budget, k))
     routed = materialize(queries.select("row_id", "inputs", route.alias("cells")))
     return _with_neighbours(queries, _keep_nearest(index.search(routed, k), k))
 
@@ -79,9 +81,7 @@ def _by_cells(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
 
 def _points_to_search(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:
     """Find the true neighbours of a few queries, and see how many points lie in nearer cells."""
-    probes = materialize(
-        queries.select("row_id", "inputs").orderBy(F.xxhash64("row_id")).limit(CALIBRATION_QUERIES)
-    )
+    probes = materialize(first_rows(queries, CALIBRATION_QUERIES, F.xxhash64("row_id")))
     truth = _keep_nearest(index.search(probes.withColumn("cells", index.all_cells()), k), k)
     found = truth.groupBy("row_id").agg(F.collect_list("cell").alias("cells")).join(probes, "row_id")
     passed = [index.cells.points_nearer(np.array([row.inputs]))[0, row.cells] for row in found.collect()]

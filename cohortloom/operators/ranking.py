@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.literals import constant
+from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
 
 
@@ -67,10 +68,15 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: str, weight: s
     )
 
 
-def top_ranked(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first ``count`` rows in a total order, with ``rank_no`` from 1.
+def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The first ``count`` rows in an order.
 
-    Each task keeps only its own first rows, so no more than that are ever sorted together.
+    Every task hands its own first rows to one last task, so the number of tasks is tied to the
+    size of the cluster rather than to that of the data.
     """
-    first = rows.orderBy(*order).limit(count)
-    return first.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))
+    return rows.coalesce(2 * core_count(rows.sparkSession)).orderBy(*order).limit(count)
+
+
+def top_ranked(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
+    """The :func:`first_rows` in a total order, with ``rank_no`` from 1."""
+    return first_rows(rows, count, *order).withColumn("rank_no", F.row_number().over(Window.orderBy(*order)))

@@ -1,6 +1,8 @@
 """From delivered survey files to the tables that the study works on."""
 
 import logging
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,15 @@ from cohortloom.session import spread
 from cohortloom.sources.csv_files import read_csv, write_csv
 from cohortloom.sources.files import list_files, newest_file
 from cohortloom.sources.sav_files import read_sav
-from cohortloom.sources.scratch import local_frame
+from cohortloom.sources.scratch import collect_at_most, local_frame
 from cohortloom.sources.tables import Outputs, read_table
 
 log = logging.getLogger(__name__)
 
 SURVEY_SUFFIX = ".sav"
 MAX_CASES_PER_FILE = 10**11
+MAX_CSV_FILES = 1_000_000
+ID_COLUMNS = {"survey_visits": "visit_id", "questionnaires": "respondent_id"}
 
 
 def ingest_sav_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,6 +57,24 @@ def ingest_sav_folder(spark: SparkSession, data_dir: str, output_dir: str | None
     return out.write("survey_visits.parquet", visits)
 
 
+def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn the files called ``<table>.csv`` below a folder into typed input tables, and list them.
+
+    Names are lower-cased and types inferred from all cells. Visits and questionnaires that come
+    without an id get one that ascends within each file.
+    """
+    table = F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).alias("table")
+    files = list_files(spark, data_dir).select(table, "file_path").where("`table` != ''")
+    out, report = Outputs(spark, output_dir), []
+    for name, found in groupby(sorted(collect_at_most(files, MAX_CSV_FILES, "CSV files")), itemgetter(0)):
+        texts = columns.normalize_names(read_csv(spark, [path for _, path in found], line_end=None))
+        typed = with_kinds(texts, infer_kinds(texts))
+        if name in ID_COLUMNS and ID_COLUMNS[name] not in typed.columns:
+            typed = typed.select(F.monotonically_increasing_id().alias(ID_COLUMNS[name]), "*")
+        report.append((name, out.write(f"{name}.parquet", typed).count(), len(typed.columns)))
+    return local_frame(spark, report, "table_name string, n_rows bigint, n_columns int")
+
+
 def latest_delivery(spark: SparkSession, data_dir: str) -> Row:
     """The entry of the newest raw survey file."""
     return newest_file(read_table(spark, data_dir, "survey_files"), SURVEY_SUFFIX)

@@ -1,7 +1,6 @@
 """Looking up labelled cases that resemble a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortloom.domain import ANSWERS
 from cohortloom.operators.encoding import fit_scalers
@@ -18,7 +17,8 @@ def knn_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     points = known.select("row_id", "label", scaler.vector(known).alias("inputs"))
     queries = materialize(new.select("submission_id", scaler.vector(new)).toDF("row_id", "inputs"))
     found = approximate_neighbours(queries, points, k=5)
-    return found.select("row_id", F.posexplode("neighbours").alias("place", "neighbour")).selectExpr(
+    by_distance = "sort_array(transform(neighbours, n -> struct(n.distance, n.row_id, n.label)))"
+    return found.selectExpr("row_id", f"posexplode({by_distance}) AS (place, neighbour)").selectExpr(
         "row_id AS submission_id",
         "place + 1 AS rank_no",
         "neighbour.row_id AS respondent_id",

@@ -26,7 +26,10 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_end: str | None = "\n"
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None = None,
+    line_end: str | None = "\n",
 ) -> DataFrame:
     """Read CSV files with a header; without a schema every column is text.
 

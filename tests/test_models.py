@@ -147,6 +147,16 @@ def test_support_vector_machines_reach_their_optimum(spark):
     assert pull.sum(axis=0) == pytest.approx(0, abs=1e-4)
 
 
+@pytest.mark.parametrize(
+    "learner", [RadialKernel(landmarks=64), Logistic(), BoostedTrees(iterations=2)], ids=type
+)
+def test_a_class_without_training_rows_is_never_predicted(spark, learner):
+    labels = np.where(WAVE > 0, 2, 0)
+    train = examples(spark, INPUTS, labels, 3)
+    guesses = predicted(learner.fit(train, 0), train.rows)
+    assert set(guesses) == {0, 2} and np.mean(guesses == labels) > 0.93
+
+
 def test_saved_boosted_trees_read_back_as_their_margins(spark, tmp_path):
     train = examples(spark, INPUTS, RINGS, 3)
     boosted = BoostedTrees(iterations=3, depth=2).fit(train, 0)

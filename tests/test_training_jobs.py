@@ -71,6 +71,15 @@ def test_forest_evaluation_rows_are_consistent(spark, tiny):
         assert run.accuracy.to_numpy() == pytest.approx(np.average(run.class_recall, weights=run.support))
 
 
+def test_evaluation_breaks_ties_by_name_and_reports_untested_illnesses(spark, tiny, tmp_path):
+    visits = pq.read_table(f"{tiny}/survey_visits.parquet")[:9]
+    codes = [["F32"] * 5 + ["M32"] * 2 + ["M797"] * 2]
+    visits = visits.set_column(visits.column_names.index("diag1"), "diag1", codes)
+    folder = with_tables(tiny, tmp_path, survey_visits=visits)
+    report = forest_studies.survey_forest_evaluation(spark, folder, runs=1).select("disease", "support")
+    assert dict(report.collect()) == {"Depression": 1, "Fibromyalgia": 1, "Lupus": 0}
+
+
 def test_survey_forests_need_a_cohort(spark, tiny, tmp_path):
     nobody = with_tables(tiny, tmp_path, survey_visits=pq.read_table(f"{tiny}/survey_visits.parquet")[:0])
     for job in (
