@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from cohortloom.functions.literals import constant
 from cohortloom.functions.vectors import chunks, map_vectors, squared_distances, to_matrix
 from cohortloom.operators.point_tiles import NEIGHBOUR, PointTile
+from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
 
 # Either side of a tile holds about this many numbers, and so do all centres together.
 TILE_VALUES = 2_000_000
+MAX_TASKS = 100_000
 
 _SAMPLE_PER_CENTRE = 64
 
@@ -125,21 +127,22 @@ class CellIndex:
         """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``."""
         tile_rows = max(TILE_VALUES // self.cells.centres.shape[1], 1)
         visits = routed.select("row_id", "inputs", F.explode("cells").alias("cell"))
-        visitors = dict(visits.groupBy("cell").count().collect())
+        counted = dict(visits.groupBy("cell").count().collect())
+        visitors = np.array([counted.get(cell, 0) for cell in range(len(self.cells.sizes))], float)
+        # The work of a tile is far greater than its bytes suggest, so it decides the task count.
+        full_tiles = math.ceil(visitors @ self.cells.sizes / tile_rows**2)
+        tasks = min(max(full_tiles, core_count(routed.sparkSession)), MAX_TASKS)
 
         def parts(sizes: Iterable[int]) -> Column:
             counts = [max(math.ceil(size / tile_rows), 1) for size in sizes]
             return constant(counts, "array<bigint>")[F.col("cell")]
 
-        sides = {
-            "query_part": parts(visitors.get(cell, 0) for cell in range(len(self.cells.sizes))),
-            "point_part": parts(self.cells.sizes),
-        }
+        sides = {"query_part": parts(visitors), "point_part": parts(self.cells.sizes)}
 
         def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("row_id"), sides[own]))
             copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), sides[other] - 1)))
-            return copied.groupBy("cell", *sides)
+            return copied.repartition(tasks, "cell", *sides).groupBy("cell", *sides)
 
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
             if not len(queries) or not len(points):

@@ -14,7 +14,7 @@ TIE_WIDTH = 2 * 10.0**-DISTANCE_DECIMALS
 # Neighbours sort in that order: ``rounded`` is the squared distance.
 NEIGHBOUR = "struct<rounded: double, row_id: bigint, label: double, distance: double>"
 
-_QUERIES_PER_STEP = 128
+_QUERIES_PER_STEP = 256
 _POINTS_PER_STEP = 4096
 
 
