@@ -5,16 +5,22 @@
 """
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.probabilities import most_probable, name_at
 from cohortloom.functions.vectors import map_vectors
 from cohortloom.models.classifiers import Forest, Network
-from cohortloom.operators.encoding import Encoder, Input
-from cohortloom.sources.label_maps import class_names
-from cohortloom.sources.tables import read_table
+from cohortloom.models.forests import ForestPredictor
+from cohortloom.models.mllib import MLlibPredictor
+from cohortloom.models.store import TrainedModel
+from cohortloom.operators.encoding import INPUT_SCHEMA, Encoder, Input
+from cohortloom.sources.label_maps import class_names, label_map_text
+from cohortloom.sources.scratch import local_frame
+from cohortloom.sources.tables import read_table, table_path, write_table
 
 
 @dataclass(frozen=True)
@@ -67,3 +73,30 @@ def load_model(spark: SparkSession, data_dir: str, name: str) -> SavedModel:
     return SavedModel(
         _encoder(description), classifier, tuple(description.class_names), tuple(description.bin_edges)
     )
+
+
+def publish_model(spark: SparkSession, model: TrainedModel, name: str, data_dir: str) -> None:
+    """Make a trained forest or logistic classifier the saved model of that name in an input folder.
+
+    Each model is one partition of the tables, so the other models stay as they are.
+    """
+    predictor = model.predictor
+    if isinstance(predictor, ForestPredictor) and predictor.classifies:
+        kind, table, parts = "forest", "forest_nodes", predictor.forest.to_nodes(spark)
+    elif isinstance(predictor, MLlibPredictor) and isinstance(predictor.models[0], LogisticRegressionModel):
+        fitted = predictor.models[0]
+        units = zip(fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
+        rows = [(0, unit_no, *unit) for unit_no, unit in enumerate(units)]
+        schema = "layer_no int, unit_no int, bias double, weights array<double>"
+        kind, table, parts = "linear", "model_units", local_frame(spark, rows, schema)
+    else:
+        raise ValueError("Only forest and logistic classifiers can be published.")
+    names = model.class_names
+    description = local_frame(
+        spark,
+        [(kind, len(names), model.encoder.inputs, model.bin_edges, label_map_text(names))],
+        f"model_kind string, class_count int, inputs array<struct<{INPUT_SCHEMA}>>, "
+        "bin_edges array<double>, labels_json string",
+    )
+    for target, frame in ((table, parts), ("saved_models", description)):
+        write_table(frame, f"{table_path(data_dir, target)}/model_name={quote(name, safe='')}")

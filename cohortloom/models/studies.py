@@ -24,8 +24,10 @@ from cohortloom.sources.scratch import local_frame, materialize
 
 log = logging.getLogger(__name__)
 
-# Each task of a fit sends a full set of statistics per pass, so tiny tasks only add overhead.
+# Each task of a fit sends a full set of statistics per pass. So tasks are smaller than usual only
+# while cores would be idle, and larger only once a single fit fills the cluster.
 MIN_ROWS_PER_TASK = 750
+USUAL_ROWS_PER_TASK = 40_000
 MAX_VALUES_PER_TASK = 10_000_000
 MAX_FITS_AT_ONCE = 16
 
@@ -49,9 +51,12 @@ def _layout(splits: Splits, width: int, fits: int) -> tuple[int, int]:
     """How many partitions one fit gets, and how many fits run at once."""
     cores = core_count(splits.rows.sparkSession)
     most = max(min(fits, MAX_FITS_AT_ONCE), 1)
-    needed = math.ceil(splits.n_rows * width / MAX_VALUES_PER_TASK)
-    partitions = max(needed, min(cores // most, splits.n_rows // MIN_ROWS_PER_TASK), 1)
-    return partitions, min(math.ceil(cores / partitions), most)
+    partitions = max(
+        min(cores // most, splits.n_rows // MIN_ROWS_PER_TASK),
+        min(cores, math.ceil(splits.n_rows / USUAL_ROWS_PER_TASK)),
+        math.ceil(splits.n_rows * width / MAX_VALUES_PER_TASK),
+    )
+    return partitions, min(math.ceil(2 * cores / partitions), most)
 
 
 def _encoded(marked: DataFrame, encoder: Encoder) -> DataFrame:

@@ -21,10 +21,14 @@ def class_names(label_map: Column, class_count: Column) -> Column:
     return F.transform(classes, lambda no: F.try_element_at(names, no.cast("string")))
 
 
+def label_map_text(names: Sequence[str]) -> str:
+    """The names of classes 0, 1 and so on as one JSON object."""
+    return json.dumps(dict(enumerate(names)), ensure_ascii=False)
+
+
 def write_label_map(spark: SparkSession, names: Sequence[str], path: str) -> None:
-    """Write the names of classes 0, 1 and so on as one JSON object."""
-    text = json.dumps(dict(enumerate(names)), ensure_ascii=False)
-    local_frame(spark, [(text,)], "value string").write.mode("overwrite").text(path)
+    """Write the :func:`label_map_text` in place of an earlier one."""
+    local_frame(spark, [(label_map_text(names),)], "value string").write.mode("overwrite").text(path)
 
 
 def read_label_map(spark: SparkSession, path: str) -> dict[int, str]:

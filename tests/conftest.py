@@ -10,7 +10,8 @@ from cohortloom.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[*]",
+        # As on a cluster, a task that fails is tried again.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

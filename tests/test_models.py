@@ -9,7 +9,7 @@ from cohortloom.models.forests import RandomForest
 from cohortloom.models.least_squares import LeastSquares, RadialKernel
 from cohortloom.models.mllib import BalancedFeedForward, BoostedTrees, Logistic, read_boosted_trees
 from cohortloom.models.nearest import NearestNeighbours
-from cohortloom.models.registry import SavedModel, load_model
+from cohortloom.models.registry import SavedModel, load_model, publish_model
 from cohortloom.models.store import TrainedModel
 from cohortloom.models.studies import Study
 from cohortloom.operators.encoding import Encoder
@@ -219,6 +219,24 @@ def test_a_forest_of_synthetic_forms_recognises_the_typical_patients(spark):
     assert [row.passed for row in checks.collect()] == [True] * 3
 
 
+def test_published_models_predict_as_the_trained_ones(spark, tmp_path):
+    train, encoder = examples(spark, INPUTS, np.digitize(WAVE, [-0.5, 0.5]), 3), Encoder.unscaled("abc")
+    learners = {"trees": RandomForest(trees=5, depth=3), "a/linear one": Logistic()}
+    models = {
+        name: TrainedModel(encoder, learner.fit(train, 1), ("x", "y", "z"), (-0.5, 0.5))
+        for name, learner in learners.items()
+    }
+    for name, model in models.items():
+        publish_model(spark, model, name, str(tmp_path))
+    for name, model in models.items():
+        saved = load_model(spark, str(tmp_path), name)
+        assert (saved.encoder, saved.class_names, saved.bin_edges) == (encoder, ("x", "y", "z"), (-0.5, 0.5))
+        expected = predicted(model.predictor, train.rows, "probabilities")
+        assert saved.classifier.probabilities(INPUTS) == pytest.approx(expected)
+    with pytest.raises(ValueError, match="Only forest"):
+        publish_model(spark, TrainedModel(encoder, NearestNeighbours(3).fit(train, 1)), "k", str(tmp_path))
+
+
 def test_an_absent_saved_model_is_named(spark, tiny):
     with pytest.raises(LookupError, match="no_such_model"):
         load_model(spark, tiny, "no_such_model")
