@@ -11,7 +11,7 @@ from cohortloom.functions.vectors import to_matrix
 from cohortloom.sources.scratch import collect_at_most
 
 # Every executor holds a copy of a model, so its size is limited.
-MAX_NODES = 5_000_000
+MAX_NODES = 2_000_000
 MAX_UNITS = 10_000
 
 

@@ -8,7 +8,8 @@ from pyspark.sql.types import FractionalType
 
 from cohortloom.functions.cells import number, trimmed
 from cohortloom.functions.literals import mapped, quoted
-from cohortloom.operators.lookups import attach
+from cohortloom.operators.lookups import attach, is_small
+from cohortloom.sources.scratch import materialize
 
 # Up to this many labels become constants in one projection; a larger book is joined.
 INLINE_LABELS = 5_000
@@ -49,9 +50,13 @@ def apply_value_labels(rows: DataFrame, code_book: DataFrame) -> DataFrame:
 
 
 def _join_labels(rows: DataFrame, book: DataFrame) -> DataFrame:
+    book = materialize(book)
+    small = is_small(book)
     for (name,) in book.select("column_name").distinct().collect():
         labels = book.where(F.col("column_name") == name).drop("column_name")
-        coded = attach(rows.withColumn("_code", number(rows, name)), labels, ["_code"])
+        coded = attach(rows.withColumn("_code", number(rows, name)), labels, ["_code"], small=small)
         decoded = F.coalesce("_label", _as_text(rows, name))
         rows = coded.withColumn(name, decoded).drop("_code", "_label")
+        # A shuffle join reads its rows several times, which must not compound over columns.
+        rows = rows if small else materialize(rows)
     return rows

@@ -44,7 +44,7 @@ def test_the_three_labelling_policies(spark):
 
 
 @pytest.mark.parametrize("inline_labels", [0, 100])
-def test_value_labels(spark, monkeypatch, inline_labels):
+def test_value_labels(spark, either_size, monkeypatch, inline_labels):
     monkeypatch.setattr(code_book, "INLINE_LABELS", inline_labels)
     rows = [(1, " 2.0", 0, 1.0), (2, "Female ", 5, 2.0), (3, None, None, 2.5)]
     book = [
