@@ -15,8 +15,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, for which the JVM's optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result which depends on the session's time zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
