@@ -118,8 +118,8 @@ class _TreeBuilder(HTMLParser):
             names = " ".join([value for key, value in attrs if value and key in NAMING_ATTRIBUTES])
             node = self._add(tag, names, "", 0)
             self.depth += 1
+        self.places[tag].append(len(self.stack))
         self.stack.append(_Open(tag, node, was_read and not hidden and tag not in UNREAD))
-        self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if not self.places[tag]:
