@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.llm.buckets import read_bucketed, write_bucketed
 from cohortloom.sources.scratch import local_frame, materialize
 from cohortloom.sources.tables import Outputs, read_if_present
 
@@ -82,17 +83,8 @@ class LineIndex:
         return reduce(DataFrame.union, totals).where(F.col("n_docs") >= min_docs)
 
     def lines(self, run: Run) -> DataFrame:
-        """A run's entries. Only a catalog table can tell Spark of buckets, so one exists for a moment."""
-        table, path = f"line_run_{uuid.uuid4().hex}", self._path(run, "lines")
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE TABLE {table} ({_ENTRIES}) USING parquet"
-            f" CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self.buckets} BUCKETS LOCATION '{location}'"
-        )
-        try:
-            return self.spark.table(table)
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
+        """The entries of a run, in their buckets."""
+        return read_bucketed(self.spark, self._path(run, "lines"), _ENTRIES, "line_hash", self.buckets)
 
     def _path(self, run: Run, part: str) -> str:
         return self.outputs.path(f"runs/{run.name}/{part}")
@@ -107,10 +99,7 @@ class LineIndex:
         return self.spark.read.schema(_ENTRIES).parquet(*(self._path(run, "repeats") for run in runs))
 
     def _write_lines(self, run: Run, entries: DataFrame) -> None:
-        table = f"line_run_{run.name}"
-        writer = entries.write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(table, format="parquet", path=self._path(run, "lines"))
-        self.spark.sql(f"DROP TABLE {table}")
+        write_bucketed(entries, self._path(run, "lines"), "line_hash", self.buckets)
 
     def _write_repeats(self, run: Run, entries: DataFrame) -> None:
         entries.write.parquet(self._path(run, "repeats"))
