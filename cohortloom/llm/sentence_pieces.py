@@ -3,16 +3,17 @@
 If no piece reaches across the start of a word, a text's ids are those of its *chunks* end to end: a
 chunk is a run of spaces with the word after it. So each distinct chunk of the corpus is segmented once:
 
-1. A block of documents becomes a list of its distinct chunks, and their numbers position by position.
+1. Each block of documents is stored as its distinct chunks, and their numbers position by position.
 2. The chunks are shuffled into hash shards. Each shard segments a chunk the first time that it sees it.
-3. The ids return to their blocks, where they are joined to the positions.
+3. The ids return to their blocks, which stay where they are, and are joined to the positions there.
 
-Chunks and numbers travel as compressed lists, one per block and shard. A row per word would make the
+Chunks and ids travel as compressed lists, one per block and shard. A row per word would make the
 shuffles several times as large as the corpus; this way, a word as common as "the" counts once per block.
 """
 
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 
@@ -20,12 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from cohortloom.functions.vectors import chunks
 from cohortloom.llm.batches import (
     Batches,
     Words,
@@ -36,17 +35,18 @@ from cohortloom.llm.batches import (
     join_by_position,
     text_bytes,
 )
+from cohortloom.llm.buckets import MAX_BUCKETS, read_bucketed, write_bucketed
 from cohortloom.llm.documents import id_and_text
 from cohortloom.llm.gathering import shuffle_partitions
-from cohortloom.sources.scratch import materialize
+from cohortloom.sources.tables import Outputs
 
 MARKER = "▁"
-BLOCK_BYTES = 8 << 20
-DOCUMENTS_AT_ONCE = 256
+BLOCK_BYTES = 16 << 20
 
-_PARTS = "block long, shard int, content binary"
-# The shard number under which a block's own documents and positions travel.
-_POSITIONS = -1
+_BLOCK = (
+    "doc_ids array<long>, bounds binary, codes binary, shard_of binary,"
+    " chunks array<struct<shard: long, content: binary>>"
+)
 # No UTF-8 text contains this byte, and no piece has this id.
 _CHUNK_END, _IDS_END = b"\xff", -1
 
@@ -60,31 +60,22 @@ def require_separable_words(processor: SentencePieceProcessor) -> None:
     pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
     if any(MARKER in piece.lstrip(MARKER) for piece in pieces):
         raise ValueError("The model has pieces that reach across the start of a word.")
-    probe = " A  ﬁ\tｂ \n "
+    probe = " A  ﬁ\tｂ \n "
     if processor.normalize(probe) != f" {probe}".replace(" ", MARKER):
         raise ValueError("The model must mark the start of a text and otherwise leave it as it is.")
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers, compressed plane by plane: their high bytes are nearly all equal."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return compressor.compress(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T.tobytes())
-
-
-def _unpacked(content: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<i4").ravel()
-
+    """32-bit numbers from -1 up, compressed plane by plane: their high bytes are nearly all zero."""
+    planes = np.add(numbers, 1, dtype="<i4").view(np.uint8).reshape(-1, 4).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
+    parts = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join(parts) + stream.flush()
 
-def _parts(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    block, shard, content = zip(*rows)
-    return pa.record_batch({"block": np.int64(block), "shard": np.int32(shard), "content": list(content)})
 
-
-def _rows(batches: Batches) -> Iterator[tuple[int, int, bytes]]:
-    for batch in batches:
-        for block, shard, content in zip(*batch.columns):
-            yield block.as_py(), shard.as_py(), content.as_py()
+def _unpacked(content: pa.BinaryScalar) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(content.as_buffer()), np.uint8).reshape(4, -1)
+    return np.column_stack(planes).view("<i4").ravel() - 1
 
 
 def _marked_chunks(texts: pa.Array) -> Words:
@@ -95,47 +86,42 @@ def _marked_chunks(texts: pa.Array) -> Words:
     return cut_into_chunks(data, bounds, is_space[1:] & ~is_space[:-1])
 
 
-def _take_apart(batches: Batches, shards: int) -> Batches:
-    first_block = TaskContext.get().partitionId() << 32
-    for block_no, block in enumerate(blocks(batches, BLOCK_BYTES), first_block):
+def _take_apart(shards: int, batches: Batches) -> Batches:
+    for block in blocks(batches, BLOCK_BYTES):
         words = _marked_chunks(block["text"])
-        distinct = words.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        shard_of = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % shards
         # Frequent chunks get small numbers, which compress best.
         by_frequency = np.argsort(-np.bincount(words.codes), kind="stable")
-        distinct, shard_of = distinct[by_frequency], shard_of[by_frequency]
-        codes = np.argsort(by_frequency).astype(np.int32)[words.codes]
-        doc_ids = block["doc_id"]
-        lists = [
-            doc_ids.fill_null(0).to_numpy().view(np.int32),
-            doc_ids.is_null().to_numpy(zero_copy_only=False),
-            np.diff(words.bounds),
-            shard_of,
-            codes,
+        distinct = words.distinct.take(by_frequency).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        shard_of = np.fromiter(map(zlib.crc32, distinct), np.int64, len(distinct)) % shards
+        in_shards, bounds = distinct[np.argsort(shard_of, kind="stable")], bounds_of(np.bincount(shard_of))
+        chunks = [
+            {"shard": shard, "content": zstandard.compress(_CHUNK_END.join(in_shards[start:stop]))}
+            for shard, (start, stop) in enumerate(zip(bounds, bounds[1:]))
+            if start < stop
         ]
-        positions = np.concatenate([[len(block), len(distinct)], *lists], dtype=np.int32)
-        rows = [(block_no, _POSITIONS, _packed(positions))]
-        in_shards, sizes = distinct[np.argsort(shard_of, kind="stable")], np.bincount(shard_of)
-        bounds = bounds_of(sizes)
-        for shard in np.flatnonzero(sizes):
-            members = _CHUNK_END.join(in_shards[bounds[shard] : bounds[shard + 1]])
-            rows.append((block_no, shard, zstandard.compress(members)))
-        yield _parts(rows)
+        yield pa.record_batch({
+            "doc_ids": as_lists([0, len(block)], block["doc_id"]),
+            "bounds": [_packed(words.bounds)],
+            "codes": [_packed(np.argsort(by_frequency).astype(np.int32)[words.codes])],
+            "shard_of": [_packed(shard_of)],
+            "chunks": pa.array([chunks], pa.list_(pa.struct({"shard": pa.int64(), "content": pa.binary()}))),
+        })
 
 
-def _segment(batches: Batches, model: bytes) -> Batches:
+def _segment(model: bytes, batches: Batches) -> Batches:
     processor = _processor(model)
-    for shard, requests in groupby(_rows(batches), lambda row: row[1]):
+    # The model puts a chunk's first marker back by itself, but not if nothing follows it.
+    lone_marker = processor.encode("a ")[-1:]
+    for shard, requests in groupby((row for batch in batches for row in zip(*batch.columns)), lambda row: row[1]):
         table: dict[bytes, bytes] = {}
-        for block_no, _, content in requests:
-            members = zstandard.decompress(content).split(_CHUNK_END)
+        for block, _, content in requests:
+            members = zstandard.decompress(content.as_buffer()).split(_CHUNK_END)
             if unseen := [chunk for chunk in members if chunk not in table]:
-                # The model puts the first marker back by itself. A lone marker needs a word to follow.
                 segmented = processor.encode([chunk[1:].decode() for chunk in unseen], num_threads=1)
                 for chunk, ids in zip(unseen, segmented):
-                    table[chunk] = np.int32([*(ids or processor.encode("a ")[-1:]), _IDS_END]).tobytes()
+                    table[chunk] = np.array([*(ids or lone_marker), _IDS_END], np.int32).tobytes()
             answer = np.frombuffer(b"".join([table[chunk] for chunk in members]), np.int32)
-            yield _parts([(block_no, shard, _packed(answer))])
+            yield pa.record_batch({"block": [block], "shard": [shard], "content": [_packed(answer)]})
 
 
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
@@ -143,24 +129,14 @@ def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
     return pa.array([processor.decode(row) if row else "" for row in rows], pa.string())
 
 
-def _put_together(batches: Batches, decoding_model: bytes | None) -> Batches:
-    processor = _processor(decoding_model) if decoding_model else None
-    for _, parts in groupby(_rows(batches), lambda row: row[0]):
-        positions, *answers = (_unpacked(content) for _, _, content in parts)
-        n_docs, n_chunks = positions[:2]
-        doc_ids, is_null, sizes, shard_of, codes = np.split(
-            positions[2:], np.cumsum([2 * n_docs, n_docs, n_docs, n_chunks])
-        )
-        doc_ids, bounds = pa.array(doc_ids.view(np.int64), mask=is_null > 0), bounds_of(sizes)
-        answer = np.concatenate([np.int32([_IDS_END]), *answers])
-        is_end = answer == _IDS_END
-        in_shards = as_lists(np.flatnonzero(is_end) - np.arange(n_chunks + 1), answer[~is_end])
-        table = in_shards.take(np.argsort(np.argsort(shard_of, kind="stable")))
-        for rows in chunks(n_docs, DOCUMENTS_AT_ONCE):
-            own = bounds[rows.start : rows.stop + 1]
-            ids = join_by_position(table, codes[own[0] : own[-1]], own - own[0])
-            decoded = {"decoded": _decoded(processor, ids)} if decoding_model else {}
-            yield pa.record_batch({"doc_id": doc_ids[rows], "ids": ids, **decoded})
+def _put_together(stored: pa.Table, answers: pa.Table, decoding_model: bytes | None) -> pa.Table:
+    bounds, codes, shard_of = (_unpacked(stored[name][0]) for name in ("bounds", "codes", "shard_of"))
+    answer = np.concatenate([np.int32([_IDS_END]), *map(_unpacked, answers.sort_by("shard")["content"])])
+    is_end = answer == _IDS_END
+    in_shards = as_lists(np.flatnonzero(is_end) - np.arange(len(shard_of) + 1), answer[~is_end])
+    ids = join_by_position(in_shards.take(np.argsort(np.argsort(shard_of, kind="stable"))), codes, bounds)
+    decoded = {"decoded": _decoded(_processor(decoding_model), ids)} if decoding_model else {}
+    return pa.table({"doc_id": stored["doc_ids"][0].values, "ids": ids, **decoded})
 
 
 def encode_pieces(
@@ -176,23 +152,25 @@ def encode_pieces(
     """
     model, shards = Path(model_file).read_bytes(), shards or shuffle_partitions(docs)
     require_separable_words(_processor(model))
+    docs, path = id_and_text(docs), Outputs(docs.sparkSession).path("blocks")
+    buckets = min(max(shuffle_partitions(docs), docs.rdd.getNumPartitions()), MAX_BUCKETS)
     # Stored once, so that chunks and positions belong to the same blocks whichever task is repeated.
-    parts = materialize(id_and_text(docs).mapInArrow(lambda batches: _take_apart(batches, shards), _PARTS))
-    tasks = max(shuffle_partitions(docs), parts.rdd.getNumPartitions())
-    is_positions = F.col("shard") == _POSITIONS
+    taken_apart = docs.mapInArrow(partial(_take_apart, shards), _BLOCK)
+    write_bucketed(taken_apart.withColumn("block", F.monotonically_increasing_id()), path, "block", buckets)
+    stored = read_bucketed(docs.sparkSession, path, f"{_BLOCK}, block long", "block", buckets)
     answers = (
-        parts.where(~is_positions)
-        .repartitionById(shards, "shard")
+        stored.select("block", F.inline("chunks"))
+        .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard")
-        .mapInArrow(lambda batches: _segment(batches, model), _PARTS)
+        .mapInArrow(partial(_segment, model), "block long, shard long, content binary")
     )
     decoding_model = model if decode else None
     return (
-        answers.union(parts.where(is_positions))
-        .repartition(tasks, "block")
-        .sortWithinPartitions("block", "shard")
-        .mapInArrow(
-            lambda batches: _put_together(batches, decoding_model),
+        stored.drop("chunks")
+        .groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(
+            lambda block, found: _put_together(block, found, decoding_model),
             "doc_id long, ids array<int>" + ", decoded string" * decode,
         )
     )
