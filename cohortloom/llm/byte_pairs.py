@@ -1,16 +1,17 @@
 """Byte-level BPE ids for blocks of texts, with each distinct word of a block encoded once."""
 
 import json
+from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cohortloom.functions.vectors import chunks
 from cohortloom.llm.batches import as_lists, bounds_of, cut_into_chunks, join_by_position, text_bytes
 
-WORDS_AT_ONCE = 512
+# Longer strings fall out of the processor's cache, and shorter ones pay more for each call.
+WORDS_AT_ONCE = 24
 
 # The bytes that a white-space character can begin with in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -46,21 +47,29 @@ class TextEncoder:
             spelling = added["content"].encode()
             self.starts_word[spelling[0]], self.token_bytes[added["id"]] = False, len(spelling)
 
-    def _ids(self, parts: list[str]) -> np.ndarray:
-        (encoding,) = self.tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """For each byte but the last, whether it is a space at which a new token must start."""
+        starts = data[:-1] == ord(" ")
+        starts[starts] = self.starts_word[data[1:][starts]]
+        return starts
+
+    def _table(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words that cannot merge with the one before are encoded in its string."""
+        data, bounds = text_bytes(words)
+        may_follow = np.append(self._word_starts(data), False)[bounds[:-1]] & (np.diff(bounds) > 1)
+        may_follow[::WORDS_AT_ONCE] = False
+        edges, spelled, ids = [*bounds[:-1][~may_follow].tolist(), len(data)], data.tobytes(), array("I")
+        for start, stop in pairwise(edges):
+            ids.fromlist(self._ids(spelled[start:stop].decode()))
+        return as_lists(np.searchsorted(bounds_of(self.token_bytes[np.asarray(ids)]), bounds), np.asarray(ids))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Tokenizers of other kinds get each text in one piece."""
         if not self.by_word:
-            return pa.array([self._ids([text]) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+            return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
         data, bounds = text_bytes(texts)
-        cuts = data[1:-1] == ord(" ")
-        cuts[cuts] = self.starts_word[data[2:][cuts]]
-        words = cut_into_chunks(data, bounds, cuts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        parts = [self._ids(distinct[some].tolist()) for some in chunks(len(distinct), WORDS_AT_ONCE)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *parts])
-        word_ends = bounds_of(pc.binary_length(words.distinct).to_numpy())
-        table = as_lists(np.searchsorted(bounds_of(self.token_bytes[ids]), word_ends), ids)
-        return join_by_position(table, words.codes, words.bounds)
+        words = cut_into_chunks(data, bounds, self._word_starts(data)[1:])
+        return join_by_position(self._table(words.distinct), words.codes, words.bounds)
