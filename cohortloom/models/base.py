@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.probabilities import most_probable
-from cohortloom.operators.balancing import oversample
+from cohortloom.operators.balancing import class_sizes, oversample, with_copies
+from cohortloom.operators.input_layout import Layout
 from cohortloom.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Training rows with a unique ``row_id``, a ``label`` and ``width`` numbers as ``inputs``.
+    """Training rows with a unique ``row_id``, a ``label`` and packed ``inputs``.
 
-    Labels are class numbers below ``class_count``, or continuous values if that is 0.
+    The inputs stand for ``width`` dense ones. Labels are class numbers below ``class_count``, or
+    continuous values if that is 0.
     """
 
     rows: DataFrame
@@ -24,6 +26,18 @@ class Examples:
     width: int
     class_count: int
     partitions: int
+    layout: Layout = Layout()
+
+    @property
+    def n_scaled(self) -> int:
+        """How many of the inputs are plain numbers."""
+        return self.width - sum(self.layout.category_sizes)
+
+    def with_copies(self, seed: int) -> "Examples":
+        """The same rows with ``copies``, the times that :meth:`oversampled` has each. Only ids are stored."""
+        labels = self.rows.select("row_id", "label")
+        copies = with_copies(labels, "row_id", "label", class_sizes(labels, "label"), seed).drop("label")
+        return replace(self, rows=self.rows.repartition(self.partitions, "row_id").join(copies, "row_id"))
 
     def oversampled(self, seed: int) -> "Examples":
         """These rows plus draws with replacement until each class equals the largest."""
@@ -69,14 +83,14 @@ class Learner(Protocol):
 
 @dataclass(frozen=True)
 class Oversampled:
-    """Another learner, fitted after every class has been drawn up to the size of the largest."""
+    """A learner that weighs rows by ``copies``, fitted with every class drawn up to the largest."""
 
     learner: Learner
     randomized: ClassVar[bool] = True
 
     def fit(self, train: Examples, seed: int) -> Predictor:
         """Only the given training rows are drawn from."""
-        return self.learner.fit(train.oversampled(seed), seed)
+        return self.learner.fit(train.with_copies(seed), seed)
 
 
 def with_probabilities(rows: DataFrame, probabilities: Column) -> DataFrame:

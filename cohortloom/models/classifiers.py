@@ -1,17 +1,18 @@
 """Fitted forests and networks as arrays that tasks apply to batches of rows."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.functions.vectors import to_matrix
+from cohortloom.operators.input_layout import Layout
 from cohortloom.sources.scratch import collect_at_most
 
 # Every executor holds a copy of a model, so its size is limited.
-MAX_NODES = 2_000_000
+MAX_NODES = 20_000_000
 MAX_UNITS = 10_000
 
 
@@ -21,6 +22,7 @@ class Forest:
 
     The nodes of all trees share one numbering. A row goes to the first of a node's ``children``
     if its input ``input_no`` is at most ``threshold``. A leaf has input -1 and is its own child.
+    Inputs from ``first_code`` on are codes: there a row goes to the second child if it has that very value.
     """
 
     roots: np.ndarray
@@ -29,6 +31,7 @@ class Forest:
     children: np.ndarray
     cover: np.ndarray
     values: np.ndarray
+    first_code: int | None = None
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame) -> "Forest":
@@ -59,7 +62,7 @@ class Forest:
             (f.roots + start, f.input_no, f.threshold, f.children + start, f.cover, f.values)
             for f, start in zip(forests, starts)
         )
-        return cls(*map(np.concatenate, zip(*parts)))
+        return cls(*map(np.concatenate, zip(*parts)), forests[0].first_code)
 
     def with_splits(self, leaves: np.ndarray, input_no: np.ndarray, threshold: np.ndarray) -> "Forest":
         """A copy in which each of the leaves splits into two new ones, as yet without values."""
@@ -71,11 +74,25 @@ class Forest:
             np.vstack([self.children, np.column_stack([new, new])]),
             np.pad(self.cover, (0, len(new))),
             np.pad(self.values, ((0, len(new)), (0, 0))),
+            self.first_code,
         )
         grown.input_no[leaves], grown.threshold[leaves] = input_no, threshold
         grown.children[leaves] = new.reshape(-1, 2)
         return grown
 
+    def on_packed_rows(self, layout: Layout, n_scaled: int) -> "Forest":
+        """The same trees for packed rows, given that they split 0/1 inputs between 0 and 1."""
+        if not layout.category_sizes:
+            return self
+        firsts = layout.first_inputs(n_scaled)
+        category = np.searchsorted(firsts, self.input_no, "right") - 1
+        return replace(
+            self,
+            input_no=np.where(category < 0, self.input_no, n_scaled + category),
+            threshold=np.where(category < 0, self.threshold, self.input_no - firsts[category]),
+            first_code=n_scaled,
+        )
+
     def to_nodes(self, spark: SparkSession) -> DataFrame:
         """The node table that :meth:`from_nodes` reads."""
         tree_id, level = np.zeros(len(self.input_no), np.int64), self.roots
@@ -108,7 +125,11 @@ class Forest:
         cells, row_start, children = inputs.ravel(), rows * inputs.shape[1], self.children.ravel()
         node = np.full(len(rows), root)
         while (tested := self.input_no[node]).max(initial=-1) >= 0:
-            node = children[2 * node + (cells[row_start + tested] > self.threshold[node])]
+            cell, threshold = cells[row_start + tested], self.threshold[node]
+            second = cell > threshold
+            if self.first_code is not None:
+                second ^= (tested >= self.first_code) & (cell >= threshold)
+            node = children[2 * node + second]
         return node
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
@@ -121,10 +142,11 @@ class Forest:
 
 @dataclass(frozen=True, eq=False)
 class Network:
-    """Dense layers with ReLU between them and a softmax at the end; a linear model has one."""
+    """Dense layers with ReLU or the sigmoid between them and a softmax at the end; a linear model has one."""
 
     weights: tuple[np.ndarray, ...]
     biases: tuple[np.ndarray, ...]
+    sigmoid: bool = False
 
     @classmethod
     def from_units(cls, units: DataFrame) -> "Network":
@@ -147,7 +169,21 @@ class Network:
         """The softmax of the last layer's sums."""
         values = inputs.T
         for no, (weights, bias) in enumerate(zip(self.weights, self.biases)):
-            values = weights.T @ (np.maximum(values, 0, out=values) if no else values)
+            if no:
+                values = 0.5 + 0.5 * np.tanh(values / 2) if self.sigmoid else np.maximum(values, 0, out=values)
+            values = weights.T @ values
             values += bias[:, None]
         odds = np.exp(values - values.max(axis=0))
         return (odds / odds.sum(axis=0)).T
+
+
+@dataclass(frozen=True, eq=False)
+class BlackBox:
+    """Any function from a matrix of ``width`` inputs to class probabilities."""
+
+    probabilities: Callable[[np.ndarray], np.ndarray]
+    width: int
+
+    def used_inputs(self) -> set[int]:
+        """The inputs that can influence the output."""
+        return set(range(self.width))

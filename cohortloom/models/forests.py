@@ -13,21 +13,22 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.literals import mapped
 from cohortloom.functions.vectors import chunks, map_vectors, to_matrix
 from cohortloom.models.base import Examples, Predictor, with_probabilities
 from cohortloom.models.classifiers import Forest
+from cohortloom.models.thresholds import MAX_BINS, find_thresholds
 from cohortloom.models.tree_levels import TREES_PER_GROUP, Level
 from cohortloom.operators.array_sums import sum_arrays
-from cohortloom.operators.balancing import balanced_weight
+from cohortloom.operators.balancing import class_sizes
+from cohortloom.operators.input_layout import Layout
 from cohortloom.session import concurrently
-from cohortloom.sources.scratch import materialize
 from cohortloom.sources.tables import write_table
 
-MAX_BINS = 32
-ROWS_FOR_BIN_EDGES = 2_000
+DEPTH = 10
 MIN_ROWS_PER_TASK = 15_000
 
 
@@ -37,89 +38,108 @@ class ForestPredictor:
 
     forest: Forest
     classifies: bool
+    layout: Layout = Layout()
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ForestPredictor":
+    def load(cls, spark: SparkSession, path: str, layout: Layout) -> "ForestPredictor":
         """Read what :meth:`save` wrote."""
         nodes = spark.read.parquet(path)
-        return cls(Forest.from_nodes(nodes), **nodes.schema["class_shares"].metadata)
+        return cls(Forest.from_nodes(nodes), layout=layout, **nodes.schema["class_shares"].metadata)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write one row per node."""
         nodes = self.forest.to_nodes(spark)
         write_table(nodes.withMetadata("class_shares", {"classifies": self.classifies}), path)
 
+    def _outputs(self, packed: np.ndarray) -> np.ndarray:
+        n_scaled = packed.shape[1] - len(self.layout.category_sizes)
+        return self.forest.on_packed_rows(self.layout, n_scaled).probabilities(packed)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for classes, ``probabilities``."""
-        output = map_vectors(self.forest.probabilities, "inputs", "array<double>")
+        output = map_vectors(self._outputs, "inputs", "array<double>")
         if self.classifies:
             return with_probabilities(rows, output)
         return rows.withColumn("prediction", output[0])
 
 
-def _bin_edges(values: np.ndarray, min_share: float) -> np.ndarray:
-    """Thresholds halfway between neighbouring values, at about equally spaced ranks if many."""
-    values = np.sort(values)
-    below = np.flatnonzero(np.diff(values)) + 1
-    below = below[np.minimum(below, len(values) - below) >= min_share * len(values)]
-    if len(below) >= MAX_BINS:
-        ranks = np.linspace(below[0], below[-1], MAX_BINS - 1)
-        below = np.unique(below[np.searchsorted(below, ranks)])
-    return values[below - 1] / 2 + values[below] / 2
-
-
 @dataclass(frozen=True)
 class RandomForest:
     """A random forest for classes or for a continuous target.
 
-    Each split tries the square root of the number of inputs for classes, else a third. No leaf
-    holds less than ``min_leaf_share`` of the rows, which bounds the size of the model and of the
-    shuffled histograms however many rows there are.
+    Each split tries the square root of the number of columns for classes, else a third; of a category
+    it tries every value. Trees are at most ``depth`` splits deep, and each further level may double
+    the model and the histograms. A leaf holds at least ``min_leaf_rows`` drawn rows, or their weight.
     """
 
     trees: int
-    depth: int = 8
-    min_leaf_share: float = 0.002
+    depth: int = DEPTH
+    min_leaf_rows: int = 1
     class_weighted: bool = False
     randomized: ClassVar[bool] = True
 
     def fit(self, train: Examples, seed: int) -> Predictor:
-        """Store the inputs as one byte each, then make one pass per level."""
-        sample = train.sample(ROWS_FOR_BIN_EDGES, seed)
-        edges = [_bin_edges(values, self.min_leaf_share) for values in to_matrix(sample["inputs"]).T]
-        # A continuous target is measured from its middle, so its sums keep their precision.
-        origin = 0 if train.class_count else float(np.median(sample["label"]))
-        binned = self._binned(train, edges, origin).coarser(MIN_ROWS_PER_TASK)
-        bin_counts = np.array([len(own) + 1 for own in edges])
-        min_leaf = math.ceil(max(self.min_leaf_share * train.n_rows, 1)) - 0.5
+        """Find thresholds in all rows, cache the inputs as bin numbers, then grow level by level."""
+        # Values are measured from typical ones only so that counts and sums keep their precision.
+        typical = train.sample(101, seed)
+        origin = 0 if train.class_count else float(np.median(typical["label"]))
+        rows = train.rows.withColumn("weight", self._weight(train.rows))
+        edges = find_thresholds(rows, np.median(to_matrix(typical["inputs"])[:, : train.n_scaled], axis=0))
+        bin_counts = np.array([*(len(own) + 1 for own in edges), *train.layout.category_sizes])
+        binned = _binned(rows, edges, origin, bin_counts.max()).persist()
+        try:
+            grown = self._grow(replace(train, rows=binned), bin_counts, seed)
+        finally:
+            binned.unpersist()
+        forest = _on_dense_rows(replace(grown, values=grown.values + origin), edges, train.layout)
+        return ForestPredictor(forest, train.class_count > 0, train.layout)
+
+    def _weight(self, rows: DataFrame) -> Column:
+        """At least 1 for every row: its ``copies``, if it has any, times the weight of its class."""
+        copies = (F.col("copies") if "copies" in rows.columns else F.lit(1)).cast("double")
+        if not self.class_weighted:
+            return copies
+        sizes = class_sizes(rows, "label")
+        weights = {label: max(sizes.values()) / size for label, size in sizes.items()}
+        return copies * mapped(F.col("label"), weights, "int", "double")
+
+    def _grow(self, train: Examples, bin_counts: np.ndarray, seed: int) -> Forest:
+        coarse = train.coarser(MIN_ROWS_PER_TASK)
 
         def grow(trees: range) -> Forest:
-            level = Level.of_roots(trees, seed, bin_counts, train.class_count, min_leaf)
-            while level.depth < self.depth and any(map(len, level.open_nodes)):
-                splits = sum_arrays(binned.rows, binned.partitions, level.histograms, level.best_splits)
-                level = level.grown(np.vstack(splits))
+            level = Level.of_roots(trees, seed, bin_counts, train.n_scaled, train.class_count, self.min_leaf_rows - 0.5)
+            while level.depth < self.depth and (passes := level.passes()):
+                found = (sum_arrays(coarse.rows, coarse.partitions, own.histograms, own.best_splits) for own in passes)
+                level = level.grown(np.vstack([splits for by_group in found for splits in by_group]))
             return level.forest
 
         # With few rows, cores are better used on different trees than on yet smaller partitions.
-        at_once = train.partitions // binned.partitions
+        at_once = train.partitions // coarse.partitions
         trees_each = TREES_PER_GROUP * math.ceil(self.trees / TREES_PER_GROUP / at_once)
         shares = [range(self.trees)[share] for share in chunks(self.trees, trees_each)]
-        grown = Forest.joined(concurrently(train.rows.sparkSession, grow, shares, at_once))
-
-        edge_table = np.array([np.pad(own, (0, MAX_BINS - len(own))) for own in edges])
-        threshold = np.where(grown.input_no < 0, 0, edge_table[grown.input_no, grown.threshold])
-        forest = replace(grown, threshold=threshold, values=grown.values + origin)
-        return ForestPredictor(forest, classifies=train.class_count > 0)
-
-    def _binned(self, train: Examples, edges: list[np.ndarray], origin: float) -> Examples:
-        def to_bins(inputs: np.ndarray) -> np.ndarray:
-            return np.column_stack(list(map(np.searchsorted, edges, inputs.T))).astype(np.int8)
-
-        weight = balanced_weight(train.rows, "label") if self.class_weighted else F.lit(1.0)
-        rows = train.rows.select(
-            F.xxhash64("row_id").alias("hash"),
-            (F.col("label") - origin).alias("label"),
-            weight.alias("weight"),
-            map_vectors(to_bins, "inputs", "array<tinyint>").alias("bins"),
-        )
-        return replace(train, rows=materialize(rows))
+        return Forest.joined(concurrently(train.rows.sparkSession, grow, shares, at_once))
+
+
+def _binned(rows: DataFrame, edges: list[np.ndarray], origin: float, most_bins: int) -> DataFrame:
+    number_type, column_type = (np.int8, "tinyint") if most_bins <= 128 else (np.int32, "int")
+
+    def to_bins(inputs: np.ndarray) -> np.ndarray:
+        return np.column_stack([*map(np.searchsorted, edges, inputs.T), inputs[:, len(edges) :]]).astype(number_type)
+
+    return rows.select(
+        F.xxhash64("row_id").alias("hash"),
+        (F.col("label") - origin).alias("label"),
+        "weight",
+        map_vectors(to_bins, "inputs", f"array<{column_type}>").alias("bins"),
+    )
+
+
+def _on_dense_rows(grown: Forest, edges: list[np.ndarray], layout: Layout) -> Forest:
+    """Turn splits at bins into splits at thresholds, and splits at codes into splits of 0/1 inputs."""
+    input_no, threshold = grown.input_no.copy(), np.zeros(len(grown.input_no))
+    on_code = input_no >= len(edges)
+    on_bin = (input_no >= 0) & ~on_code
+    table = np.array([np.pad(own, (0, MAX_BINS - len(own))) for own in edges]).reshape(-1, MAX_BINS)
+    threshold[on_bin], threshold[on_code] = table[input_no[on_bin], grown.threshold[on_bin]], 0.5
+    input_no[on_code] = layout.first_inputs(len(edges))[input_no[on_code] - len(edges)] + grown.threshold[on_code]
+    return replace(grown, input_no=input_no, threshold=threshold, first_code=None)

@@ -1,11 +1,13 @@
 """Linear and radial-kernel models, fitted from cross-products that Spark sums over the rows.
 
 The sums form a square matrix with one row per input or landmark, so the cost is a few scans and
-the memory does not depend on the number of rows.
+the memory does not depend on the number of rows. Between categories the matrix is kept sparse.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import combinations
 from typing import ClassVar, NamedTuple
 
 import numpy as np
@@ -13,12 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.vectors import map_vectors, squared_distances, to_matrix
+from cohortloom.functions.vectors import map_vectors, to_matrix
 from cohortloom.models.base import Examples, Predictor, with_probabilities
 from cohortloom.operators.array_sums import sum_arrays
+from cohortloom.operators.input_layout import UNSEEN, Layout
 from cohortloom.sources.scratch import local_frame
 from cohortloom.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
+# Up to this many inputs, the normal equations are solved directly, and beyond it by iteration.
+MAX_DIRECT_INPUTS = 1_000
+
 # Directions with a smaller share of the largest eigenvalue are rounding noise.
 _RANK_CUTOFF = 1e-11
 
@@ -34,9 +42,10 @@ class RadialFeatures(NamedTuple):
 
     landmarks: np.ndarray
     gamma: float
+    layout: Layout = Layout()
 
     def __call__(self, inputs: np.ndarray) -> np.ndarray:
-        exponents = squared_distances(inputs, self.landmarks)
+        exponents = self.layout.all_distances(inputs, self.landmarks)
         exponents *= -self.gamma
         return np.exp(exponents, out=exponents)
 
@@ -52,13 +61,14 @@ class LinearPredictor:
     coefficients: np.ndarray
     kernel: RadialFeatures | None = None
     classifies: bool = False
+    layout: Layout = Layout()
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearPredictor":
+    def load(cls, spark: SparkSession, path: str, layout: Layout) -> "LinearPredictor":
         """Read what :meth:`save` wrote."""
         coefficients, landmarks, gamma, classifies = spark.read.parquet(path).first()
-        kernel = RadialFeatures(np.array(landmarks), gamma) if gamma else None
-        return cls(np.array(coefficients), kernel, classifies)
+        kernel = RadialFeatures(np.array(landmarks), gamma, layout) if gamma else None
+        return cls(np.array(coefficients), kernel, classifies, layout)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a table of one row."""
@@ -71,10 +81,15 @@ class LinearPredictor:
         write_table(local_frame(spark, [row], schema), path)
 
     def _outputs(self, inputs: np.ndarray) -> np.ndarray:
-        features = self.kernel(inputs) if self.kernel else inputs
-        return features @ self.coefficients[:-1] + self.coefficients[-1]
-
-    def _probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        if self.kernel:
+            return self.kernel(inputs) @ self.coefficients[:-1] + self.coefficients[-1]
+        scaled, codes = self.layout.split(inputs)
+        of_values = self.coefficients[self.layout.first_inputs(scaled.shape[1])[:-1] + codes]
+        of_seen = (of_values * (codes != UNSEEN)[:, :, None]).sum(axis=1)
+        return scaled @ self.coefficients[: scaled.shape[1]] + of_seen + self.coefficients[-1]
+
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """The class probabilities for each packed row of a matrix."""
         # Under the squared hinge loss a margin estimates 2p - 1; a soft floor keeps p above zero.
         shares = np.logaddexp(0, 10 * (self._outputs(inputs) + 1))
         return shares / shares.sum(axis=1, keepdims=True)
@@ -83,7 +98,7 @@ class LinearPredictor:
         """Add ``prediction`` and, for classes, ``probabilities``."""
         if not self.classifies:
             return rows.withColumn("prediction", map_vectors(self._outputs, "inputs", "array<double>")[0])
-        return with_probabilities(rows, map_vectors(self._probabilities, "inputs", "array<double>"))
+        return with_probabilities(rows, map_vectors(self.probabilities, "inputs", "array<double>"))
 
 
 @dataclass(frozen=True)
@@ -96,20 +111,63 @@ class LeastSquares:
     randomized: ClassVar[bool] = False
 
     def fit(self, train: Examples, seed: int) -> Predictor:
-        """One scan."""
+        """One scan for the sums, and one that counts which values of the categories occur together."""
+        layout, n_scaled, width = train.layout, train.n_scaled, train.width
+        firsts = layout.first_inputs(n_scaled)
 
         def statistics(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            yield _cross_products(to_matrix(batch["inputs"]), batch["label"].to_numpy())
-
-        def solve(_: int, products: np.ndarray) -> np.ndarray:
-            means = products[-2] / products[-2, -2]
-            centred = products - np.outer(products[-2], means)
-            inverse = np.linalg.pinv(centred[:-2, :-2], _RANK_CUTOFF, hermitian=True)
-            weights = inverse @ centred[:-2, -1]
-            return np.append(weights, means[-1] - means[:-2] @ weights)
-
-        solutions = sum_arrays(train.rows, train.partitions, statistics, solve)
-        return LinearPredictor(np.column_stack(solutions))
+            """The products of every input and the constant with the scaled inputs, constant and target."""
+            scaled, codes = layout.split(to_matrix(batch["inputs"]))
+            columns = np.column_stack([scaled, np.ones(len(batch)), batch["label"].to_numpy()])
+            products = np.zeros((width + 1, n_scaled + 2))
+            products[:n_scaled], products[-1] = scaled.T @ columns, columns.sum(axis=0)
+            for first, own in zip(firsts, codes.T):
+                np.add.at(products, first + own[own != UNSEEN], columns[own != UNSEEN])
+            yield products
+
+        (products,) = sum_arrays(train.rows, train.partitions, statistics, lambda _, total: total)
+        with_scaled, sums, with_target = products[:-1, :-2], products[:-1, -2], products[:-1, -1]
+        n_rows, target_sum = products[-1, -2:]
+        left, right, together = _value_pairs(train)
+
+        def centred_products_times(weights: np.ndarray) -> np.ndarray:
+            result = with_scaled @ weights[:n_scaled] + np.bincount(left, together * weights[right], width)
+            result[:n_scaled] += weights[n_scaled:] @ with_scaled[n_scaled:]
+            result[n_scaled:] += (sums * weights)[n_scaled:]
+            return result - sums * (sums @ weights / n_rows)
+
+        weights = _smallest_solution(centred_products_times, with_target - sums * target_sum / n_rows)
+        return LinearPredictor(np.append(weights, (target_sum - sums @ weights) / n_rows)[:, None], layout=layout)
+
+
+def _value_pairs(train: Examples) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The 0/1 inputs of different categories that occur together, in both orders, and how often."""
+    firsts = train.layout.first_inputs(train.n_scaled)[:-1]
+    hot = [f"nullif(bigint(inputs[{train.n_scaled + no}]), {UNSEEN}) + {first}" for no, first in enumerate(firsts)]
+    if len(hot) < 2:
+        return (np.zeros(0, np.int64),) * 3
+    pairs = ", ".join(f"named_struct('one', {one}, 'other', {other})" for one, other in combinations(hot, 2))
+    counted = train.rows.selectExpr(f"inline(array({pairs}))").dropna().groupBy("one", "other").count().toArrow()
+    one, other, count = (column.to_numpy() for column in counted.columns)
+    return np.append(one, other), np.append(other, one), np.tile(count, 2)
+
+
+def _smallest_solution(times: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """The shortest x with ``times(x) = target``. Conjugate gradients that start at zero end at that one."""
+    if len(target) <= MAX_DIRECT_INPUTS:
+        matrix = np.array(list(map(times, np.eye(len(target))))).reshape(len(target), len(target))
+        return np.linalg.pinv(matrix, _RANK_CUTOFF, hermitian=True) @ target
+    solution, residual, direction = np.zeros(len(target)), target, target
+    for _ in range(10 * len(target)):
+        error = residual @ residual
+        if error <= _RANK_CUTOFF**2 * (target @ target):
+            return solution
+        image = times(direction)
+        step = error / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        direction = residual + direction * (residual @ residual) / error
+    log.warning("The least-squares fit had not converged after %d steps.", 10 * len(target))
+    return solution
 
 
 @dataclass(frozen=True)
@@ -131,7 +189,7 @@ class RadialKernel:
     def fit(self, train: Examples, seed: int) -> Predictor:
         """Newton's method: one pass for a continuous target, a handful for classes."""
         landmarks = np.unique(to_matrix(train.sample(self.landmarks, seed)["inputs"]), axis=0)
-        kernel = RadialFeatures(landmarks, self.gamma or _scale_gamma(train))
+        kernel = RadialFeatures(landmarks, self.gamma or _scale_gamma(train), train.layout)
         current = accepted = np.zeros((train.class_count or 1, len(landmarks) + 1))
         lowest = np.inf
         for _ in range(self.max_passes):
@@ -142,6 +200,7 @@ class RadialKernel:
                 return LinearPredictor(improved.T, kernel, train.class_count > 0)
             else:
                 accepted, lowest, current = current, objective, improved
+        log.warning("The kernel machine had not converged after %d passes.", self.max_passes)
         return LinearPredictor(accepted.T, kernel, classifies=True)
 
     def _newton_step(
@@ -176,5 +235,8 @@ class RadialKernel:
 
 
 def _scale_gamma(train: Examples) -> float:
-    variance = train.rows.select(F.explode("inputs").alias("value")).agg(F.var_pop("value")).first()[0]
-    return 1 / (train.width * variance) if variance else 1.0
+    value = f"if(pos < {train.n_scaled}, col, double(col != {UNSEEN}))"
+    sums = train.rows.select(F.posexplode("inputs")).selectExpr(f"sum({value})", f"sum({value} * {value})").first()
+    mean, mean_square = (total / (train.n_rows * train.width) for total in sums)
+    variance = mean_square - mean**2
+    return 1 / (train.width * variance) if variance > _RANK_CUTOFF * mean_square else 1.0

@@ -1,5 +1,6 @@
 """Boosted trees, logistic regression and networks, fitted by MLlib."""
 
+import logging
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -9,6 +10,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
 )
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +18,39 @@ from pyspark.sql import functions as F
 from cohortloom.functions.literals import constant
 from cohortloom.models.base import Examples, Predictor, with_probabilities
 from cohortloom.models.classifiers import Forest
+from cohortloom.operators.input_layout import Layout
 from cohortloom.session import concurrently
 
+log = logging.getLogger(__name__)
+
 _ROWS_PER_LIGHT_TASK = 15_000
 
 
+def _nominal(count: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": count}}
+
+
+def _with_features(rows: DataFrame, layout: Layout, width: int) -> DataFrame:
+    """Add ``features``, the vectors that packed inputs stand for; with categories they are sparse."""
+    n_scaled = width - sum(layout.category_sizes)
+    scaled, size = array_to_vector(F.slice("inputs", 1, n_scaled)), {"ml_attr": {"num_attrs": n_scaled}}
+    if not layout.category_sizes:
+        return rows.select("*", scaled.alias("features", metadata=size))
+    codes, hot = ([f"_{kind}{no}" for no in range(len(layout.category_sizes))] for kind in ("code", "hot"))
+    # An unseen value becomes one more value at the end, which the encoder leaves out.
+    coded = rows.select("*", scaled.alias("_scaled", metadata=size), *(
+        F.pmod(F.col("inputs")[n_scaled + no], F.lit(count + 1)).alias(codes[no], metadata=_nominal(count + 1))
+        for no, count in enumerate(layout.category_sizes)
+    ))
+    encoded = OneHotEncoder(inputCols=codes, outputCols=hot).fit(coded).transform(coded)
+    assembled = VectorAssembler(inputCols=["_scaled"] * bool(n_scaled) + hot, outputCol="features").transform(encoded)
+    return assembled.drop("_scaled", *codes, *hot).withMetadata("features", {"ml_attr": {"num_attrs": width}})
+
+
 def _training_frame(train: Examples) -> DataFrame:
     """The examples with the metadata that spares MLlib its passes to count classes and inputs."""
-    classes = {"ml_attr": {"type": "nominal", "num_vals": train.class_count}}
-    return train.rows.select(
-        array_to_vector("inputs").alias("features", metadata={"ml_attr": {"num_attrs": train.width}}),
-        F.col("label").cast("double").alias("label", metadata=classes),
-    )
+    label = F.col("label").cast("double").alias("label", metadata=_nominal(train.class_count))
+    return _with_features(train.rows, train.layout, train.width).select("features", label)
 
 
 @dataclass(frozen=True)
@@ -35,11 +58,12 @@ class MLlibPredictor:
     """One MLlib classifier, or one binary model per class that tells it from the rest."""
 
     models: tuple[Model, ...]
+    layout: Layout = Layout()
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "MLlibPredictor":
+    def load(cls, spark: SparkSession, path: str, layout: Layout) -> "MLlibPredictor":
         """Read what :meth:`save` wrote."""
-        return cls(tuple(PipelineModel.read().session(spark).load(path).stages))
+        return cls(tuple(PipelineModel.read().session(spark).load(path).stages), layout)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the models as the stages of an MLlib pipeline."""
@@ -47,7 +71,7 @@ class MLlibPredictor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and ``probabilities``."""
-        scored = rows.withColumn("features", array_to_vector("inputs"))
+        scored = _with_features(rows, self.layout, self.models[0].numFeatures)
         shares = [f"_shares{no}" for no in range(len(self.models))]
         for name, model in zip(shares, self.models):
             scored = model.transform(scored).withColumn(name, vector_to_array("probability"))
@@ -65,7 +89,6 @@ class BoostedTrees:
 
     iterations: int = 100
     depth: int = 6
-    min_leaf_share: float = 0.005
     randomized: ClassVar[bool] = False
 
     def fit(self, train: Examples, seed: int) -> Predictor:
@@ -74,16 +97,11 @@ class BoostedTrees:
 
         def against_rest(class_no: int) -> Model:
             rows = train.rows.withColumn("label", F.col("label") == class_no)
-            boosting = GBTClassifier(
-                maxIter=self.iterations,
-                maxDepth=self.depth,
-                minWeightFractionPerNode=self.min_leaf_share,
-                seed=0,
-            )
+            boosting = GBTClassifier(maxIter=self.iterations, maxDepth=self.depth, seed=0)
             return boosting.fit(_training_frame(replace(train, rows=rows, class_count=2)))
 
         spark, classes = train.rows.sparkSession, range(train.class_count)
-        return MLlibPredictor(tuple(concurrently(spark, against_rest, classes, len(classes))))
+        return MLlibPredictor(tuple(concurrently(spark, against_rest, classes, len(classes))), train.layout)
 
 
 def read_boosted_trees(spark: SparkSession, boosted: MLlibPredictor, path: str) -> Forest:
@@ -129,61 +147,43 @@ class Logistic:
             maxIter=1000,
             tol=self.tolerance,
         )
-        return MLlibPredictor((regression.fit(_training_frame(train.coarser(_ROWS_PER_LIGHT_TASK))),))
-
-
-def _perceptron(
-    train: Examples, hidden: tuple[int, ...], iterations: int, seed: int
-) -> MultilayerPerceptronClassifier:
-    layers = [train.width, *hidden, train.class_count]
-    return MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=seed)
+        return MLlibPredictor((regression.fit(_training_frame(train.coarser(_ROWS_PER_LIGHT_TASK))),), train.layout)
 
 
 @dataclass(frozen=True)
 class FeedForward:
-    """A network with sigmoid hidden layers, trained by L-BFGS for a fixed number of iterations."""
+    """A network with sigmoid hidden layers, trained by L-BFGS and stopped early against overfitting.
 
-    hidden: tuple[int, ...]
-    iterations: int = 25
-    randomized: ClassVar[bool] = True
-
-    def fit(self, train: Examples, seed: int) -> Predictor:
-        """The seed chooses the starting weights."""
-        network = _perceptron(train, self.hidden, self.iterations, seed)
-        return MLlibPredictor((network.fit(_training_frame(train)),))
-
-
-@dataclass(frozen=True)
-class BalancedFeedForward:
-    """A network in which all classes weigh the same, stopped early against overfitting.
-
-    A fifth of the training rows validates. Training goes on in stages while the validation loss,
-    averaged per class, falls by at least the share ``min_gain``; the best stage is kept.
+    A fifth of the training rows validates. Training goes on in stages while the validation loss falls
+    by at least the share ``min_gain``; the best stage is kept. If ``balanced``, all classes weigh the same.
     """
 
     hidden: tuple[int, ...]
+    balanced: bool = False
     iterations_per_stage: int = 15
-    max_stages: int = 10
+    max_stages: int = 20
     min_gain: float = 0.01
     randomized: ClassVar[bool] = True
 
     def fit(self, train: Examples, seed: int) -> Predictor:
         """MLlib's networks take no row weights, so the classes are balanced by oversampling."""
         validates = F.pmod(F.xxhash64(F.lit(seed), "row_id"), 5) == 0
-        balanced = _training_frame(replace(train, rows=train.rows.where(~validates)).oversampled(seed))
-        network = _perceptron(train, self.hidden, self.iterations_per_stage, seed)
+        learning = replace(train, rows=train.rows.where(~validates))
+        frame = _training_frame(learning.oversampled(seed) if self.balanced else learning)
+        layers = [train.width, *self.hidden, train.class_count]
+        network = MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations_per_stage, seed=seed)
         best, best_loss = None, float("inf")
         for _ in range(self.max_stages):
-            predictor = MLlibPredictor((network.fit(balanced),))
-            loss = _balanced_loss(predictor.predict(train.rows.where(validates)))
+            predictor = MLlibPredictor((network.fit(frame),), train.layout)
+            loss = self._loss(predictor.predict(train.rows.where(validates)))
             if loss >= best_loss * (1 - self.min_gain):
                 return predictor if loss < best_loss else best
             best, best_loss = predictor, loss
             network.setInitialWeights(predictor.models[0].weights)
+        log.warning("The network was still improving after %d stages.", self.max_stages)
         return best
 
-
-def _balanced_loss(scored: DataFrame) -> float:
-    loss = -F.log(F.greatest(F.col("probabilities")[F.col("label")], F.lit(1e-15)))
-    per_class = scored.groupBy("label").agg(F.avg(loss)).collect()
-    return sum(value for _, value in per_class) / max(len(per_class), 1)
+    def _loss(self, scored: DataFrame) -> float:
+        loss = -F.log(F.greatest(F.col("probabilities")[F.col("label")], F.lit(1e-15)))
+        means = scored.groupBy(F.col("label") if self.balanced else F.lit("all")).agg(F.avg(loss)).collect()
+        return sum(value for _, value in means) / max(len(means), 1)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.models.base import Examples, Predictor, with_probabilities
+from cohortloom.operators.input_layout import Layout
 from cohortloom.operators.neighbours import exact_neighbours
 from cohortloom.sources.tables import write_table
 
@@ -18,12 +19,13 @@ class NeighbourPredictor:
     points: DataFrame
     k: int
     class_count: int
+    layout: Layout = Layout()
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NeighbourPredictor":
+    def load(cls, spark: SparkSession, path: str, layout: Layout) -> "NeighbourPredictor":
         """Read what :meth:`save` wrote."""
         points = spark.read.parquet(path)
-        return cls(points, **points.schema["label"].metadata)
+        return cls(points, layout=layout, **points.schema["label"].metadata)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the training rows, with the settings as metadata of their label."""
@@ -32,7 +34,7 @@ class NeighbourPredictor:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``neighbours``, ``prediction`` and, for classes, the vote shares as ``probabilities``."""
-        found = exact_neighbours(rows, self.points, self.k)
+        found = exact_neighbours(rows, self.points, self.k, self.layout)
         labels = F.col("neighbours.label")
         if not self.class_count:
             total = F.aggregate(labels, F.lit(0.0), lambda so_far, label: so_far + label)
@@ -54,4 +56,4 @@ class NearestNeighbours:
     def fit(self, train: Examples, seed: int) -> Predictor:
         """There is nothing to compute before rows are predicted."""
         points = train.rows.select("row_id", "label", "inputs")
-        return NeighbourPredictor(points, self.k, train.class_count)
+        return NeighbourPredictor(points, self.k, train.class_count, train.layout)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.literals import quoted
 from cohortloom.models.base import Predictor
 from cohortloom.models.forests import ForestPredictor
 from cohortloom.models.least_squares import LinearPredictor
@@ -12,7 +13,7 @@ from cohortloom.models.mllib import MLlibPredictor
 from cohortloom.models.nearest import NeighbourPredictor
 from cohortloom.operators.encoding import INPUT_SCHEMA, Encoder, Input
 from cohortloom.sources.label_maps import read_label_map, write_label_map
-from cohortloom.sources.scratch import local_frame
+from cohortloom.sources.scratch import local_frame, materialize
 from cohortloom.sources.tables import write_table
 
 _PREDICTORS = {
@@ -42,10 +43,21 @@ class TrainedModel:
     class_names: tuple[str, ...] = ()
     bin_edges: tuple[float, ...] = ()
 
-    def score(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``prediction`` and, for classes, ``probabilities`` to raw rows with a unique key."""
-        encoded = rows.withColumns({"row_id": F.col(key), "inputs": self.encoder.vector(rows)})
-        return self.predictor.predict(encoded).drop(*{"row_id", "inputs"} - {key})
+    def score(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add ``prediction`` and, for classes, ``probabilities`` to raw rows.
+
+        A neighbour model joins by a unique ``key``; without one it numbers and stores the rows first.
+        """
+        encoded = rows.withColumn("inputs", self.encoder.packed(rows))
+        if not isinstance(self.predictor, NeighbourPredictor):
+            return self.predictor.predict(encoded).drop("inputs")
+        numbered = encoded.select(
+            (F.col(key) if key else F.monotonically_increasing_id()).alias("row_id"),
+            "inputs",
+            F.struct(*map(quoted, rows.columns)).alias("raw"),
+        )
+        scored = self.predictor.predict(numbered if key else materialize(numbered))
+        return scored.select("raw.*", *(name for name in scored.columns if name not in numbered.columns))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model in place of an earlier one, whatever kind that was."""
@@ -60,9 +72,10 @@ class TrainedModel:
     def load(cls, spark: SparkSession, path: str) -> "TrainedModel":
         """Read what :meth:`save` wrote."""
         kind, bin_edges = spark.read.parquet(f"{path}/description").first()
+        encoder = read_encoder(spark, f"{path}/features")
         return cls(
-            read_encoder(spark, f"{path}/features"),
-            _PREDICTORS[kind].load(spark, f"{path}/predictor"),
+            encoder,
+            _PREDICTORS[kind].load(spark, f"{path}/predictor", encoder.layout),
             tuple(read_label_map(spark, f"{path}/labels").values()),
             tuple(bin_edges),
         )

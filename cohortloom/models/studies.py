@@ -10,14 +10,13 @@ import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.models.base import Examples, Learner, Predictor, laid_out
+from cohortloom.operators import metrics
 from cohortloom.operators.encoding import Encoder
-from cohortloom.operators.metrics import CLASSIFICATION_SCORES, score_classification, score_regression
 from cohortloom.operators.splits import Splits
 from cohortloom.session import concurrently, core_count, spread
 from cohortloom.sources.scratch import local_frame, materialize
@@ -34,7 +33,10 @@ MAX_FITS_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class Trial:
-    """One model fitted and tested in one run; after a failure only ``error_text`` is filled."""
+    """One model fitted and tested in one run; after a failure only ``error_text`` is filled.
+
+    No prediction is kept: ``tally`` has the confusion counts, or one row of regression scores.
+    """
 
     run_no: int
     model_name: str
@@ -44,23 +46,23 @@ class Trial:
     score_seconds: float | None = None
     error_text: str | None = None
     predictor: Predictor | None = None
-    predictions: DataFrame | None = None
+    tally: Sequence[Row] = ()
 
 
-def _layout(splits: Splits, width: int, fits: int) -> tuple[int, int]:
+def _parallelism(splits: Splits, encoder: Encoder, fits: int) -> tuple[int, int]:
     """How many partitions one fit gets, and how many fits run at once."""
     cores = core_count(splits.rows.sparkSession)
     most = max(min(fits, MAX_FITS_AT_ONCE), 1)
     partitions = max(
         min(cores // most, splits.n_rows // MIN_ROWS_PER_TASK),
         min(cores, math.ceil(splits.n_rows / USUAL_ROWS_PER_TASK)),
-        math.ceil(splits.n_rows * width / MAX_VALUES_PER_TASK),
+        math.ceil(splits.n_rows * len(encoder.source_columns) / MAX_VALUES_PER_TASK),
     )
     return partitions, min(math.ceil(2 * cores / partitions), most)
 
 
 def _encoded(marked: DataFrame, encoder: Encoder) -> DataFrame:
-    return marked.select("row_id", "label", "is_test", encoder.vector(marked).alias("inputs"))
+    return marked.select("row_id", "label", "is_test", encoder.packed(marked).alias("inputs"))
 
 
 def training_examples(splits: Splits, encoder: Encoder, class_count: int) -> Examples:
@@ -68,9 +70,9 @@ def training_examples(splits: Splits, encoder: Encoder, class_count: int) -> Exa
     n_train, width = splits.n_rows - splits.test_sizes[0], len(encoder.inputs)
     if not n_train:
         raise ValueError("There are no rows to train on.")
-    partitions, _ = _layout(splits, width, fits=1)
+    partitions, _ = _parallelism(splits, encoder, fits=1)
     rows = _encoded(splits.marked().where("NOT is_test"), encoder).drop("is_test")
-    return Examples(laid_out(rows, partitions), n_train, width, class_count, partitions)
+    return Examples(laid_out(rows, partitions), n_train, width, class_count, partitions, encoder.layout)
 
 
 def predict_held_out(
@@ -81,15 +83,14 @@ def predict_held_out(
     return predictor.predict(_encoded(spread(splits.marked().where("is_test")), encoder))
 
 
-def all_predictions(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
-    """The ``truth`` and ``prediction`` of every test row, by ``run_no`` and ``model_name``."""
-    tagged = (
-        trial.predictions.select(F.lit(trial.run_no), F.lit(trial.model_name), "truth", "prediction")
-        for trial in trials
-        if trial.predictions is not None
-    )
-    empty = local_frame(spark, [], "run_no int, model_name string, truth double, prediction double")
-    return reduce(DataFrame.union, tagged, empty)
+def _tallies(spark: SparkSession, trials: Sequence[Trial], schema: str) -> DataFrame:
+    rows = [(trial.run_no, trial.model_name, *row) for trial in trials for row in trial.tally]
+    return local_frame(spark, rows, f"run_no int, model_name string, {schema}")
+
+
+def all_confusion_counts(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
+    """The ``cases`` of each ``truth`` and ``prediction`` of classifiers, by ``run_no`` and ``model_name``."""
+    return _tallies(spark, trials, "truth int, prediction int, cases bigint")
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class Study:
         """Refit every learner on every split, each with that split's own encoder and seed."""
         if not splits.n_rows:
             return []
-        partitions, at_once = _layout(splits, len(encoders[0].inputs), splits.runs)
+        partitions, at_once = _parallelism(splits, encoders[0], splits.runs)
         splits = replace(splits, rows=laid_out(splits.rows, partitions))
 
         def run(run_no: int) -> list[Trial]:
@@ -126,7 +127,7 @@ class Study:
         run_nos = range(1, len(seeds) + 1)
         randomized = [name for name, learner in self.learners.items() if learner.randomized]
         fits = [(no, name) for no in run_nos for name in (randomized if no > 1 else self.learners)]
-        partitions, at_once = _layout(splits, len(encoder.inputs), len(fits))
+        partitions, at_once = _parallelism(splits, encoder, len(fits))
         splits = replace(splits, rows=laid_out(splits.rows, partitions))
         with self._sides(splits, 1, encoder, partitions) as sides:
 
@@ -152,13 +153,14 @@ class Study:
             "run_no int, model_name string, n_train bigint, n_test bigint, "
             "fit_seconds double, score_seconds double, error_text string",
         )
-        by, predictions = ["run_no", "model_name"], all_predictions(spark, trials)
+        by = ["run_no", "model_name"]
         if self.class_count:
             # Rounding removes the traces of summation order, so that equal fits score exactly alike.
-            rounded = {name: F.bround(name, 12) for name in CLASSIFICATION_SCORES}
-            scores = score_classification(predictions, by).withColumns(rounded)
+            rounded = {name: F.bround(name, 12) for name in metrics.CLASSIFICATION_SCORES}
+            per_class = metrics.class_scores(all_confusion_counts(spark, trials), by)
+            scores = metrics.averaged_scores(per_class, by).withColumns(rounded)
         else:
-            scores = score_regression(predictions, by)
+            scores = _tallies(spark, trials, "cases bigint, mae double, mse double, rmse double, r2 double")
         return materialize(facts.join(F.broadcast(scores), by, "left").coalesce(1))
 
     @contextmanager
@@ -167,24 +169,26 @@ class Study:
     ) -> Iterator[tuple[Examples, Examples]]:
         """The training and test examples of a run, cached while they are in use."""
         rows = _encoded(splits.marked(run_no), encoder).persist()
-        n_test = splits.test_sizes[run_no - 1]
-        test = Examples(rows.where("is_test"), n_test, len(encoder.inputs), self.class_count, partitions)
+        n_test, width = splits.test_sizes[run_no - 1], len(encoder.inputs)
+        test = Examples(rows.where("is_test"), n_test, width, self.class_count, partitions, encoder.layout)
         try:
             yield replace(test, rows=rows.where("NOT is_test"), n_rows=splits.n_rows - n_test), test
         finally:
             rows.unpersist()
 
+    def _tally(self, predictor: Predictor, test: Examples) -> DataFrame:
+        predictions = predictor.predict(test.rows).selectExpr("label AS truth", "prediction")
+        if self.class_count:
+            return metrics.confusion_counts(predictions)
+        return metrics.score_regression(predictions, origin=test.rows.agg(F.min("label")).first()[0])
+
     def _trial(self, run_no: int, name: str, seed: int, train: Examples, test: Examples) -> Trial:
         trial = Trial(run_no, name, train.n_rows, test.n_rows)
         try:
             started = time.perf_counter()
             predictor = self.learners[name].fit(train, seed)
             fitted = time.perf_counter()
-            predictions = materialize(
-                predictor.predict(test.rows).selectExpr(
-                    "double(label) AS truth", "double(prediction) AS prediction"
-                )
-            )
+            tally = self._tally(predictor, test).collect()
         except Exception as error:
             if not self.keep_going:
                 raise
@@ -193,4 +197,4 @@ class Study:
             return replace(trial, error_text=f"{type(error).__name__}: {headline}")
         seconds = {"fit_seconds": fitted - started, "score_seconds": time.perf_counter() - fitted}
         log.info("Run %d: %s fitted in %.1f s and tested in %.1f s.", run_no, name, *seconds.values())
-        return replace(trial, predictor=predictor, predictions=predictions, **seconds)
+        return replace(trial, predictor=predictor, tally=tally, **seconds)

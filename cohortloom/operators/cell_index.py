@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.literals import constant
 from cohortloom.functions.vectors import chunks, map_vectors, squared_distances, to_matrix
+from cohortloom.operators.input_layout import Layout
 from cohortloom.operators.point_tiles import NEIGHBOUR, PointTile
 from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
@@ -56,32 +57,37 @@ class Cells(NamedTuple):
         return np.maximum(beyond_plane, np.sqrt(np.maximum(squared - noise, 0)) - self.radii)
 
 
-def _centres(points: DataFrame, width: int, cell_size: int) -> np.ndarray:
+def _centres(points: DataFrame, width: int, layout: Layout, cell_size: int) -> np.ndarray:
     """Any centres give right results, so a few iterations on a sample are enough to place them."""
     n_points = points.count()
     wanted = max(2, min(n_points // cell_size, TILE_VALUES // width))
     one_in = max(n_points // (wanted * _SAMPLE_PER_CENTRE), 1)
     sample = points.where(F.pmod(F.xxhash64("row_id"), one_in) == 0)
     k_means = KMeans(k=wanted, initMode="random", maxIter=8, seed=1)
-    return np.array(k_means.fit(sample.select(array_to_vector("inputs").alias("features"))).clusterCenters())
+    folded = map_vectors(layout.folded, "inputs", "array<double>") if layout.category_sizes else "inputs"
+    return np.array(k_means.fit(sample.select(array_to_vector(folded).alias("features"))).clusterCenters())
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored points, each with its ``cell``."""
+    """Stored points, each with its ``cell``. Cells lie in the space of the folded inputs."""
 
     points: DataFrame
     cells: Cells
+    layout: Layout
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, width: int, cell_size: int | None = None) -> "CellIndex":
+    def build(
+        cls, points: DataFrame, k: int, width: int, layout: Layout = Layout(), cell_size: int | None = None
+    ) -> "CellIndex":
         """Index points for searches of k neighbours; by default a cell is as large as a tile."""
         # Of equal points only k can matter; Spark applies this limit before it shuffles them.
         rank = F.row_number().over(Window.partitionBy("inputs").orderBy("row_id"))
         points = materialize(points.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank"))
-        centres = _centres(points, width, cell_size or max(TILE_VALUES // width, 1))
+        centres = _centres(points, width, layout, cell_size or max(TILE_VALUES // width, 1))
 
-        def locate(vectors: np.ndarray) -> np.ndarray:
+        def locate(packed: np.ndarray) -> np.ndarray:
+            vectors = layout.folded(packed)
             steps = chunks(len(vectors), max(TILE_VALUES // len(centres), 1))
             cell = np.concatenate([squared_distances(vectors[s], centres).argmin(axis=1) for s in steps])
             return np.column_stack([cell, np.linalg.norm(vectors - centres[cell], axis=1)])
@@ -93,7 +99,7 @@ class CellIndex:
         sizes, radii = np.zeros(len(centres), np.int64), np.zeros(len(centres))
         for cell, size, radius in located.groupBy("cell").agg(F.count("*"), F.max("radius")).collect():
             sizes[cell], radii[cell] = size, radius
-        return cls(located.drop("radius"), Cells(centres, sizes, radii))
+        return cls(located.drop("radius"), Cells(centres, sizes, radii), layout)
 
     def all_cells(self) -> Column:
         """A route to every cell."""
@@ -108,11 +114,11 @@ class CellIndex:
         return self._cells_below(self.cells.gaps, distance)
 
     def _cells_below(self, measure: Callable[[np.ndarray], np.ndarray], limit: Column) -> Column:
-        step = max(TILE_VALUES // len(self.cells.sizes), 1)
+        step, layout = max(TILE_VALUES // len(self.cells.sizes), 1), self.layout
 
         @F.arrow_udf("array<int>")
         def route(inputs: pa.Array, limits: pa.Array) -> pa.Array:
-            queries, bounds = to_matrix(inputs), limits.to_numpy()[:, None]
+            queries, bounds = layout.folded(to_matrix(inputs)), limits.to_numpy()[:, None]
             counts, cells = [[0]], []
             for rows in chunks(len(queries), step):
                 chosen = measure(queries[rows]) < bounds[rows]
@@ -125,7 +131,7 @@ class CellIndex:
 
     def search(self, routed: DataFrame, k: int) -> DataFrame:
         """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``."""
-        tile_rows = max(TILE_VALUES // self.cells.centres.shape[1], 1)
+        tile_rows, layout = max(TILE_VALUES // self.cells.centres.shape[1], 1), self.layout
         visits = routed.select("row_id", "inputs", F.explode("cells").alias("cell"))
         counted = dict(visits.groupBy("cell").count().collect())
         visitors = np.array([counted.get(cell, 0) for cell in range(len(self.cells.sizes))], float)
@@ -147,7 +153,7 @@ class CellIndex:
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
             if not len(queries) or not len(points):
                 return pa.table({})
-            found = PointTile.of(points, k).nearest(to_matrix(queries["inputs"]), k)
+            found = PointTile.of(points, k).nearest(to_matrix(queries["inputs"]), k, layout)
             asked = queries.select(["row_id", "cell"]).take(found.value_parent_indices())
             return asked.append_column("neighbour", found.flatten())
 

@@ -7,19 +7,23 @@ per run, and medians, means, deviations and vocabularies all follow from those c
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.cells import reading_sql
 from cohortloom.functions.literals import quoted, text_sql
+from cohortloom.operators.input_layout import UNSEEN, Layout
 from cohortloom.operators.quantiles import MEDIAN, exact_quantiles
 from cohortloom.operators.splits import Splits
-from cohortloom.sources.scratch import collect_at_most, materialize
+from cohortloom.sources.scratch import materialize
 
-# Inputs are dense; columns with more values belong in operators.categories.
-MAX_INDICATORS = 20_000
+# Up to this many values of a category are compared one by one; more are looked up in a hash table.
+FEW_VALUES = 100
 
 INPUT_SCHEMA = (
     "feature string, source_column string, category string, "
@@ -41,16 +45,42 @@ class Input(NamedTuple):
     center: float | None = None
     spread: float | None = None
 
+    @property
+    def is_indicator(self) -> bool:
+        """Whether the input marks one value of a category."""
+        return self.category is not None or self.spread is None
+
+    def cell_sql(self, rows: DataFrame) -> str:
+        """The source column as text, or null if the rows lack it."""
+        return f"string({quoted(self.source_column) if self.source_column in rows.schema.names else 'NULL'})"
+
     def sql(self, rows: DataFrame) -> str:
         """The input's value as SQL text; a column that the rows lack counts as null."""
-        present = self.source_column in rows.schema.names
-        if self.category is not None or self.spread is None:
-            cell = quoted(self.source_column) if present else "NULL"
-            return f"double(string({cell}) <=> {text_sql(self.category)})"
-        cell = reading_sql(rows, self.source_column) if present else "NULL"
+        if self.is_indicator:
+            return f"double({self.cell_sql(rows)} <=> {text_sql(self.category)})"
+        cell = reading_sql(rows, self.source_column) if self.source_column in rows.schema.names else "NULL"
         return f"(coalesce({cell}, {self.fill_value!r}D) - {self.center!r}D) / {self.spread!r}D"
 
 
+def _spelled_out(inputs: Sequence[Input], rows: DataFrame) -> Column:
+    return F.expr(f"CAST(array({', '.join(item.sql(rows) for item in inputs)}) AS ARRAY<DOUBLE>)")
+
+
+def _code(indicators: Sequence[Input], rows: DataFrame) -> Column:
+    """The number of the indicator that is 1, among those of one category."""
+    cell, values = indicators[0].cell_sql(rows), [item.category for item in indicators]
+    if len(values) <= FEW_VALUES:
+        cases = " ".join(f"WHEN {cell} <=> {text_sql(value)} THEN {no}" for no, value in enumerate(values))
+        return F.expr(f"CASE {cases} ELSE {UNSEEN} END")
+    table = pa.array(values, pa.string())
+
+    @F.arrow_udf("int")
+    def look_up(cells: pa.Array) -> pa.Array:
+        return pc.index_in(cells, value_set=table).fill_null(UNSEEN)
+
+    return look_up(F.expr(cell))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """The inputs of a model, in order."""
@@ -72,10 +102,33 @@ class Encoder:
         """The raw columns that the inputs read, each once, in order of first use."""
         return list(dict.fromkeys(item.source_column for item in self.inputs))
 
+    def _runs(self) -> list[list[Input]]:
+        """The inputs in runs of scaled ones and runs of one category's indicators."""
+        runs = groupby(self.inputs, lambda item: item.source_column if item.is_indicator else None)
+        return [list(run) for _, run in runs]
+
+    @property
+    def layout(self) -> Layout:
+        """How :meth:`packed` rows stand for dense ones, given that all scaled inputs come first."""
+        return Layout(tuple(len(run) for run in self._runs() if run[0].is_indicator))
+
+    def packed(self, rows: DataFrame) -> Column:
+        """The scaled inputs and one code per category, which is the form that learners work on."""
+        codes = (_code(run, rows).cast("double") for run in self._runs() if run[0].is_indicator)
+        scaled = (F.expr(item.sql(rows)) for item in self.inputs if not item.is_indicator)
+        return F.array(*scaled, *codes).cast("array<double>")
+
     def vector(self, rows: DataFrame) -> Column:
-        """The inputs of the rows as an ``array<double>`` without null or NaN."""
-        values = ", ".join(item.sql(rows) for item in self.inputs)
-        return F.expr(f"CAST(array({values}) AS ARRAY<DOUBLE>)")
+        """The dense inputs of the rows as an ``array<double>`` without null or NaN."""
+        if max(self.layout.category_sizes, default=0) <= FEW_VALUES:
+            return _spelled_out(self.inputs, rows)
+
+        def one_hot(run: list[Input]) -> Column:
+            zeros = F.array_repeat(F.lit(0.0), len(run))
+            before = F.pmod(_code(run, rows), F.lit(len(run) + 1))
+            return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), len(run) + 1 - before, len(run))
+
+        return F.concat(*(one_hot(run) if run[0].is_indicator else _spelled_out(run, rows) for run in self._runs()))
 
 
 def _training_counts(splits: Splits, cells: Sequence[str]) -> DataFrame:
@@ -119,7 +172,7 @@ def _scaled_inputs(splits: Splits, measures: Sequence[str], drop_constant: bool)
 
 def _indicator_inputs(splits: Splits, categories: Sequence[str]) -> list[list[Input]]:
     cells = _training_counts(splits, [f"string({quoted(name)})" for name in categories])
-    found = collect_at_most(cells, MAX_INDICATORS, "category values to encode")
+    found = zip(*cells.toArrow().to_pydict().values())
     inputs: list[list[Input]] = [[] for _ in range(splits.runs)]
     for column_no, value, counts in sorted(found, key=lambda c: (c[0], c[1] is None, c[1] or "")):
         name = categories[column_no]

@@ -113,14 +113,17 @@ def class_report(per_class: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score_regression(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_regression(predictions: DataFrame, by: Sequence[str] = (), origin: float | None = None) -> DataFrame:
     """``cases`` and the :data:`REGRESSION_SCORES` of each run.
 
     r2 is null for a single case; for constant truths it is 1 if all predictions are right, else 0.
-    Truths are measured from their run's smallest, so huge values with little spread stay exact.
+    Truths are measured from their run's smallest, so huge values with little spread stay exact. Passing
+    any typical truth as ``origin`` saves the pass that finds those.
     """
     origins = predictions.groupBy(*by).agg(F.min("truth").alias("_origin"))
-    if by:
+    if origin is not None:
+        anchored = predictions.withColumn("_origin", F.lit(origin))
+    elif by:
         anchored = attach(predictions, origins, by)
     else:
         anchored = predictions.withColumn("_origin", F.lit(origins.first()[0]))

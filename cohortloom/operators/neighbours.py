@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.vectors import to_matrix
 from cohortloom.operators.cell_index import CellIndex
+from cohortloom.operators.input_layout import Layout
 from cohortloom.operators.lookups import may_broadcast
 from cohortloom.operators.point_tiles import NEIGHBOUR, TIE_WIDTH, PointTile
 from cohortloom.operators.ranking import first_rows
@@ -22,8 +23,8 @@ from cohortloom.sources.scratch import materialize
 CALIBRATION_QUERIES = 512
 
 
-def exact_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
-    """Add each query's k nearest points, or all points if there are fewer.
+def exact_neighbours(queries: DataFrame, points: DataFrame, k: int, layout: Layout = Layout()) -> DataFrame:
+    """Add each query's k nearest points, or all points if there are fewer. Inputs may be packed.
 
     The points are broadcast if they are measured to be small, and joined cell by cell otherwise.
     """
@@ -31,8 +32,8 @@ def exact_neighbours(queries: DataFrame, points: DataFrame, k: int) -> DataFrame
     if not n_points:
         return _without_neighbours(queries)
     if may_broadcast(8 * n_points * (width + 2)):
-        return _by_broadcast(queries, points, k)
-    return _with_neighbours(queries, _by_cells(queries, CellIndex.build(points, k, width), k))
+        return _by_broadcast(queries, points, k, layout)
+    return _with_neighbours(queries, _by_cells(queries, CellIndex.build(points, k, width, layout), k))
 
 
 def approximate_neighbours(
@@ -59,12 +60,12 @@ def _measured(points: DataFrame) -> tuple[DataFrame, int, int]:
     return typed, *typed.selectExpr("count(*)", "max(size(inputs))").first()
 
 
-def _by_broadcast(queries: DataFrame, points: DataFrame, k: int) -> DataFrame:
+def _by_broadcast(queries: DataFrame, points: DataFrame, k: int, layout: Layout) -> DataFrame:
     shared = queries.sparkSession.sparkContext.broadcast(tuple(PointTile.of(points.toArrow(), k)))
 
     @F.arrow_udf(f"array<{NEIGHBOUR}>")
     def search(inputs: pa.Array) -> pa.Array:
-        return PointTile(*shared.value).nearest(to_matrix(inputs), k)
+        return PointTile(*shared.value).nearest(to_matrix(inputs), k, layout)
 
     return queries.withColumn("neighbours", search.asNondeterministic()("inputs"))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from cohortloom.functions.vectors import chunks, to_matrix
+from cohortloom.operators.input_layout import Layout
 
 # Squared distances are compared at this many decimals, and ties go to the lower id.
 DISTANCE_DECIMALS = 9
@@ -36,10 +37,10 @@ class PointTile(NamedTuple):
         kept = np.random.default_rng(0).permutation(kept)
         return cls(ids[kept], table["label"].to_numpy()[kept], vectors[kept])
 
-    def nearest(self, queries: np.ndarray, k: int) -> pa.ListArray:
+    def nearest(self, queries: np.ndarray, k: int, layout: Layout = Layout()) -> pa.ListArray:
         """The k nearest points of each query, or all if there are fewer."""
-        k, screen = min(k, len(self.ids)), _Screen(self.vectors)
-        blocks = [self._search(queries[rows], screen, k) for rows in chunks(len(queries), _QUERIES_PER_STEP)]
+        k, screen = min(k, len(self.ids)), _Screen(layout.folded(self.vectors))
+        blocks = [self._search(queries[rows], screen, k, layout) for rows in chunks(len(queries), _QUERIES_PER_STEP)]
         best, squared = (np.concatenate(parts, axis=None) for parts in zip(*blocks))
         found = pa.StructArray.from_arrays(
             [squared.round(DISTANCE_DECIMALS), self.ids[best], self.labels[best], np.sqrt(squared)],
@@ -47,21 +48,21 @@ class PointTile(NamedTuple):
         )
         return pa.ListArray.from_arrays(np.arange(len(queries) + 1, dtype=np.int32) * k, found)
 
-    def _search(self, queries: np.ndarray, screen: "_Screen", k: int) -> tuple[np.ndarray, np.ndarray]:
+    def _search(self, queries: np.ndarray, screen: "_Screen", k: int, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
         """Measure exactly only the pairs that the screen cannot rule out, and keep the best k."""
         own = np.arange(len(queries))
         best, squared = np.zeros((len(queries), 0), np.intp), np.zeros((len(queries), 0))
-        lifted, norms = screen.lifted(queries)
+        lifted, norms = screen.lifted(layout.folded(queries))
         for step in chunks(len(self.ids), max(_POINTS_PER_STEP, k)):
             at_least = lifted @ screen.points[step].T
             if step.start:
                 reach = squared[:, -1]
             else:
                 likely = self.vectors[at_least.argpartition(k - 1)[:, :k]]
-                reach = np.square(likely - queries[:, None]).sum(axis=2).max(axis=1)
+                reach = layout.paired_distances(likely, queries[:, None]).max(axis=1)
             too_far = at_least > (reach + TIE_WIDTH - norms).astype(np.float32)[:, None]
             query, point = np.divmod(np.flatnonzero(~too_far), too_far.shape[1])
-            measured = np.square(queries[query] - self.vectors[step][point]).sum(axis=1)
+            measured = layout.paired_distances(queries[query], self.vectors[step][point])
 
             query = np.append(query, own.repeat(best.shape[1]))
             point, measured = np.append(point + step.start, best), np.append(measured, squared)

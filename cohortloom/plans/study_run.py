@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.models.forests import DEPTH
 from cohortloom.operators.balancing import class_sizes
 from cohortloom.plans.forest_studies import NO_ILLNESS, train_illness_forest
 from cohortloom.plans.ingest import latest_delivery, visits_with_study_code
@@ -36,7 +37,9 @@ def _run_once(spark: SparkSession, out: Outputs, stage: str, source: str, work:
     return rows_out
 
 
-def survey_study_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def survey_study_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = DEPTH
+) -> DataFrame:
     """Run the stages export, filter, cohort and train, and report the rows in and out of each.
 
     Run again with the same output folder, it reuses the finished stages, unless a newer survey
@@ -52,7 +55,7 @@ def survey_study_run(spark: SparkSession, data_dir: str, output_dir: str | None
         sizes = class_sizes(stored("cohort"), "label")
         if not sizes:
             raise ValueError(NO_ILLNESS)
-        train_illness_forest(stored("cohort"), out)
+        train_illness_forest(stored("cohort"), out, depth)
         return len(sizes) * max(sizes.values())
 
     stages = {
@@ -64,7 +67,7 @@ def survey_study_run(spark: SparkSession, data_dir: str, output_dir: str | None
     source = f"{delivery.file_id}:{delivery.file_path}:{delivery.modified_at.timestamp()}"
     report, rows_in = [], visits.count()
     for stage_no, (stage, work) in enumerate(stages.items(), 1):
-        rows_out = _run_once(spark, out, stage, source, work)
+        rows_out = _run_once(spark, out, stage, f"{source}:{depth}" if work is train else source, work)
         report.append((stage_no, stage, rows_in, rows_out))
         rows_in = rows_out
     return local_frame(spark, report, "stage_no int, stage_name string, rows_in bigint, rows_out bigint")

@@ -3,15 +3,16 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pytest
 
-from cohortloom.models import forests
+from cohortloom.models import forests, tree_levels
 from cohortloom.models.base import Examples, Oversampled, laid_out
 from cohortloom.models.forests import RandomForest
 from cohortloom.models.least_squares import LeastSquares, RadialKernel
-from cohortloom.models.mllib import BalancedFeedForward, BoostedTrees, Logistic, read_boosted_trees
+from cohortloom.models.mllib import BoostedTrees, FeedForward, Logistic, read_boosted_trees
 from cohortloom.models.nearest import NearestNeighbours
 from cohortloom.models.registry import SavedModel, load_model, publish_model
 from cohortloom.models.store import TrainedModel
 from cohortloom.models.studies import Study
+from cohortloom.models.thresholds import MAX_BINS, find_thresholds
 from cohortloom.operators.encoding import Encoder
 from cohortloom.operators.splits import plain_holdouts
 from cohortloom.operators.synthetic import synthetic_questionnaires
@@ -44,7 +45,7 @@ def predicted(predictor, rows, column="prediction") -> np.ndarray:
         (RandomForest(trees=25, class_weighted=True), 3),
         (Oversampled(RandomForest(trees=25)), 3),
         (BoostedTrees(iterations=3, depth=5), 3),
-        (BalancedFeedForward(hidden=(8,), iterations_per_stage=30, max_stages=2), 3),
+        (FeedForward(hidden=(8,), balanced=True, iterations_per_stage=30, max_stages=2), 3),
         (RadialKernel(landmarks=64), 3),
         (RadialKernel(landmarks=64), 0),
         (LeastSquares(), 0),
@@ -83,10 +84,31 @@ def test_a_forest_does_not_depend_on_the_partitioning(spark, monkeypatch):
     assert np.array_equal(in_one_task, by_trees)
     assert np.array_equal(in_one_task, fitted(5))
     assert not np.array_equal(in_one_task, fitted(1, seed=5))
+    monkeypatch.setattr(tree_levels, "MAX_SUMS_PER_PASS", 10_000)
+    assert np.array_equal(in_one_task, fitted(1))
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_a_forest_learns_a_class_of_one_row_in_a_thousand(spark, weighted):
+    inputs = np.random.default_rng(2).normal(size=(100_000, 5))
+    inputs[:, 4] = np.arange(100_000) < 100
+    labels = np.where(inputs[:, 4] == 1, 2, inputs[:, 0] > 0)
+    forest = RandomForest(trees=20, class_weighted=weighted).fit(examples(spark, inputs, labels, 3, 4), 1).forest
+    guesses = forest.probabilities(inputs[:5000]).argmax(axis=1)
+    assert np.array_equal(guesses == 2, labels[:5000] == 2) and np.mean(guesses == labels[:5000]) > 0.95
+
+
+def test_every_varying_input_gets_a_threshold(spark):
+    rows = spark.range(50_000).selectExpr(
+        "1D AS weight", "array(double(id = 7), if(id = 9, 1000000.001D, 1000000D), 5D, double(id)) AS inputs"
+    )
+    flag, barely, constant, even = find_thresholds(rows, np.zeros(4))
+    assert (flag.tolist(), barely.tolist(), constant.tolist()) == ([0.5], [pytest.approx(1000000.0005, abs=1e-6)], [])
+    assert len(even) < MAX_BINS and np.diff([0, *even, 50_000]).max() < 2500
 
 
 def test_grown_trees_are_well_formed(spark):
-    learner = RandomForest(trees=12, depth=3, min_leaf_share=0.05)
+    learner = RandomForest(trees=12, depth=3, min_leaf_rows=45)
     forest = learner.fit(examples(spark, INPUTS, RINGS, 3), 1).forest
     inner = forest.input_no >= 0
     assert len(forest.roots) == 12 and inner.sum() <= 12 * 7
