@@ -7,6 +7,7 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.cells import number
 from cohortloom.functions.literals import quoted
 from cohortloom.operators import columns
 from cohortloom.operators.code_book import apply_value_labels
@@ -19,7 +20,7 @@ from cohortloom.plans.inputs import read_visits
 from cohortloom.session import spread
 from cohortloom.sources.csv_files import read_csv, write_csv
 from cohortloom.sources.files import list_files, newest_file
-from cohortloom.sources.sav_files import read_sav
+from cohortloom.sources.sav_files import SurveyFiles
 from cohortloom.sources.scratch import collect_at_most, local_frame
 from cohortloom.sources.tables import Outputs, read_table
 
@@ -31,19 +32,52 @@ MAX_CSV_FILES = 1_000_000
 ID_COLUMNS = {"survey_visits": "visit_id", "questionnaires": "respondent_id"}
 
 
+def _set_aside(survey: SurveyFiles, out: Outputs) -> DataFrame:
+    rejected = out.write("rejected_files", survey.rejected())
+    if n_rejected := rejected.count():
+        log.warning("%d damaged survey files are listed in %s.", n_rejected, out.path("rejected_files"))
+    return rejected
+
+
+def _delivered_files(spark: SparkSession, data_dir: str) -> SurveyFiles:
+    delivered = read_table(spark, data_dir, "survey_binaries")
+    return SurveyFiles.open(spread(delivered.where(F.col("file_path").endswith(SURVEY_SUFFIX))))
+
+
+def survey_binary_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read the delivered .sav files into a table of visits and a code book, and list the damaged ones.
+
+    Each visit has its ``file_id`` and its ``case_no`` there, from 1. Declared missing values are null.
+    """
+    survey, out = _delivered_files(spark, data_dir), Outputs(spark, output_dir)
+    _set_aside(survey, out)
+    out.write("code_book", survey.code_book())
+    cases = survey.cases().drop("file_id", "case_no")
+    visits = cases.selectExpr("source_file AS file_id", "source_case + 1 AS case_no", *map(quoted, cases.columns[2:]))
+    return out.write("visits", visits)
+
+
+def survey_binary_code_book(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """List the value labels of every intact .sav file, and which labelled codes it declares missing."""
+    return Outputs(spark, output_dir).write("code_book", _delivered_files(spark, data_dir).code_book())
+
+
 def ingest_sav_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all .sav files below a folder into the tables of visits, files and value labels.
 
     The output folder can then serve as the input folder of the other survey jobs. Files are
     numbered by path. Visits keep their own ``visit_id`` if the files have one; otherwise it is
-    made from the file's number and the visit's place in it.
+    made from the file's number and the visit's place in it. Damaged files are listed in ``rejected_files``.
     """
     listed = list_files(spark, data_dir).where(F.col("file_path").endswith(SURVEY_SUFFIX))
     numbered, n_files = with_position(listed, "file_path")
     if not n_files:
         raise FileNotFoundError(f"There is no {SURVEY_SUFFIX} file below {data_dir}.")
     files = numbered.withColumn("file_id", F.col("position") + 1)
-    cases, code_book = read_sav(files)
+    survey, out = SurveyFiles.open(files), Outputs(spark, output_dir)
+    cases, entries = survey.cases(), survey.code_book()
+    code = F.coalesce("code", number(entries, "code_text")).alias("code")
+    code_book = entries.select("column_name", code, "value_label").dropna().distinct()
     own_id = "bigint(visit_id)" if "visit_id" in cases.columns else "NULL"
     bookkeeping = ("visit_id", "file_id", "source_file", "source_case")
     visits = cases.selectExpr(
@@ -51,23 +85,27 @@ def ingest_sav_folder(spark: SparkSession, data_dir: str, output_dir: str | None
         "source_file AS file_id",
         *(quoted(name) for name in cases.columns if name not in bookkeeping),
     )
-    out = Outputs(spark, output_dir)
-    out.write("survey_files.parquet", files.select("file_id", "file_path", "modified_at"))
+    intact = files.join(_set_aside(survey, out), "file_id", "left_anti")
+    out.write("survey_files.parquet", intact.select("file_id", "file_path", "modified_at"))
     out.write("value_labels.parquet", code_book)
     return out.write("survey_visits.parquet", visits)
 
 
-def ingest_csv_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_csv_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, splittable: bool = False
+) -> DataFrame:
     """Turn the files called ``<table>.csv`` below a folder into typed input tables, and list them.
 
     Names are lower-cased and types inferred from all cells. Visits and questionnaires that come
-    without an id get one that ascends within each file.
+    without an id get one that ascends within each file. If no cell has a line break, pass
+    ``splittable``: a large file is then read by many tasks instead of one.
     """
     table = F.regexp_extract("file_path", r"([^/]+)\.csv$", 1).alias("table")
     files = list_files(spark, data_dir).select(table, "file_path").where("`table` != ''")
     out, report = Outputs(spark, output_dir), []
     for name, found in groupby(sorted(collect_at_most(files, MAX_CSV_FILES, "CSV files")), itemgetter(0)):
-        texts = columns.normalize_names(read_csv(spark, [path for _, path in found], line_end=None))
+        paths = [path for _, path in found]
+        texts = columns.normalize_names(read_csv(spark, paths, line_end=None, splittable=splittable))
         typed = with_kinds(texts, infer_kinds(texts))
         if name in ID_COLUMNS and ID_COLUMNS[name] not in typed.columns:
             typed = typed.select(F.monotonically_increasing_id().alias(ID_COLUMNS[name]), "*")

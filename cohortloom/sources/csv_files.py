@@ -30,14 +30,16 @@ def read_csv(
     path: str | list[str],
     schema: StructType | None = None,
     line_end: str | None = "\n",
+    splittable: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header; without a schema every column is text.
 
-    Pass ``line_end=None`` to detect the line ends of files that other programs wrote.
+    Pass ``line_end=None`` to detect the line ends of files that other programs wrote, and
+    ``splittable`` if no cell has a line break, so that many tasks can share a large file.
     """
     reader = spark.read.options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=not splittable,
         mode="FAILFAST",
         positiveInf="Infinity",
         negativeInf="-Infinity",

@@ -1,14 +1,14 @@
-"""Folders of ``.sav`` survey files as one table of cases and one code book.
+"""Binary ``.sav`` survey files as one table of cases and one code book.
 
-Tasks open the files themselves and stream them, so a file may be of any size. Plain files are cut
-into ranges for many tasks. Compressed ones have no entry points and take one task each.
+A file is a row with its ``content``, or with the path of a file that tasks open and stream themselves,
+and that may then be of any size. Plain files on disk are cut into ranges for many tasks. Compressed ones
+have no entry points and take one task each. A damaged file is set aside whole and stops nothing.
 """
 
 import io
 import struct
 import zlib
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from cohortloom.functions.cells import number
 from cohortloom.sources import sav_format
 from cohortloom.sources.scratch import collect_at_most, materialize
 
@@ -29,107 +28,139 @@ MAX_COLUMNS = 32_767
 MAX_TASKS = 100_000
 
 _HEADS = """
-    file_id bigint, file_path string, data_start bigint, data_end bigint, case_bytes bigint,
+    file_id bigint, file_path string, problem string, data_start bigint, data_end bigint, case_bytes bigint,
     splittable boolean,
-    variables array<struct<name: string, is_text: boolean, codes: array<string>, labels: array<string>>>
+    variables array<struct<
+        name: string, is_text: boolean, variable_label: string,
+        labels: array<struct<code: double, code_text: string, value_label: string, declared_missing: boolean>>
+    >>
 """
+_DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 
-class SurveyFiles(NamedTuple):
-    """The cases of all files, each with its ``source_file`` and ``source_case``, and their labels."""
-
-    cases: DataFrame
-    code_book: DataFrame
-
-
-def file_system_of(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system behind a path as Spark spells it, and the path within that file system."""
+def _opened(entry: dict) -> BinaryIO:
+    if "content" in entry:
+        return io.BytesIO(entry["content"] or b"")
+    path = entry["file_path"]
     scheme, colon, rest = path.partition(":")
     if colon and scheme.isalnum():
         path = f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
-    return pyarrow.fs.FileSystem.from_uri(path)
-
-
-@contextmanager
-def _opened(path: str) -> Iterator[tuple[BinaryIO, sav_format.Dictionary]]:
-    file_system, inner_path = file_system_of(path)
-    with file_system.open_input_file(inner_path) as raw:
-        file = io.BufferedReader(raw)
-        try:
-            yield file, sav_format.read_dictionary(file)
-        except (ValueError, struct.error, zlib.error) as error:
-            raise ValueError(f"Cannot read {path}: {error}.") from error
+    file_system, inner_path = pyarrow.fs.FileSystem.from_uri(path)
+    return io.BufferedReader(file_system.open_input_file(inner_path))
 
 
-def _read_heads(files: DataFrame) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_HEADS))
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (entry for batch in batches for entry in batch.to_pylist())
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with _opened(entry["file_path"]) as (_, dictionary):
-                entry["data_start"], entry["data_end"] = dictionary.data_start, entry["n_bytes"]
-                entry["case_bytes"] = dictionary.slots * sav_format.SLOT
-                entry["splittable"] = dictionary.compression == sav_format.PLAIN
-                entry["variables"] = [
-                    (name.lower(), width > 0, list(map(str, labels)), list(labels.values()))
-                    for name, _, width, labels in dictionary.variables
-                ]
-            yield pa.RecordBatch.from_pylist([entry], schema)
 
-    return materialize(files.select("file_id", "file_path", "n_bytes").mapInArrow(describe, _HEADS))
+def _described(variable: sav_format.Variable) -> tuple:
+    labels = [
+        (*((None, code) if variable.width else (code, None)), label, bool(variable.declares_missing(code)))
+        for code, label in sorted(variable.labels.items())
+    ]
+    return variable.name.lower(), variable.width > 0, variable.title, labels
 
 
-def _read_cases(heads: DataFrame, is_text: dict[str, bool]) -> DataFrame:
+def _head(entry: dict) -> dict:
+    known = {"file_id": entry["file_id"], "file_path": entry["file_path"]}
+    with _opened(entry) as file:
+        try:
+            dictionary, n_bytes = sav_format.verify(file)
+        except _DAMAGE as error:
+            return {**known, "problem": str(error)}
+    return {
+        **known,
+        "data_start": dictionary.data_start,
+        "data_end": n_bytes,
+        "case_bytes": dictionary.slots * sav_format.SLOT,
+        "splittable": dictionary.compression == sav_format.PLAIN,
+        "variables": list(map(_described, dictionary.variables)),
+    }
+
+
+def _ranges(heads: DataFrame) -> DataFrame:
     whole_cases = f"greatest({BYTES_PER_TASK} div case_bytes, 1) * case_bytes"
     ranges = (
-        heads.drop("variables")
-        .where("data_start < data_end")
+        heads.where("data_start < data_end")
         .withColumn("step", F.expr(f"if(splittable, {whole_cases}, data_end)"))
         .withColumn("start", F.expr("explode(sequence(data_start, data_end - 1, step))"))
-        .selectExpr("file_id", "file_path", "start", "least(start + step, data_end) AS end")
-    )
-    types = {name: pa.string() if text else pa.float64() for name, text in is_text.items()}
-
-    def decode(file_id: int, file_path: str, start: int, end: int) -> Iterator[pa.RecordBatch]:
-        with _opened(file_path) as (file, dictionary):
-            names = [variable.name.lower() for variable in dictionary.variables]
-            case_no = (start - dictionary.data_start) // (dictionary.slots * sav_format.SLOT)
-            for arrays in sav_format.read_cases(file, dictionary, start, end):
-                found, size = dict(zip(names, arrays)), len(arrays[0])
-                yield pa.record_batch({
-                    "source_file": np.full(size, file_id),
-                    "source_case": case_no + np.arange(size),
-                    **{name: found.get(name, pa.nulls(size)).cast(kind) for name, kind in types.items()},
-                })
-                case_no += size
-
-    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch.to_pylist():
-                yield from decode(**part)
-
-    schema = StructType([
-        StructField("source_file", LongType()),
-        StructField("source_case", LongType()),
-        *(StructField(name, StringType() if text else DoubleType()) for name, text in is_text.items()),
-    ])
-    tasks = max(min(ranges.count(), MAX_TASKS), 1)
-    return ranges.repartitionByRange(tasks, "file_id", "start").mapInArrow(decode_all, schema)
-
-
-def read_sav(files: DataFrame) -> SurveyFiles:
-    """Read the listed files, given by ``file_id``, ``file_path`` and ``n_bytes``.
-
-    Columns are matched by lower-case name. One that a file lacks is null there, and one that is
-    text in any file is text in all. Codes stay undecoded; the code book has the numeric ones.
-    """
-    heads = _read_heads(files)
-    variables = heads.select(F.posexplode("variables")).select("pos", "col.*")
-    columns = variables.groupBy("name").agg(F.min("pos").alias("pos"), F.bool_or("is_text").alias("is_text"))
-    columns = collect_at_most(columns.select("pos", "name", "is_text"), MAX_COLUMNS, "survey columns")
-    labels = variables.select("name", F.inline(F.arrays_zip("codes", "labels")))
-    code_book = labels.select("name", number(labels, "codes"), "labels")
-    return SurveyFiles(
-        _read_cases(heads, {name: is_text for _, name, is_text in sorted(columns)}),
-        code_book.toDF("column_name", "code", "value_label").dropna().distinct(),
+        .selectExpr("file_id", "file_path", "start AS data_start", "least(start + step, data_end) AS data_end")
     )
+    return ranges.repartitionByRange(max(min(ranges.count(), MAX_TASKS), 1), "file_id", "data_start")
+
+
+def _decode(entry: dict, types: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    # Checking a file's content again costs less than shuffling it to meet the verdict.
+    part = _head(entry) if "content" in entry else entry
+    if "problem" in part:
+        return
+    with _opened(entry) as file:
+        dictionary = sav_format.read_dictionary(file)
+        names = [variable.name.lower() for variable in dictionary.variables]
+        case_no = (part["data_start"] - dictionary.data_start) // (dictionary.slots * sav_format.SLOT)
+        for arrays in sav_format.read_cases(file, dictionary, part["data_start"], part["data_end"]):
+            found, size = dict(zip(names, arrays)), len(arrays[0])
+            yield pa.record_batch({
+                "source_file": np.full(size, entry["file_id"]),
+                "source_case": case_no + np.arange(size),
+                **{name: found.get(name, pa.nulls(size)).cast(kind) for name, kind in types.items()},
+            })
+            case_no += size
+
+
+class SurveyFiles(NamedTuple):
+    """Files by ``file_id``, with the stored verdict and dictionary of each."""
+
+    files: DataFrame
+    heads: DataFrame
+
+    @classmethod
+    def open(cls, files: DataFrame) -> "SurveyFiles":
+        """Check the files given by ``file_id``, ``file_path`` and, unless they are on disk, ``content``."""
+        schema = to_arrow_schema(StructType.fromDDL(_HEADS))
+
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.RecordBatch.from_pylist([_head(entry)], schema) for entry in _entries(batches))
+
+        files = files.select("file_id", "file_path", *{"content"} & set(files.columns))
+        return cls(files, materialize(files.mapInArrow(describe, _HEADS)))
+
+    def rejected(self) -> DataFrame:
+        """The files that are not intact, each with its ``problem``."""
+        return self.heads.where("problem IS NOT NULL").select("file_id", "file_path", "problem")
+
+    def code_book(self) -> DataFrame:
+        """Every value label by file and column, with ``entry_no`` ascending by ``code`` or ``code_text``."""
+        variables = self.heads.select("file_id", F.inline("variables"))
+        return variables.select("*", F.posexplode("labels")).selectExpr(
+            "file_id",
+            "name AS column_name",
+            "pos + 1 AS entry_no",
+            "col.code",
+            "col.code_text",
+            "col.value_label",
+            "variable_label",
+            "col.declared_missing",
+        )
+
+    def cases(self) -> DataFrame:
+        """The cases of the intact files, each with its ``source_file`` and ``source_case``, from 0.
+
+        Columns are matched by lower-case name. One that a file lacks is null there, and one that is text
+        in any file is text in all. Codes stay undecoded; values that their file declares missing are null.
+        """
+        variables = self.heads.select(F.posexplode("variables")).groupBy("col.name")
+        columns = variables.agg(F.min("pos").alias("pos"), F.bool_or("col.is_text").alias("is_text"))
+        columns = sorted(collect_at_most(columns.select("pos", "name", "is_text"), MAX_COLUMNS, "survey columns"))
+        types = {name: pa.string() if is_text else pa.float64() for _, name, is_text in columns}
+        schema = StructType([
+            StructField("source_file", LongType()),
+            StructField("source_case", LongType()),
+            *(StructField(name, StringType() if is_text else DoubleType()) for _, name, is_text in columns),
+        ])
+
+        def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (cases for entry in _entries(batches) for cases in _decode(entry, types))
+
+        parts = self.files if "content" in self.files.columns else _ranges(self.heads)
+        return parts.mapInArrow(decode_all, schema)

@@ -4,6 +4,7 @@ A file is a dictionary followed by cases. A case is a fixed number of 8-byte slo
 and as many as needed per text. Cases are plain, or packed by byte codes and optionally by zlib.
 """
 
+import io
 import math
 import re
 import struct
@@ -23,7 +24,8 @@ _SKIP, _END, _VERBATIM, _BLANKS, _MISSING = 0, 252, 253, 254, 255
 
 # Dictionary records, and the subtypes of extension records that matter here.
 _VARIABLE, _VALUE_LABELS, _DOCUMENT, _EXTENSION, _LAST = 2, 3, 6, 7, 999
-_LONG_NAMES, _LONG_TEXTS, _ENCODING = 13, 14, 20
+_MACHINE, _LONG_NAMES, _LONG_TEXTS, _ENCODING = 3, 13, 14, 20
+_CODE_PAGES = {1252: "cp1252", 65001: "utf-8"}
 
 _SYSTEM_MISSING = -sys.float_info.max
 _CHUNK_BYTES = 1 << 20
@@ -36,6 +38,17 @@ class Variable(NamedTuple):
     slot: int
     width: int
     labels: dict[float | str, str]
+    title: str | None
+    missing_values: list[float | str]
+    missing_range: list[float]
+
+    def declares_missing(self, values: np.ndarray | float | str) -> np.ndarray:
+        """Whether the file lists each value as missing, singly or within its inclusive range."""
+        listed = np.isin(values, self.missing_values)
+        if not self.missing_range:
+            return listed
+        low, high = self.missing_range
+        return listed | (low <= values) & (values <= high)
 
 
 class Dictionary(NamedTuple):
@@ -60,22 +73,24 @@ def read_dictionary(file: BinaryIO) -> Dictionary:
     compression, _, n_cases, bias = struct.unpack(order + "3id", header[72:92])
 
     def read(layout: str) -> tuple:
-        return struct.unpack(order + layout, file.read(struct.calcsize(order + layout)))
+        size = struct.calcsize(order + layout)
+        if len(data := file.read(size)) < size:
+            raise ValueError("its dictionary is cut off")
+        return struct.unpack(order + layout, data)
 
     slots, labels, extensions = [], {}, {}
     while (record := read("i")[0]) != _LAST:
         if record == _VARIABLE:
             width, has_title, n_missing, _, _, name = read("5i8s")
-            title_bytes = math.ceil(read("i")[0] / 4) * 4 if has_title else 0
-            file.read(title_bytes + SLOT * abs(n_missing))
-            slots.append((name.rstrip(), width))
+            title = read(f"{(length := read('i')[0])}s{-length % 4}x")[0] if has_title else None
+            slots.append((name.rstrip(b" "), width, title, read("8s" * min(abs(n_missing), 3)), n_missing < 0))
         elif record == _VALUE_LABELS:
             pairs = {}
             for _ in range(read("i")[0]):
                 code, length = read("8sB")
                 pairs[code] = file.read(length | 7)[:length]
             for slot in read(f"{read('2i')[1]}i"):
-                labels[slot - 1] = pairs
+                labels.setdefault(slot - 1, {}).update(pairs)
         elif record == _DOCUMENT:
             file.read(80 * read("i")[0])
         elif record == _EXTENSION:
@@ -83,9 +98,12 @@ def read_dictionary(file: BinaryIO) -> Dictionary:
             extensions[subtype] = file.read(size * count)
         else:
             raise ValueError(f"its dictionary has a record of unknown type {record}")
-    data_start = file.tell() + 4
+    read("i")
+    if not slots or compression not in (PLAIN, BYTE_CODES, ZLIB):
+        raise ValueError("it has no variables or an unknown compression")
 
-    encoding = extensions.get(_ENCODING, b"cp1252").decode()
+    (code_page,) = struct.unpack(order + "i", extensions.get(_MACHINE, bytes(4))[-4:])
+    encoding = _CODE_PAGES.get(code_page) or extensions.get(_ENCODING, b"cp1252").decode()
     names, widths = (
         dict(re.findall(rb"([^\t\0=]+)=([^\t\0]+)", extensions.get(subtype, b"")))
         for subtype in (_LONG_NAMES, _LONG_TEXTS)
@@ -94,8 +112,11 @@ def read_dictionary(file: BinaryIO) -> Dictionary:
     def text(raw: bytes) -> str:
         return raw.rstrip(b" ").decode(encoding, "replace")
 
+    def value(raw: bytes, width: int) -> float | str:
+        return text(raw) if width else struct.unpack(order + "d", raw)[0]
+
     variables, continued = [], 0
-    for slot, (name, width) in enumerate(slots):
+    for slot, (name, width, title, missing, has_range) in enumerate(slots):
         if width < 0:
             continue
         if continued:
@@ -105,12 +126,12 @@ def read_dictionary(file: BinaryIO) -> Dictionary:
         if name in widths:
             width = int(widths[name])
             continued = math.ceil(width / 252) - 1
-        decoded = {
-            text(code) if width else struct.unpack(order + "d", code)[0]: text(label)
-            for code, label in labels.get(slot, {}).items()
-        }
-        variables.append(Variable(text(names.get(name, name)), slot, width, decoded))
-    return Dictionary(variables, len(slots), compression, bias, order, encoding, n_cases, data_start)
+        decoded = {value(code, width): text(label) for code, label in labels.get(slot, {}).items()}
+        declared, ends = [value(raw, width) for raw in missing], 2 * has_range
+        title = None if title is None else text(title)
+        name = text(names.get(name, name))
+        variables.append(Variable(name, slot, width, decoded, title, declared[ends:], declared[:ends]))
+    return Dictionary(variables, len(slots), compression, bias, order, encoding, n_cases, file.tell())
 
 
 def _chunks(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
@@ -122,11 +143,19 @@ def _chunks(file: BinaryIO, start: int, end: int) -> Iterator[bytes]:
 def _inflated(file: BinaryIO, dictionary: Dictionary) -> Iterator[bytes]:
     order = dictionary.byte_order
     file.seek(dictionary.data_start)
-    _, index_start, index_bytes = struct.unpack(order + "3q", file.read(24))
+    own_start, index_start, index_bytes = struct.unpack(order + "3q", file.read(24))
+    if not dictionary.data_start == own_start < index_start < index_start + index_bytes <= file.seek(0, io.SEEK_END):
+        raise ValueError("it is cut off")
     file.seek(index_start)
-    for _, start, _, n_bytes in struct.iter_unpack(order + "2q2i", file.read(index_bytes)[24:]):
+    (*_, n_blocks), *blocks = struct.iter_unpack(order + "2q2i", file.read(index_bytes))
+    starts = np.cumsum([own_start + 24, *(n_bytes for *_, n_bytes in blocks)]).tolist()
+    if n_blocks != len(blocks) or starts != [*(start for _, start, _, _ in blocks), index_start]:
+        raise ValueError("its list of blocks is damaged")
+    for _, start, plain_bytes, n_bytes in blocks:
         file.seek(start)
-        yield zlib.decompress(file.read(n_bytes))
+        if len(block := zlib.decompress(file.read(n_bytes))) != plain_bytes:
+            raise ValueError("one of its blocks is damaged")
+        yield block
 
 
 def _unpacked(chunks: Iterator[bytes], dictionary: Dictionary) -> Iterator[bytes]:
@@ -157,25 +186,40 @@ def _column(cases: np.ndarray, variable: Variable, dictionary: Dictionary) -> pa
     start = variable.slot * SLOT
     if not variable.width:
         numbers = cases[:, start : start + SLOT].view(dictionary.byte_order + "f8")[:, 0].astype(float)
-        return pa.array(numbers, mask=numbers == _SYSTEM_MISSING)
+        return pa.array(numbers, mask=(numbers == _SYSTEM_MISSING) | variable.declares_missing(numbers))
     # Every full piece of 255 bytes is followed by one unused byte.
     pieces = (cases[:, start + no * 256 :][:, :255] for no in range(math.ceil(variable.width / 255)))
     cells = np.hstack(list(pieces))[:, : variable.width]
-    return pa.array([cell.tobytes().rstrip(b" ").decode(dictionary.encoding, "replace") for cell in cells])
+    texts = (cell.tobytes().rstrip(b" ").decode(dictionary.encoding, "replace") for cell in cells)
+    return pa.array([None if text in variable.missing_values else text for text in texts], pa.string())
+
+
+def _slots(file: BinaryIO, dictionary: Dictionary, start: int, end: int) -> Iterator[bytes]:
+    chunks = _inflated(file, dictionary) if dictionary.compression == ZLIB else _chunks(file, start, end)
+    return chunks if dictionary.compression == PLAIN else _unpacked(chunks, dictionary)
+
+
+def verify(file: BinaryIO) -> tuple[Dictionary, int]:
+    """The dictionary and size of a file that holds whole cases, as many as it states; else an error."""
+    dictionary, n_bytes = read_dictionary(file), file.seek(0, io.SEEK_END)
+    data_bytes = n_bytes - dictionary.data_start
+    if dictionary.compression != PLAIN:
+        data_bytes = sum(map(len, _slots(file, dictionary, dictionary.data_start, n_bytes)))
+    n_cases, rest = divmod(data_bytes, dictionary.slots * SLOT)
+    if rest or dictionary.n_cases not in (-1, n_cases):
+        raise ValueError("it is cut off or misstates its number of cases")
+    return dictionary, n_bytes
 
 
 def read_cases(file: BinaryIO, dictionary: Dictionary, start: int, end: int) -> Iterator[list[pa.Array]]:
-    """The cases between two byte positions, in batches of bounded size with one array per variable.
+    """The cases of a verified file between two byte positions, in bounded batches of one array per variable.
 
-    Only plain files can be read in parts. Texts lose their trailing blanks and are never null.
+    Only plain files can be read in parts. Texts lose their trailing blanks, and missing values are null.
     """
-    chunks = _inflated(file, dictionary) if dictionary.compression == ZLIB else _chunks(file, start, end)
-    case_bytes, data, n_cases = dictionary.slots * SLOT, b"", 0
-    for chunk in chunks if dictionary.compression == PLAIN else _unpacked(chunks, dictionary):
+    case_bytes, data = dictionary.slots * SLOT, b""
+    for chunk in _slots(file, dictionary, start, end):
         data += chunk
         cases = np.frombuffer(data, np.uint8, len(data) - len(data) % case_bytes).reshape(-1, case_bytes)
-        data, n_cases = data[cases.size :], n_cases + len(cases)
+        data = data[cases.size :]
         if len(cases):
             yield [_column(cases, variable, dictionary) for variable in dictionary.variables]
-    if data or (dictionary.compression != PLAIN and n_cases < dictionary.n_cases):
-        raise ValueError("it is cut off")

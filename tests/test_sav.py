@@ -5,12 +5,13 @@ import struct
 import sys
 import zlib
 
+import pyarrow as pa
 import pytest
-from pyspark.errors import PythonException
 
 from cohortloom.plans.cohorts import label_class_priority
-from cohortloom.plans.ingest import ingest_sav_folder
+from cohortloom.plans.ingest import ingest_sav_folder, survey_binary_code_book, survey_binary_ingest
 from cohortloom.sources import sav_files, sav_format
+from tests.support import with_tables
 
 MISSING = -sys.float_info.max
 NOTE = "é" * 140
@@ -35,7 +36,7 @@ def byte_coded(slots, order):
     return data + bytes([252]).ljust(8, b"\0")
 
 
-def sav_file(cases, compression, order="<", third_name=b"Remark"):
+def sav_file(cases, compression, order="<", third_name=b"Remark", missing=99):
     def pack(layout, *values):
         return struct.pack(order + layout, *values)
 
@@ -48,7 +49,7 @@ def sav_file(cases, compression, order="<", third_name=b"Remark"):
 
     head = b"".join([
         pack("4s60s5id84s", b"$FL2", b"test", 2, 41, compression, 0, len(cases), 100, b""),
-        pack("6i8s", 2, 0, 1, 1, 0, 0, b"SEX     ") + pack("i", 5) + b"title   " + pack("d", -9),
+        pack("6i8s", 2, 0, 1, -3, 0, 0, b"SEX     ") + pack("i", 5) + b"title   " + pack("3d", -9, -7, missing),
         text_variable(b"DIAG1", 12),
         text_variable(b"NOTE", 255) + text_variable(b"NOTE0", 48),
         pack("2id", 3, 1, 2) + b"\x08A female       " + pack("3i", 4, 1, 1),
@@ -75,7 +76,7 @@ def sav_file(cases, compression, order="<", third_name=b"Remark"):
 
 def decoded(content):
     file = io.BytesIO(content)
-    dictionary = sav_format.read_dictionary(file)
+    dictionary, _ = sav_format.verify(file)
     batches = sav_format.read_cases(file, dictionary, dictionary.data_start, len(content))
     return dictionary, [case for arrays in batches for case in zip(*(a.to_pylist() for a in arrays))]
 
@@ -119,5 +120,33 @@ def test_a_folder_becomes_the_input_of_the_survey_jobs(spark, tmp_path, monkeypa
     assert label_class_priority(spark, str(tables)).where("disease = 'Fibromyalgia'").count() == 5
 
     (folder / "broken.sav").write_text("not a survey either")
-    with pytest.raises(PythonException, match="broken.sav"):
-        ingest_sav_folder(spark, str(folder))
+    assert ingest_sav_folder(spark, str(folder), str(tables)).count() == 15
+    ((_, path, problem),) = spark.read.parquet(str(tables / "rejected_files")).collect()
+    assert path.endswith("broken.sav") and problem == "it is not a .sav file"
+
+
+def test_delivered_files_keep_their_own_missing_values_and_damaged_ones_give_nothing(spark, tiny, tmp_path):
+    cases = [(code, "", "") for code in (2.0, -9.0, -7.5, -6.0, 99.0)]
+    packed = sav_file(cases, sav_format.ZLIB)
+    contents = [
+        sav_file(cases, sav_format.PLAIN),
+        sav_file(cases, sav_format.BYTE_CODES, ">", missing=2),
+        sav_file([], sav_format.PLAIN),
+        # Deliberately damaged: a case too few, a cut trailer, a changed block, and no content at all.
+        sav_file(cases, sav_format.PLAIN)[: -41 * 8],
+        packed[:-24],
+        packed[:-80] + b"\xff\xff" + packed[-78:],
+        None,
+        packed,
+    ]
+    table = pa.table({"file_id": range(8), "file_path": ["a.sav"] * 7 + ["a.SAV"], "content": contents})
+    folder, out = with_tables(tiny, tmp_path / "in", survey_binaries=table), tmp_path / "out"
+    visits = survey_binary_ingest(spark, folder, str(out)).select("file_id", "case_no", "sex")
+    assert sorted(visits.collect()) == [
+        *((0, no, sex) for no, sex in enumerate([2.0, None, None, -6.0, None], 1)),
+        *((1, no, sex) for no, sex in enumerate([None, None, None, -6.0, 99.0], 1)),
+    ]
+    assert sorted(row.file_id for row in spark.read.parquet(str(out / "rejected_files")).collect()) == [3, 4, 5, 6]
+    assert sorted(survey_binary_code_book(spark, folder).collect()) == [
+        (file_id, "sex", 1, 2.0, None, "A female", "title", file_id == 1) for file_id in range(3)
+    ]
