@@ -44,8 +44,9 @@ def name_at(position: Column, names: Sequence[str | None]) -> Column:
 
 
 def one_column_per_class(probabilities: Column, names: Sequence[str]) -> list[Column]:
-    """The probabilities as columns called ``p_<class name>``."""
-    return [probabilities[no].alias(f"p_{name.lower()}") for no, name in enumerate(names)]
+    """The probabilities as columns called ``p_<class name>``; 0 for a class that the model lacks."""
+    shares = resized(probabilities, len(names))
+    return [shares[no].alias(f"p_{name.lower()}") for no, name in enumerate(names)]
 
 
 def classes_by_probability(probabilities: Column) -> Column:

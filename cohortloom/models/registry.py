@@ -1,39 +1,52 @@
-"""Classifiers that were fitted earlier and are kept in tables.
+"""Classifiers by name: those published to a model store, and those kept in the input tables.
 
 ``saved_models`` has one row per model with its inputs, bin edges and label map. The trees are in
-``forest_nodes``, the linear models and networks in ``model_units``.
+``forest_nodes``, the linear models and networks in ``model_units``. These tables are never written. A
+published model is a folder of the store, and takes precedence over a model of its name in the tables.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import quote
 
-from pyspark.ml.classification import LogisticRegressionModel
+import numpy as np
+from pyspark.ml.classification import LogisticRegressionModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.probabilities import most_probable, name_at
 from cohortloom.functions.vectors import map_vectors
-from cohortloom.models.classifiers import Forest, Network
+from cohortloom.models.base import Predictor
+from cohortloom.models.classifiers import BlackBox, Forest, Network
 from cohortloom.models.forests import ForestPredictor
-from cohortloom.models.mllib import MLlibPredictor
+from cohortloom.models.least_squares import LinearPredictor, RadialFeatures
+from cohortloom.models.mllib import MLlibPredictor, read_boosted_trees
 from cohortloom.models.store import TrainedModel
-from cohortloom.operators.encoding import INPUT_SCHEMA, Encoder, Input
-from cohortloom.sources.label_maps import class_names, label_map_text
-from cohortloom.sources.scratch import local_frame
-from cohortloom.sources.tables import read_table, table_path, write_table
+from cohortloom.operators.encoding import Encoder, Input
+from cohortloom.sources.label_maps import class_names
+from cohortloom.sources.tables import read_if_present, read_table
+
+STORE_SETTING = "spark.cohortloom.modelStore"
 
 
 @dataclass(frozen=True)
 class SavedModel:
-    """A classifier together with everything needed to apply it to raw rows."""
+    """A classifier together with everything needed to apply it to raw rows.
+
+    ``classifier`` works on dense inputs inside a task, as explanations need. A neighbour model has none,
+    because its training rows stay distributed.
+    """
 
     encoder: Encoder
-    classifier: Forest | Network
+    classifier: Forest | Network | BlackBox | None
     class_names: tuple[str | None, ...]
     bin_edges: tuple[float, ...] = ()
+    published: TrainedModel | None = None
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probabilities`` and ``predicted_class``; works on batches and streams alike."""
+    def score(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Add ``probabilities`` and ``predicted_class``. ``key`` may name a unique column of the rows."""
+        if self.published:
+            scored = self.published.score(rows, key)
+            return scored.withColumnRenamed("prediction", "predicted_class").drop("neighbours")
         inputs = self.encoder.vector(rows)
         probabilities = map_vectors(self.classifier.probabilities, inputs, "array<double>")
         scored = rows.withColumn("probabilities", probabilities)
@@ -44,6 +57,63 @@ class SavedModel:
         return name_at(class_no, self.class_names)
 
 
+def _published_path(spark: SparkSession, name: str, store: str | None) -> str | None:
+    store = store or spark.conf.get(STORE_SETTING, None)
+    return f"{store.rstrip('/')}/model-{quote(name, safe='')}" if store else None
+
+
+def publish_model(spark: SparkSession, model: TrainedModel, name: str, store: str | None = None) -> None:
+    """Put a trained classifier of any kind into a store, in place of an earlier one of that name.
+
+    The store is a folder; by default the one in the session's :data:`STORE_SETTING`.
+    """
+    path = _published_path(spark, name, store)
+    if path is None:
+        raise ValueError(f"Pass a model store, or set {STORE_SETTING}.")
+    if not model.class_names:
+        raise ValueError("Only classifiers can be published.")
+    model.save(spark, path)
+
+
+def _sigmoid_network(fitted: MultilayerPerceptronClassificationModel) -> Network:
+    sizes = np.array(fitted.getLayers())
+    layers = np.split(fitted.weights.toArray(), np.cumsum((sizes[:-1] + 1) * sizes[1:])[:-1])
+    layers = [layer.reshape(-1, units) for layer, units in zip(layers, sizes[1:])]
+    return Network(tuple(layer[:-1] for layer in layers), tuple(layer[-1] for layer in layers), sigmoid=True)
+
+
+def _against_rest(margins: Forest, width: int) -> BlackBox:
+    def probabilities(inputs: np.ndarray) -> np.ndarray:
+        shares = 1 / (1 + np.exp(-2 * margins.probabilities(inputs)))
+        return shares / shares.sum(axis=1, keepdims=True)
+
+    return BlackBox(probabilities, width)
+
+
+def _on_dense_inputs(spark: SparkSession, saved: Predictor, width: int, path: str) -> Forest | Network | BlackBox | None:
+    match saved:
+        case ForestPredictor(forest=forest):
+            return forest
+        case LinearPredictor(kernel=(landmarks, gamma, layout)):
+            return BlackBox(replace(saved, kernel=RadialFeatures(layout.dense(landmarks), gamma)).probabilities, width)
+        case MLlibPredictor(models=(LogisticRegressionModel() as fitted,)):
+            return Network((fitted.coefficientMatrix.toArray().T,), (fitted.interceptVector.toArray(),))
+        case MLlibPredictor(models=(MultilayerPerceptronClassificationModel() as fitted,)):
+            return _sigmoid_network(fitted)
+        case MLlibPredictor():
+            return _against_rest(read_boosted_trees(spark, saved, path), width)
+    return None
+
+
+def _load_published(spark: SparkSession, name: str, store: str | None) -> SavedModel | None:
+    path = _published_path(spark, name, store)
+    if path is None or read_if_present(spark, f"{path}/description") is None:
+        return None
+    model = TrainedModel.load(spark, path)
+    classifier = _on_dense_inputs(spark, model.predictor, len(model.encoder.inputs), f"{path}/predictor")
+    return SavedModel(model.encoder, classifier, model.class_names, model.bin_edges, model)
+
+
 def _description(spark: SparkSession, data_dir: str, name: str) -> Row:
     models = read_table(spark, data_dir, "saved_models").where(F.col("model_name") == name)
     names = class_names(F.col("labels_json"), F.col("class_count"))
@@ -59,11 +129,14 @@ def _encoder(description: Row) -> Encoder:
 
 def load_encoder(spark: SparkSession, data_dir: str, name: str) -> Encoder:
     """Only the inputs of a saved model."""
-    return _encoder(_description(spark, data_dir, name))
+    published = _load_published(spark, name, None)
+    return published.encoder if published else _encoder(_description(spark, data_dir, name))
 
 
-def load_model(spark: SparkSession, data_dir: str, name: str) -> SavedModel:
-    """A saved model by name; fails if it or any of its parts is absent."""
+def load_model(spark: SparkSession, data_dir: str, name: str, store: str | None = None) -> SavedModel:
+    """A model by name, from the store or else from the tables; fails if it or any of its parts is absent."""
+    if published := _load_published(spark, name, store):
+        return published
     description = _description(spark, data_dir, name)
     own = F.col("model_name") == name
     if description.model_kind == "forest":
@@ -73,30 +146,3 @@ def load_model(spark: SparkSession, data_dir: str, name: str) -> SavedModel:
     return SavedModel(
         _encoder(description), classifier, tuple(description.class_names), tuple(description.bin_edges)
     )
-
-
-def publish_model(spark: SparkSession, model: TrainedModel, name: str, data_dir: str) -> None:
-    """Make a trained forest or logistic classifier the saved model of that name in an input folder.
-
-    Each model is one partition of the tables, so the other models stay as they are.
-    """
-    predictor = model.predictor
-    if isinstance(predictor, ForestPredictor) and predictor.classifies:
-        kind, table, parts = "forest", "forest_nodes", predictor.forest.to_nodes(spark)
-    elif isinstance(predictor, MLlibPredictor) and isinstance(predictor.models[0], LogisticRegressionModel):
-        fitted = predictor.models[0]
-        units = zip(fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
-        rows = [(0, unit_no, *unit) for unit_no, unit in enumerate(units)]
-        schema = "layer_no int, unit_no int, bias double, weights array<double>"
-        kind, table, parts = "linear", "model_units", local_frame(spark, rows, schema)
-    else:
-        raise ValueError("Only forest and logistic classifiers can be published.")
-    names = model.class_names
-    description = local_frame(
-        spark,
-        [(kind, len(names), model.encoder.inputs, model.bin_edges, label_map_text(names))],
-        f"model_kind string, class_count int, inputs array<struct<{INPUT_SCHEMA}>>, "
-        "bin_edges array<double>, labels_json string",
-    )
-    for target, frame in ((table, parts), ("saved_models", description)):
-        write_table(frame, f"{table_path(data_dir, target)}/model_name={quote(name, safe='')}")
