@@ -1,19 +1,19 @@
 """Validating, scoring and logging the symptom forms that people submit."""
 
-from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.domain import ANSWER_RANGES, ILLNESSES, SUBMISSION_SCHEMA
 from cohortloom.functions import probabilities as decide
+from cohortloom.functions.cells import utc_date
 from cohortloom.models.registry import SavedModel, load_model
-from cohortloom.operators.filters import Validated, validate_ranges
+from cohortloom.operators.filters import validate_ranges
 from cohortloom.plans.inputs import read_submissions, valid_submissions
 from cohortloom.session import concurrently
 from cohortloom.sources.scratch import local_frame, materialize
-from cohortloom.sources.submission_log import MONTH, append_new, received_month
+from cohortloom.sources.submission_log import DAY, append_new, days_received
 from cohortloom.sources.tables import Outputs
 
 LOG = "submission_log"
@@ -26,7 +26,7 @@ _VERDICT = ("submission_id", "submitted_at", "predicted_class", "predicted_label
 def score_forms(forms: DataFrame, model: SavedModel) -> DataFrame:
     """Add the predicted illness, the confidence and the reasons to be unsure to valid forms."""
     probabilities = F.col("probabilities")
-    return model.score(forms).withColumns({
+    return model.score(forms, "submission_id").withColumns({
         "predicted_label": decide.name_at(F.col("predicted_class"), ILLNESSES),
         "confidence": decide.confidence(probabilities),
         "low_confidence": decide.has_low_confidence(probabilities),
@@ -35,26 +35,17 @@ def score_forms(forms: DataFrame, model: SavedModel) -> DataFrame:
     })
 
 
-def _append(
-    scored: DataFrame, invalid: DataFrame, out: Outputs, months: Sequence[date] | None = None
-) -> Validated:
-    records = {LOG: scored.select(*LOG_COLUMNS), QUARANTINE: invalid}
-
-    def append(name: str) -> DataFrame:
-        return append_new(records[name], out.path(name), months)
-
-    return Validated(*concurrently(out.spark, append, records, len(records)))
-
+def load_deliveries(deliveries: DataFrame, model: SavedModel, out: Outputs) -> DataFrame:
+    """Log the new valid forms of one batch and quarantine the new invalid ones; return all valid ones, scored.
 
-def load_deliveries(
-    deliveries: DataFrame, months: Sequence[date], model: SavedModel, out: Outputs
-) -> Validated:
-    """Log the new valid forms of one batch and quarantine the new invalid ones.
-
-    ``months`` are those in which the batch was received. Returns the log and the quarantine.
+    The batch is read and freed of its copies once.
     """
-    valid, invalid = validate_ranges(deliveries.distinct(), ANSWER_RANGES)
-    return _append(score_forms(valid, model), invalid, out, months)
+    forms = materialize(deliveries.distinct())
+    (valid, invalid), days = validate_ranges(forms, ANSWER_RANGES), days_received(forms)
+    scored = score_forms(valid, model)
+    records = {LOG: scored.select(*LOG_COLUMNS), QUARANTINE: invalid}
+    concurrently(out.spark, lambda name: append_new(records[name], out.path(name), days), records, len(records))
+    return scored
 
 
 def answer_range_quarantine(
@@ -70,9 +61,7 @@ def answer_range_quarantine(
 def submission_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the valid submissions with the saved forest, flag unsure results and log them."""
     model = load_model(spark, data_dir, "symptom_forest")
-    valid, invalid = validate_ranges(read_submissions(spark, data_dir).distinct(), ANSWER_RANGES)
-    scored = materialize(score_forms(valid, model))
-    _append(scored, invalid, Outputs(spark, output_dir))
+    scored = load_deliveries(read_submissions(spark, data_dir), model, Outputs(spark, output_dir))
     shares = decide.one_column_per_class(F.col("probabilities"), ILLNESSES)
     return scored.select(*_VERDICT, *shares, "low_confidence", "too_close", "unsure")
 
@@ -84,11 +73,10 @@ def submission_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*_VERDICT, *decide.one_column_per_class(F.col("probabilities"), ILLNESSES))
 
 
-def _received_in(deliveries: DataFrame, month: date) -> DataFrame:
-    """One month's deliveries, by a range of times that the Parquet scan can skip by."""
-    start = datetime(month.year, month.month, 1, tzinfo=UTC)
-    end = (start + timedelta(days=31)).replace(day=1)
-    return deliveries.where((F.col("received_at") >= start) & (F.col("received_at") < end))
+def _monthly_counts(spark: SparkSession, path: str) -> dict[date, list[int]]:
+    """How many records, and how many unsure ones, a log or quarantine holds for each month."""
+    records = spark.read.schema(f"unsure boolean, {DAY} date").parquet(path)
+    return dict(records.groupBy(F.trunc(DAY, "month")).agg(F.array(F.count("*"), F.count_if("unsure"))).collect())
 
 
 def submission_log_loads(
@@ -100,18 +88,22 @@ def submission_log_loads(
     """
     model = load_model(spark, data_dir, "symptom_forest")
     deliveries, out = read_submissions(spark, data_dir), Outputs(spark, output_dir)
-    rows_read = dict(sorted(deliveries.groupBy(received_month()).count().collect()))
-    loads = [load_deliveries(_received_in(deliveries, month), [month], model, out) for month in rows_read]
+    # Staged by month once, so that each load reads only its own deliveries, however they were ordered.
+    staging = Outputs(spark).path("deliveries")
+    by_month = deliveries.withColumn("month", F.trunc(utc_date("received_at"), "month"))
+    by_month.write.partitionBy("month").parquet(staging)
+    staged = spark.read.schema(by_month.schema).parquet(staging)
+    rows_read = dict(sorted(staged.groupBy("month").count().collect()))
+    for month in rows_read:
+        load_deliveries(staged.where(F.col("month") == month).drop("month"), model, out)
 
     report, log_rows = [], 0
-    if loads:
-        logged, quarantined = loads[-1]
-        rejected = dict(quarantined.groupBy(MONTH).count().collect())
-        appended = dict(logged.groupBy(MONTH).agg(F.array(F.count("*"), F.count_if("unsure"))).collect())
+    if rows_read:
+        appended, rejected = (_monthly_counts(spark, out.path(name)) for name in (LOG, QUARANTINE))
         for month, n_read in rows_read.items():
             n_appended, n_unsure = appended.get(month, (0, 0))
             log_rows += n_appended
-            report.append((month, n_read, rejected.get(month, 0), n_appended, n_unsure, log_rows))
+            report.append((month, n_read, rejected.get(month, (0, 0))[0], n_appended, n_unsure, log_rows))
     return local_frame(
         spark,
         report,

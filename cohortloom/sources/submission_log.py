@@ -3,33 +3,28 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortloom.functions.cells import utc_date
 from cohortloom.sources.tables import read_if_present
 
-MONTH = "received_month"
+DAY = "received_on"
 
 
-def received_month() -> Column:
-    """The first day of the UTC month in which a submission was first received."""
-    return F.trunc(utc_date("received_at"), "month")
+def days_received(records: DataFrame) -> list[date]:
+    """The UTC days on which some submissions were first received."""
+    return [day for (day,) in records.select(utc_date("received_at")).distinct().collect()]
 
 
-def append_new(records: DataFrame, path: str, months: Sequence[date] | None = None) -> DataFrame:
-    """Append the records whose ``submission_id`` is not stored yet, and return the whole table.
+def append_new(records: DataFrame, path: str, days: Sequence[date]) -> None:
+    """Append the records whose ``submission_id`` is not stored yet.
 
     Nothing is ever rewritten, so a load that is repeated, or restarted after any part of it was
-    committed, adds exactly what is missing. Loads must not run at the same time. Copies share
-    their time of first receipt, so only the partitions of the records' ``months`` are searched.
+    committed, adds exactly what is missing. Loads must not run at the same time. Copies share their
+    time of first receipt, so only the folders of the records' ``days`` are listed and searched.
     """
-    spark = records.sparkSession
-    records = records.withColumn(MONTH, received_month())
-    stored = read_if_present(spark, path, records.schema)
-    new = records
-    if stored is not None:
-        searched = stored if months is None else stored.where(F.col(MONTH).isin(*months))
-        new = records.join(searched.select("submission_id"), "submission_id", "left_anti")
-    new.write.mode("append").partitionBy(MONTH).parquet(path)
-    return spark.read.schema(records.schema).parquet(path)
+    of_these_days = f"{path}/{DAY}={{{','.join(map(str, days))}}}"
+    stored = read_if_present(records.sparkSession, of_these_days, "submission_id bigint") if days else None
+    new = records if stored is None else records.join(stored, "submission_id", "left_anti")
+    # Rebalancing gives a quiet day one file and splits a rush over many tasks.
+    new.withColumn(DAY, utc_date("received_at")).hint("rebalance", DAY).write.parquet(path, "append", DAY)

@@ -14,7 +14,6 @@ from cohortloom.functions.cells import utc_date
 from cohortloom.models.registry import SavedModel, load_model
 from cohortloom.plans.submissions import LOG, load_deliveries
 from cohortloom.sources.scratch import local_frame
-from cohortloom.sources.submission_log import received_month
 from cohortloom.sources.tables import Outputs, read_if_present, table_path
 from cohortloom.streaming.arrivals import catch_up, read_arrivals
 
@@ -33,8 +32,7 @@ def log_writer(deliveries: DataFrame, model: SavedModel, out: Outputs) -> DataSt
     """A stream, ready to start, that puts each delivered form into the log or the quarantine once."""
 
     def load(batch: DataFrame, _batch_no: int) -> None:
-        months = [month for (month,) in batch.select(received_month()).distinct().collect()]
-        load_deliveries(batch, months, model, out)
+        load_deliveries(batch, model, out)
 
     return deliveries.writeStream.foreachBatch(load).option("checkpointLocation", out.path("progress/log"))
 
