@@ -1,5 +1,6 @@
 """Positions and running totals that never bring a whole table or group into one task."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -7,9 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.literals import constant
-from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
 
+# One task merges at most about this many leading rows of other tasks.
+MAX_ROWS_TO_MERGE = 1_000_000
+HISTOGRAM_BUCKETS = 4096
+
+# Spark counts the rows of a partition in the low bits of its increasing ids.
+_SERIAL_BITS = 33
+
 
 class Positioned(NamedTuple):
     """Rows with a ``position`` column, and how many there are."""
@@ -68,13 +75,33 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: str, weight: s
     )
 
 
+def key_at(rows: DataFrame, key: str, position: int, low: int, high: int) -> int:
+    """The integer key at a position from 0 in ascending order, given the smallest and the largest.
+
+    Nothing is sorted: each pass counts the keys in equal buckets and narrows the search to one of them.
+    """
+    while low < high:
+        width = (high - low) // HISTOGRAM_BUCKETS + 1
+        bucket = F.expr(f"(CAST({key} AS DECIMAL(20, 0)) - {low}) div {width}")
+        counted = rows.where(F.col(key).between(low, high)).groupBy(bucket).agg(F.count("*"), F.min(key), F.max(key))
+        for _, size, low, high in sorted(counted.collect()):
+            if position < size:
+                break
+            position -= size
+    return low
+
+
 def first_rows(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """The first ``count`` rows in an order.
 
-    Every task hands its own first rows to one last task, so the number of tasks is tied to the
-    size of the cluster rather than to that of the data.
+    Every task hands its own first rows to one last task; if these are too many, in two steps.
     """
-    return rows.coalesce(2 * core_count(rows.sparkSession)).orderBy(*order).limit(count)
+    partitions = rows.rdd.getNumPartitions()
+    if partitions * count > MAX_ROWS_TO_MERGE:
+        place = F.monotonically_increasing_id() % (1 << _SERIAL_BITS)
+        leading = rows.sortWithinPartitions(*order).withColumn("_place", place).where(F.col("_place") < count)
+        rows = leading.drop("_place").repartition(math.isqrt(partitions))
+    return rows.orderBy(*order).limit(count)
 
 
 def top_ranked(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:

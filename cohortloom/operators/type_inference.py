@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.cells import WHITE_SPACE, number, padded
+from cohortloom.functions.cells import WHITE_SPACE, number, padded, trimmed
 from cohortloom.functions.literals import quoted, text_sql
 
 # From narrowest to widest; a column has the widest kind of its cells.
@@ -42,7 +42,7 @@ def infer_kinds(texts: DataFrame) -> list[ColumnKind]:
     found = {
         no: (n_present, KINDS[widest], longest)
         for no, n_present, widest, longest in figures.agg(
-            F.count("*"), F.max(kind), F.max(F.octet_length(cell))
+            F.count("*"), F.max(kind), F.max(F.octet_length(trimmed(cell)))
         ).collect()
     }
     return [
@@ -53,9 +53,10 @@ def infer_kinds(texts: DataFrame) -> list[ColumnKind]:
 
 def _typed_sql(column: ColumnKind) -> str:
     value = cell = quoted(column.column_name)
-    if column.kind != "text":
+    # Whole numbers too long for any exact type stay text, so that no digit is lost.
+    if column.kind == "decimal" or column.kind != "text" and column.longest_cell <= 38:
         data_type = "DOUBLE"
-        if column.kind == "integer" and column.longest_cell <= 38:
+        if column.kind == "integer":
             data_type = "BIGINT" if column.longest_cell <= 18 else "DECIMAL(38, 0)"
         value = f"CAST(btrim({cell}, {text_sql(WHITE_SPACE)}) AS {data_type})"
     return f"if({cell} IN {ABSENT_TEXTS}, NULL, {value})"

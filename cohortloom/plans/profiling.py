@@ -6,13 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.domain import DEPRESSION_FLAGS, DESIGN_COLUMNS, MEASURES
 from cohortloom.functions.cells import with_readings
-from cohortloom.operators.columns import drop_leaks, split_by_type
-from cohortloom.operators.profiles import (
-    infer_tasks,
-    profile_readings,
-    sketch_readings,
-    uninformative_columns,
-)
+from cohortloom.operators.columns import drop_leaks
+from cohortloom.operators.profiles import infer_tasks, profile_readings, sketch_readings
+from cohortloom.operators.screening import screen_columns
 from cohortloom.plans.inputs import read_visits
 from cohortloom.session import spread
 from cohortloom.sources.scratch import local_frame
@@ -60,21 +56,11 @@ def survey_column_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every survey column the role that decides whether a model may use it.
 
     A ``design`` column identifies or weights a visit and a ``leak`` gives the illness away. Of the
-    others, ``empty`` and ``constant`` ones carry nothing; ``numeric`` and ``categorical`` ones stay.
+    others, judged without their sentinels, ``empty`` and ``constant`` ones carry nothing and
+    ``free_text`` is no input; ``numeric`` and ``categorical`` ones stay.
     """
     visits = read_visits(spark, data_dir)
-    candidates = drop_leaks(visits, *DEPRESSION_FLAGS, *DESIGN_COLUMNS)
-    numeric, categorical = split_by_type(candidates)
-    empty, constant = uninformative_columns(candidates)
-    roles = {
-        "design": DESIGN_COLUMNS,
-        "empty": empty,
-        "constant": constant,
-        "numeric": numeric,
-        "categorical": categorical,
-    }
-    rows = (
-        (name, no, next((role for role, names in roles.items() if name in names), "leak"))
-        for no, name in enumerate(visits.columns, 1)
-    )
+    screened = screen_columns(spread(drop_leaks(visits, *DEPRESSION_FLAGS, *DESIGN_COLUMNS)))
+    roles = dict.fromkeys(DESIGN_COLUMNS, "design") | {name: column.role for name, column in screened.items()}
+    rows = ((name, no, roles.get(name, "leak")) for no, name in enumerate(visits.columns, 1))
     return local_frame(spark, rows, "column_name string, column_no int, role string")

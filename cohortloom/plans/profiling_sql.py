@@ -2,7 +2,7 @@
 
 from cohortloom.domain import DESIGN_COLUMNS, MEASURES
 from cohortloom.plans.ingest_sql import VISIT_COLUMNS, filled_cells
-from cohortloom.plans.sql_terms import cells, reading
+from cohortloom.plans.sql_terms import cells, number, reading
 
 _READINGS = f"(SELECT *, {reading('cell')} AS x FROM ({cells('survey_visits', 'visit_id', MEASURES)}))"
 
@@ -44,13 +44,17 @@ TASK_INFERENCE = f"""
     FROM figures"""
 
 SURVEY_COLUMN_SCREENING = f"""
-    SELECT names.column_name, column_no,
-           CASE WHEN names.column_name IN {DESIGN_COLUMNS} THEN 'design'
-                WHEN regexp_matches(names.column_name, '^(pr)?diag|^depr(n|ess)$') THEN 'leak'
-                WHEN count(cell) = 0 THEN 'empty'
-                WHEN count(DISTINCT cell) = 1
-                     AND count(cell) = (SELECT count(*) FROM survey_visits) THEN 'constant'
-                WHEN column_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS role
-    FROM {VISIT_COLUMNS} AS names LEFT JOIN {filled_cells("survey_visits")} AS filled
-      ON names.column_name = filled.column_name AND (column_type != 'DOUBLE' OR cell NOT LIKE '%nan')
-    GROUP BY 1, 2, column_type"""
+    WITH figures AS (
+        SELECT column_name, column_no, column_type = 'VARCHAR' AS is_text, count(cell) AS n_filled,
+               count({number("cell")}) AS n_numbers, count(DISTINCT {reading("cell")}) AS n_readings,
+               count(DISTINCT cell) AS n_texts, avg(length(cell)) AS mean_chars
+        FROM {VISIT_COLUMNS} LEFT JOIN {filled_cells("survey_visits")} USING (column_name) GROUP BY 1, 2, 3)
+    SELECT column_name, column_no,
+           CASE WHEN column_name IN {DESIGN_COLUMNS} THEN 'design'
+                WHEN regexp_matches(column_name, '^(pr)?diag|^depr(n|ess)$') THEN 'leak'
+                WHEN if(is_text, n_texts, n_readings) = 0 THEN 'empty'
+                WHEN if(is_text, n_texts, n_readings) = 1 THEN 'constant'
+                WHEN NOT is_text OR n_numbers >= 0.8 * n_filled AND n_readings > 5 THEN 'numeric'
+                WHEN mean_chars >= 20 AND 2 * n_texts > n_filled THEN 'free_text'
+                ELSE 'categorical' END AS role
+    FROM figures"""

@@ -7,7 +7,7 @@ from cohortloom.domain import ILLNESSES
 from cohortloom.functions.cells import reading
 from cohortloom.functions.probabilities import one_hot
 from cohortloom.operators import balancing, splits
-from cohortloom.operators.ranking import with_position
+from cohortloom.operators.ranking import key_at
 from cohortloom.operators.splits import Stratify
 from cohortloom.plans import inputs
 from cohortloom.plans.inputs import SEED
@@ -106,7 +106,11 @@ def visit_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the first, middle and last female visit by id, as inputs for a spot prediction."""
     visits = inputs.female_visits(inputs.read_visits(spark, data_dir))
     shown = ["visit_id", "specialty", "age", "diag1"]
-    positioned, n_rows = with_position(visits.select(shown), "visit_id")
-    wanted = {"first": 0, "middle": n_rows // 2, "last": n_rows - 1}
-    picks = local_frame(spark, wanted.items(), "pick string, position bigint")
-    return positioned.join(F.broadcast(picks), "position").selectExpr("pick", "position AS row_no", *shown)
+    n_rows, first, last = visits.agg(F.count("*"), F.min("visit_id"), F.max("visit_id")).first()
+    wanted = []
+    if n_rows:
+        middle = key_at(visits, "visit_id", n_rows // 2, first, last)
+        wanted = [("first", 0, first), ("middle", n_rows // 2, middle), ("last", n_rows - 1, last)]
+    picks = local_frame(spark, wanted, "pick string, row_no bigint, visit_id bigint")
+    picked = visits.where(F.col("visit_id").isin([visit_id for *_, visit_id in wanted]))
+    return picked.join(F.broadcast(picks), "visit_id").select("pick", "row_no", *shown)

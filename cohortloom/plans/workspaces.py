@@ -34,7 +34,8 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_files(spark, data_dir).where(F.col("file_text").isNotNull()))
+    """The files that have a text, and the CSV files that should have one."""
+    return spread(_files(spark, data_dir).where("file_text IS NOT NULL OR endswith(file_path, '.csv')"))
 
 
 def metric_file_check(spark: SparkSession, data_dir: str) -> DataFrame:

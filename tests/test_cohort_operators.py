@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from cohortloom.operators import code_book, columns, filters, labels, profiles
+from cohortloom.operators.screening import screen_columns
 from cohortloom.operators.type_inference import infer_kinds, with_kinds
 from cohortloom.plans.features import weight_quantile_edges_approx
 from cohortloom.plans.profiling import measure_profile_approx
@@ -116,7 +117,8 @@ def test_profiles_of_odd_columns(spark):
         ("word", 30, 1, "classification", "classification", False),
         ("zero", 30, 1, "classification", "classification", False),
     ]
-    assert profiles.uninformative_columns(frame) == (["gaps"], ["word", "zero"])
+    roles = [column.role for column in screen_columns(frame.select("gaps", "word", "zero")).values()]
+    assert roles == ["empty", "constant", "constant"]
 
 
 def test_sketched_profile_stays_within_its_bounds(spark, small):
