@@ -15,7 +15,9 @@ from cohortloom.plans import (
     forest_studies,
     ingest,
     model_checks,
+    own_tables,
     profiling,
+    releases,
     sampling,
     similar_cases,
     single_fits,
@@ -31,7 +33,7 @@ from cohortloom.streaming import submission_streams, upload_streams
 
 JOB_MODULES = (
     ingest, cohorts, profiling, features, sampling,
-    single_fits, similar_cases, forest_studies, comparisons, study_run,
+    single_fits, similar_cases, forest_studies, comparisons, own_tables, releases, study_run,
     model_checks, explanations, submissions, visit_scoring, study_scores, workspaces,
     submission_streams, upload_streams,
 )
@@ -51,6 +53,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _settings(job: Callable[..., DataFrame]) -> dict[str, int | str]:
+    """A job's own parameters, such as ``runs`` and ``depth``, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, int | str)}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -62,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="folder for the job's files and its result")
         command.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        for setting, default in _settings(job).items():
+            kind = {"action": "store_true"} if default is False else {"type": type(default), "default": default}
+            command.add_argument(f"--{setting}", **kind, help=f"default: {default}")
     return parser
 
 
@@ -72,7 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortloom").setLevel(logging.INFO)
     spark, job = build_session(options.master), jobs()[options.job]
     writes_files = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, *([options.output] if writes_files else []))
+    settings = {setting: getattr(options, setting) for setting in _settings(job)}
+    result = job(spark, options.data_dir, *([options.output] if writes_files else []), **settings)
     if options.output:
         result = Outputs(spark, options.output).write(f"results/{options.job}", result)
     result.show(options.show)

@@ -30,11 +30,11 @@ def build_session(
     builder = SparkSession.builder.appName("cohortloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**RECOMMENDED_SETTINGS, **CODE_GENERATION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def tune_code_generation(spark: SparkSession) -> None:
-    """Apply each of the :data:`CODE_GENERATION_SETTINGS` that the session has not set itself."""
+    """Give a session that was built elsewhere the :data:`CODE_GENERATION_SETTINGS` that it has not set."""
     for key, value in CODE_GENERATION_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -16,7 +16,7 @@ from cohortloom.sources.tables import Outputs
 from tests.support import with_tables
 
 
-@pytest.mark.parametrize("name", ["forest", "logistic", "network", "rbf"])
+@pytest.mark.parametrize("name", ["forest", "logistic", "boosted", "network", "rbf"])
 def test_held_out_accuracy(spark, small, name):
     rows = getattr(single_fits, f"{name}_classifier")(spark, small).toPandas()
     shares = rows[["p_depression", "p_lupus", "p_fibromyalgia"]].to_numpy()
@@ -126,8 +126,9 @@ def test_stability_of_classifiers(spark, tiny, tmp_path):
     assert comparisons.refit_stability_classifiers(spark, folder, runs=2).collect() == []
 
 
-def test_the_bake_off_marks_and_saves_its_best_fit(spark, tiny, tmp_path):
-    runs = comparisons.questionnaire_bake_off_weighted(spark, tiny, str(tmp_path), runs=2).toPandas()
+@pytest.mark.parametrize("job", [comparisons.questionnaire_bake_off, comparisons.questionnaire_bake_off_weighted])
+def test_the_bake_off_marks_and_saves_its_best_fit(spark, tiny, tmp_path, job):
+    runs = job(spark, tiny, str(tmp_path), runs=2).toPandas()
     assert len(runs) == 8 and runs.groupby("model_name").accuracy.mean().min() > 0.65
     assert list(runs.f1_weighted[runs.is_best]) == [runs.f1_weighted.max()]
     held_out = inputs.questionnaire_holdout(spark, tiny).test_rows()
