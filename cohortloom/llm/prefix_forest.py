@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.vectors import to_matrix
+from cohortloom.functions.vectors import chunks, to_matrix
 from cohortloom.llm.batches import ranges
-from cohortloom.llm.gathering import shuffle_partitions
+from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
 
 # A key is a tree's number in the top byte, then a hash string of this many bits.
@@ -25,6 +25,11 @@ HASH_BITS = 56
 # A shard that is no larger than this many times the number of neighbours is always searched whole.
 MIN_CANDIDATES_PER_NEIGHBOUR = 4
 
+# Fewer queries than this do not repay growing a shard's forest once more.
+MIN_BLOCK_QUERIES = 512
+
+MAX_TASKS = 200_000
+
 _ANSWERS = "query_id long, vec_id long, score double, share_before double"
 
 
@@ -37,7 +42,7 @@ class Settings(NamedTuple):
 
     trees: int = 128
     shard_rows: int = 32_768
-    block_queries: int = 2048
+    block_queries: int = 32_768
     recall: float = 0.95
     calibration_queries: int = 100
     seed: int = 0
@@ -103,9 +108,10 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, share: float, sett
     """Each query's best candidates, with the share of the shard that was examined before each."""
     answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
     if len(queries) and len(shard):
-        vectors, ids, wanted = to_matrix(shard["vector"]), shard["id"].to_numpy(), to_matrix(queries["vector"])
-        forest = PrefixForest(vectors, settings.trees, settings.seed)
-        for query_id, query, keys in zip(queries["id"].to_numpy(), wanted, forest.query_keys(wanted)):
+        vectors, wanted = (to_matrix(side["vector"]).astype(np.float64, copy=False) for side in (shard, queries))
+        ids, forest = shard["id"].to_numpy(), PrefixForest(vectors, settings.trees, settings.seed)
+        all_keys = (keys for some in chunks(len(wanted), MIN_BLOCK_QUERIES) for keys in forest.query_keys(wanted[some]))
+        for query_id, query, keys in zip(queries["id"].to_numpy(), wanted, all_keys):
             groups, examined = [], [0]
             for group in forest.ascend(keys):
                 groups.append(group[ids[group] != query_id])
@@ -123,7 +129,7 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, share: float, sett
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.selectExpr("CAST(vec_id AS BIGINT) AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+    vectors = rows.selectExpr("CAST(vec_id AS BIGINT) AS id", "embedding AS vector")
     is_finite = F.forall("vector", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     usable = vectors.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
@@ -144,8 +150,11 @@ def _searcher(index: DataFrame, k: int, settings: Settings) -> Callable[[DataFra
     shards = max(1, math.ceil(index.count() / settings.shard_rows))
 
     def search(queries: DataFrame, share: float) -> DataFrame:
-        blocks = max(1, math.ceil(queries.count() / settings.block_queries))
-        cell, tasks = ("shard", "block", "width"), min(2 * shards * blocks, max(shards, shuffle_partitions(index)))
+        # Large blocks shuffle least, so they are made smaller only while cores would be idle.
+        n_queries = queries.count()
+        to_fill_cores = min(core_count(index.sparkSession) // shards, n_queries // MIN_BLOCK_QUERIES)
+        blocks = max(1, math.ceil(n_queries / settings.block_queries), to_fill_cores)
+        cell, tasks = ("shard", "block", "width"), min(4 * shards * blocks, MAX_TASKS)
         asked = _dealt(queries, "block", blocks, "shard", shards).repartition(tasks, *cell).groupBy(*cell)
         stored = _dealt(index, "shard", shards, "block", blocks).repartition(tasks, *cell).groupBy(*cell)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
