@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.literals import constant
 from cohortloom.functions.vectors import chunks, map_vectors, squared_distances, to_matrix
 from cohortloom.operators.input_layout import Layout
-from cohortloom.operators.point_tiles import NEIGHBOUR, PointTile
+from cohortloom.operators.point_tiles import NEIGHBOUR, PointTile, TileSearch
 from cohortloom.session import core_count
 from cohortloom.sources.scratch import materialize
 
@@ -130,9 +130,12 @@ class CellIndex:
         return route.asNondeterministic()("inputs", limit)
 
     def search(self, routed: DataFrame, k: int) -> DataFrame:
-        """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``."""
+        """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``.
+
+        Queries that have a ``reach`` get only the points within it.
+        """
         tile_rows, layout = max(TILE_VALUES // self.cells.centres.shape[1], 1), self.layout
-        visits = routed.select("row_id", "inputs", F.explode("cells").alias("cell"))
+        visits = routed.select("row_id", "inputs", *{"reach"} & set(routed.columns), F.explode("cells").alias("cell"))
         counted = dict(visits.groupBy("cell").count().collect())
         visitors = np.array([counted.get(cell, 0) for cell in range(len(self.cells.sizes))], float)
         # The work of a tile is far greater than its bytes suggest, so it decides the task count.
@@ -153,7 +156,8 @@ class CellIndex:
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
             if not len(queries) or not len(points):
                 return pa.table({})
-            found = PointTile.of(points, k).nearest(to_matrix(queries["inputs"]), k, layout)
+            reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
+            found = TileSearch(PointTile.of(points, k), k, layout).nearest(to_matrix(queries["inputs"]), reach)
             asked = queries.select(["row_id", "cell"]).take(found.value_parent_indices())
             return asked.append_column("neighbour", found.flatten())
 

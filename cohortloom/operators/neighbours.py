@@ -6,6 +6,7 @@ distances are compared at nine decimals, and ties go to the lower id.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from cohortloom.functions.vectors import to_matrix
 from cohortloom.operators.cell_index import CellIndex
 from cohortloom.operators.input_layout import Layout
 from cohortloom.operators.lookups import may_broadcast
-from cohortloom.operators.point_tiles import NEIGHBOUR, TIE_WIDTH, PointTile
+from cohortloom.operators.point_tiles import NEIGHBOUR, TIE_WIDTH, PointTile, TileSearch
 from cohortloom.operators.ranking import first_rows
 from cohortloom.sources.scratch import materialize
 
@@ -31,6 +32,7 @@ def exact_neighbours(queries: DataFrame, points: DataFrame, k: int, layout: Layo
     points, n_points, width = _measured(points)
     if not n_points:
         return _without_neighbours(queries)
+    width = layout.folded(np.zeros((1, width))).size
     if may_broadcast(8 * n_points * (width + 2)):
         return _by_broadcast(queries, points, k, layout)
     return _with_neighbours(queries, _by_cells(queries, CellIndex.build(points, k, width, layout), k))
@@ -64,8 +66,9 @@ def _by_broadcast(queries: DataFrame, points: DataFrame, k: int, layout: Layout)
     shared = queries.sparkSession.sparkContext.broadcast(tuple(PointTile.of(points.toArrow(), k)))
 
     @F.arrow_udf(f"array<{NEIGHBOUR}>")
-    def search(inputs: pa.Array) -> pa.Array:
-        return PointTile(*shared.value).nearest(to_matrix(inputs), k, layout)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tile = TileSearch(PointTile(*shared.value), k, layout)
+        return (tile.nearest(to_matrix(inputs)) for inputs in batches)
 
     return queries.withColumn("neighbours", search.asNondeterministic()("inputs"))
 

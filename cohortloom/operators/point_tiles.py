@@ -1,5 +1,11 @@
-"""The search that one task of a nearest-neighbour join makes among a bounded tile of points."""
+"""The search that one task of a nearest-neighbour join makes among a bounded tile of points.
 
+The tile is cut into nested boxes, and a query skips every box that lies beyond its k-th point so far.
+The denser the points, the smaller the share of them that is compared at all.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -15,8 +21,11 @@ TIE_WIDTH = 2 * 10.0**-DISTANCE_DECIMALS
 # Neighbours sort in that order: ``rounded`` is the squared distance.
 NEIGHBOUR = "struct<rounded: double, row_id: bigint, label: double, distance: double>"
 
-_QUERIES_PER_STEP = 256
-_POINTS_PER_STEP = 4096
+_QUERIES_PER_STEP = 2048
+_POINTS_PER_STEP = 256
+
+# A query takes its first bound from a box of at most this many steps' points around it.
+_STEPS_AT_HOME = 4
 
 
 class PointTile(NamedTuple):
@@ -32,44 +41,141 @@ class PointTile(NamedTuple):
         ids, vectors = table["row_id"].to_numpy(), to_matrix(table["inputs"])
         _, group = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
         order = np.lexsort((ids, group))
-        kept = order[np.arange(len(order)) - np.searchsorted(group[order], group[order]) < k]
-        # In random order, the first points seen already give a tight bound on the distances.
-        kept = np.random.default_rng(0).permutation(kept)
+        kept = order[_places(group[order]) < k]
         return cls(ids[kept], table["label"].to_numpy()[kept], vectors[kept])
 
-    def nearest(self, queries: np.ndarray, k: int, layout: Layout = Layout()) -> pa.ListArray:
-        """The k nearest points of each query, or all if there are fewer."""
-        k, screen = min(k, len(self.ids)), _Screen(layout.folded(self.vectors))
-        blocks = [self._search(queries[rows], screen, k, layout) for rows in chunks(len(queries), _QUERIES_PER_STEP)]
-        best, squared = (np.concatenate(parts, axis=None) for parts in zip(*blocks))
-        found = pa.StructArray.from_arrays(
-            [squared.round(DISTANCE_DECIMALS), self.ids[best], self.labels[best], np.sqrt(squared)],
+
+def _places(groups: np.ndarray) -> np.ndarray:
+    """Each entry's place within its run of an ascending array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _squared_gaps(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared distance to a box, summed over the first axis."""
+    gaps = np.minimum(np.maximum(values, low), high) - values
+    return np.einsum("i...,i...->...", gaps, gaps)
+
+
+@dataclass
+class _Box:
+    """Some points and their bounds. If many, those above ``middle`` in ``column`` form the second half."""
+
+    members: np.ndarray
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
+    column: int = 0
+    middle: float = 0.0
+    halves: tuple["_Box", ...] = ()
+
+
+def _nested_boxes(vectors: np.ndarray) -> _Box:
+    boxes = [_Box(np.random.default_rng(0).permutation(len(vectors)))]
+    for box in boxes:
+        if len(box.members) > _POINTS_PER_STEP:
+            some = vectors[box.members[:256]]
+            # The cut that explains the most variance. A power just under a half prefers the more even one.
+            excess = np.maximum(some - some.mean(axis=0), 0)
+            n_above = np.count_nonzero(excess, axis=0)
+            box.column = (excess.sum(axis=0) / np.maximum(n_above * (len(some) - n_above), 1) ** 0.49).argmax()
+            box.middle = some[:, box.column].mean()
+            above = vectors[box.members, box.column] > box.middle
+            if above.all() or not above.any():
+                above = np.arange(len(above)) % 2 == 1
+            box.halves = _Box(box.members[~above]), _Box(box.members[above])
+            boxes += box.halves
+    for box in reversed(boxes):
+        corners = [corner for half in box.halves for corner in (half.low, half.high)] or vectors[box.members]
+        box.low, box.high = np.min(corners, axis=0), np.max(corners, axis=0)
+    # A search pays for each column in which a half differs from its box, so slight differences are given up.
+    for box in boxes:
+        for half in box.halves:
+            slight = half.high - half.low > 0.75 * (box.high - box.low)
+            half.low[slight], half.high[slight] = box.low[slight], box.high[slight]
+    return boxes[0]
+
+
+class TileSearch:
+    """Exact searches in one tile. ``compared`` counts the pairs of query and point that were screened."""
+
+    def __init__(self, tile: PointTile, k: int, layout: Layout = Layout()):
+        self.tile, self.k, self.layout, self.compared = tile, min(k, len(tile.ids)), layout, 0
+        folded = layout.folded(tile.vectors)
+        self.root, self.screen = _nested_boxes(folded), _Screen(folded)
+
+    def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> pa.ListArray:
+        """The k nearest points of each query, or all if there are fewer; with ``reach``, only that near."""
+        found = []
+        for rows in chunks(len(queries), _QUERIES_PER_STEP):
+            limits = self._first_limits(queries[rows]) if reach is None else np.square(reach[rows])
+            query, point, squared = self._search(queries[rows], limits)
+            found.append((query + rows.start, point, squared))
+        query, point, squared = map(np.concatenate, zip(*found))
+        neighbours = pa.StructArray.from_arrays(
+            [squared.round(DISTANCE_DECIMALS), self.tile.ids[point], self.tile.labels[point], np.sqrt(squared)],
             ["rounded", "row_id", "label", "distance"],
         )
-        return pa.ListArray.from_arrays(np.arange(len(queries) + 1, dtype=np.int32) * k, found)
-
-    def _search(self, queries: np.ndarray, screen: "_Screen", k: int, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
-        """Measure exactly only the pairs that the screen cannot rule out, and keep the best k."""
-        own = np.arange(len(queries))
-        best, squared = np.zeros((len(queries), 0), np.intp), np.zeros((len(queries), 0))
-        lifted, norms = screen.lifted(layout.folded(queries))
-        for step in chunks(len(self.ids), max(_POINTS_PER_STEP, k)):
-            at_least = lifted @ screen.points[step].T
-            if step.start:
-                reach = squared[:, -1]
-            else:
-                likely = self.vectors[at_least.argpartition(k - 1)[:, :k]]
-                reach = layout.paired_distances(likely, queries[:, None]).max(axis=1)
-            too_far = at_least > (reach + TIE_WIDTH - norms).astype(np.float32)[:, None]
-            query, point = np.divmod(np.flatnonzero(~too_far), too_far.shape[1])
-            measured = layout.paired_distances(queries[query], self.vectors[step][point])
-
-            query = np.append(query, own.repeat(best.shape[1]))
-            point, measured = np.append(point + step.start, best), np.append(measured, squared)
-            order = np.lexsort((self.ids[point], measured.round(DISTANCE_DECIMALS), query))
-            kept = order[np.searchsorted(query[order], own)[:, None] + np.arange(k)]
-            best, squared = point[kept], measured[kept]
-        return best, squared
+        return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(len(queries) + 1)), neighbours)
+
+    def _first_limits(self, queries: np.ndarray) -> np.ndarray:
+        """For each query, a squared distance within which it has k points."""
+        folded, limits = self.layout.folded(queries), np.zeros(len(queries))
+        pending = [(self.root, np.arange(len(queries)))]
+        while pending:
+            box, asking = pending.pop()
+            if box.halves and len(box.members) > _STEPS_AT_HOME * max(_POINTS_PER_STEP, self.k):
+                above = folded[asking, box.column] > box.middle
+                for half, other, side in zip(box.halves, box.halves[::-1], (~above, above)):
+                    if side.any():
+                        pending.append((half if len(half.members) >= self.k else other, asking[side]))
+                continue
+            at_least = self.screen.lifted(folded[asking])[0] @ self.screen.points[box.members].T
+            likely = self.tile.vectors[box.members[at_least.argpartition(self.k - 1)[:, : self.k]]]
+            limits[asking] = self.layout.paired_distances(likely, queries[asking, None]).max(axis=1)
+            self.compared += at_least.size
+        return limits
+
+    def _boxes_within(self, columns: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The points of each smallest box, and the queries whose limit, as it then is, reaches the box."""
+        gaps = _squared_gaps(columns, self.root.low[:, None], self.root.high[:, None])
+        pending = [(self.root, np.arange(len(limits)), gaps)]
+        while pending:
+            box, asking, gaps = pending.pop()
+            reaches = ~(gaps * (1 - TIE_WIDTH) > limits[asking] + TIE_WIDTH)
+            asking, gaps = asking[reaches], gaps[reaches]
+            if len(asking) and not box.halves:
+                yield box.members, asking
+            for half in box.halves if len(asking) else ():
+                narrower = np.flatnonzero((half.low > box.low) | (half.high < box.high))
+                values = columns[narrower].take(asking, axis=1)
+                inner = _squared_gaps(values, half.low[narrower, None], half.high[narrower, None])
+                outer = _squared_gaps(values, box.low[narrower, None], box.high[narrower, None])
+                pending.append((half, asking, gaps + (inner - outer)))
+
+    def _search(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Measure exactly only the pairs that neither boxes nor screen rule out, and keep the best k."""
+        folded = self.layout.folded(queries)
+        lifted, norms = self.screen.lifted(folded)
+        found, n_found = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))], 0
+        for members, asking in self._boxes_within(np.ascontiguousarray(folded.T), limits):
+            at_least = self.screen.points[members] @ lifted.take(asking, axis=0).T
+            too_far = at_least > (limits[asking] + TIE_WIDTH - norms[asking]).astype(np.float32)
+            point, query = np.divmod(np.flatnonzero(~too_far), len(asking))
+            query, point = asking[query], members[point]
+            found.append((query, point, self.layout.paired_distances(queries[query], self.tile.vectors[point])))
+            n_found += len(query)
+            self.compared += at_least.size
+            if n_found > 2 * self.k * len(queries):
+                found, n_found = [self._best(found, limits)], 0
+        return self._best(found, limits)
+
+    def _best(self, found: list[tuple[np.ndarray, ...]], limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each query's k best pairs, in order. The k-th tightens its limit."""
+        query, point, squared = map(np.concatenate, zip(*found))
+        order = np.lexsort((self.tile.ids[point], squared.round(DISTANCE_DECIMALS), query))
+        places = _places(query[order])
+        kept, last = order[places < self.k], order[places == self.k - 1]
+        np.minimum.at(limits, query[last], squared[last])
+        return query[kept], point[kept], squared[kept]
 
 
 class _Screen:

@@ -13,6 +13,10 @@ def frame_of(spark, vectors):
     return local_frame(spark, rows, "row_id bigint, label int, inputs array<double>")
 
 
+def tile_search(points, k):
+    return point_tiles.TileSearch(point_tiles.PointTile(np.arange(len(points)), np.zeros(len(points)), points), k)
+
+
 def assert_exact(spark, queries, points, k):
     found = neighbours.exact_neighbours(frame_of(spark, queries), frame_of(spark, points), k).collect()
     assert sorted(row.row_id for row in found) == list(range(len(queries)))
@@ -41,11 +45,22 @@ def test_single_precision_screening_never_loses_a_neighbour(monkeypatch, offset,
     points, queries = random.integers(0, 2, (2, 600, 6)) * 50 + random.normal(0, 1e-4, (2, 600, 6)) + offset
     points[:3, 0] += stray
     queries[:3, :2] += stray
-    found = point_tiles.PointTile(np.arange(600), np.zeros(600), points).nearest(queries, 5)
+    found = tile_search(points, 5).nearest(queries)
     expected = np.square(queries[:, None] - points).sum(axis=2).round(9).argsort(kind="stable")[:, :5]
     assert found.flatten().field("row_id").to_pylist() == expected.ravel().tolist()
 
 
+def test_the_share_of_pairs_compared_falls_as_points_grow():
+    answers = np.random.default_rng(7).integers(0, 4, (64_100, 10)).astype(float)
+    queries, shares = answers[-100:], []
+    for size in (4_000, 64_000):
+        search = tile_search(answers[:size], 5)
+        expected = [np.square(answers[:size] - query).sum(axis=1).argsort(kind="stable")[:5] for query in queries]
+        assert search.nearest(queries).flatten().field("row_id").to_pylist() == np.ravel(expected).tolist()
+        shares.append(search.compared / (size * len(queries)))
+    assert shares[1] < shares[0] / 3
+
+
 def test_fewer_points_than_neighbours(spark, either_size):
     assert_exact(spark, np.eye(2), np.array([[3.0, 4.0], [3.0, 4.0]]), 7)
 
