@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -39,11 +40,11 @@ JOB_MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that turn a session and an input folder into a DataFrame, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -59,10 +60,10 @@ def _settings(job: Callable[..., DataFrame]) -> dict[str, int | str]:
     return {parameter.name: parameter.default for parameter in parameters if isinstance(parameter.default, int | str)}
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(
             name, help=job.__doc__.splitlines()[0].replace("%", "%%"), description=job.__doc__
         )
@@ -76,12 +77,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job, store its result under ``results/`` of a given output folder, and print it."""
-    options = _parser().parse_args(arguments)
+    options = _parser(modules).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortloom").setLevel(logging.INFO)
-    spark, job = build_session(options.master), jobs()[options.job]
+    spark, job = build_session(options.master), jobs(modules)[options.job]
     writes_files = "output_dir" in inspect.signature(job).parameters
     settings = {setting: getattr(options, setting) for setting in _settings(job)}
     result = job(spark, options.data_dir, *([options.output] if writes_files else []), **settings)

@@ -90,7 +90,9 @@ def _against_rest(margins: Forest, width: int) -> BlackBox:
     return BlackBox(probabilities, width)
 
 
-def _on_dense_inputs(spark: SparkSession, saved: Predictor, width: int, path: str) -> Forest | Network | BlackBox | None:
+def _on_dense_inputs(
+    spark: SparkSession, saved: Predictor, width: int, path: str
+) -> Forest | Network | BlackBox | None:
     match saved:
         case ForestPredictor(forest=forest):
             return forest

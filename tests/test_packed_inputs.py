@@ -49,7 +49,7 @@ def assert_as_on_dense_inputs(fitted, learner, class_count):
         TrainedModel(encoder, learner.fit(train, 1)).score(unseen),
         dense.predict(unseen.withColumn("inputs", encoder.vector(unseen))),
     )
-    found, expected = (np.array([row[1] for row in sorted(rows.select("row_id", output).collect())]) for rows in results)
+    found, expected = (np.array(rows.orderBy("row_id").select(output).collect()) for rows in results)
     assert found == pytest.approx(expected, abs=1e-5)
 
 

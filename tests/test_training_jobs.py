@@ -61,6 +61,19 @@ def test_forest_training_starts_from_the_filtered_export(spark, tiny, tmp_path):
     assert (scored.prediction == scored.label).mean() > 0.9
 
 
+def test_further_runs_store_no_copy_of_the_features(spark, tiny, monkeypatch):
+    frame_type, stored = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: stored.append(frame.columns) or checkpoint(frame))
+
+    def copies_of_features(runs: int) -> int:
+        stored.clear()
+        forest_studies.survey_forest_training(spark, tiny, runs=runs, depth=1)
+        return sum(not {"age", "inputs", "bins"}.isdisjoint(columns) for columns in stored)
+
+    assert 0 < copies_of_features(1) == copies_of_features(3)
+
+
 def test_forest_evaluation_rows_are_consistent(spark, tiny):
     rows = forest_studies.survey_forest_evaluation(spark, tiny, runs=2).toPandas()
     assert sorted(set(rows.run_no)) == [1, 2] and rows.f1_macro.mean() > 0.4
