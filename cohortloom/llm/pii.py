@@ -105,6 +105,14 @@ RECOGNISERS = (
     Recogniser("ip", r"\d\.\d+\.\d", r"[0-9]+(*SKIP)(?:\.[0-9]+){3}", _is_ipv4, 0.8, core=True),
     Recogniser("card", r"(\d[ -]?){16}", r"[0-9](?:[ -]?[0-9])+", _has_digits(16, 19, passes_luhn), 0.85, core=True),
     Recogniser("phone", r"\+\d", r"\+[0-9][ ().0-9-]+[0-9]", _has_digits(8, 15), 0.8, core=True),
+    # Addresses that are spelled out to keep them from crawlers.
+    Recogniser(
+        "email",
+        r"(?i)[\[(]at[\])]",
+        r"(?i)[a-z0-9._%+-]+(*SKIP) ?[\[(]at[\])] ?[a-z0-9-]+(?:(?:\.| ?[\[(]dot[\])] ?)[a-z0-9-]+)+",
+        bool,
+        0.6,
+    ),
     # Shorter card numbers, and cards and phone numbers that run into a neighbouring number.
     Recogniser(
         "card",

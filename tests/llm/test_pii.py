@@ -52,6 +52,7 @@ def test_core_spans_are_the_plain_leftmost_matches(text):
         ("from 2001:db8::1 at 12:30:45", [("ip", "2001:db8::1")]),
         ('token = "0123456789abcdef0123456789abcdef"', [("secret", "0123456789abcdef0123456789abcdef")]),
         ("commit 0123456789abcdef0123456789abcdef", []),
+        ("to ann [at] example (dot) org.", [("email", "ann [at] example (dot) org")]),
         ("😀 a@example.org", [("email", "a@example.org")]),
     ],
 )
