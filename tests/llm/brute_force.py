@@ -88,5 +88,6 @@ def nearest(ids: np.ndarray, vectors: np.ndarray, query_ids, k: int) -> dict[int
     found = {}
     for query_id in query_ids:
         scores = (vectors.astype(float) * vectors[ids == query_id].astype(float)).sum(axis=1)
-        found[query_id] = [other for other in ids[np.lexsort((ids, -scores))[: k + 1]].tolist() if other != query_id][:k]
+        ranked = ids[np.lexsort((ids, -scores))]
+        found[query_id] = ranked[ranked != query_id][:k].tolist()
     return found

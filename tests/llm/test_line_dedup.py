@@ -11,7 +11,8 @@ from tests.llm import brute_force
 from tests.support import assert_same_rows, sql_result
 
 NOTICE = "All rights are reserved"
-LINES = [NOTICE, f" \t{NOTICE.upper()}\r", "é" * 19, "é" * 20, "É" * 20, "", *(f"Line number {no} of a few" for no in range(30))]
+LINES = [NOTICE, f" \t{NOTICE.upper()}\r", "é" * 19, "é" * 20, "É" * 20, ""]
+LINES += [f"Line number {no} of a few" for no in range(30)]
 
 
 def random_texts(count: int) -> dict[int, str]:
@@ -59,7 +60,7 @@ def test_runs_are_merged_without_a_shuffle(spark, make_docs, capsys):
 
 def test_odd_rows(make_docs, odd_rows):
     twice = "In two documents only, though in three rows"
-    shared = [(None, NOTICE), (10, f"{NOTICE}\n{twice}"), (10, f"{NOTICE}\n{twice}"), (11, f"{NOTICE}\n{twice}\n{NOTICE}")]
+    shared = [(None, NOTICE), *[(10, f"{NOTICE}\n{twice}")] * 2, (11, f"{NOTICE}\n{twice}\n{NOTICE}")]
     expected = [(doc_id, text or "", (text or "").count("\n") + 1, 0) for doc_id, text in odd_rows]
     expected += [(None, "", 1, 1), (10, twice, 2, 1), (10, twice, 2, 1), (*shared[3], 3, 0)] if odd_rows else []
     result = dedup_lines(make_docs(odd_rows and odd_rows + shared), batches=2).collect()

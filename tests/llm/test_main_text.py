@@ -27,6 +27,8 @@ REMARK = "I walked there last week and saw nothing at all, though I waited for t
 LEGAL = "All rights reserved by the publisher of this site."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{SHORT}</p>"
 
+SOUP = "<p> </p> <li> <td> <tr> <div> </div> <a> </a> <svg> <h1> <br/> <p/> < <![ & x".split()
+
 LAYOUTS = {
     "semantic": (
         f"<header><h1><a href=/>Valley News</a></h1><nav>{MENU}</nav></header><main><article><h1>{TITLE}</h1>{BODY}"
@@ -74,7 +76,7 @@ def test_blocks(html, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <div> </div> <a> </a> <svg> <h1> <br/> <p/> < <![ & x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_becomes_a_tree(parts):
     nodes = parse_pages(["".join(parts)] * 2)
     own = np.arange(len(nodes.end))
@@ -128,7 +130,8 @@ def test_odd_pages(spark, model):
     long = f"<article><h1>{TITLE}</h1>{BODY * 2000}</article>"
     deep = "<div>" * 5000 + LAYOUTS["semantic"]
     htmls = [(1, None), (2, ""), (None, LAYOUTS["semantic"]), (3, deep), (3, deep), (4, long), (5, f"<nav>{MENU}")]
-    pages = local_frame(spark, [(*row, None, "x") for row in htmls], "page_id long, html string, url string, text string")
+    schema = "page_id long, html string, url string, text string"
+    pages = local_frame(spark, [(*row, None, "x") for row in htmls], schema)
     whole = "\n".join([TITLE, *[FIRST, SECOND, SHORT] * 2000])
     assert Counter(map(tuple, extract_main_text(pages, model).select("page_id", "text").collect())) == Counter(
         [(1, ""), (2, ""), (None, ARTICLE), (3, ARTICLE), (3, ARTICLE), (4, whole), (5, "")]

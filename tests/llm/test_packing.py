@@ -14,7 +14,8 @@ from cohortloom.llm.packing import Harmonic, Piece, assemble_sequences, pack_doc
 from cohortloom.llm.vocabularies import tokenizer_file
 from cohortloom.sources.tables import read_table
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "　", "\x1c", "the", "'s", "'", "12", "é", "你", "😀", "<|endoftext|>", "."]
+FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\u3000", "\x1c"]
+FRAGMENTS += ["the", "'s", "'", "12", "é", "你", "😀", "<|endoftext|>", "."]
 
 
 @pytest.fixture(scope="module")
@@ -56,11 +57,9 @@ def test_every_id_lies_in_exactly_one_piece(lengths, classes, max_waste):
 def test_odd_rows(make_docs, odd_rows, library):
     pieces = pack_documents(make_docs(odd_rows), tokenizer_file(BYTE_TOKENIZER), end_id=1)
     rows = pieces.collect()
-    assert Counter(
-        (row.doc_id, place, token) for row in rows for place, token in enumerate(np.frombuffer(row.ids, "<u4"), row.start)
-    ) == Counter(
-        (doc_id, place, token) for doc_id, text in odd_rows for place, token in enumerate([*library.encode(text or "").ids, 1])
-    )
+    found = [(row.doc_id, item) for row in rows for item in enumerate(np.frombuffer(row.ids, "<u4"), row.start)]
+    encoded = [(doc_id, [*library.encode(text or "").ids, 1]) for doc_id, text in odd_rows]
+    assert Counter(found) == Counter((doc_id, item) for doc_id, ids in encoded for item in enumerate(ids))
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=7).collect()}
     assert all(sequences[row.sequence_id].ids[4 * row.offset :].startswith(row.ids) for row in rows)
     for _, n_tokens, ids in sequences.values():

@@ -60,7 +60,7 @@ def test_the_report_has_exact_scores_and_high_recall(spark, small):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (4, [-1.0, 0.0]), (5, [1.0, 1.0, 1.0])]
+    usable = [(1, [1.0, 0.0]), *((no, [2.0, 5.0]) for no in (3, 2, 2)), (4, [-1.0, 0.0]), (5, [1.0, 1.0, 1.0])]
     rows = table(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)])
     found = nearest_vectors(rows, rows.where("vec_id = 1 OR vec_id >= 5"), k=20)
     assert sorted(found.collect()) == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]
