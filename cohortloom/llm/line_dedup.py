@@ -25,7 +25,10 @@ def hashed_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
     A line's key is the line without ASCII white space at its ends, and with A to Z lower-cased.
     """
     stripped = F.btrim("line", F.lit(string.whitespace))
-    key = F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
+    # On a line of ASCII alone, the much faster ``lower`` does the same.
+    key = F.when(F.octet_length(stripped) == F.length(stripped), F.lower(stripped)).otherwise(
+        F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase)
+    )
     return (
         docs.select(row_key().alias("row"), _lines().alias("lines"))
         .select("row.*", F.posexplode_outer("lines").alias("line_no", "line"))
