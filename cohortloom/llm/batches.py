@@ -19,6 +19,8 @@ def blocks(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str = "tex
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
             yield batch.slice(start, stop - start)
             start = stop
+            # Workers live on after their task, and Arrow would keep the memory of their largest block.
+            pa.default_memory_pool().release_unused()
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
