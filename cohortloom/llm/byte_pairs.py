@@ -17,18 +17,27 @@ WORDS_AT_ONCE = 24
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
-def _splits_before_words(settings: dict) -> bool:
-    """Whether a new token always starts at a space before a word, and tokens spell out their bytes."""
+def _splits_at_words(settings: dict) -> bool:
+    """Whether a new token always starts before and after a word, and tokens spell out their bytes."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or settings["normalizer"])
         and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
-        and not any(added["lstrip"] or added["rstrip"] or " " in added["content"] for added in settings["added_tokens"])
+        and not any(added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
+        and all(set(added["content"]).isdisjoint(" ,.") for added in settings["added_tokens"])
     )
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each byte but the last, whether it is a small letter before a comma or a full stop."""
+    ends = (data[1:] == ord(",")) | (data[1:] == ord("."))
+    before = data[:-1][ends]
+    ends[ends] = (ord("a") <= before) & (before <= ord("z"))
+    return ends
+
+
 class TextEncoder:
     """Gives the ids that a ``tokenizers`` definition gives without added special tokens."""
 
@@ -37,7 +46,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         settings = json.loads(definition)
-        self.by_word = _splits_before_words(settings)
+        self.by_word = _splits_at_words(settings)
         self.starts_word = np.ones(256, bool)
         self.starts_word[_WHITE_SPACE_LEADS] = False
         vocabulary = self.tokenizer.get_vocab()
@@ -53,7 +62,8 @@ class TextEncoder:
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each byte but the last, whether it is a space at which a new token must start."""
         starts = data[:-1] == ord(" ")
-        starts[starts] = self.starts_word[data[1:][starts]]
+        spaces = np.flatnonzero(starts)
+        starts[spaces] = self.starts_word[data[1:][spaces]]
         return starts
 
     def _table(self, words: pa.Array) -> pa.ListArray:
@@ -71,5 +81,7 @@ class TextEncoder:
         if not self.by_word:
             return pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
         data, bounds = text_bytes(texts)
-        words = cut_into_chunks(data, bounds, self._word_starts(data)[1:])
+        cuts = _word_ends(data)
+        cuts[:-1] |= self._word_starts(data)[1:]
+        words = cut_into_chunks(data, bounds, cuts)
         return join_by_position(self._table(words.distinct), words.codes, words.bounds)
