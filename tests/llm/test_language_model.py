@@ -70,7 +70,8 @@ def test_odd_rows_with_most_words_left_to_the_join(make_docs, odd_rows):
     scored = score_documents(docs, model).collect()
     assert Counter((*row[:3], round(row.base_score, 3)) for row in scored) == Counter(expected)
     assert all(-math.inf < row.score < 0 for row in scored)
-    n_shared_classes = len(model.lexicon.endings) + 1
-    assert model.lexicon.class_counts.sum() == counts.total() + 0.5 * (len(counts) + n_shared_classes)
+    # The end token is a possible outcome even if no text was seen.
+    n_outcomes = len({*counts, ""}) + len(model.lexicon.endings) + 1
+    assert model.lexicon.class_counts.sum() == counts.total() + 0.5 * n_outcomes
     (unseen,) = score_documents(make_docs([(9, "zzz")]), model).collect()
     assert (unseen.n_tokens, unseen.n_known) == (2, bool(odd_rows)) and unseen.score < 0
