@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortloom.llm.batches import Words, owners_of
+from cohortloom.llm.batches import Words, owners_of, split_at_white_space
 
 JUNK, ABSTAIN, CLEAN = 0, 1, 2
 
@@ -16,10 +16,14 @@ WORD_TRAITS = {
     "no_letter": r"^\PL*$",
     "symbols": r"[#$%&*<=>\\^_`{|}~\x{FFFD}]|[!?]{2}",
     "capitals": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
-    "irregular": r"^[^\pL\pN\"'(\p{Pi}¿¡]|[^\pL\pN\pM\"'.,;:)\p{Pf}]{2}$",
-    "sentence_end": r"[.!?。！？।؟][\"')\p{Pf}]?$",
+    "irregular": r"^[^\pL\pN\"'(\p{Pi}¿¡「『（《]|[^\pL\pN\pM\"'.,;:)\p{Pf}」』）》]{2}$",
+    "sentence_end": r"[.!?。！？।؟][\"')\p{Pf}」』）]?$",
 }
 
+# In scripts that put no spaces between words, four characters and the punctuation after them count as one.
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}ー\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_UNSPACED_WORD = _UNSPACED_LETTER + r"{1,4}[\p{Po}\p{Pe}\p{Pf}]*"
+
 # Shares are taken as if every text had this many more ordinary words: a few words prove little.
 BENEFIT_OF_DOUBT = 8
 
@@ -48,6 +52,14 @@ LABELLERS = (
 )
 
 
+def words_of(texts: pa.Array) -> Words:
+    """The words of some texts, whether or not their script separates them."""
+    words = Words.of(*split_at_white_space(texts))
+    if pc.any(pc.match_substring_regex(words.distinct, _UNSPACED_LETTER)).as_py():
+        return Words.of(*split_at_white_space(pc.replace_substring_regex(texts, _UNSPACED_WORD, r"\0 ")))
+    return words
+
+
 def word_traits(distinct: pa.Array) -> np.ndarray:
     """For each word, one bit per entry of :data:`WORD_TRAITS`."""
     traits = np.zeros(len(distinct), np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.vectors import to_cells, to_matrix
-from cohortloom.llm.batches import Batches, Words, as_lists, blocks, owners_of, split_at_white_space
+from cohortloom.llm.batches import Batches, Words, as_lists, blocks, owners_of
 from cohortloom.llm.documents import id_and_text, unused_name, whole_text
 from cohortloom.llm.gathering import about
 from cohortloom.llm.labellers import (
@@ -27,6 +27,7 @@ from cohortloom.llm.labellers import (
     fit_label_model,
     measures,
     word_traits,
+    words_of,
 )
 
 WORD_SLOTS, MEASURE_SLOTS = 1 << 13, 1 << 13
@@ -48,7 +49,7 @@ class _Features(NamedTuple):
 
 
 def _measured(texts: pa.Array) -> tuple[Words, dict[str, np.ndarray]]:
-    words = Words.of(*split_at_white_space(texts))
+    words = words_of(texts)
     return words, measures(words, word_traits(words.distinct))
 
 

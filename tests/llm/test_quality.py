@@ -10,6 +10,13 @@ from cohortloom.llm.quality import classify_quality, drop_low_quality, fit_quali
 from cohortloom.sources.tables import read_table
 from tests.llm.conftest import PROSE
 
+OTHER_SCRIPTS = [
+    "今天天气很好，我们去公园散步。湖边的柳树已经发芽，孩子们在草地上放风筝。傍晚时分，大家一起回家吃饭。",
+    "今日は天気がよかったので、家族と一緒に公園へ行きました。「また来ようね」と妹が言いました。夕方には家に帰りました。",
+    "วันนี้อากาศดีมากพวกเราจึงไปเดินเล่นที่สวนสาธารณะ เด็กๆวิ่งเล่นกันอยู่ริมทะเลสาบ ตอนเย็นทุกคนกลับบ้านไปกินข้าวด้วยกัน",
+    "Сегодня хорошая погода, и мы пошли гулять в парк. У озера уже распустились ивы. Вечером все вернулись домой.",
+]
+
 
 def test_expectation_maximisation_recovers_the_accuracies_and_beats_a_majority_vote():
     random, accuracies = np.random.default_rng(0), np.array([0.97, 0.9, 0.7, 0.6, 0.55])
@@ -45,6 +52,13 @@ def test_a_corpus_without_junk_loses_nothing(spark, small):
     assert drop_low_quality(clean).count() >= 0.99 * clean.count()
 
 
+def test_prose_is_kept_in_any_script_and_repetition_is_not(spark, small, make_docs):
+    model = fit_quality_model(read_table(spark, small, "documents"))
+    texts = [*OTHER_SCRIPTS, "买" * 1500, "点击这里领取免费奖品。" * 50]
+    kept = drop_low_quality(make_docs(enumerate(texts)), model)
+    assert [row.text for row in sorted(kept.collect())] == OTHER_SCRIPTS
+
+
 def test_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     model = fit_quality_model(docs)
