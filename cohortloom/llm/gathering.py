@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import Batches
@@ -29,7 +29,7 @@ def sum_over_tasks(rows: DataFrame, vector_of: Callable[[Batches], np.ndarray],
     return total
 
 
-def about(count: int, rows: DataFrame, n_rows: int, key: str) -> DataFrame:
-    """About ``count`` of ``n_rows`` rows, chosen by the hash of a key and so without a shuffle."""
+def is_drawn(count: int, n_rows: int, key: str) -> Column:
+    """True for about ``count`` of ``n_rows`` rows, chosen by the hash of a key and so without a shuffle."""
     slots = 1 << 48
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(slots)) < slots * min(1, count / max(n_rows, 1)))
+    return F.pmod(F.xxhash64(key), F.lit(slots)) < slots * min(1, count / max(n_rows, 1))

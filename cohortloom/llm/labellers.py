@@ -17,6 +17,7 @@ WORD_TRAITS = {
     "symbols": r"[#$%&*<=>\\^_`{|}~\x{FFFD}]|[!?]{2}",
     "capitals": r"^\P{Ll}*\p{Lu}\P{Ll}*\p{Lu}\P{Ll}*$",
     "irregular": r"^[^\pL\pN\"'(\p{Pi}¿¡「『（《]|[^\pL\pN\pM\"'.,;:)\p{Pf}」』）》]{2}$",
+    "encoded": r"://|[A-Za-z0-9+/=]{28}",
     "sentence_end": r"[.!?。！？।؟][\"')\p{Pf}」』）]?$",
 }
 
@@ -44,6 +45,7 @@ LABELLERS = (
     Labeller("symbols", clean=(0, 0.03), junk=(0.15, np.inf)),
     Labeller("capitals", clean=(0, 0.08), junk=(0.35, np.inf)),
     Labeller("irregular", clean=(0, 0.05), junk=(0.2, np.inf)),
+    Labeller("encoded", clean=(0, 0.05), junk=(0.5, np.inf)),
     Labeller("sentence_end", clean=(0.02, 0.25), junk=_NEVER),
     Labeller("word_length", clean=(3, 9), junk=_NEVER),
     Labeller("echoes", clean=(0, 0.05), junk=(0.25, np.inf)),

@@ -17,7 +17,7 @@ from cohortloom.llm.boosting import BoostedTrees, fit_boosted_trees
 from cohortloom.llm.documents import whole_text
 from cohortloom.llm.dom import Nodes, parse_pages
 from cohortloom.llm.dom_features import decode_tree, node_features, subtree_sums
-from cohortloom.llm.gathering import about
+from cohortloom.llm.gathering import is_drawn
 from cohortloom.llm.page_layouts import MAIN_LETTER, composed_page
 
 BLOCK_BYTES = 1 << 20
@@ -62,7 +62,7 @@ def fit_extractor(
 ) -> BoostedTrees:
     """Train on the composed pages and on at most ``sample_nodes`` nodes of about ``sample_pages`` real ones."""
     real = (
-        about(sample_pages, pages, pages.count(), "page_id")
+        pages.where(is_drawn(sample_pages, pages.count(), "page_id"))
         .select(whole_text("html").alias("html"))
         .mapInArrow(_marked_up_examples, _EXAMPLES)
         .orderBy(F.xxhash64("features"), "label")

@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.literals import constant
 from cohortloom.functions.vectors import to_cells, to_matrix
 from cohortloom.llm.batches import Batches, Words, as_lists, blocks, owners_of
 from cohortloom.llm.documents import id_and_text, unused_name, whole_text
-from cohortloom.llm.gathering import about
+from cohortloom.llm.gathering import is_drawn
 from cohortloom.llm.labellers import (
     LABELLERS,
     Labeller,
@@ -34,6 +35,10 @@ WORD_SLOTS, MEASURE_SLOTS = 1 << 13, 1 << 13
 SLOTS = WORD_SLOTS + MEASURE_SLOTS
 BLOCK_BYTES = 2 << 20
 
+# Documents drawn for each distinct row of votes, so that the scorer also meets junk that is too rare
+# to turn up in a uniform sample.
+DRAWS_PER_PATTERN = 4
+
 # A measure is hashed together with each step that it reaches, so the scorer can bend at any of them.
 _SHARE_STEPS = np.array([0.02, 0.05, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.8])
 _COUNT_STEPS = np.array([1, 2, 3, 4, 6, 8, 10, 12, 16, 24, 32, 64])
@@ -116,15 +121,25 @@ def fit_quality_model(
     """Estimate the labellers' accuracies on all documents, and train the scorer on their labels.
 
     Only the counts of the distinct rows of votes are fetched, at most 3 to the power of the number of
-    labellers, and the hashed features of at most ``sample_rows`` documents for the scorer.
+    labellers, and the hashed features of at most ``sample_rows`` documents for the scorer. Up to a
+    quarter of these are drawn per row of votes, and the others uniformly.
     """
 
     def votes_of(batches: Batches) -> Batches:
         for block in blocks(batches, BLOCK_BYTES):
-            yield pa.record_batch({"votes": to_cells(cast_votes(_measured(block["text"])[1], labellers))})
+            votes = cast_votes(_measured(block["text"])[1], labellers)
+            yield pa.record_batch({"doc_id": block["doc_id"], "votes": to_cells(votes)})
 
     docs = id_and_text(docs)
-    tallies = docs.select("text").mapInArrow(votes_of, "votes array<tinyint>").groupBy("votes").count().toArrow()
+    draws = [F.min_by("doc_id", F.xxhash64("doc_id", F.lit(draw))) for draw in range(DRAWS_PER_PATTERN)]
+    tallies = (
+        docs.mapInArrow(votes_of, "doc_id long, votes array<tinyint>")
+        .groupBy("votes")
+        .agg(F.count("*").alias("count"), F.array_compact(F.array(*draws)).alias("drawn"))
+        .withColumn("tie", F.xxhash64("votes"))
+        .toArrow()
+        .sort_by([("count", "descending"), ("tie", "ascending")])
+    )
     counts = tallies["count"].to_numpy()
     labels = fit_label_model(to_matrix(tallies["votes"]).reshape(-1, len(labellers)), counts)
 
@@ -139,10 +154,12 @@ def fit_quality_model(
                 "values": as_lists(bounds, values),
             })
 
+    drawn = pc.list_flatten(tallies["drawn"]).unique()[: sample_rows // 4].to_pylist()
+    for_its_votes = F.array_contains(constant(drawn, "array<bigint>"), F.col("doc_id"))
     examples = (
-        about(sample_rows, docs, int(counts.sum()), "doc_id")
+        docs.where(for_its_votes | is_drawn(sample_rows, int(counts.sum()), "doc_id"))
         .mapInArrow(examples_of, "doc_id long, target double, slots array<smallint>, values array<float>")
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(for_its_votes.desc(), F.xxhash64("doc_id"))
         .limit(sample_rows)
         .toArrow()
     )

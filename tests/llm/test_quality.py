@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,16 @@ def test_prose_is_kept_in_any_script_and_repetition_is_not(spark, small, make_do
     assert [row.text for row in sorted(kept.collect())] == OTHER_SCRIPTS
 
 
+def test_a_rare_kind_of_junk_is_rejected(spark, small, make_docs):
+    # Made-up dumps of digests and lists of addresses.
+    random = Random(0)
+    dumps = [" ".join(random.randbytes(16).hex() for _ in range(80)) for _ in range(2)]
+    links = ["\n".join(f"http://example.org/{random.random()}" for _ in range(60)) for _ in range(2)]
+    junk = make_docs(enumerate(dumps + links, -4)).select("doc_id", "text")
+    model = fit_quality_model(read_table(spark, small, "documents").select(junk.columns).union(junk), sample_rows=800)
+    assert drop_low_quality(junk, model).isEmpty()
+
+
 def test_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     model = fit_quality_model(docs)
