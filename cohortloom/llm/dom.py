@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from cohortloom.llm.dom_names import UNSPOKEN
+
 # Elements that start a new block of text. Custom elements, which have a hyphen in their name, do too.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure"
@@ -38,7 +40,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 class Nodes(NamedTuple):
     """The nodes of some pages in document order, so the subtree of node ``i`` is ``i`` up to ``end[i]``.
 
-    A page's root is its own parent. ``names`` joins the values of the :data:`NAMING_ATTRIBUTES`.
+    A page's root is its own parent. ``names`` joins the values of the :data:`NAMING_ATTRIBUTES`; a block
+    of text has those of its inline elements, if named ones hold all of it.
     """
 
     tag: list[str]
@@ -59,10 +62,16 @@ def _is_block(tag: str) -> bool:
     return tag in BLOCKS or "-" in tag
 
 
+def _names(attrs: list[tuple[str, str | None]]) -> str:
+    names = [value for key, value in attrs if value and key in NAMING_ATTRIBUTES]
+    return " ".join(names + [UNSPOKEN] * (("aria-hidden", "true") in attrs))
+
+
 class _Open(NamedTuple):
     tag: str
     node: int
     is_read: bool
+    inline_names: str = ""
 
 
 class _TreeBuilder(HTMLParser):
@@ -74,6 +83,7 @@ class _TreeBuilder(HTMLParser):
         self.stack = [_Open(PAGE, len(rows), True)]
         self.places: dict[str, list[int]] = defaultdict(list, {PAGE: [0]})
         self.parts: list[str] = []
+        self.inline_names: set[str] = set()
         self.link_chars = 0
         rows.append([PAGE, "", "", page, len(rows), 0, 0, 0, 0])
         self.depth = 1
@@ -86,8 +96,9 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self._add(TEXT, "", text, min(self.link_chars, len(text)))
-            self.parts, self.link_chars = [], 0
+                names = "" if "" in self.inline_names else " ".join(sorted(self.inline_names))
+                self._add(TEXT, names, text, min(self.link_chars, len(text)))
+            self.parts, self.inline_names, self.link_chars = [], set(), 0
 
     def _close(self, tag: str) -> None:
         while True:
@@ -111,15 +122,16 @@ class _TreeBuilder(HTMLParser):
             if not self.stack[-1].is_read and self.stack[-1].tag != block:
                 break
             self._close(block)
-        _, node, was_read = self.stack[-1]
+        _, node, was_read, inline_names = self.stack[-1]
         hidden = any(key == "hidden" or key == "style" and _INVISIBLE.search(value or "") for key, value in attrs)
         if was_read and _is_block(tag):
             self._end_block()
-            names = " ".join([value for key, value in attrs if value and key in NAMING_ATTRIBUTES])
-            node = self._add(tag, names, "", 0)
+            node, inline_names = self._add(tag, _names(attrs), "", 0), ""
             self.depth += 1
+        elif attrs and not inline_names:
+            inline_names = _names(attrs)
         self.places[tag].append(len(self.stack))
-        self.stack.append(_Open(tag, node, was_read and not hidden and tag not in UNREAD))
+        self.stack.append(_Open(tag, node, was_read and not hidden and tag not in UNREAD, inline_names))
 
     def handle_endtag(self, tag: str) -> None:
         if not self.places[tag]:
@@ -134,6 +146,8 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.stack[-1].is_read:
             self.parts.append(data)
+            if not data.isspace():
+                self.inline_names.add(self.stack[-1].inline_names)
             if self.places["a"] or self.places["label"]:
                 self.link_chars += len(data.strip())
 

@@ -1,12 +1,10 @@
 """What is measured on each node of a page, and how scores of nodes become one consistent choice."""
 
-import re
-import zlib
-
 import numpy as np
 
 from cohortloom.llm.batches import bounds_of
 from cohortloom.llm.dom import TEXT, Nodes
+from cohortloom.llm.dom_names import name_cues
 
 # Tags by the part that they usually play.
 TAG_GROUPS = {
@@ -18,23 +16,12 @@ TAG_GROUPS = {
     "table": {"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"},
     "figure": {"figure", "figcaption"},
     "content": {"article", "main"},
-    "furniture": {"nav", "aside", "footer", "menu", "dialog", "search"},
+    "furniture": {"nav", "aside", "footer", "menu", "dialog", "search", "address"},
     "header": {"header"},
     "form": {"form", "fieldset"},
 }
 
-# Words in class names, ids and roles that suggest the main text, and words that suggest something else.
-CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
-CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert author banner breadcrumb breadcrumbs byline comment comments"
-    " complementary consent contentinfo cookie cookies copyright discussion disclaimer foot footer gdpr header"
-    " legal login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popular"
-    " popup promo rail recommended related replies reply respond responses search share sharing side sidebar"
-    " signup social sponsor sponsored subscribe tags teaser toolbar topbar trending widget".split()
-)
-
 _SEEN_IN_GRANDPARENT = ("box", "link_density", "prose_share", "controls")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GROUP_OF = {tag: group for group, tags in enumerate(TAG_GROUPS.values()) for tag in tags}
 
 
@@ -54,16 +41,6 @@ def _best_of_page(nodes: Nodes, merit: np.ndarray) -> np.ndarray:
     return np.lexsort((-merit, nodes.page))[nodes.depth == 0][nodes.page]
 
 
-def _name_cues(names: list[str]) -> np.ndarray:
-    """Per node: has a content word, has a clutter word, and a hash of its names without their digits."""
-    cues = {}
-    for name in set(names):
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        has_content, has_clutter = not CONTENT_WORDS.isdisjoint(words), not CLUTTER_WORDS.isdisjoint(words)
-        cues[name] = has_content, has_clutter, zlib.crc32(" ".join(words).encode())
-    return np.array([cues[name] for name in names], np.int64).T
-
-
 def _relation(nodes: Nodes, name: str, anchor: np.ndarray) -> dict[str, np.ndarray]:
     """Where each node lies as seen from a chosen node of its page."""
     own = np.arange(len(anchor))
@@ -81,7 +58,7 @@ def node_features(nodes: Nodes) -> dict[str, np.ndarray]:
     own, parent, root = np.arange(len(nodes.page)), nodes.parent, np.flatnonzero(nodes.depth == 0)[nodes.page]
     group = np.array([_GROUP_OF.get(tag, len(TAG_GROUPS)) for tag in nodes.tag])
     is_a = {name: group == no for no, name in enumerate([*TAG_GROUPS, "box"])}
-    named_content, named_clutter, name_hash = _name_cues(nodes.names)
+    named_content, named_clutter, name_hash = name_cues(nodes.names)
 
     own_chars = np.fromiter(map(len, nodes.text), np.int64, len(own))
     chars, link_chars = subtree_sums(nodes, own_chars), subtree_sums(nodes, nodes.link_chars)
@@ -97,8 +74,10 @@ def node_features(nodes: Nodes) -> dict[str, np.ndarray]:
     texts_before = bounds_of(is_a["text"])
     first_block = np.append(np.flatnonzero(is_a["text"]), 0)[texts_before[:-1]]
 
-    # A wrapper of the whole article is no clutter, even if it is called "with-sidebar".
-    is_clutter = (named_clutter > 0) & ~(has_headline & (prose_share > 0.25) & (n_blocks > 2))
+    # A wrapper of the headline and of much of the prose that is not set aside is no clutter, whatever its name.
+    is_set_aside = _path_counts(nodes, (named_clutter > 0) & ~has_headline | is_a["furniture"]) > 0
+    open_prose = subtree_sums(nodes, (own_chars - nodes.link_chars) * ~is_set_aside * ~is_a["headline"][parent])
+    is_clutter = (named_clutter > 0) & ~(has_headline & (open_prose > 0.4 * open_prose[root]))
     in_clutter, in_furniture = _path_counts(nodes, is_clutter), _path_counts(nodes, is_a["furniture"])
     is_plain = (in_clutter == 0) & (in_furniture == 0)
     # The core has the most prose in children of one block each. The lead is the lowest node that holds

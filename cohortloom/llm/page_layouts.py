@@ -38,7 +38,9 @@ class _Composer:
         self.bare, self.busy = self.chance(0.3), self.random.choice([0, 0.5, 1, 1, 1, 1, 1.4, 1.4])
         self.paragraph_chars = self.random.choice([60, 150, 300, 500])
         self.paragraph_form = self.random.choice(
-            ["<p>{}</p>"] * 8 + ['<p class="para">{}</p>', "<div>{}</div>", '<div class="para">{}</div>', "{}<br><br>"]
+            ["<p>{}</p>"] * 9
+            + ['<p class="para">{}</p>', '<p><span class="run">{}</span></p>']
+            + ["<div>{}</div>", '<div class="para">{}</div>', "{}<br><br>"]
         )
         self.tags: dict[str, tuple[str, str]] = {}
 
@@ -79,6 +81,9 @@ class _Composer:
         return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.7) else " | ".join(links) + "<br>"
 
     def advert(self) -> str:
+        if self.chance(0.3 * self.telling):
+            form = self.random.choice(['<p class="advert">{}</p>', '<span class="sponsored">{}</span><br>'])
+            return form.format(self.text(90))
         content = self.random.choice([self.text(70), self.line(90), f"<a>{self.text(50)}</a>"])
         return self.part("advert", content, self.maybe(0.3, f"<a>{self.text(12)}</a>"))
 
@@ -108,6 +113,10 @@ class _Composer:
             author.format(self.text(14)) + "".join(f"<p>{self.text(chars)}</p>" for _ in self.times(1, 2)) + reply
             for _ in self.times(1, 7)
         ]
+        if self.chance(0.25 * self.telling):
+            unsigned = "".join(f"<p>{self.text(2 * chars)}</p>" for _ in self.times(1, 14))
+            tag = self.random.choice(["div", "section"])
+            return f'<{tag} class="comments">{self.heading()}{unsigned}</{tag}>'
         if self.chance(0.25):
             listed = f"<ol><li>{'<li>'.join(entries)}</ol>"
         else:
@@ -155,16 +164,23 @@ class _Composer:
         """Three places, of which one perhaps holds the part."""
         return self.random.sample([self.maybe(0.5, html), "", ""], 3)
 
+    def grid(self, column: str) -> str:
+        """A table that lays out the page, with the column in its middle cell."""
+        above, below = (self.maybe(0.5, f"<tr><td>{self.text(chars)}") for chars in (20, 80))
+        beside = self.sidebar() if self.chance(0.5) else self.line(80) + self.maybe(0.5, f"<a>{self.text(16)}</a>")
+        return f"<table>{above}<tr><td>{self.links(10)}<td>{column}</td><td>{beside}{below}</table>"
+
     def page(self) -> str:
-        logo = self.random.choice(["<h1><a>{}</a></h1>", "<div><a>{}</a></div>", "<div>{}</div>"])
+        logo = self.random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div><a>{}</a></div>", "<div>{}</div>"])
         menu = self.part("menu", self.links(8))
-        header = self.part("header", logo.format(self.text(14)), self.maybe(0.4, self.line(50)), self.maybe(0.6, menu))
+        site_name = logo.format(self.text(self.random.choice([14, 14, 50])))
+        header = self.part("header", site_name, self.maybe(0.4, self.line(50)), self.maybe(0.6, menu))
         comments, sidebar, notice = (self.somewhere(make()) for make in (self.comments, self.sidebar, self.notice))
         after = self.maybe(0.3, self.related()) + comments[1] + sidebar[0]
         column = self.perhaps_in(0.5, "column", self.maybe(0.2, menu), self.article(comments[0]), after)
         middle = self.perhaps_in(0.4, "page", sidebar[1], column, sidebar[2])
-        if self.chance(0.05):
-            middle = f"<table><tr><td>{self.links(10)}<td>{column}<td>{self.sidebar()}</table>"
+        if self.chance(0.08):
+            middle = self.grid(column)
         footer = self.part("footer", self.maybe(0.5, self.links(10)), self.line(70), self.maybe(0.3, self.line(160)))
         top = [self.maybe(0.6, header), self.maybe(0.6, menu), notice[1], self.maybe(0.4, self.advert())]
         bottom = [comments[2], self.maybe(0.2, self.advert()), self.maybe(0.2, self.form()), self.maybe(0.9, footer)]

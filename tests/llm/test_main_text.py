@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from cohortloom.llm.boosting import fit_boosted_trees
 from cohortloom.llm.dom import TEXT, parse_pages
 from cohortloom.llm.dom_features import decode_tree, node_features
+from cohortloom.llm.dom_names import name_words
 from cohortloom.llm.main_text import extract_main_text, fit_extractor, main_texts
 from cohortloom.llm.page_layouts import MAIN_LETTER, composed_page
 from cohortloom.sources.scratch import local_frame
@@ -46,6 +47,19 @@ LAYOUTS = {
         f"<div>{f'<div><div>A reader</div><p>{REMARK}</p></div>' * 3}</div><div>{LEGAL}</div>"
     ),
     "table": f"<table><tr><td>{MENU}<td><h1>{TITLE}</h1>{FIRST}<br><br>{SECOND}<br>{SHORT}</table><div>{LEGAL}</div>",
+    "unsigned comments in the article": (
+        f"<article><h1>{TITLE}</h1>{BODY}<section class=comments>{f'<p>{REMARK * 4}</p>' * 15}</section></article>"
+    ),
+    "wrappers named after their neighbours": (
+        f"<div class='page has-sidebar'><div class='story has-comments tag-social'><h1>{TITLE}</h1>{BODY}</div>"
+        f"<div id=thread>{f'<div class=c><b>A reader</b><p>{REMARK * 5}</p></div>' * 20}</div></div>"
+    ),
+    "names run together": (
+        f"<div id=topnav>{MENU}</div><div id=maincontent><h1>{TITLE}</h1>{BODY}<div class=adbox><p>{LEGAL}</p></div>"
+        f"<div id=commentlist>{f'<p>{REMARK}</p>' * 4}</div></div><div id=pagefooter><p>{LEGAL}</p></div>"
+    ),
+    "inline advert": f"<article><h1>{TITLE}</h1>{BODY}<span class=sponsored>Boots at half price.</span></article>",
+    "no boxes": f"{MENU}<h1>{TITLE}</h1>{BODY}<hr><address>{LEGAL}</address>",
     "form in the article": (
         f"<article><h1>{TITLE}</h1>{BODY}<form><p>Get our weekly letter.</p><input><button>Go</button></form></article>"
     ),
@@ -75,6 +89,18 @@ def test_blocks(html, expected):
     assert blocks_of(html) == expected
 
 
+@pytest.mark.parametrize(
+    ("names", "words"),
+    [
+        ("cookieBar x9", ["cookie", "bar", "x"]),
+        ("adbox download", ["adbox", "ad", "box", "download"]),
+        ("post hasComments category-social layout--with-sidebar notice", ["post", "layout", "notice"]),
+    ],
+)
+def test_words_of_names(names, words):
+    assert name_words(names) == words
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_becomes_a_tree(parts):
