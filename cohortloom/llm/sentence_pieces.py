@@ -43,6 +43,13 @@ from cohortloom.sources.tables import Outputs
 MARKER = "▁"
 BLOCK_BYTES = 16 << 20
 
+# Shards grow in number with the input, until a block's lists would be too short to compress.
+PARTITIONS_PER_SHARD, MAX_SHARDS = 4, 4096
+
+# A shard whose table outgrows this starts a new one, which costs time but changes no result.
+TABLE_BYTES = 512 << 20
+_BYTES_PER_ENTRY = 120
+
 _BLOCK = (
     "doc_ids array<long>, bounds binary, codes binary, shard_of binary,"
     " chunks array<struct<shard: long, content: binary>>"
@@ -108,18 +115,22 @@ def _take_apart(shards: int, batches: Batches) -> Batches:
         })
 
 
-def _segment(model: bytes, batches: Batches) -> Batches:
+def _segment(model: bytes, table_bytes: int, batches: Batches) -> Batches:
     processor = _processor(model)
     # The model puts a chunk's first marker back by itself, but not if nothing follows it.
     lone_marker = processor.encode("a ")[-1:]
     for shard, requests in groupby((row for batch in batches for row in zip(*batch.columns)), lambda row: row[1]):
         table: dict[bytes, bytes] = {}
+        held = 0
         for block, _, content in requests:
+            if held > table_bytes:
+                table, held = {}, 0
             members = zstandard.decompress(content.as_buffer()).split(_CHUNK_END)
             if unseen := [chunk for chunk in members if chunk not in table]:
                 segmented = processor.encode([chunk[1:].decode() for chunk in unseen], num_threads=1)
                 for chunk, ids in zip(unseen, segmented):
                     table[chunk] = np.array([*(ids or lone_marker), _IDS_END], np.int32).tobytes()
+                    held += len(chunk) + 4 * len(ids) + _BYTES_PER_ENTRY
             answer = np.frombuffer(b"".join([table[chunk] for chunk in members]), np.int32)
             yield pa.record_batch({"block": [block], "shard": [shard], "content": [_packed(answer)]})
 
@@ -145,15 +156,18 @@ def encode_pieces(
     """``doc_id`` and ``ids`` for every row, exactly as the model encodes the text, without begin or end ids.
 
     With ``decode``, the column ``decoded`` holds what the ids decode to. A task holds the distinct chunks
-    of one of the ``shards`` at a time; by default there is one per shuffle partition.
+    of one of the ``shards`` at a time; by default there is one per shuffle partition, or more for a
+    large input.
 
     Null and empty texts have no ids, and long texts are encoded whole. Null ids and repeated rows each
     get their own row, and no rows give no rows.
     """
-    model, shards = Path(model_file).read_bytes(), shards or shuffle_partitions(docs)
+    model = Path(model_file).read_bytes()
     require_separable_words(_processor(model))
     docs, path = id_and_text(docs), Outputs(docs.sparkSession).path("blocks")
-    buckets = min(max(shuffle_partitions(docs), docs.rdd.getNumPartitions()), MAX_BUCKETS)
+    partitions = docs.rdd.getNumPartitions()
+    shards = shards or max(shuffle_partitions(docs), min(partitions // PARTITIONS_PER_SHARD, MAX_SHARDS))
+    buckets = min(max(shuffle_partitions(docs), partitions), MAX_BUCKETS)
     # Stored once, so that chunks and positions belong to the same blocks whichever task is repeated.
     taken_apart = docs.mapInArrow(partial(_take_apart, shards), _BLOCK)
     write_bucketed(taken_apart.withColumn("block", F.monotonically_increasing_id()), path, "block", buckets)
@@ -162,7 +176,7 @@ def encode_pieces(
         stored.select("block", F.inline("chunks"))
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_segment, model), "block long, shard long, content binary")
+        .mapInArrow(partial(_segment, model, TABLE_BYTES), "block long, shard long, content binary")
     )
     decoding_model = model if decode else None
     return (
