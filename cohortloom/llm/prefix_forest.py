@@ -28,6 +28,7 @@ MIN_CANDIDATES_PER_NEIGHBOUR = 4
 # Fewer queries than this do not repay growing a shard's forest once more.
 MIN_BLOCK_QUERIES = 512
 
+QUERIES_AT_ONCE = 2048
 MAX_TASKS = 200_000
 
 _ANSWERS = "query_id long, vec_id long, score double, share_before double"
@@ -76,55 +77,92 @@ class PrefixForest:
     def query_keys(self, queries: np.ndarray) -> np.ndarray:
         """One row per query, with its key in each tree."""
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        return self._keys(np.column_stack([scaled, np.zeros(len(queries))])).T
+        return self._keys(np.column_stack([scaled, np.zeros(len(queries))])).T.copy()
 
-    def ascend(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+    def _matches(self, keys: np.ndarray, free_bits: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds of the stored keys that equal the given ones but for their last ``free_bits``."""
+        free = (np.uint64(1) << np.asarray(free_bits, np.uint64)) - np.uint64(1)
+        return self.keys.searchsorted(keys & ~free), self.keys.searchsorted(keys | free, "right")
+
+    def descend(self, keys: np.ndarray, n_rows: int) -> np.ndarray:
+        """For each row of keys, the most bits it can give up and still match at most ``n_rows`` in all trees.
+
+        All queries go down together, halving the range of lengths at each step.
+        """
+        by_tree = np.ascontiguousarray(keys.T)
+        order = by_tree.argsort(axis=1)
+        ascending, free_bits = np.take_along_axis(by_tree, order, axis=1), np.zeros(len(keys), np.int64)
+        for step in 1 << np.arange(HASH_BITS.bit_length())[::-1]:
+            tried = np.minimum(free_bits + step, HASH_BITS)
+            low, high = self._matches(ascending, tried[order])
+            free_bits = np.where(np.bincount(order.ravel(), (high - low).ravel()) <= n_rows, tried, free_bits)
+        return free_bits
+
+    def ascend(self, keys: np.ndarray, free_bits: int = 0) -> Iterator[np.ndarray]:
         """Yield all rows once, in groups, from the longest prefix that any tree shares with the query.
 
-        All trees then give up bits together. Lengths at which no tree would gain a row are skipped.
+        All trees then give up bits together, the first ``free_bits`` of them at once. Lengths at which no
+        tree would gain a row are skipped.
         """
-        low = high = np.searchsorted(self.keys, keys)
+        low = high = self.keys.searchsorted(keys)
         seen, left = np.zeros(self.size, bool), self.size
         while left:
-            outside = np.concatenate([low - 1, high])
-            differing = self.keys.take(outside, mode="clip") ^ np.tile(keys, 2)
-            free_bits = int(differing[(outside >= 0) & (outside < len(self.keys))].min()).bit_length()
-            free = np.uint64((1 << free_bits) - 1)
-            wider_low = np.searchsorted(self.keys, keys & ~free)
-            wider_high = np.searchsorted(self.keys, keys | free, "right")
+            outside = np.stack([low - 1, high])
+            differing = (self.keys.take(outside, mode="clip") ^ keys)[(outside >= 0) & (outside < len(self.keys))]
+            free_bits = max(free_bits, int(differing.min()).bit_length())
+            wider_low, wider_high = self._matches(keys, free_bits)
             starts = np.column_stack([wider_low, high]).ravel()
             sizes = np.column_stack([low - wider_low, wider_high - high]).ravel()
             low, high = wider_low, wider_high
             # Each bit doubles the rows, so a step that brings many is taken a few trees at a time.
-            for some in np.array_split(np.arange(len(sizes)), min(8, 1 + 16 * sizes.sum() // self.size)):
+            for some in chunks(len(sizes), math.ceil(len(sizes) / min(8, 1 + 8 * sizes.sum() // self.size))):
                 before = seen.copy()
-                seen[self.rows[ranges(starts[some], sizes[some])]] = True
+                seen[self.rows.take(ranges(starts[some], sizes[some]))] = True
                 gained = np.flatnonzero(seen != before)
                 left -= len(gained)
                 yield gained
 
 
+class _Scorer:
+    """Exact inner products, for those candidates that a product in single precision cannot rule out."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors, self.rough = vectors, (vectors / np.abs(vectors).max()).astype(np.float32)
+        # With all components at most one, no rough product is off by more than this.
+        self.error = vectors.shape[1] * (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
+
+    def contenders(self, query: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``rows`` of all that may be among their best ``k``, and the exact scores."""
+        rough = self.rough.take(rows, axis=0) @ (query / np.abs(query).max()).astype(np.float32)
+        close = np.flatnonzero(rough >= (np.partition(rough, -k)[-k] - 2 * self.error if len(rows) > k else -np.inf))
+        # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
+        return close, np.einsum("ij,j->i", self.vectors.take(rows[close], axis=0), query)
+
+
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, share: float, settings: Settings) -> pa.Table:
     """Each query's best candidates, with the share of the shard that was examined before each."""
     answers = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
     if len(queries) and len(shard):
         vectors, wanted = (to_matrix(side["vector"]).astype(np.float64, copy=False) for side in (shard, queries))
-        ids, forest = shard["id"].to_numpy(), PrefixForest(vectors, settings.trees, settings.seed)
-        all_keys = (keys for some in chunks(len(wanted), MIN_BLOCK_QUERIES) for keys in forest.query_keys(wanted[some]))
-        for query_id, query, keys in zip(queries["id"].to_numpy(), wanted, all_keys):
-            groups, examined = [], [0]
-            for group in forest.ascend(keys):
-                groups.append(group[ids[group] != query_id])
-                examined.append(examined[-1] + len(groups[-1]))
-                if examined[-1] / len(ids) > share and examined[-1] >= MIN_CANDIDATES_PER_NEIGHBOUR * k:
-                    break
-            rows = np.concatenate(groups)
-            before = np.repeat(examined[:-1], np.diff(examined)) / len(ids)
-            # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
-            scores = np.concatenate([np.einsum("ij,j->i", vectors.take(group, axis=0), query) for group in groups])
-            close = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(rows) > k else -np.inf))
-            best = close[np.lexsort((ids[rows[close]], -scores[close]))[:k]]
-            answers.append((np.full(len(best), query_id), ids[rows[best]], scores[best], before[best]))
+        ids, query_ids = shard["id"].to_numpy(), queries["id"].to_numpy()
+        forest, scorer = PrefixForest(vectors, settings.trees, settings.seed), _Scorer(vectors)
+        enough = max(math.floor(share * len(ids)) + 1, MIN_CANDIDATES_PER_NEIGHBOUR * k)
+        for some in chunks(len(wanted), QUERIES_AT_ONCE):
+            all_keys = forest.query_keys(wanted[some])
+            # A search of the whole shard is there to see when each row comes up, so it skips no length.
+            starts = forest.descend(all_keys, enough if share < 1 else 0).tolist()
+            for query_id, query, keys, start in zip(query_ids[some], wanted[some], all_keys, starts):
+                groups, examined = [], [0]
+                for group in forest.ascend(keys, start):
+                    groups.append(group[ids.take(group) != query_id])
+                    examined.append(examined[-1] + len(groups[-1]))
+                    if examined[-1] >= enough:
+                        break
+                rows = np.concatenate(groups)
+                close, scores = scorer.contenders(query, rows, k)
+                best = np.lexsort((ids[rows[close]], -scores))[:k]
+                before = np.take(examined, np.searchsorted(examined, close[best], "right") - 1) / len(ids)
+                answers.append((np.full(len(best), query_id), ids[rows[close[best]]], scores[best], before))
     return pa.table(list(map(np.concatenate, zip(*answers))), ["query_id", "vec_id", "score", "share_before"])
 
 

@@ -33,6 +33,23 @@ def test_the_ascent_yields_each_row_once_by_falling_prefix_length():
     assert sorted(order) == list(range(500)) and (np.diff(free_bits[order]) >= 0).all()
 
 
+def test_the_descent_stops_at_the_shortest_prefix_that_matches_few_enough():
+    random = np.random.default_rng(1)
+    forest = PrefixForest(random.normal(size=(300, 8)), trees=4, seed=0)
+    all_keys = forest.query_keys(random.normal(size=(30, 8)))
+    for keys, free_bits in zip(all_keys, forest.descend(all_keys, 50).tolist()):
+        needed = np.array([int(key).bit_length() for key in forest.keys ^ keys.repeat(300)])
+        assert (needed <= free_bits).sum() <= 50 < (needed <= free_bits + 1).sum()
+        matched, order = set(forest.rows[needed <= free_bits]), np.concatenate(list(forest.ascend(keys, free_bits)))
+        assert set(order[: len(matched)]) == matched and sorted(order) == list(range(300))
+
+
+def test_scores_that_single_precision_cannot_tell_apart_keep_their_order(spark):
+    rows = table(spark, [(0, [1.0, 1.0]), *((no, [3.0 + no * 1e-7, 2.0 - no * 0.99e-7]) for no in range(1, 13))])
+    found = nearest_vectors(rows, rows.where("vec_id = 0"), k=3)
+    assert [row.vec_id for row in sorted(found.collect())] == [12, 11, 10]
+
+
 def test_clustered_neighbours_come_up_early():
     random = np.random.default_rng(0)
     vectors = random.normal(size=(200, 32)).repeat(20, axis=0) + 0.2 * random.normal(size=(4000, 32))
