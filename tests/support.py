@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -47,6 +48,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert not different, f"{len(different)} rows differ, such as {different[0]}"
 
 
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows of a small result whose key comes first, as sorted tuples."""
+    return sorted(map(tuple, result.collect()))
+
+
 def with_tables(data_dir: str | Path, folder: Path, **replaced: pa.Table) -> str:
     """A new input folder with the given tables, and links to all the others."""
     folder.mkdir(parents=True, exist_ok=True)
