@@ -41,7 +41,7 @@ class Nodes(NamedTuple):
     """The nodes of some pages in document order, so the subtree of node ``i`` is ``i`` up to ``end[i]``.
 
     A page's root is its own parent. ``names`` joins the values of the :data:`NAMING_ATTRIBUTES`; a block
-    of text has those of its inline elements, if named ones hold all of it.
+    of text has those of its inline elements, if all of it has the same.
     """
 
     tag: list[str]
@@ -96,7 +96,7 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                names = "" if "" in self.inline_names else " ".join(sorted(self.inline_names))
+                names = self.inline_names.pop() if len(self.inline_names) == 1 else ""
                 self._add(TEXT, names, text, min(self.link_chars, len(text)))
             self.parts, self.inline_names, self.link_chars = [], set(), 0
 

@@ -101,6 +101,11 @@ def test_words_of_names(names, words):
     assert name_words(names) == words
 
 
+def test_a_block_takes_inline_names_only_if_they_cover_it():
+    nodes = parse_pages(["<p> <i class=ad>a <b class=x>b</b></i><pre><i class=comment>c</i><i class=keyword>d</i>"])
+    assert [names for names, text in zip(nodes.names, nodes.text) if text] == ["ad", ""]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_becomes_a_tree(parts):
