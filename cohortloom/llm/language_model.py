@@ -9,6 +9,7 @@ shared class, at the cost of a small softmax. Only the frequent part of the voca
 
 import math
 from functools import partial
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ from cohortloom.sources.scratch import materialize
 END = ""
 PSEUDO_COUNT = 0.5
 ENDING_CHARS = 2
-MAX_BROADCAST_WORD_BYTES = 64
+MAX_SPELLING_BYTES = 64
 BLOCK_BYTES = 4 << 20
 
 # Tasks train on their own documents and average their parameters after each of these stages: the
@@ -58,9 +59,22 @@ class Settings(NamedTuple):
     max_passes: int = 4
 
 
+def _spellings(words: pa.Array) -> pa.Array:
+    """A long word is spelled as its digest, a space, which no word has, and its ending.
+
+    Every token thus has a bounded size, and any that is frequent can be broadcast instead of shuffled.
+    """
+    is_long = pc.greater(pc.binary_length(words), MAX_SPELLING_BYTES)
+    digests = [
+        f"{blake2b(word.encode(), digest_size=16).hexdigest()} {word[-ENDING_CHARS:]}"
+        for word in words.filter(is_long).to_pylist()
+    ]
+    return pc.replace_with_mask(words, is_long, pa.array(digests, pa.string())) if digests else words
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = Words.of(*split_at_white_space(pc.ascii_lower(texts)))
-    distinct = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([END])])
+    distinct = pa.concat_arrays([_spellings(words.distinct.cast(pa.string())), pa.array([END])])
     codes = np.insert(words.codes, words.bounds[1:], len(words.distinct))
     return Words(distinct, codes, words.bounds + np.arange(len(words.bounds)))
 
@@ -115,8 +129,8 @@ def count_tokens(docs: DataFrame) -> DataFrame:
 
 
 def _frequent_words(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most frequent short words, found by a histogram rather than by a sort."""
-    words = counts.where(F.octet_length("token").between(1, MAX_BROADCAST_WORD_BYTES))
+    """At most ``limit`` of the most frequent words, found by a histogram rather than by a sort."""
+    words = counts.where(F.col("token") != END)
     bands = words.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("size"))
     least, room = math.inf, limit
     for band in sorted(bands.collect(), reverse=True):

@@ -57,6 +57,16 @@ def test_counts_match_sql_and_the_network_beats_them_on_held_out_text(spark, sma
     assert (held_out.score.sum() - held_out.base_score.sum()) / held_out.n_tokens.sum() > 0.2
 
 
+def test_a_long_word_in_every_document_is_broadcast_and_told_from_its_look_alike(make_docs):
+    common, rare = (f"{'x' * 100}{middle}{'é' * 100}" for middle in "ab")
+    docs = make_docs([*((doc_id, f"{common} word{doc_id}") for doc_id in range(30)), (30, rare)])
+    model = fit_language_model(docs, Settings(broadcast_words=1, max_passes=1))
+    assert model.lexicon.counts.tolist() == [31, 30] and (model.n_tokens, model.n_distinct) == (92, 33)
+    scored = sorted(score_documents(make_docs(enumerate([common, rare, rare + "é"])), model).collect())
+    expected = [math.log10((count + 0.5) * 31.5 / 109**2) for count in (30, 1, 0)]
+    assert [row.base_score for row in scored] == pytest.approx(expected)
+
+
 def test_odd_rows_with_most_words_left_to_the_join(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     model = fit_language_model(docs, Settings(broadcast_words=5, max_passes=1))
