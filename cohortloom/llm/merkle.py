@@ -2,10 +2,12 @@
 
 A document consists of sections, a section of paragraphs (lines), and a paragraph of sentences. Every
 character lies in exactly one leaf. A section ends at a blank line, or where a paragraph's own digest
-says so; an edit therefore never moves the ends of the sections that it does not touch.
+says so; an edit therefore never moves the ends of the sections that it does not touch. Text that runs
+on without ending a sentence is cut in the same way, after words chosen by their hash.
 """
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import blake2b
@@ -23,10 +25,13 @@ from cohortloom.llm.documents import id_and_text, whole_text
 LEVELS = ("document", "section", "paragraph", "sentence")
 DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8
+WORDS_PER_LEAF = 12
+MIN_LEAF_CHARS, MAX_LEAF_CHARS = 32, 256
 BLOCK_BYTES = 1 << 20
 
 _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _SENTENCE = re.compile(r"[^.!?。]+[.!?。]*|[.!?。]+")
+_WORD = re.compile(r"\w{1,24}\W{0,8}|\W{1,8}")
 
 
 class Node(NamedTuple):
@@ -44,13 +49,28 @@ def _parent(level: bytes, children: Sequence[Node]) -> Node:
     return Node(digest.digest(), start, end, children)
 
 
+def _leaf_spans(text: str, line: re.Match) -> Iterator[tuple[int, int]]:
+    """The sentences of a paragraph, and the parts of those that are too long for one leaf."""
+    for sentence in _SENTENCE.finditer(text, *line.span()):
+        start, end = sentence.span()
+        if end - start > MAX_LEAF_CHARS:
+            for word in _WORD.finditer(text, start, end):
+                if word.end() - start > MAX_LEAF_CHARS:
+                    yield start, word.start()
+                    start = word.start()
+                if zlib.crc32(word[0].encode()) % WORDS_PER_LEAF == 0 and start + MIN_LEAF_CHARS <= word.end() < end:
+                    yield start, word.end()
+                    start = word.end()
+        yield start, end
+
+
 def merkle_tree(text: str) -> Node:
     """The root of a text's tree. Each level hashes under its own name, so levels cannot be confused."""
     sections, paragraphs = [], []
     for line in _PARAGRAPH.finditer(text):
         sentences = [
-            Node(blake2b(sentence[0].encode(), digest_size=DIGEST_BYTES).digest(), *sentence.span())
-            for sentence in _SENTENCE.finditer(text, *line.span())
+            Node(blake2b(text[start:end].encode(), digest_size=DIGEST_BYTES).digest(), start, end)
+            for start, end in _leaf_spans(text, line)
         ]
         paragraphs.append(_parent(b"paragraph", sentences))
         chosen_by_content = paragraphs[-1].digest[0] % PARAGRAPHS_PER_SECTION == 0

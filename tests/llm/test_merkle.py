@@ -1,10 +1,11 @@
 from collections import Counter
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortloom.llm.merkle import compare_versions, difference, fingerprint_documents, merkle_tree
+from cohortloom.llm.merkle import MAX_LEAF_CHARS, compare_versions, difference, fingerprint_documents, merkle_tree
 
 TEXTS = st.text("ab.! \né😀", max_size=12)
 PARAGRAPHS = [f"Paragraph {number} begins. It ends with {number}.\n" for number in range(200)]
@@ -17,10 +18,12 @@ def test_roots_are_equal_exactly_for_equal_texts(left, right):
     assert 0 <= forward.likeness == backward.likeness <= 1 and forward.removed == backward.added
 
 
-@given(TEXTS)
-def test_the_leaves_spell_the_text(text):
+@given(TEXTS, st.sampled_from([1, 300]))
+def test_the_leaves_spell_the_text(text, times):
+    text *= times
     leaves = [leaf for section in merkle_tree(text).children for line in section.children for leaf in line.children]
     assert "".join(text[leaf.start : leaf.end] for leaf in leaves) == text
+    assert all(0 < leaf.end - leaf.start <= MAX_LEAF_CHARS for leaf in leaves)
 
 
 def test_an_edit_is_located_and_changes_only_its_own_branch():
@@ -34,6 +37,15 @@ def test_an_edit_is_located_and_changes_only_its_own_branch():
     assert len(before) > 10 and len(before - after) <= 3
 
 
+@pytest.mark.parametrize("separator", [" ", "，"])
+def test_an_edit_is_located_in_text_without_sentences(separator):
+    old = separator.join(f"word{number}" for number in range(3000))
+    new = old.replace("word1500", "something else")
+    change = difference(merkle_tree(old), merkle_tree(new))
+    ((start, end),) = change.added
+    assert "something else" in new[start:end] and change.likeness > 0.97
+
+
 def test_unrelated_texts_share_nothing():
     assert difference(merkle_tree("One. Two."), merkle_tree("Three"))[1:] == (0, [(0, 9)], [(0, 5)])
 
