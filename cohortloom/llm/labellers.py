@@ -119,9 +119,14 @@ class LabelModel(NamedTuple):
     clean_share: float
     vote_rates: np.ndarray
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of being clean for each row of votes."""
+    def posterior(self, votes: np.ndarray, count_abstentions: bool = True) -> np.ndarray:
+        """The probability of being clean for each row of votes.
+
+        Labellers abstain more often on junk, but also on any text that is too short to judge. Without
+        ``count_abstentions``, only the votes that were cast are evidence.
+        """
         evidence = np.log(self.vote_rates[:, 1] / self.vote_rates[:, 0])
+        evidence[:, ABSTAIN] *= count_abstentions
         odds = np.exp(evidence[np.arange(len(evidence)), votes].sum(axis=1)) * self.clean_share
         return odds / (odds + 1 - self.clean_share)
 

@@ -149,7 +149,7 @@ def fit_quality_model(
             bounds, slots, values = _hashed_features(words, measured)
             yield pa.record_batch({
                 "doc_id": block["doc_id"],
-                "target": labels.posterior(cast_votes(measured, labellers)),
+                "target": labels.posterior(cast_votes(measured, labellers), count_abstentions=False),
                 "slots": as_lists(bounds, slots),
                 "values": as_lists(bounds, values),
             })

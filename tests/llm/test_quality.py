@@ -60,6 +60,17 @@ def test_prose_is_kept_in_any_script_and_repetition_is_not(spark, small, make_do
     assert [row.text for row in sorted(kept.collect())] == OTHER_SCRIPTS
 
 
+def test_short_prose_is_not_rejected_for_giving_little_to_judge(spark, small, make_docs):
+    model = fit_quality_model(read_table(spark, small, "documents"))
+    texts = [
+        "Yes. Come in.",
+        "It was a very very long way home.",
+        "Row the boat ashore.\nThe river is deep and wide.\nRow the boat ashore.",
+        "No. Not now. Go home. We can talk on Monday.",
+    ]
+    assert [row.text for row in sorted(drop_low_quality(make_docs(enumerate(texts)), model).collect())] == texts
+
+
 def test_a_rare_kind_of_junk_is_rejected(spark, small, make_docs):
     # Made-up dumps of digests and lists of addresses.
     random = Random(0)
