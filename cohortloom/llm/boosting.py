@@ -3,6 +3,9 @@
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from cohortloom.llm.model_files import read_parts, write_parts
 
 BINS = 32
 
@@ -14,6 +17,16 @@ class BoostedTrees(NamedTuple):
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
+        """Read what :meth:`save` wrote."""
+        parts = read_parts(spark, path)
+        return cls(*(np.array(parts[name]) for name in cls._fields))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the trees to a new folder."""
+        write_parts(spark, path, **self._asdict())
+
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The summed leaves for each row of features."""
         n_leaves, cells = self.leaves.shape[1], np.ascontiguousarray(features).ravel()

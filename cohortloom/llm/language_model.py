@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
@@ -31,6 +31,7 @@ from cohortloom.llm.batches import (
 from cohortloom.llm.documents import id_and_text
 from cohortloom.llm.gathering import sum_over_tasks
 from cohortloom.llm.log_bilinear import NO_TARGET, Shape, Stream, Trainer, log_probabilities
+from cohortloom.llm.model_files import read_parts, write_parts
 from cohortloom.sources.scratch import materialize
 
 # No word is empty, so this spelling is free.
@@ -115,6 +116,27 @@ class LanguageModel(NamedTuple):
     shape: Shape
     parameters: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read what :meth:`save` wrote; the counts stay in their files."""
+        parts = read_parts(spark, f"{path}/network")
+        lexicon = Lexicon(
+            tokens=pa.array(parts.tokens, pa.string()),
+            counts=np.array(parts.counts),
+            word_classes=parts.word_classes,
+            input_words=parts.input_words,
+            endings=pa.array(parts.endings, pa.string()),
+            class_counts=np.array(parts.class_counts),
+        )
+        counts, shape = spark.read.parquet(f"{path}/counts"), Shape(*parts.shape)
+        return cls(counts, parts.n_tokens, parts.n_distinct, lexicon, shape, np.array(parts.parameters, np.float32))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that it can score other corpora in later sessions."""
+        self.counts.write.parquet(f"{path}/counts")
+        sizes = {"n_tokens": self.n_tokens, "n_distinct": self.n_distinct, "shape": self.shape}
+        write_parts(spark, f"{path}/network", **sizes, **self.lexicon._asdict(), parameters=self.parameters)
+
 
 def count_tokens(docs: DataFrame) -> DataFrame:
     """``token`` and ``count`` over all documents; tasks count their own tokens before the shuffle."""

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.literals import constant
@@ -30,6 +30,7 @@ from cohortloom.llm.labellers import (
     word_traits,
     words_of,
 )
+from cohortloom.llm.model_files import read_parts, write_parts
 
 WORD_SLOTS, MEASURE_SLOTS = 1 << 13, 1 << 13
 SLOTS = WORD_SLOTS + MEASURE_SLOTS
@@ -82,6 +83,16 @@ class QualityModel(NamedTuple):
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read what :meth:`save` wrote."""
+        parts = read_parts(spark, path)
+        return cls(LabelModel(parts.clean_share, np.array(parts.vote_rates)), np.array(parts.weights), parts.bias)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later batches are held to the same standard."""
+        write_parts(spark, path, **self.labels._asdict(), weights=self.weights, bias=self.bias)
+
     def score(self, text: Column) -> Column:
         """The probability that a text, which is not null, is clean; zero if it has no word."""
 
