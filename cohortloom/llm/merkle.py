@@ -23,6 +23,7 @@ from cohortloom.llm.batches import Batches, blocks
 from cohortloom.llm.documents import id_and_text, whole_text
 
 LEVELS = ("document", "section", "paragraph", "sentence")
+SPANS = "array<struct<start: long, end: long>>"
 DIGEST_BYTES = 16
 PARAGRAPHS_PER_SECTION = 8
 WORDS_PER_LEAF = 12
@@ -158,10 +159,9 @@ def compare_versions(docs: DataFrame, versions: Sequence[str], keep: Sequence[st
     """
     texts = [whole_text(name).alias(f"text_{no}") for no, name in enumerate(["text", *versions])]
     rows = docs.select(F.struct(*keep).alias("kept"), *texts)
-    spans = "array<struct<start: long, end: long>>"
     results = StructType.fromDDL(
         "fingerprint string,"
-        f" differences array<struct<fingerprint: string, likeness: double, removed: {spans}, added: {spans}>>"
+        f" differences array<struct<fingerprint: string, likeness: double, removed: {SPANS}, added: {SPANS}>>"
     )
     schema = StructType([rows.schema["kept"], *results])
     arrow_schema = to_arrow_schema(schema)

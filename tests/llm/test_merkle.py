@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortloom.llm.merkle import MAX_LEAF_CHARS, compare_versions, difference, fingerprint_documents, merkle_tree
+from cohortloom.llm.merkle_snapshots import compare_snapshots
 
 TEXTS = st.text("ab.! \né😀", max_size=12)
 PARAGRAPHS = [f"Paragraph {number} begins. It ends with {number}.\n" for number in range(200)]
@@ -50,6 +51,23 @@ def test_unrelated_texts_share_nothing():
     assert difference(merkle_tree("One. Two."), merkle_tree("Three"))[1:] == (0, [(0, 9)], [(0, 5)])
 
 
+def test_stored_trees_tell_what_happened_to_each_document(spark, make_docs, tmp_path, either_size):
+    def stored(name, rows):
+        fingerprint_documents(make_docs(rows)).withColumn("old", F.lit(0)).write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    old = stored("old", [(1, "Same."), (2, "One. Two."), (2, "One. Two."), (3, "Gone."), (None, None)])
+    new = stored("new", [(1, "Same."), (2, "One. Three."), (4, "New."), (None, "Text")])
+    assert {row.doc_id: row[1:] for row in compare_snapshots(old, new).collect()} == {
+        1: ("unchanged", 1, None, None),
+        2: ("edited", pytest.approx(8 / 20), [(4, 9)], [(4, 11)]),
+        3: ("deleted", 0, None, None),
+        4: ("created", 0, None, None),
+        None: ("edited", 0, [], [(0, 4)]),
+    }
+    assert [row.status for row in compare_snapshots(old, new.limit(0)).collect()] == ["deleted"] * 4
+
+
 def test_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows)
     expected = Counter((doc_id, merkle_tree(text or "").digest.hex()) for doc_id, text in odd_rows)
