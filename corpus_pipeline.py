@@ -13,7 +13,11 @@ from cohortloom.llm.pii import mask_personal_data
 from cohortloom.llm.quality import drop_low_quality
 from cohortloom.llm.simhash import drop_near_duplicates
 from cohortloom.llm.vocabularies import tokenizer_file
-from cohortloom.sources.tables import Outputs, read_table
+from cohortloom.sources.scratch import local_frame
+from cohortloom.sources.tables import Outputs, read_if_present, read_table
+
+# The table ``report`` beside the stages gains a row whenever one of them is completely written.
+REPORT = "stage string, n_rows long"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,13 +54,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def _write_stage(outputs: Outputs, name: str, result: DataFrame) -> None:
+    result.write.parquet(outputs.path(name))
+    n_rows = outputs.spark.read.parquet(outputs.path(name)).count()
+    local_frame(outputs.spark, [(name, n_rows)], REPORT).write.mode("append").parquet(outputs.path("report"))
+
+
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
     """Apply the stages to the table ``documents`` in ``sf_dir``.
 
     Every stage is written as Parquet under its name and read again, in the output folder or else in the
     cluster's shared folder. A lost executor therefore never costs more than tasks of the current stage.
+
+    Nothing is ever replaced, so a folder that holds a stage already is refused. With ``resume``, the
+    stages that an earlier run on the same documents finished there are read instead of computed.
     """
     outputs, docs = Outputs(spark, output_dir), read_table(spark, sf_dir, "documents")
+    report = read_if_present(spark, outputs.path("report"), REPORT) if resume else None
+    finished = set() if report is None else {row.stage for row in report.collect()}
     for name, stage in STAGES:
-        docs = outputs.write(name, stage(spark, docs, sf_dir))
+        if name not in finished:
+            _write_stage(outputs, name, stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(outputs.path(name))
     return docs

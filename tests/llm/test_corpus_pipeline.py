@@ -1,4 +1,6 @@
 import numpy as np
+import pytest
+from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -30,6 +32,26 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, small, tmp_
     assert {doc_id: tokenizer.decode(ids[:-1]) for doc_id, ids in packed.items()} == masked
 
 
+def test_an_interrupted_run_is_resumed_and_never_replaced(spark, tiny, tmp_path, monkeypatch):
+    def keep_all(spark, docs, sf_dir):
+        return docs
+
+    def fail(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def run(first, second, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, tiny, str(tmp_path), resume)
+
+    with pytest.raises(InterruptedError):
+        run(keep_all, fail, resume=True)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run(keep_all, keep_all, resume=False)
+    n_docs = read_table(spark, tiny, "documents").count()
+    assert run(fail, keep_all, resume=True).count() == n_docs
+    assert sorted(spark.read.parquet(str(tmp_path / "report")).collect()) == [("first", n_docs), ("second", n_docs)]
+
+
 def test_odd_rows(spark, make_docs, odd_rows, tmp_path):
     make_docs(odd_rows).write.parquet(str(tmp_path / "documents.parquet"))
     starts = [piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect()]
