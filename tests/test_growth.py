@@ -42,3 +42,18 @@ def test_an_exact_search_shuffles_no_copy_of_a_query_for_every_cell(spark, monke
     expected = np.square(queries[:, None] - points).sum(axis=2).argsort()[:, :3]
     assert [[neighbour.row_id for neighbour in row.neighbours] for row in found] == expected.tolist()
     assert sum(copies) < 2 * len(queries)
+
+
+def test_tree_values_are_worked_out_once_for_rows_that_split_alike(spark, monkeypatch):
+    explainer = trees.TreeExplainer.of(random_forest(spark, width=7, depths=[4, 8]))
+    rows = np.random.default_rng(2).uniform(-1, 3, (20_000, 7))
+    alone = np.concatenate([explainer.values(row[None]) for row in rows[:5]])
+    parts, sizes = trees._Twig.parts, []
+
+    def counting(twig, used, columns, rule):
+        sizes.append(columns.shape[1])
+        return parts(twig, used, columns, rule)
+
+    monkeypatch.setattr(trees._Twig, "parts", counting)
+    assert explainer.values(rows)[:5] == pytest.approx(alone, abs=1e-14)
+    assert max(sizes) < len(rows) / 10
