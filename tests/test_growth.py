@@ -57,3 +57,20 @@ def test_tree_values_are_worked_out_once_for_rows_that_split_alike(spark, monkey
     monkeypatch.setattr(trees._Twig, "parts", counting)
     assert explainer.values(rows)[:5] == pytest.approx(alone, abs=1e-14)
     assert max(sizes) < len(rows) / 10
+
+
+def test_walks_ask_the_model_only_about_new_rows():
+    random, asked = np.random.default_rng(8), []
+    network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
+    rows = np.column_stack([random.integers(0, 3, (3000, 8)), random.normal(size=3000)])
+    walks, expected = shapley.random_walks(rows[:4], seed=1), np.zeros((3000, 3, 9))
+    for start, order in walks:
+        worth = [network.probabilities(np.where(np.argsort(order) < step, rows, start)) for step in range(10)]
+        expected[:, :, order] += np.diff(worth, axis=0).transpose(1, 2, 0) / len(walks)
+
+    def predict(inputs):
+        asked.append(len(inputs))
+        return network.probabilities(inputs)
+
+    assert np.abs(shapley.walk_estimates(predict, rows, walks) - expected).max() < 1e-14
+    assert sum(asked) < 0.5 * len(rows) * len(walks) * 10
