@@ -59,6 +59,16 @@ def test_tree_values_are_worked_out_once_for_rows_that_split_alike(spark, monkey
     assert max(sizes) < len(rows) / 10
 
 
+def test_rows_pass_the_upper_levels_as_sets_and_reach_their_own_leaves(spark):
+    forest = random_forest(spark, width=7, depths=[0, 3, 11])
+    rows = np.random.default_rng(3).integers(0, 4, (131, 7)).astype(float)
+    sides = forest.crown.sides(rows)
+    assert sides.shape == (len(set(zip(forest.crown.input_no, forest.crown.threshold))), 3)
+    for tree, root in enumerate(forest.roots):
+        leaves = forest.descend(tree, rows, sides, np.arange(len(rows)))
+        assert np.array_equal(forest.values[leaves], [tree_worth(forest, root, row, range(7)) for row in rows])
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
