@@ -69,6 +69,19 @@ def test_rows_pass_the_upper_levels_as_sets_and_reach_their_own_leaves(spark):
         assert np.array_equal(forest.values[leaves], [tree_worth(forest, root, row, range(7)) for row in rows])
 
 
+def test_small_batches_share_one_set_of_histograms(spark, monkeypatch):
+    sum_arrays, calls = forests.sum_arrays, []
+
+    def counting(rows, partitions, statistics, finish, *rest):
+        calls.extend(sum_arrays(rows, partitions, lambda batch: [np.ones(1)], lambda no, total: total, *rest)[0])
+        return sum_arrays(rows, partitions, statistics, finish, *rest)
+
+    monkeypatch.setattr(forests, "sum_arrays", counting)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
+        forests.RandomForest(trees=2, depth=1).fit(examples(spark, INPUTS, RINGS, 3, partitions=1), 1)
+    assert calls == [1]
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
