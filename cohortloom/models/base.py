@@ -37,7 +37,8 @@ class Examples:
         """The same rows with ``copies``, the times that :meth:`oversampled` has each. Only ids are stored."""
         labels = self.rows.select("row_id", "label")
         copies = with_copies(labels, "row_id", "label", class_sizes(labels, "label"), seed).drop("label")
-        return replace(self, rows=self.rows.repartition(self.partitions, "row_id").join(copies, "row_id"))
+        # Spark underestimates the size of stored ids, and would otherwise broadcast one entry per row.
+        return replace(self, rows=self.rows.repartition(self.partitions, "row_id").join(copies.hint("merge"), "row_id"))
 
     def oversampled(self, seed: int) -> "Examples":
         """These rows plus draws with replacement until each class equals the largest."""

@@ -1,6 +1,6 @@
 """Fitted forests and networks as arrays that tasks apply to batches of rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortloom.functions.vectors import to_matrix
 from cohortloom.operators.input_layout import Layout
@@ -143,11 +144,12 @@ class Forest:
             tree_id[self.children[level]] = tree_id[level, None]
             level = self.children[level].ravel()
         order = np.argsort(tree_id, kind="stable")
-        node_no = (np.argsort(order) - np.searchsorted(tree_id[order], tree_id)).astype(np.int32)
+        tree_starts = np.searchsorted(tree_id[order], np.arange(len(self.roots) + 1)).astype(np.int32)
+        node_no = (np.argsort(order) - tree_starts[tree_id]).astype(np.int32)
         is_leaf = self.input_no < 0
         left_no, right_no = np.where(is_leaf, -1, node_no[self.children.T])
         share_ends = np.append(0, is_leaf.cumsum() * self.values.shape[1]).astype(np.int32)
-        return spark.createDataFrame(pa.table({
+        nodes = pa.record_batch({
             "tree_id": tree_id,
             "node_no": node_no,
             "input_no": self.input_no.astype(np.int32),
@@ -156,7 +158,15 @@ class Forest:
             "right_no": right_no,
             "cover": self.cover,
             "class_shares": pa.ListArray.from_arrays(share_ends, self.values[is_leaf].ravel()),
-        }))
+        })
+        # As a local relation, every node would be held as objects in each version of the query plan.
+        shared = spark.sparkContext.broadcast(nodes.take(order))
+
+        def of_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trees = (tree for batch in batches for tree in batch["id"].to_pylist())
+            return (shared.value.take(np.arange(*tree_starts[tree : tree + 2])) for tree in trees)
+
+        return spark.range(len(self.roots)).mapInArrow(of_trees, from_arrow_schema(nodes.schema))
 
     def used_inputs(self) -> set[int]:
         """The inputs that can influence the output."""

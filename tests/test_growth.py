@@ -82,6 +82,18 @@ def test_small_batches_share_one_set_of_histograms(spark, monkeypatch):
     assert calls == [1]
 
 
+def test_neither_nodes_nor_row_copies_are_held_in_the_query_plan(spark, capsys):
+    forest = random_forest(spark, width=7, depths=[0, 3, 6])
+    nodes = forest.to_nodes(spark)
+    nodes.explain()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1t"):
+        examples(spark, INPUTS, RINGS, 3).with_copies(1).rows.explain()
+    of_nodes, of_copies = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert "LocalTableScan" not in of_nodes and "BroadcastHashJoin [row_id" not in of_copies
+    rows = np.random.default_rng(4).uniform(-1, 3, (200, 7))
+    assert np.array_equal(Forest.from_nodes(nodes).probabilities(rows), forest.probabilities(rows))
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
