@@ -21,7 +21,9 @@ TIE_WIDTH = 2 * 10.0**-DISTANCE_DECIMALS
 # Neighbours sort in that order: ``rounded`` is the squared distance.
 NEIGHBOUR = "struct<rounded: double, row_id: bigint, label: double, distance: double>"
 
-_QUERIES_PER_STEP = 2048
+# Many queries share one walk through the boxes; fewer at a time meet the points of a box.
+_QUERIES_PER_WALK = 32_768
+_QUERIES_PER_STEP = 1024
 _POINTS_PER_STEP = 256
 
 # A query takes its first bound from a box of at most this many steps' points around it.
@@ -50,6 +52,10 @@ def _places(groups: np.ndarray) -> np.ndarray:
     return np.arange(len(groups)) - np.searchsorted(groups, groups)
 
 
+def _steps(asking: np.ndarray) -> list[np.ndarray]:
+    return [asking[step] for step in chunks(len(asking), _QUERIES_PER_STEP)]
+
+
 def _squared_gaps(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The squared distance to a box, summed over the first axis."""
     gaps = np.minimum(np.maximum(values, low), high) - values
@@ -105,7 +111,7 @@ class TileSearch:
     def nearest(self, queries: np.ndarray, reach: np.ndarray | None = None) -> pa.ListArray:
         """The k nearest points of each query, or all if there are fewer; with ``reach``, only that near."""
         found = []
-        for rows in chunks(len(queries), _QUERIES_PER_STEP):
+        for rows in chunks(len(queries), _QUERIES_PER_WALK):
             limits = self._first_limits(queries[rows]) if reach is None else np.square(reach[rows])
             query, point, squared = self._search(queries[rows], limits)
             found.append((query + rows.start, point, squared))
@@ -128,10 +134,11 @@ class TileSearch:
                     if side.any():
                         pending.append((half if len(half.members) >= self.k else other, asking[side]))
                 continue
-            at_least = self.screen.lifted(folded[asking])[0] @ self.screen.points[box.members].T
-            likely = self.tile.vectors[box.members[at_least.argpartition(self.k - 1)[:, : self.k]]]
-            limits[asking] = self.layout.paired_distances(likely, queries[asking, None]).max(axis=1)
-            self.compared += at_least.size
+            for some in _steps(asking):
+                at_least = self.screen.lifted(folded[some])[0] @ self.screen.points[box.members].T
+                likely = self.tile.vectors[box.members[at_least.argpartition(self.k - 1)[:, : self.k]]]
+                limits[some] = self.layout.paired_distances(likely, queries[some, None]).max(axis=1)
+                self.compared += at_least.size
         return limits
 
     def _boxes_within(self, columns: np.ndarray, limits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -140,13 +147,13 @@ class TileSearch:
         pending = [(self.root, np.arange(len(limits)), gaps)]
         while pending:
             box, asking, gaps = pending.pop()
-            reaches = ~(gaps * (1 - TIE_WIDTH) > limits[asking] + TIE_WIDTH)
-            asking, gaps = asking[reaches], gaps[reaches]
-            if len(asking) and not box.halves:
-                yield box.members, asking
+            reaches = np.flatnonzero(~(gaps * (1 - TIE_WIDTH) > limits.take(asking) + TIE_WIDTH))
+            asking, gaps = asking.take(reaches), gaps.take(reaches)
+            if not box.halves:
+                yield from ((box.members, some) for some in _steps(asking))
             for half in box.halves if len(asking) else ():
                 narrower = np.flatnonzero((half.low > box.low) | (half.high < box.high))
-                values = columns[narrower].take(asking, axis=1)
+                values = columns.take(narrower[:, None] * len(limits) + asking)
                 inner = _squared_gaps(values, half.low[narrower, None], half.high[narrower, None])
                 outer = _squared_gaps(values, box.low[narrower, None], box.high[narrower, None])
                 pending.append((half, asking, gaps + (inner - outer)))
@@ -158,12 +165,15 @@ class TileSearch:
         found, n_found = [(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0))], 0
         for members, asking in self._boxes_within(np.ascontiguousarray(folded.T), limits):
             at_least = self.screen.points[members] @ lifted.take(asking, axis=0).T
-            too_far = at_least > (limits[asking] + TIE_WIDTH - norms[asking]).astype(np.float32)
-            point, query = np.divmod(np.flatnonzero(~too_far), len(asking))
-            query, point = asking[query], members[point]
+            self.compared += at_least.size
+            at_most = (limits.take(asking) + TIE_WIDTH - norms.take(asking)).astype(np.float32)
+            near = np.flatnonzero(~(at_least.min(axis=0) > at_most))
+            if not len(near):
+                continue
+            point, query = np.divmod(np.flatnonzero(~(at_least.take(near, axis=1) > at_most[near])), len(near))
+            query, point = asking[near[query]], members[point]
             found.append((query, point, self.layout.paired_distances(queries[query], self.tile.vectors[point])))
             n_found += len(query)
-            self.compared += at_least.size
             if n_found > 2 * self.k * len(queries):
                 found, n_found = [self._best(found, limits)], 0
         return self._best(found, limits)

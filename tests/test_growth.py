@@ -94,6 +94,20 @@ def test_neither_nodes_nor_row_copies_are_held_in_the_query_plan(spark, capsys):
     assert np.array_equal(Forest.from_nodes(nodes).probabilities(rows), forest.probabilities(rows))
 
 
+def test_many_queries_share_one_walk_through_the_boxes(monkeypatch):
+    boxes_within, walks = point_tiles.TileSearch._boxes_within, []
+
+    def counting(search, columns, limits):
+        walks.append(len(limits))
+        return boxes_within(search, columns, limits)
+
+    monkeypatch.setattr(point_tiles.TileSearch, "_boxes_within", counting)
+    points, queries = np.split(np.random.default_rng(5).integers(0, 40, (10_600, 2)).astype(float), [600])
+    found = tile_search(points, 3).nearest(queries).flatten().field("row_id").to_numpy()
+    expected = np.square(queries[:, None] - points).sum(axis=2).argsort(kind="stable")[:, :3]
+    assert np.array_equal(found, expected.ravel()) and walks == [10_000]
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
