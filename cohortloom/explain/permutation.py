@@ -7,12 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.functions.vectors import to_matrix
+from cohortloom.functions.vectors import chunks, to_matrix
+from cohortloom.models.classifiers import Forest
 from cohortloom.models.registry import SavedModel
 from cohortloom.operators.columns import require_columns
 from cohortloom.operators.ranking import top_ranked, with_position
 from cohortloom.sources.scratch import materialize
 
+# A lead of less than this share of the largest possible sum may be rounding noise.
+_NOISE = 1e-9
+
 
 def with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     """Pair every row, for each ``shuffle_no`` from 1, with the inputs of a ``donor`` row.
@@ -22,7 +26,10 @@ def with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     """
     orders = rows.select("row_id", F.explode(F.sequence(F.lit(0), F.lit(repeats))).alias("shuffle_no"))
     draw = F.xxhash64(F.lit(seed), "shuffle_no", "row_id")
-    ordered, n_ordered = with_position(orders, "shuffle_no", draw, "row_id")
+    # Spark sorts fastest by the first key alone, so that one has the shuffle and the leading bits of the draw.
+    spare_bits = repeats.bit_length() + 1
+    leading = F.shiftleft(F.col("shuffle_no").cast("bigint"), 64 - spare_bits) + F.shiftright(draw, spare_bits)
+    ordered, n_ordered = with_position(orders, leading, draw, "row_id")
     n_rows = max(n_ordered // (repeats + 1), 1)
     seated = ordered.withColumn("position", F.col("position") % n_rows).join(rows.hint("merge"), "row_id")
     donors = seated.where("shuffle_no > 0").select("position", "shuffle_no", F.col("inputs").alias("donor"))
@@ -30,6 +37,48 @@ def with_donors(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
     return donors.join(receivers.hint("merge"), "position").drop("position")
 
 
+def _may_change_class(forest: Forest, own: np.ndarray, donor: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """By column and row, whether the donor's value may unseat the predicted class.
+
+    ``moves`` marks the inputs of each column. A swapped row is followed only through the trees in which it
+    leaves the row's own path, and only from there on.
+    """
+    n_rows, row_start = len(own), np.arange(len(own)) * own.shape[1]
+    cells, children = np.concatenate([own.ravel(), donor.ravel()]), forest.children.ravel()
+    column_at = np.vstack([moves, ~moves.any(axis=0)]).argmax(axis=0)[forest.input_no]
+    by_class = np.ascontiguousarray(forest.values.T)
+    totals, changes = np.zeros((len(by_class), n_rows)), np.zeros((len(by_class), len(moves) * n_rows))
+
+    def step(node: np.ndarray, start: np.ndarray) -> np.ndarray:
+        return children.take(2 * node + (cells.take(start + forest.input_no.take(node)) > forest.threshold.take(node)))
+
+    for root in forest.roots:
+        leaf, forks = np.full(n_rows, root), []
+        while forest.input_no.take(leaf).max(initial=-1) >= 0:
+            node, leaf, other = leaf, step(leaf, row_start), step(leaf, row_start + own.size)
+            row = np.flatnonzero(other != leaf)
+            forks.append((column_at.take(node.take(row)) * n_rows + row, other.take(row)))
+        first_fork = np.full((len(moves) + 1) * n_rows, -1, np.int32)
+        for slot, node in reversed(forks):
+            first_fork[slot] = node
+        slot = np.flatnonzero(first_fork[: len(moves) * n_rows] >= 0)
+        node, column = first_fork.take(slot).astype(np.intp), slot // n_rows
+        row = slot - column * n_rows
+        start = row_start.take(row)
+        while len(inner := np.flatnonzero(forest.input_no.take(node) >= 0)):
+            at = node.take(inner)
+            node[inner] = step(at, start.take(inner) + (column_at.take(at) == column.take(inner)) * own.size)
+        for total, change, values in zip(totals, changes, by_class):
+            total += (own_values := values.take(leaf))
+            np.add.at(change, slot, values.take(node) - own_values.take(row))
+
+    swapped = changes.reshape(len(by_class), len(moves), n_rows) + totals[:, None]
+    predicted = np.take_along_axis(swapped, totals.argmax(axis=0)[None, None], axis=0)
+    noise = _NOISE * len(forest.roots) * np.abs(by_class).max()
+    clearly_behind = (swapped < predicted - noise) & (totals < totals.max(axis=0) - noise)[:, None]
+    return clearly_behind.sum(axis=0) < len(by_class) - 1
+
+
 def permutation_importance(
     rows: DataFrame, model: SavedModel, columns: Sequence[str], repeats: int, seed: int
 ) -> DataFrame:
@@ -42,8 +91,9 @@ def permutation_importance(
     require_columns(rows, model.encoder.source_columns)
     encoded = materialize(rows.select("row_id", "label", model.encoder.vector(rows).alias("inputs")))
     classifier, sources = model.classifier, [item.source_column for item in model.encoder.inputs]
-    used = sorted(classifier.used_inputs())
-    positions = {name: [no for no in used if sources[no] == name] for name in columns}
+    used, names = classifier.used_inputs(), list(dict.fromkeys(columns))
+    moves = np.array([[no in used and source == name for no, source in enumerate(sources)] for name in names])
+    is_forest = isinstance(classifier, Forest)
 
     def count_hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,19 +101,23 @@ def permutation_importance(
             labels, shuffle = batch["label"].to_numpy(), batch["shuffle_no"].to_numpy() - 1
             right = classifier.probabilities(own).argmax(axis=1) == labels
             seen, hits = (np.bincount(part, minlength=repeats) for part in (shuffle, shuffle[right]))
-            for name, moved in positions.items():
-                changed = np.flatnonzero((own[:, moved] != donor[:, moved]).any(axis=1))
-                swapped, still_right = own[changed], right.copy()
-                swapped[:, moved] = donor[np.ix_(changed, moved)]
-                still_right[changed] = classifier.probabilities(swapped).argmax(axis=1) == labels[changed]
-                lost = hits - np.bincount(shuffle[still_right], minlength=repeats)
-                yield pa.record_batch({
-                    "feature": [name] * repeats,
-                    "shuffle_no": np.arange(repeats),
-                    "seen": seen,
-                    "hits": hits,
-                    "lost": lost,
-                })
+            differs = np.ascontiguousarray((own != donor).T)
+            in_doubt = np.array([differs[moved].any(axis=0) for moved in moves])
+            if is_forest:
+                in_doubt &= _may_change_class(classifier, own, donor, moves)
+            pairs, lost = np.argwhere(in_doubt), np.zeros((len(names), repeats), np.int64)
+            for some in chunks(len(pairs), len(own)):
+                column, row = pairs[some].T
+                swapped = np.where(moves[column], donor[row], own[row])
+                still_right = classifier.probabilities(swapped).argmax(axis=1) == labels[row]
+                np.add.at(lost, (column, shuffle[row]), right[row].astype(np.int64) - still_right)
+            yield pa.record_batch({
+                "feature": [name for name in names for _ in range(repeats)],
+                "shuffle_no": np.tile(np.arange(repeats), len(names)),
+                "seen": np.tile(seen, len(names)),
+                "hits": np.tile(hits, len(names)),
+                "lost": lost.ravel(),
+            })
 
     importance = (
         with_donors(encoded, repeats, seed)

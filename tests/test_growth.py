@@ -108,6 +108,15 @@ def test_many_queries_share_one_walk_through_the_boxes(monkeypatch):
     assert np.array_equal(found, expected.ravel()) and walks == [10_000]
 
 
+def test_only_swaps_that_change_the_class_are_predicted_again(spark):
+    forest = random_forest(spark, width=7, depths=[0, 2, 5, 9])
+    own, donor = np.random.default_rng(6).integers(0, 4, (2, 3000, 7)).astype(float)
+    moves = np.array([np.isin(range(7), inputs) for inputs in ([0], [1, 2, 3], [5], [])])
+    classes = forest.probabilities(own).argmax(axis=1)
+    changed = np.array([forest.probabilities(np.where(moved, donor, own)).argmax(axis=1) != classes for moved in moves])
+    assert changed.any() and np.array_equal(permutation._may_change_class(forest, own, donor, moves), changed)
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
