@@ -40,7 +40,7 @@ _DAMAGE = (ValueError, LookupError, OverflowError, struct.error, zlib.error)
 
 def _opened(entry: dict) -> BinaryIO:
     if "content" in entry:
-        return io.BytesIO(entry["content"] or b"")
+        return io.BufferedReader(pa.BufferReader(entry["content"] or b""))
     path = entry["file_path"]
     scheme, colon, rest = path.partition(":")
     if colon and scheme.isalnum():
@@ -50,7 +50,13 @@ def _opened(entry: dict) -> BinaryIO:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    return (entry for batch in batches for entry in batch.to_pylist())
+    """One file at a time. Its ``content`` stays in the batch's memory and is never copied whole."""
+    for batch in batches:
+        for cells in zip(*batch.columns):
+            yield {
+                name: cell.as_buffer() if name == "content" and cell.is_valid else cell.as_py()
+                for name, cell in zip(batch.schema.names, cells)
+            }
 
 
 def _described(variable: sav_format.Variable) -> tuple:

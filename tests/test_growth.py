@@ -117,6 +117,19 @@ def test_only_swaps_that_change_the_class_are_predicted_again(spark):
     assert changed.any() and np.array_equal(permutation._may_change_class(forest, own, donor, moves), changed)
 
 
+def test_checking_delivered_files_copies_none_of_them():
+    content = sav_file(CASES * 2000, 0)
+    batch = pa.record_batch({"file_id": [1, 2, 3], "file_path": ["a.sav"] * 3, "content": [content, content, None]})
+    tracemalloc.start()
+    try:
+        heads = [sav_files._head(entry) for entry in sav_files._entries([batch])]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [head.get("problem") for head in heads] == [None, None, "it is not a .sav file"]
+    assert peak < len(content) / 2
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
