@@ -30,6 +30,7 @@ MAX_TASKS = 100_000
 
 _SAMPLE_PER_CENTRE = 64
 _TASKS_PER_CORE = 4
+_TILES_PER_TASK = 4
 _FOUND = f"row_id bigint, cell int, neighbour {NEIGHBOUR}"
 
 
@@ -47,6 +48,14 @@ class Cells(NamedTuple):
         np.put_along_axis(nearer, order, self.sizes[order].cumsum(axis=1) - self.sizes[order], axis=1)
         return nearer
 
+    def holding(self, queries: np.ndarray, n_points: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's nearest cells in order, and which of them it takes to hold ``n_points`` together."""
+        most = min(np.searchsorted(np.sort(self.sizes).cumsum(), n_points) + 1, len(self.sizes))
+        squared = squared_distances(queries, self.centres)
+        nearest = squared.argpartition(most - 1)[:, :most]
+        nearest = np.take_along_axis(nearest, np.take_along_axis(squared, nearest, axis=1).argsort(), axis=1)
+        return nearest, self.sizes[nearest].cumsum(axis=1) - self.sizes[nearest] < n_points
+
     def gaps(self, queries: np.ndarray, homes: np.ndarray, cell: int) -> np.ndarray:
         """For each query, a distance that no point of the cell falls short of.
 
@@ -127,7 +136,7 @@ class CellIndex:
 
     def nearest_cells(self, n_points: int) -> Column:
         """A route to the cells nearest to ``inputs``, as many as hold ``n_points`` together."""
-        points_nearer, layout = self.cells.points_nearer, self.layout
+        cells_holding, layout = self.cells.holding, self.layout
         step = max(TILE_VALUES // len(self.cells.sizes), 1)
 
         @F.arrow_udf("array<int>")
@@ -135,9 +144,9 @@ class CellIndex:
             queries = layout.folded(to_matrix(inputs))
             counts, cells = [[0]], []
             for rows in chunks(len(queries), step):
-                chosen = points_nearer(queries[rows]) < n_points
+                nearest, chosen = cells_holding(queries[rows], n_points)
                 counts.append(chosen.sum(axis=1))
-                cells.append(np.nonzero(chosen)[1])
+                cells.append(nearest[chosen])
             offsets = np.concatenate(counts).cumsum(dtype=np.int32)
             return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
 
@@ -153,14 +162,18 @@ class CellIndex:
         return constant(counts, "array<bigint>")[F.col("cell")]
 
     def search(self, routed: DataFrame, k: int) -> DataFrame:
-        """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``."""
+        """One ``neighbour`` per row: each query's k nearest in every tile of its ``cells``.
+
+        Queries that have a ``reach`` get only the points within it.
+        """
         tile_rows, layout = self._tile_rows, self.layout
-        visits = routed.select("row_id", "inputs", F.explode("cells").alias("cell"))
+        visits = routed.select("row_id", "inputs", *{"reach"} & set(routed.columns), F.explode("cells").alias("cell"))
         counted = dict(visits.groupBy("cell").count().collect())
         visitors = np.array([counted.get(cell, 0) for cell in range(len(self.cells.sizes))], float)
-        # The work of a tile is far greater than its bytes suggest, so it decides the task count.
-        full_tiles = math.ceil(visitors @ self.cells.sizes / tile_rows**2)
-        tasks = min(max(full_tiles, core_count(routed.sparkSession)), MAX_TASKS)
+        # With large cells the pairs to compare decide the task count, and with small ones the rows to sort.
+        by_pairs = math.ceil(visitors @ self.cells.sizes / tile_rows**2)
+        by_rows = math.ceil((visitors.sum() + self.cells.sizes.sum()) / (_TILES_PER_TASK * tile_rows))
+        tasks = min(max(by_pairs, by_rows, core_count(routed.sparkSession)), MAX_TASKS)
         sides = {"query_part": self._parts(visitors), "point_part": self._parts(self.cells.sizes)}
 
         def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
@@ -171,7 +184,8 @@ class CellIndex:
         def search_tile(queries: pa.Table, points: pa.Table) -> pa.Table:
             if not len(queries) or not len(points):
                 return pa.table({})
-            found = TileSearch(PointTile.of(points, k), k, layout).nearest(to_matrix(queries["inputs"]))
+            reach = queries["reach"].to_numpy() if "reach" in queries.column_names else None
+            found = TileSearch(PointTile.of(points, k), k, layout).nearest(to_matrix(queries["inputs"]), reach)
             asked = queries.select(["row_id", "cell"]).take(found.value_parent_indices())
             return asked.append_column("neighbour", found.flatten())
 

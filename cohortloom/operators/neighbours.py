@@ -51,9 +51,10 @@ def approximate_neighbours(
         return _without_neighbours(queries)
     index = CellIndex.build(points, k, width, cell_size=2 * math.isqrt(n_points))
     budget = _points_to_search(queries.select("row_id", "inputs"), index, k, recall)
-    route = index.nearest_cells(max(budget, k))
-    routed = materialize(queries.select("row_id", "inputs", route.alias("cells")))
-    return _with_neighbours(queries, _keep_nearest(index.search(routed, k), k))
+    first, routed = _in_nearest_cells(queries, index, k)
+    unvisited = F.array_except(index.nearest_cells(max(budget, k)), "cells")
+    others = index.search(materialize(routed.withColumn("cells", unvisited)), k)
+    return _with_neighbours(queries, _keep_nearest(first.unionByName(others), k))
 
 
 def _measured(points: DataFrame) -> tuple[DataFrame, int, int]:
@@ -73,13 +74,18 @@ def _by_broadcast(queries: DataFrame, points: DataFrame, k: int, layout: Layout)
     return queries.withColumn("neighbours", search.asNondeterministic()("inputs"))
 
 
-def _by_cells(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
-    """Search the nearest cells, then all others that reach as near as the k-th point found there."""
+def _in_nearest_cells(queries: DataFrame, index: CellIndex, k: int) -> tuple[DataFrame, DataFrame]:
+    """The best k points of the nearest cells, and the queries with those ``cells`` and the k-th one's ``reach``."""
     routed = materialize(queries.select("row_id", "inputs", index.nearest_cells(k).alias("cells")))
     first = materialize(_keep_nearest(index.search(routed, k), k))
     reaches = first.groupBy("row_id").agg(F.sqrt(F.max("neighbour.rounded") + TIE_WIDTH).alias("reach"))
-    others = index.search_others(routed.join(reaches.hint("merge"), "row_id"), k)
-    return _keep_nearest(first.unionByName(others), k)
+    return first, routed.join(reaches.hint("merge"), "row_id")
+
+
+def _by_cells(queries: DataFrame, index: CellIndex, k: int) -> DataFrame:
+    """Search the nearest cells, then all others that reach as near as the k-th point found there."""
+    first, routed = _in_nearest_cells(queries, index, k)
+    return _keep_nearest(first.unionByName(index.search_others(routed, k)), k)
 
 
 def _points_to_search(queries: DataFrame, index: CellIndex, k: int, recall: float) -> int:

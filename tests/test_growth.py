@@ -130,6 +130,15 @@ def test_checking_delivered_files_copies_none_of_them():
     assert peak < len(content) / 2
 
 
+def test_the_tasks_of_a_search_in_small_cells_grow_with_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(cell_index, "TILE_VALUES", 1000)
+    monkeypatch.setattr(cell_index, "core_count", lambda spark: 1)
+    queries, points = np.split(np.random.default_rng(7).normal(size=(500, 2)), [400])
+    index = cell_index.CellIndex.build(frame_of(spark, points), 3, 2, cell_size=5)
+    found = index.search(frame_of(spark, queries).withColumn("cells", index.all_cells()), 3)
+    assert len(queries) * len(index.cells.sizes) / found.rdd.getNumPartitions() <= 2000
+
+
 def test_walks_ask_the_model_only_about_new_rows():
     random, asked = np.random.default_rng(8), []
     network = Network((random.normal(size=(9, 6)), random.normal(size=(6, 3))), (np.ones(6), np.zeros(3)))
