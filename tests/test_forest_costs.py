@@ -37,3 +37,9 @@ def test_cores_share_out_the_trees_before_each_sends_histograms_of_all(spark, pa
     inputs = np.random.default_rng(1).normal(size=(60_000, 2))
     forests.RandomForest(trees=40, depth=1).fit(examples(spark, inputs, (inputs[:, 0] > 0).astype(int), 2, 4), 1)
     assert [tasks for _, tasks in passes] == [1] * 4
+
+
+def test_oversampling_keeps_the_partitions_of_a_fit(spark, many_partitions):
+    train = examples(spark, INPUTS, RINGS, 3).with_copies(1)
+    assert train.rows.rdd.getNumPartitions() == train.partitions
+    assert train.rows.selectExpr("sum(copies)").first()[0] == 3 * np.bincount(RINGS).max()
