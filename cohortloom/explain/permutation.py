@@ -132,4 +132,5 @@ def permutation_importance(
             F.expr("stddev_pop(lost) / max(seen) AS importance_std"),
         )
     )
-    return top_ranked(importance, len(columns), F.desc("importance_mean"), "feature")
+    # Ranking looks at its input twice, which would repeat all shuffles and predictions.
+    return top_ranked(materialize(importance), len(columns), F.desc("importance_mean"), "feature")

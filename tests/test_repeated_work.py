@@ -4,6 +4,10 @@ import numpy as np
 import pytest
 
 from cohortloom.models import least_squares
+from cohortloom.models.classifiers import BlackBox
+from cohortloom.models.registry import SavedModel
+from cohortloom.operators.encoding import Encoder
+from cohortloom.plans import explanations
 
 
 @pytest.mark.parametrize("class_count", [3, 7])
@@ -14,3 +18,16 @@ def test_classes_share_the_products_of_their_rows(class_count):
     expected = [least_squares._cross_products(features[own], sign[own]) for sign, own in zip(signs.T, counts.T)]
     found = list(least_squares._products_by_class(features, signs, counts))
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-10)
+
+
+def test_shuffled_rows_are_predicted_once(spark):
+    asked = spark.sparkContext.accumulator(0)
+
+    def predict(inputs):
+        asked.add(len(inputs))
+        return np.ones((len(inputs), 1))
+
+    model = SavedModel(Encoder.unscaled("a"), BlackBox(predict, 1), ("x",))
+    rows = spark.range(100).selectExpr("id AS row_id", "0 AS label", "1D AS a")
+    ranked = explanations.permutation_importance(rows, model, "a", 3, seed=1).collect()
+    assert ranked == [("a", 1.0, 0.0, 0.0, 1)] and asked.value == 300
