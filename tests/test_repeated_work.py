@@ -8,6 +8,7 @@ from cohortloom.models.classifiers import BlackBox
 from cohortloom.models.registry import SavedModel
 from cohortloom.operators.encoding import Encoder
 from cohortloom.plans import explanations
+from cohortloom.plans.inputs import stored_questionnaire_holdout
 
 
 @pytest.mark.parametrize("class_count", [3, 7])
@@ -31,3 +32,18 @@ def test_shuffled_rows_are_predicted_once(spark):
     rows = spark.range(100).selectExpr("id AS row_id", "0 AS label", "1D AS a")
     ranked = explanations.permutation_importance(rows, model, "a", 3, seed=1).collect()
     assert ranked == [("a", 1.0, 0.0, 0.0, 1)] and asked.value == 300
+
+
+def test_a_stored_holdout_reads_the_questionnaires_once(spark, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).selectExpr("id AS row_id", "int(id % 3) AS label")
+    counted = rows.mapInArrow(counting, rows.schema)
+    monkeypatch.setattr("cohortloom.plans.inputs.questionnaire_examples", lambda *_: counted)
+    assert stored_questionnaire_holdout(spark, "unused").test_rows().count() == 20
+    assert read.value == 100
