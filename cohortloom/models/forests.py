@@ -11,6 +11,7 @@ grow ten thousand trees. Here the bootstrap also depends on row ids alone, not o
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import ClassVar
 
 import numpy as np
@@ -58,9 +59,15 @@ class ForestPredictor:
         nodes = self.forest.to_nodes(spark)
         write_table(nodes.withMetadata("class_shares", {"classifies": self.classifies}), path)
 
+    @cached_property
+    def _on_packed_rows(self) -> dict[int, Forest]:
+        return {}
+
     def _outputs(self, packed: np.ndarray) -> np.ndarray:
         n_scaled = packed.shape[1] - len(self.layout.category_sizes)
-        return self.forest.on_packed_rows(self.layout, n_scaled).probabilities(packed)
+        if n_scaled not in self._on_packed_rows:
+            self._on_packed_rows[n_scaled] = self.forest.on_packed_rows(self.layout, n_scaled)
+        return self._on_packed_rows[n_scaled].probabilities(packed)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, for classes, ``probabilities``."""

@@ -43,3 +43,18 @@ def test_oversampling_keeps_the_partitions_of_a_fit(spark, many_partitions):
     train = examples(spark, INPUTS, RINGS, 3).with_copies(1)
     assert train.rows.rdd.getNumPartitions() == train.partitions
     assert train.rows.selectExpr("sum(copies)").first()[0] == 3 * np.bincount(RINGS).max()
+
+
+def test_trees_are_rewritten_for_packed_rows_once_for_all_batches(spark, monkeypatch):
+    layout, packed = forests.Layout((3,)), np.column_stack([INPUTS, RINGS])
+    forest = forests.RandomForest(trees=3, depth=2).fit(examples(spark, layout.dense(packed), RINGS, 3), 1).forest
+    rewrite, calls = forests.Forest.on_packed_rows, []
+
+    def counting(*arguments):
+        calls.append(arguments)
+        return rewrite(*arguments)
+
+    monkeypatch.setattr(forests.Forest, "on_packed_rows", counting)
+    predictor = forests.ForestPredictor(forest, True, layout)
+    outputs = np.vstack([predictor._outputs(batch) for batch in np.split(packed, 3)])
+    assert np.array_equal(outputs, forest.probabilities(layout.dense(packed))) and len(calls) == 1
