@@ -75,7 +75,8 @@ def in_blocks(rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
     def block(table: pa.Table) -> pa.RecordBatch:
         labels, inputs = table["label"].to_numpy().astype(np.int32), np.asarray(to_matrix(table["inputs"]), float)
         coded = None if layout.category_sizes else _coded(inputs)
-        content = pickle.dumps((labels, coded or inputs))
+        # Only plain values are stored, since tasks get the library's classes by value and cannot import them.
+        content = pickle.dumps((labels, tuple(coded) if coded else inputs))
         return pa.record_batch({"share": [1 / min(len(table), _STACK)], "content": [content]})
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +156,8 @@ def _sums(batch: pa.RecordBatch, weights: np.ndarray, layers: Sequence[int], lay
     sums = np.zeros(2 + len(weights))
     network, gradient = sigmoid_network(weights, layers), sigmoid_network(sums[2:], layers)
     for share, content in zip(batch["share"].to_pylist(), batch["content"]):
-        labels, inputs = pickle.loads(content.as_buffer())
+        labels, stored = pickle.loads(content.as_buffer())
+        inputs = _Coded(*stored) if isinstance(stored, tuple) else stored
         sums[0] += round(share * len(labels))
         steps = chunks(len(labels), _UNITS_PER_STEP // sum(layers) + _STACK)
         for step, first in zip(steps, _first_layer(network, inputs, layout, steps)):
