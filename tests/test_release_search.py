@@ -1,6 +1,10 @@
 """A release compares its classifiers without a neighbour search per split."""
 
+from threading import Barrier
+
 from cohortloom.models import nearest
+from cohortloom.operators.splits import plain_holdouts
+from cohortloom.plans import model_checks
 from cohortloom.plans.releases import survey_winner_release
 from tests.test_shared_searches import refuse
 
@@ -9,3 +13,16 @@ def test_a_release_scores_its_neighbour_model_from_the_shared_search(spark, tiny
     monkeypatch.setattr(nearest, "exact_neighbours", refuse)
     released = survey_winner_release(spark, tiny, str(tmp_path), runs=2, depth=2).first()
     assert len(released.mean_f1) == 4 and None not in released.mean_f1
+
+
+def test_a_release_scores_its_folds_and_holdouts_side_by_side(spark, tiny, tmp_path, monkeypatch):
+    both = Barrier(2, timeout=30)
+    for name in ("write_fold_scores", "write_holdout_scores"):
+        monkeypatch.setattr(model_checks, name, lambda *_: both.wait())
+    assert survey_winner_release(spark, tiny, str(tmp_path), runs=1, depth=1).count() > 0
+
+
+def test_listing_the_test_rows_makes_each_draw_once(spark):
+    tested = plain_holdouts(spark.range(50), "id", 0.3, [1, 2]).test_rows()
+    assert tested._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1
+    assert tested.count() == 30
